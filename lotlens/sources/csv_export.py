@@ -1,0 +1,29 @@
+"""CSV folders for spreadsheet users, written so that they read back without loss."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def write_csv(table: DataFrame, path: str) -> None:
+    """Write ``table`` as files with a header each. Null is an empty field, and empty text is ``""``."""
+    table.write.mode("overwrite").options(**_DIALECT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote, failing on a header or a value that does not fit ``schema``."""
+    # The parser puts this marker in unquoted empty fields, which is all that tells them from "".
+    null_marker = uuid.uuid4().hex
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    return reader.options(multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST").csv(path)

@@ -28,10 +28,14 @@ def with_smaller(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     return accumulated.withColumn("smaller", F.col("smaller") - F.col("copies"))
 
 
-def with_mean_rank(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add each row's rank by ``value`` in its group, from 1; tied rows share their mean rank."""
-    ranks = with_smaller(value_counts(frame, keys, value), keys, value)
-    return lookup(frame, ranks.selectExpr(*keys, value, f"smaller + (copies + 1) / 2 AS {name}"), [*keys, value])
+def with_mean_rank(frame: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in ``ranks``, the row's rank in its group by that column; ties share their mean rank."""
+    ranked = frame
+    for name, value in ranks.items():
+        counts = with_smaller(value_counts(frame, keys, value), keys, value)
+        by_value = counts.selectExpr(*keys, value, f"smaller + (copies + 1) / 2 AS {name}")
+        ranked = lookup(ranked, by_value, [*keys, value])
+    return ranked
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:

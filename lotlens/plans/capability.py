@@ -12,6 +12,8 @@ from lotlens.workspace import materialize, new_folder
 
 REPORTED_DIGITS = 2
 
+_FIRST_MEASURED = "min(modified_at) FILTER (WHERE n > 0) AS measured_at"
+
 
 class BadDistanceError(ValueError):
     """A gauge file gives a distance that is not a number."""
@@ -77,12 +79,13 @@ def pool(summaries: DataFrame, keys: list[str | Column], *aggregates: Column) ->
 
 def summarise_panels(files: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
     """One summary per panel over the distances of all its files, with when it was first measured."""
-    return pool(
-        summarise_files(files, limit),
-        ["material_id", "lot_id"],
-        F.expr("min(modified_at) FILTER (WHERE n > 0) AS measured_at"),
-        F.expr("count_if(n > 0) AS n_files"),
-    )
+    n_files = F.expr("count_if(n > 0) AS n_files")
+    return pool(summarise_files(files, limit), ["material_id", "lot_id"], F.expr(_FIRST_MEASURED), n_files)
+
+
+def summarise_lots(files: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
+    """One summary per lot over the distances of all its files, with when it was first measured."""
+    return pool(summarise_files(files, limit), ["lot_id"], F.expr(_FIRST_MEASURED))
 
 
 def panel_capability(files: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:

@@ -60,6 +60,11 @@ def waits_by_lot(waits: DataFrame, operations: Iterable[int] | None = None) -> D
     return waits.groupBy("lot_id").agg(*columns) if columns else waits.select("lot_id").distinct()
 
 
+def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the ``product_size`` of each row's lot. Lots that are not listed share the null product."""
+    return lookup(rows, products.select("lot_id", "product_size"), ["lot_id"])
+
+
 def attach_lots(scored_files: DataFrame, products: DataFrame, lot_waits: DataFrame) -> DataFrame:
     """Give every scored file its lot's attributes and waits, however many files the lot has."""
     lots = products.select("lot_id", *PRODUCT_ATTRIBUTES).join(lot_waits, "lot_id", "full")

@@ -1,6 +1,6 @@
 """What every job makes of an equipment log: its readings, panels, units and first runs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +74,8 @@ def first_runs(log: DataFrame, *aggregates: Column) -> DataFrame:
     return first.selectExpr(*map(quoted, run + [name for name in first.columns if name not in run]))
 
 
-def readings(runs: DataFrame, *keep: str) -> DataFrame:
-    """One row per non-null sensor value, as ``sensor`` and ``reading`` beside the ``keep`` columns."""
-    sensors = sensors_of(runs)
+def readings(runs: DataFrame, sensors: Sequence[str], *keep: str) -> DataFrame:
+    """One row per non-null value of ``sensors``, as ``sensor`` and ``reading`` beside the ``keep`` columns."""
     pairs = ", ".join(f"{sql_string(name)}, {quoted(name)}" for name in sensors) or "string(NULL), double(NULL)"
     unpivoted = f"stack({max(len(sensors), 1)}, {pairs}) AS (sensor, reading)"
     return runs.selectExpr(*keep, unpivoted).where("reading IS NOT NULL")
@@ -87,6 +86,12 @@ def stack_logs(logs: Mapping[str, DataFrame], prepare: Callable[[DataFrame], Dat
     return stack_tables({process: prepare(log) for process, log in logs.items()})
 
 
+def logged_panels(logs: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    """The rows of all logs that name a panel: ``process``, the stripped ``material_id`` and ``columns``."""
+    rows = stack_logs(logs, lambda log: log.selectExpr("material_id", *columns))
+    return rows.withColumn("material_id", stripped("material_id")).where("material_id != ''")
+
+
 def first_run_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each panel's earliest run at every unit of every process, and count its runs there."""
     logs = PlantTables(spark, data_dir).logs()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # U+3000, the ideographic space, is the last white-space character in Unicode.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_HALF_WIDTH = "".join(map(chr, range(ord("!"), ord("~") + 1)))
+_FULL_WIDTH = "".join(map(chr, range(ord("！"), ord("～") + 1)))
 _DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 
 
@@ -24,6 +26,11 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def folded(text: Column | str) -> Column:
+    """Make hand-typed text comparable: stripped, in lower case and without full-width letters."""
+    return F.lower(F.translate(stripped(text), _FULL_WIDTH, _HALF_WIDTH))
+
+
 def decimal_number(text: Column | str) -> Column:
     """Parse a number in ASCII digits. Null for the rest, even what a cast takes: ``NaN``, ``1d``."""
     return F.when(F.regexp_like(text, F.lit(_DECIMAL_NUMBER)), stripped(text).try_cast("double"))

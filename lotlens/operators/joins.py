@@ -59,13 +59,20 @@ def join_side_by_side(spine: DataFrame, tables: Mapping[str, DataFrame], key: st
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_time: str, right_time: str, strict: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_time: str,
+    right_time: str,
+    strict: bool = True,
+    forward: bool = False,
 ) -> DataFrame:
-    """Give each left row the latest right row of its key before it (or at it, unless ``strict``).
+    """Give each left row the latest right row of its key before it, or with ``forward`` the next after it.
 
-    The match's columns are added, and are null without one. Of right rows at the same time, the
-    greatest by its remaining columns in their order wins. No pairs are formed: both sides are
-    merged into one stream per key and day, in which the latest right row is carried forward.
+    A right row at the very same time matches unless ``strict``. The match's columns are added, and
+    are null without one. Of right rows that share a time, the greatest by its remaining columns in
+    their order wins. No pairs are formed: both sides are merged into one sequence per key and day,
+    along which the nearest right row is carried.
     """
     payload = [name for name in right.columns if name not in (*on, right_time)]
     candidates = (
@@ -74,7 +81,9 @@ def asof_join(
         .agg(F.max(F.struct(right_time, *payload)).alias("_candidate"))
     )
     merged = left.withColumn("_time", F.col(left_time)).unionByName(candidates, allowMissingColumns=True)
-    is_left = F.col("_candidate").isNull()
-    order = ["_time", ~is_left if strict else is_left]
-    matched = with_running(merged, on, day_of("_time"), order, _match=Running(F.max, F.col("_candidate")))
+
+    is_left, day = F.col("_candidate").isNull(), F.unix_date(day_of("_time"))
+    block, by_time, nearest = (-day, F.desc_nulls_first("_time"), F.min) if forward else (day, F.asc("_time"), F.max)
+    order = [by_time, ~is_left if strict else is_left]
+    matched = with_running(merged, on, block, order, _match=Running(nearest, F.col("_candidate")))
     return matched.where(is_left).select(*map(quoted, left.columns), "_match.*")

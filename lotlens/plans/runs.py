@@ -76,7 +76,7 @@ def first_runs(log: DataFrame, *aggregates: Column) -> DataFrame:
 
 def readings(runs: DataFrame, sensors: Sequence[str], *keep: str) -> DataFrame:
     """One row per non-null value of ``sensors``, as ``sensor`` and ``reading`` beside the ``keep`` columns."""
-    pairs = ", ".join(f"{sql_string(name)}, {quoted(name)}" for name in sensors) or "string(NULL), double(NULL)"
+    pairs = ", ".join(f"{sql_string(name)}, double({quoted(name)})" for name in sensors) or "string(NULL), double(NULL)"
     unpivoted = f"stack({max(len(sensors), 1)}, {pairs}) AS (sensor, reading)"
     return runs.selectExpr(*keep, unpivoted).where("reading IS NOT NULL")
 

@@ -55,6 +55,9 @@ PRODUCT_ATTRIBUTES = (
     "seed_etch_recipe",
 )
 
+# The attributes that the plant is free to choose.
+RECIPE_FACTORS = ("film_material", "precure_recipe", "desmear_recipe", "seed_etch_recipe")
+
 # Gauge points whose name starts with "distance" give a hole's shift in millimetres. Reports are
 # in micrometres, and so is the upper specification limit.
 DISTANCE_PREFIX = "距離"

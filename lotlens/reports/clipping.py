@@ -15,7 +15,7 @@ from lotlens.plans.capability import pool
 from lotlens.plant import UPPER_LIMIT
 from lotlens.sources.gauge_files import split_files, with_distances
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize
+from lotlens.workspace import materialize, stage
 
 # A lot with at most this many distinct distances is clipped to the end within one task.
 MAX_VALUES_PER_TASK = 10_000
@@ -62,7 +62,7 @@ def clip_outliers(
 
     finished = []
     for passes in count():
-        counts = materialize(counts)
+        counts = stage(counts)
         singles = counts.selectExpr(
             "*", "copies AS n", "0 AS n_over", "distance AS mean", "0D AS m2", "distance AS low", "distance AS high"
         )

@@ -11,13 +11,11 @@ from lotlens.operators.ranks import exact_quantiles, value_counts
 from lotlens.plans.capability import panel_capability, pool, summarise_panels
 from lotlens.plans.context import with_product
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import UPPER_LIMIT
+from lotlens.plant import RECIPE_FACTORS, UPPER_LIMIT
 from lotlens.sources.gauge_files import file_pairs, split_files, with_distances
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
-RECIPE_FACTORS = ("film_material", "precure_recipe", "desmear_recipe", "seed_etch_recipe")
-
 # The median, the 99th percentile, and the one that three standard deviations would reach.
 CAPABILITY_QUANTILES = {"p50": 0.5, "p99": 0.99, "p99865": 0.99865}
 

@@ -1,0 +1,100 @@
+"""History entries as they arrive: current waits, and alerts for lots that stand still.
+
+A late entry can change a result of any age, so a lot's events must all be kept. They go to a table
+and not into per-lot state, where the monitor lot would outgrow one task. Each batch reruns the
+batch logic for the lots that it affects.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lotlens.functions.times import interval
+from lotlens.operators.joins import asof_join, keep_keys
+from lotlens.plans.history import events, is_completion, is_start, untimed_entries
+from lotlens.plans.waits import waits_between
+from lotlens.plant import LAST_OPERATION
+from lotlens.sources.tables import PlantTables
+from lotlens.sources.versioned import VersionedTable
+from lotlens.streaming.jobs import StreamJob
+from lotlens.streaming.replay import Feed, replay
+from lotlens.workspace import new_folder, together
+
+STALL_PATIENCE = timedelta(hours=24)
+
+_EVENT = "lot_id string, kind string, op_no int, event_time timestamp_ntz"
+_WAIT = "lot_id string, op_no int, start_time timestamp_ntz, comp_time timestamp_ntz, wait_seconds bigint"
+_ALERT = "lot_id string, op_no int, comp_time timestamp_ntz, resumed_at timestamp_ntz"
+
+
+def track_waits(history: DataFrame, folder: str) -> StreamJob:
+    """Keep every lot's waits current, and append entries without a usable time to a table of rejects."""
+    spark, event = history.sparkSession, StructType.fromDDL(_EVENT)
+    seen, rejects = VersionedTable(spark, f"{folder}/events"), VersionedTable(spark, f"{folder}/rejected_entries")
+    waits = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no"])
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        seen.write(batch_id, events(batch).select(event.names))
+        waits.write(batch_id, waits_between(keep_keys(seen.read(event), seen.changes(batch_id, event), ["lot_id"])))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        together(spark, lambda: revise(batch, batch_id), lambda: rejects.write(batch_id, untimed_entries(batch)))
+
+    return StreamJob(history.writeStream.foreachBatch(update), folder, lambda: waits.read(StructType.fromDDL(_WAIT)))
+
+
+def _overdue_at(clock: datetime | None, patience: timedelta) -> Column:
+    """Whether an event lies more than ``patience`` before ``clock``; none does before the clock has started."""
+    if clock is None:
+        return F.lit(False)
+    return F.col("event_time") < F.lit(clock.isoformat()).cast("timestamp_ntz") - interval(patience)
+
+
+def stalls(lot_events: DataFrame, clock: datetime | None, patience: timedelta = STALL_PATIENCE) -> DataFrame:
+    """The completions, short of the route's end, after which a lot had started nothing for ``patience``."""
+    overdue = is_completion() & _overdue_at(clock, patience) & ~F.col("op_no").eqNullSafe(LAST_OPERATION)
+    completions = lot_events.where(overdue).selectExpr("lot_id", "op_no", "event_time AS comp_time").distinct()
+    starts = lot_events.where(is_start()).selectExpr("lot_id", "event_time AS resumed_at")
+    resumed = asof_join(completions, starts, ["lot_id"], "comp_time", "resumed_at", strict=False, forward=True)
+    return resumed.where(F.col("resumed_at").isNull() | (F.expr("resumed_at - comp_time") > interval(patience)))
+
+
+def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STALL_PATIENCE) -> StreamJob:
+    """Keep a table of :func:`stalls`, by a clock that is the latest event time of any lot.
+
+    A batch affects the lots that it names, and the silent ones whose patience it makes run out.
+    """
+    spark, event, alert = history.sparkSession, StructType.fromDDL(_EVENT), StructType.fromDDL(_ALERT)
+    seen = VersionedTable(spark, f"{folder}/events")
+    alerts = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no", "comp_time"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        seen.write(batch_id, batch)
+        old, new = seen.read(event, before=batch_id), seen.changes(batch_id, event)
+        known = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+        clock, last_clock = known.selectExpr("max(event_time)", "max(if(is_new, NULL, event_time))").first()
+
+        fell_due = is_completion() & _overdue_at(clock, patience) & ~_overdue_at(last_clock, patience)
+        affected = known.where(F.col("is_new") | fell_due)
+        alerts.write(
+            batch_id,
+            stalls(keep_keys(known, affected, ["lot_id"]), clock, patience),
+            removed=keep_keys(alerts.read(alert, before=batch_id), affected, ["lot_id"]),
+        )
+
+    writer = events(history).select(event.names).writeStream.foreachBatch(update)
+    return StreamJob(writer, folder, lambda: alerts.read(alert))
+
+
+def stream_queue_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the history through the job that revises each lot's waits for rework and late entries."""
+    feed = Feed(PlantTables(spark, data_dir).history(), F.col("entry_no"))
+    return replay(track_waits(feed.stream(), new_folder(spark, "waits")), feed)
+
+
+def stream_stalled_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the history through the job that raises an alert when a lot starts nothing for over a day."""
+    feed = Feed(PlantTables(spark, data_dir).history(), F.col("entry_no"))
+    return replay(watch_for_stalls(feed.stream(), new_folder(spark, "stalls")), feed)

@@ -48,6 +48,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for the steps of a loop.
+
+    A checkpoint keeps the optimizer's guess of its size, which joins multiply from step to step.
+    A table is known by its true size.
+    """
+    path = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``action`` for every key at the same time, so that small tables do not leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -22,8 +22,8 @@ def sql_string(text: str) -> str:
 
 
 def stripped(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; ``trim`` would leave tabs and wide spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends. ``trim`` is quick with the usual padding, but takes only that."""
+    return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
 def folded(text: Column | str) -> Column:

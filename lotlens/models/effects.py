@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted
-from lotlens.models.features import describe_varying, panel_readings, sensor_columns
+from lotlens.models.features import describe_varying, sensor_columns, with_readings
 from lotlens.operators.columns import literal_table
 from lotlens.operators.linear import MAX_DIRECT_UNKNOWNS, solve
 from lotlens.plans.capability import summarise_panels
@@ -65,7 +65,7 @@ def fit_sensor_weights(logs: Mapping[str, DataFrame], panels: DataFrame, penalty
     reading counts as the sensor's mean, and constant sensors are left out.
     """
     sensors = sensor_columns(logs)
-    rows = panels.selectExpr("material_id", "mean AS shift").join(panel_readings(logs), "material_id", "left")
+    rows = with_readings(panels.selectExpr("material_id", "mean AS shift"), logs)
     rows = materialize(rows.selectExpr("shift", *map(quoted, sensors)))
     scales = describe_varying(rows, rows.columns)
     shift, varying = scales.pop("shift", None), list(scales.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.text import folded, quoted, sql_string
 from lotlens.operators.joins import lookup
 from lotlens.plans.context import wait_column, waits_by_lot
-from lotlens.plans.runs import first_runs, readings, sensors_of, stack_logs
+from lotlens.plans.runs import first_runs, readings, sensors_of
 from lotlens.plans.waits import operation_waits
 from lotlens.plant import RECIPE_FACTORS, STANDARD_ROUTE
 
@@ -29,19 +29,22 @@ class PanelInputs(NamedTuple):
 
 
 def sensor_columns(logs: Mapping[str, DataFrame]) -> dict[str, tuple[str, str]]:
-    """The process and sensor behind each sensor column of :func:`panel_readings`."""
+    """The process and sensor behind each sensor column of :func:`with_readings`."""
     return {f"{process}_{sensor}": (process, sensor) for process, log in logs.items() for sensor in sensors_of(log)}
 
 
-def panel_readings(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per logged panel: each sensor's mean over its first runs, and a machine per process."""
+def with_readings(panels: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to one row per panel each sensor's mean over the panel's first runs, and a machine per process."""
 
-    def within(process: str, aggregate: str, name: str):
-        return F.expr(f"{aggregate} FILTER (WHERE process = {sql_string(process)}) AS {quoted(name)}")
+    def per_panel(process: str) -> DataFrame:
+        means = [f"avg({quoted(sensor)}) AS {quoted(f'{process}_{sensor}')}" for sensor in sensors_of(logs[process])]
+        machine = f"min(eqp_id) AS {quoted(f'{process}_machine')}"
+        return first_runs(logs[process]).groupBy("material_id").agg(*map(F.expr, [*means, machine]))
 
-    means = [within(process, f"avg({quoted(sensor)})", name) for name, (process, sensor) in sensor_columns(logs).items()]
-    machines = [within(process, "min(eqp_id)", f"{process}_machine") for process in logs]
-    return stack_logs(logs, first_runs).groupBy("material_id").agg(*means, *machines)
+    for summary in map(per_panel, logs):
+        # Every side is already partitioned by panel, so merging them needs no further shuffle.
+        panels = panels.join(summary.hint("merge"), "material_id", "left")
+    return panels
 
 
 def folded_attributes(products: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def panel_inputs(
     """Add the inputs to ``panels``, by ``material_id`` and ``lot_id``. Nothing here is fitted or measured."""
     lots = folded_attributes(products).join(waits_by_lot(operation_waits(history), STANDARD_ROUTE), "lot_id", "full")
     return PanelInputs(
-        rows=lookup(panels.join(panel_readings(logs), "material_id", "left"), lots, ["lot_id"]),
+        rows=lookup(with_readings(panels, logs), lots, ["lot_id"]),
         sensors=list(sensor_columns(logs)),
         waits=[wait_column(op_no) for op_no in STANDARD_ROUTE],
         machines=[f"{process}_machine" for process in logs],

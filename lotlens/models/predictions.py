@@ -1,8 +1,8 @@
 """Predicting a panel's shift, its risk of low capability, and a lot's next wait.
 
-All three are ridge-penalised linear pipelines. They learn from the rows before a day, are saved,
-and score every row with the reloaded model. Categories are hashed, so the model has a fixed size
-however many machines there are, and a category that it has never seen simply has no effect.
+All three are ridge regressions, fitted in one pass through their normal equations. They learn from
+the rows before a day, are saved, and score every row with the reloaded model. Categories are
+hashed, so a model has a fixed size however many machines there are, and takes new ones in its stride.
 """
 
 import logging
@@ -10,9 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, Imputer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +24,14 @@ from lotlens.plans.waits import operation_waits
 from lotlens.plant import CAPABLE_CPK, LOT_ID_LENGTH, TEST_PERIOD_START
 from lotlens.sources.stages import write_table
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize, new_folder
+from lotlens.workspace import materialize, new_folder, together
 
 logger = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**15
+HASHED_CATEGORIES = 512
 
+# A sensor spike counts as no more than this many standard deviations.
+_MAX_DEVIATIONS = 4
 _MIN_PENALTY = 0.002
 # How many rows' worth of evidence an input needs to get half of its unpenalised weight. The panels
 # of a lot share most inputs, so they count for less than waits do.
@@ -44,28 +44,33 @@ def split_by(time: Column | str, test_from: date) -> Column:
     return F.when(day_of(time) < test_from, "train").otherwise("test")
 
 
-def fit_and_reload(
-    train: DataFrame,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-    learner: LinearRegression | LogisticRegression,
-    prior_rows: float,
-    path: str,
+def fit_ridge(
+    train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], prior_rows: float
 ) -> PipelineModel | None:
-    """Fit imputing, hashing and ``learner`` on ``train`` alone, save that, and load it. None without rows."""
-    n_rows = train.count()
+    """Fit scaling, hashing and regression on ``train`` alone; None if it has no rows.
+
+    A missing number counts as its mean. Constant ones are left out, as they cannot be scaled.
+    """
+    n_rows, scales = together(train.sparkSession, train.count, lambda: describe_varying(train, numbers))
     if not n_rows:
         return None
-    # A constant input would vary by rounding error once imputed, and standardising that derails the fit.
-    varying = list(describe_varying(train, numbers))
-    imputed = [f"{name}_imputed" for name in varying]
+    scaled = [
+        f"least(greatest(zeroifnull(({name} - {scale.mean!r}D) / {scale.stddev!r}D), -{_MAX_DEVIATIONS}),"
+        f" {_MAX_DEVIATIONS}) AS scaled_{name}"
+        for name, scale in scales.items()
+    ]
     stages = [
-        *([Imputer(inputCols=varying, outputCols=imputed)] if varying else []),
-        FeatureHasher(inputCols=[*imputed, *categories], outputCol="features", numFeatures=HASHED_FEATURES),
-        learner.setRegParam(max(prior_rows / n_rows, _MIN_PENALTY)).setTol(1e-5),
+        SQLTransformer(statement=f"SELECT {', '.join(['*', *scaled])} FROM __THIS__"),
+        FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_CATEGORIES),
+        VectorAssembler(inputCols=[*[f"scaled_{name}" for name in scales], "hashed"], outputCol="features"),
+        LinearRegression(labelCol=label, regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="normal"),
     ]
-    Pipeline(stages=stages).fit(train).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return Pipeline(stages=stages).fit(train)
+
+
+def _reloaded(model: PipelineModel, folder: str) -> PipelineModel:
+    model.write().overwrite().save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def _report(figures: DataFrame, path: str) -> None:
@@ -91,36 +96,40 @@ def area_under_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _fit_panels(
-    inputs: PanelInputs, learner: LinearRegression | LogisticRegression, prior_rows: float, path: str
-) -> tuple[DataFrame, PipelineModel | None]:
-    """The panels with their waits on a log scale, and the model fitted to the train panels."""
-    rows = materialize(inputs.rows.selectExpr("*", *[f"ln({name}) AS log_{name}" for name in inputs.waits]))
-    numbers = [*inputs.sensors, *[f"log_{name}" for name in inputs.waits]]
-    train = rows.where("data_split = 'train'")
-    return rows, fit_and_reload(train, numbers, [*inputs.machines, *inputs.attributes], learner, prior_rows, path)
+def _fit_panels(inputs: PanelInputs, label: str) -> tuple[DataFrame, PipelineModel | None]:
+    """The panels with their waits on a log scale, and the model of the SQL ``label`` fitted to the train panels."""
+    rows = materialize(inputs.rows.withColumns({name: F.ln(name) for name in inputs.waits}))
+    train = rows.where("data_split = 'train'").selectExpr("*", f"{label} AS label")
+    numbers, categories = [*inputs.sensors, *inputs.waits], [*inputs.machines, *inputs.attributes]
+    return rows, fit_ridge(train, "label", numbers, categories, _PANEL_PRIOR_ROWS)
 
 
 def predict_shift(inputs: PanelInputs, folder: str) -> DataFrame:
     """Learn ``actual_mean`` from the train panels and give every panel its ``predicted_mean``."""
-    learner = LinearRegression(labelCol="actual_mean", predictionCol="predicted_mean")
-    rows, model = _fit_panels(inputs, learner, _PANEL_PRIOR_ROWS, f"{folder}/model")
-    scored = model.transform(rows) if model else rows.selectExpr("*", "double(NULL) AS predicted_mean")
+    rows, model = _fit_panels(inputs, "actual_mean")
+    scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
+    scored = materialize(scored.selectExpr("material_id", "data_split", "actual_mean", "prediction AS predicted_mean"))
     actual = F.col("actual_mean")
     _report(held_out_errors(scored, actual, F.col("predicted_mean"), F.avg(actual)), f"{folder}/evaluation")
-    return scored.select("material_id", "data_split", "actual_mean", "predicted_mean")
+    return scored
+
 
+def predict_risk(inputs: PanelInputs, folder: str, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
+    """Give every panel its ``risk`` of a ``cpk`` below ``capable_cpk``; a half if no panel is there to train on.
 
-def predict_risk(inputs: PanelInputs, folder: str) -> DataFrame:
-    """Learn ``is_low`` from the train panels and give every panel its ``risk``; a half if there are none."""
-    labelled = inputs._replace(rows=inputs.rows.selectExpr("*", "double(is_low) AS label"))
-    # A yes or no carries at most a quarter of the information that a measured value does.
-    rows, model = _fit_panels(labelled, LogisticRegression(family="binomial"), _PANEL_PRIOR_ROWS / 4, f"{folder}/model")
+    The model predicts the Cpk itself, which says more per panel than low or not. The risk is the
+    chance that a prediction error as large as those on the train panels takes it below the bar.
+    """
+    rows, model = _fit_panels(inputs, f"least(greatest(cpk, 0), {2 * capable_cpk}D)")
     if model:
-        scored = model.transform(rows).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        # With this slope, the logistic curve stays within 0.01 of the normal distribution function.
+        slope = 1.702 / max(model.stages[-1].summary.rootMeanSquaredError, 1e-3)
+        risk = f"1 / (1 + exp({slope!r}D * (prediction - {capable_cpk}D)))"
+        to_risk = SQLTransformer(statement=f"SELECT *, {risk} AS risk FROM __THIS__")
+        scored = _reloaded(PipelineModel([*model.stages, to_risk]), folder).transform(rows)
     else:
         scored = rows.withColumn("risk", F.lit(0.5))
-    scored = materialize(scored.select("material_id", "data_split", "is_low", "risk"))
+    scored = materialize(scored.select("material_id", "data_split", (F.col("cpk") < capable_cpk).alias("is_low"), "risk"))
     _report(area_under_curve(scored.where("data_split = 'test'"), "is_low", "risk"), f"{folder}/evaluation")
     return scored
 
@@ -139,9 +148,8 @@ def predict_waits(waits: DataFrame, products: DataFrame, folder: str, test_from:
         )
     )
     categories = ["operation", "weekday", "quarter_of_day", *CATEGORY_ATTRIBUTES]
-    train, learner = rows.where("data_split = 'train'"), LinearRegression(labelCol="log_wait")
-    model = fit_and_reload(train, [], categories, learner, _WAIT_PRIOR_ROWS, f"{folder}/model")
-    scored = model.transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
+    model = fit_ridge(rows.where("data_split = 'train'"), "log_wait", [], categories, _WAIT_PRIOR_ROWS)
+    scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
     actual = F.col("log_wait")
     _report(held_out_errors(scored, actual, F.col("prediction"), F.percentile_approx(actual, 0.5)), f"{folder}/evaluation")
     return scored.selectExpr("lot_id", "op_no", "data_split", "wait_seconds", "exp(prediction) AS predicted_seconds")
@@ -172,7 +180,7 @@ def predict_low_capability(
             "material_id",
             F.substring("material_id", 1, LOT_ID_LENGTH).alias("lot_id"),
             F.when(F.col("cpk").isNull(), "unlabelled").otherwise(split_by("measured_at", test_from)).alias("data_split"),
-            (F.col("cpk") < CAPABLE_CPK).alias("is_low"),
+            "cpk",
         )
     )
     inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())

@@ -1,13 +1,14 @@
 """Joins: lookups that survive hot keys, suffixed and many-way left joins, and the as-of join."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted
 from lotlens.functions.times import day_of
-from lotlens.operators.columns import rename
+from lotlens.operators.columns import rename, require_unique
 from lotlens.operators.running import Running, with_running
 
 
@@ -47,15 +48,23 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], suf
     return unmatched.unionByName(lookup(right, left, on, "inner"), allowMissingColumns=True)
 
 
-def join_side_by_side(spine: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Left-join tables with one row per ``key`` onto ``spine``, as ``<column>_<table name>``.
+def join_side_by_side(rows: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Left-join wide tables with one row per ``key`` to ``rows``. ``tables`` is by suffix for its columns.
 
-    All joins share one partitioning, so the growing row is shuffled at most once.
+    The result has the key, the tables' columns and then those of ``rows``. Each table travels as one
+    struct, which a join copies in one piece, and the tables meet each other under one partitioning
+    before a single lookup hands them to ``rows``.
     """
-    for name, table in tables.items():
-        suffixed = rename(table, {column: f"{column}_{name}" for column in table.columns if column != key})
-        spine = spine.join(suffixed, key, "left")
-    return spine
+    cells, packed = [], []
+    for number, (suffix, table) in enumerate(tables.items()):
+        if names := [name for name in table.columns if name != key]:
+            cells += [(f"_table_{number}.{quoted(name)}", name + suffix) for name in names]
+            packed.append(table.selectExpr(quoted(key), f"struct({', '.join(map(quoted, names))}) AS _table_{number}"))
+    cells = [(quoted(key), key), *cells, *[(quoted(name), name) for name in rows.columns if name != key]]
+    require_unique(name for _, name in cells)
+    if packed:
+        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "full"), packed), [key])
+    return rows.selectExpr(*[f"{source} AS {quoted(name)}" for source, name in cells])
 
 
 def asof_join(

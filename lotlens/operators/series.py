@@ -3,16 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.times import day_of
+from lotlens.functions.times import day_of, midnight
 from lotlens.operators.running import Running, position, with_running
 
 # A weight this small is far below what a double can add to a weight of one.
 _VANISHING_WEIGHT = 1e-100
 
-_NO_VALUES = "named_struct('n', 0L, 'mean', 0D, 'm2', 0D, 'low', double(NULL), 'high', double(NULL))"
+_FIGURES = ("n", "mean", "m2", "low", "high")
+_SUMMARY = "struct<n: bigint, mean: double, m2: double, low: double, high: double>"
+_NO_VALUES = f"CAST(struct(0, 0, 0, NULL, NULL) AS {_SUMMARY})"
 _MERGE_TWO = """(a, b) -> if(b.n = 0, a, named_struct(
     'n', a.n + b.n,
     'mean', a.mean + (b.mean - a.mean) * b.n / (a.n + b.n),
@@ -51,68 +53,74 @@ def with_ewma(points: DataFrame, keys: Sequence[str], time: str, value: str, wei
     )
 
 
-def _summary(value: str, over: str = "") -> str:
-    return (
-        f"named_struct('n', count({value}) {over}, 'mean', zeroifnull(avg({value}) {over}),"
-        f" 'm2', zeroifnull(var_pop({value}) {over}) * count({value}) {over},"
-        f" 'low', min({value}) {over}, 'high', max({value}) {over})"
-    )
-
+def _summary(value: str, over: str = "") -> list[str]:
+    """The five figures of a summary as SQL aggregates, or as window functions with ``over``."""
+    n, mean, variance, low, high = (f"{name}({value}) {over}" for name in ("count", "avg", "var_pop", "min", "max"))
+    return [n, f"zeroifnull({mean})", f"zeroifnull({variance}) * {n}", low, high]
 
-def _merged(parts: Sequence[str]) -> Column:
-    def total(term: str) -> str:
-        return "(" + " + ".join(term.format(part) for part in parts) + ")"
 
-    mean = f"try_divide({total('{0}.n * {0}.mean')}, {total('{0}.n')})"
-    squares = total(f"{{0}}.m2 + {{0}}.n * pow({{0}}.mean - {mean}, 2)")
-    lows, highs = (", ".join(f"{part}.{end}" for part in parts) for end in ("low", "high"))
-    return F.expr(
-        f"named_struct('n', {total('{0}.n')}, 'mean', {mean}, 'm2', {squares},"
-        f" 'low', least({lows}), 'high', greatest({highs}))"
+def _whole_days(dated: DataFrame, values: Sequence[str], days: int) -> DataFrame:
+    """Per series and day, a struct for each of ``values`` that summarises the ``days`` days before."""
+    daily = dated.groupBy("_day", "_series").agg(
+        *[F.expr(f"CAST(struct({', '.join(_summary(x))}) AS {_SUMMARY}) AS {x}") for x in values]
     )
+    up_to_today = f"OVER (PARTITION BY _series ORDER BY _day RANGE BETWEEN {days} PRECEDING AND CURRENT ROW)"
+    listed = daily.selectExpr("_day", "_series", *[f"collect_list({x}) {up_to_today} AS {x}" for x in values])
+    merged = [f"aggregate(slice({x}, 1, size({x}) - 1), {_NO_VALUES}, {_MERGE_TWO}) AS _whole_{x}" for x in values]
+    return listed.selectExpr("_day", "_series", *merged)
 
 
-def with_trailing_summaries(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], days: int
-) -> DataFrame:
-    """Add ``<value>_before``, a summary of the series from ``days`` before each row up to just before it.
+def trailing_summaries(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], days: int) -> DataFrame:
+    """Every non-null value with a summary of its series from ``days`` before it up to just before it.
 
-    The summary is a struct of ``n``, ``mean``, ``m2``, ``low`` and ``high``. A sliding window would
-    sort a whole series in one task and add up its frame anew for every row. Here the period is
-    put together from the rest of its first day, the totals of the whole days between, and the
-    row's own day so far. A task sees one day of a series beside that first day, and scans them once
-    in each direction.
+    The columns ``values`` become ``value_no``, from 0, and ``value``; the summary is in ``n``,
+    ``mean``, ``m2``, ``low`` and ``high``. A sliding window would sort a whole series in one task and
+    add up its frame anew for every row. Here the period is put together from three parts: the rest
+    of its first day, the whole days between, and the row's own day so far. A task sees one day of a
+    series beside that first day, and scans them once in each direction.
     """
     if days < 1:
         raise ValueError("the period must be at least one day long")
-    dated = rows.withColumns(
-        {
-            "_series": F.struct(*keys),
-            "_day": F.unix_date(day_of(time)),
-            "_clock": F.col(time) - day_of(time).cast("timestamp_ntz"),
-        }
-    ).drop(*keys)
-
-    between = f"OVER (PARTITION BY _series ORDER BY _day RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
-    daily = dated.groupBy("_day", "_series").agg(*[F.expr(f"{_summary(x)} AS {x}") for x in values])
-    listed = daily.selectExpr("_day", "_series", *[f"collect_list({x}) {between} AS {x}" for x in values])
-    whole_days = listed.selectExpr(
-        "_day",
-        "_series",
-        *[f"aggregate(slice({x}, 1, size({x}) - 1), {_NO_VALUES}, {_MERGE_TWO}) AS _whole_{x}" for x in values],
+    carried = [name for name in rows.columns if name not in (*keys, *values)]
+    day = day_of(time)
+    dated = rows.withColumns({"_series": F.struct(*keys), "_day": F.unix_date(day), "_clock": F.col(time) - midnight(day)})
+    twice = dated.drop(*keys).selectExpr("*", "explode(array(false, true)) AS _old")
+    placed = twice.withColumn("_day", F.expr(f"if(_old, _day + {days}, _day)"))
+
+    def figures(part: str, value: str, over: str) -> list[str]:
+        return [f"{figure} AS {part}_{name}" for figure, name in zip(_summary(value, over), _FIGURES)]
+
+    from_now_on = "OVER (PARTITION BY _day, _series ORDER BY _clock DESC)"
+    until_now = (
+        "OVER (PARTITION BY _day, _series ORDER BY _clock"
+        " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
     )
-
-    twice = dated.selectExpr("*", "explode(array(false, true)) AS _old")
-    placed = twice.withColumn("_day", F.expr(f"if(_old, _day + {days}, _day)")).join(whole_days, ["_day", "_series"])
-    earlier = "ORDER BY _clock RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING"
-    earlier, not_earlier = (f"OVER (PARTITION BY _day, _series {frame})" for frame in (earlier, "ORDER BY _clock DESC"))
-    scanned = placed.selectExpr(
-        "*", *[f"{_summary(f'if(_old, {x}, NULL)', not_earlier)} AS _first_{x}" for x in values]
+    scanned = (
+        placed.selectExpr("*", *[f for x in values for f in figures(f"_first_{x}", f"if(_old, {x}, NULL)", from_now_on)])
+        .where("NOT _old")
+        .selectExpr("*", *[f for x in values for f in figures(f"_own_{x}", x, until_now)])
+        # The rows are already partitioned and sorted for a merge join.
+        .join(_whole_days(dated, values, days - 1).hint("merge"), ["_day", "_series"])
     )
-    scanned = scanned.where("NOT _old").selectExpr("*", *[f"{_summary(x, earlier)} AS _own_{x}" for x in values])
 
-    return scanned.select(
-        "_series.*",
-        *[name for name in rows.columns if name not in keys],
-        *[_merged([f"_first_{x}", f"_whole_{x}", f"_own_{x}"]).alias(f"{x}_before") for x in values],
+    per_value = ", ".join(
+        f"{number}, {x}, " + ", ".join(f"_first_{x}_{name}, _whole_{x}.{name}, _own_{x}_{name}" for name in _FIGURES)
+        for number, x in enumerate(values)
+    )
+    parts = ", ".join(f"{name}_1, {name}_2, {name}_3" for name in _FIGURES)
+    return (
+        scanned.selectExpr("_series", *carried, f"stack({len(values)}, {per_value}) AS (value_no, value, {parts})")
+        .where("value IS NOT NULL")
+        .selectExpr("*", "try_divide(n_1 * mean_1 + n_2 * mean_2 + n_3 * mean_3, n_1 + n_2 + n_3) AS mean")
+        .selectExpr(
+            "_series.*",
+            *carried,
+            "value_no",
+            "value",
+            "n_1 + n_2 + n_3 AS n",
+            "mean",
+            " + ".join(f"m2_{part} + n_{part} * pow(mean_{part} - mean, 2)" for part in (1, 2, 3)) + " AS m2",
+            "least(low_1, low_2, low_3) AS low",
+            "greatest(high_1, high_2, high_3) AS high",
+        )
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
-from lotlens.functions.text import quoted, sql_string
+from lotlens.functions.text import quoted
 from lotlens.operators.joins import asof_join
-from lotlens.operators.series import with_ewma, with_trailing_summaries
+from lotlens.operators.series import trailing_summaries, with_ewma
 from lotlens.plans.runs import distinct_runs, finite_readings, identified, panel_runs, readings, sensors_of, stack_logs
 from lotlens.plant import MONITOR_PANEL
 from lotlens.sources.tables import PlantTables
@@ -46,21 +46,22 @@ def find_excursions(
         filled = [f"{quoted(sensor)} AS {slot}" for sensor, slot in zip(sensors_of(log), slots)]
         return runs.selectExpr("eqp_id", "recipe_code", "unit", "material_id", "st_time", *filled)
 
-    def sensor_in(slot: str) -> str:
-        names = {process: dict(zip(slots, sensors_of(log))).get(slot) for process, log in logs.items()}
-        cases = " ".join(f"WHEN {sql_string(process)} THEN {sql_string(name)}" for process, name in names.items() if name)
-        return f"CASE process {cases} END"
-
     series = ["process", "eqp_id", "recipe_code", "unit"]
-    runs = with_trailing_summaries(stack_logs(logs, in_slots), series, "st_time", slots, days)
-    per_slot = ", ".join(f"{sensor_in(slot)}, {slot}, {slot}_before" for slot in slots)
-    scored = (
-        runs.selectExpr(*series, "material_id", "st_time", f"stack({len(slots)}, {per_slot}) AS (sensor, reading, baseline)")
-        .select("*", "baseline.*")
-        .withColumn("z_score", F.try_divide(F.col("reading") - F.col("mean"), sample_stddev()))
-    )
-    return scored.where((F.col("n") >= min_baseline) & (F.abs("z_score") > sigmas + _SCORE_TOLERANCE)).selectExpr(
-        *series, "sensor", "material_id", "st_time", "reading", "n AS baseline_n", "mean AS baseline_mean", "z_score"
+    sensors = F.map_from_arrays(F.lit(list(logs)), F.lit([sensors_of(log) for log in logs.values()]))
+    z_score = F.try_divide(F.col("value") - F.col("mean"), sample_stddev())
+    return (
+        trailing_summaries(stack_logs(logs, in_slots), series, "st_time", slots, days)
+        .where((F.col("n") >= min_baseline) & (F.abs(z_score) > sigmas + _SCORE_TOLERANCE))
+        .select(
+            *series,
+            sensors[F.col("process")][F.col("value_no")].alias("sensor"),
+            "material_id",
+            "st_time",
+            F.col("value").alias("reading"),
+            F.col("n").alias("baseline_n"),
+            F.col("mean").alias("baseline_mean"),
+            z_score.alias("z_score"),
+        )
     )
 
 

@@ -34,6 +34,11 @@ def midnight(day: Column | str) -> Column:
     return _column(day).cast("timestamp_ntz")
 
 
+def week_start(time: Column | str) -> Column:
+    """The Monday of the week of ``time``."""
+    return F.date_sub(day_of(time), F.weekday(day_of(time)))
+
+
 def hour_start(time: Column | str) -> Column:
     """The instant at which the clock hour of ``time`` begins."""
     return F.timestamp_add("HOUR", F.hour(time), midnight(day_of(time)))

@@ -58,7 +58,7 @@ def panel_inputs(
     """Add the inputs to ``panels``, by ``material_id`` and ``lot_id``. Nothing here is fitted or measured."""
     lots = folded_attributes(products).join(waits_by_lot(operation_waits(history), STANDARD_ROUTE), "lot_id", "full")
     return PanelInputs(
-        rows=lookup(with_readings(panels, logs), lots, ["lot_id"]),
+        rows=lookup(with_readings(panels, logs), lots, ["lot_id"], salt=False),
         sensors=list(sensor_columns(logs)),
         waits=[wait_column(op_no) for op_no in STANDARD_ROUTE],
         machines=[f"{process}_machine" for process in logs],

@@ -31,6 +31,9 @@ _MIN_EXCLUDED_SHARE = 0.02
 
 _RULES = "rule_no int, input string, rule string, lower_limit double, upper_limit double, avoid string"
 
+# For each numeric input, the limits to try in ascending order.
+Cuts = Mapping[str, Sequence[float]]
+
 
 class Rule(NamedTuple):
     """A condition that a panel keeps to unless it is known to break it."""
@@ -54,34 +57,52 @@ def _inside(rules: Sequence[Rule]) -> str:
     return " AND ".join(["true", *[rule.holds() for rule in rules]])
 
 
-def _count_slices(panels: DataFrame, cuts: Mapping[str, list[float]], recipes: Sequence[str], least: float) -> list[Row]:
-    """The panels and low panels overall (null input), between neighbouring cuts, and on each common recipe."""
+def _count_slices(panels: DataFrame, cuts: Cuts, recipes: Sequence[str], least: float) -> list[Row]:
+    """The panels and low panels overall (null input), between neighbouring cuts, and on each common recipe.
+
+    ``lot_sums`` are the sums over a slice's lots of low², low × panels and panels².
+    """
     values = [
         "string(NULL), double(NULL), string(NULL)",
         *[f"'{name}', double({name}), NULL" for name in cuts],
         *[f"'{name}', NULL, {name}" for name in recipes],
     ]
     limits = literal_table(panels.sparkSession, cuts.items(), "input string, limits array<double>")
-    long = panels.selectExpr("is_low", f"stack({len(values)}, {', '.join(values)}) AS (input, value, recipe)")
+    long = panels.selectExpr("lot_id", "is_low", f"stack({len(values)}, {', '.join(values)}) AS (input, value, recipe)")
+    lot_sums = "array(sum(pow(n_low, 2)), sum(double(n_low) * n), sum(pow(n, 2))) AS lot_sums"
     return (
-        lookup(long, limits, ["input"])
+        lookup(long, limits, ["input"], salt=False)
         .withColumn("cuts_below", F.expr("if(value IS NULL, NULL, array_size(filter(limits, cut -> value > cut)))"))
-        .groupBy("input", "cuts_below", "recipe")
+        .groupBy("input", "cuts_below", "recipe", "lot_id")
         .agg(F.count("*").alias("n"), F.count_if("is_low").alias("n_low"))
+        .groupBy("input", "cuts_below", "recipe")
+        .agg(F.sum("n").alias("n"), F.sum("n_low").alias("n_low"), F.expr(lot_sums))
         .where(f"input IS NULL OR cuts_below IS NOT NULL OR (recipe IS NOT NULL AND n >= {least})")
         .collect()
     )
 
 
-def _candidates(slices: Sequence[Row], cuts: Mapping[str, list[float]]) -> Iterator[tuple[Rule, list[Row]]]:
-    """Every rule that could be added, with the slices that it would exclude."""
-    yield from ((Rule(row.input, "!=", row.recipe), [row]) for row in slices if row.recipe is not None)
-    by_place = {(row.input, row.cuts_below): row for row in slices}
-    for name, limits in cuts.items():
-        ordered = [by_place.get((name, place)) for place in range(len(limits) + 1)]
-        for place, limit in enumerate(limits, start=1):
-            yield Rule(name, ">", limit), list(filter(None, ordered[:place]))
-            yield Rule(name, "<=", limit), list(filter(None, ordered[place:]))
+def _candidates(name: str, slices: Sequence[Row], limits: Sequence[float]) -> Iterator[tuple[Rule, list[Row]]]:
+    """Every rule on one input, with the slices of that input which it would exclude."""
+    yield from ((Rule(name, "!=", row.recipe), [row]) for row in slices if row.recipe is not None)
+    for place, limit in enumerate(limits):
+        yield Rule(name, ">", limit), [row for row in slices if row.cuts_below <= place]
+        yield Rule(name, "<=", limit), [row for row in slices if row.cuts_below > place]
+
+
+def _score_rules(slices: Sequence[Row], cuts: Cuts) -> Iterator[tuple[float, Rule, int, int]]:
+    """Each rule's excess of low panels in standard errors, the rule, and how many panels it excludes and keeps."""
+    [inside] = [row for row in slices if row.input is None]
+    share = inside.n_low / inside.n
+    for name in sorted({row.input for row in slices} - {None}):
+        own = [row for row in slices if row.input == name]
+        # The panels of a lot tend to be low together, so the variance is taken over lots.
+        squares = sum(low2 - 2 * share * cross + share**2 * n2 for low2, cross, n2 in (row.lot_sums for row in own))
+        panel_variance = max(squares / sum(row.n for row in own), share * (1 - share))
+        for rule, excluded in _candidates(name, own, cuts.get(name, ())):
+            n, n_low = sum(row.n for row in excluded), sum(row.n_low for row in excluded)
+            if variance := panel_variance * n * (1 - n / inside.n):
+                yield (n_low - share * n) / math.sqrt(variance), rule, n, inside.n - n
 
 
 def learn_rules(
@@ -104,17 +125,14 @@ def learn_rules(
     rules = []
     while n_train and len(rules) < max_rules:
         slices = _count_slices(train.where(_inside(rules)), cuts, recipes, least_excluded)
-        [inside] = [row for row in slices if row.input is None]
-        low_share = inside.n_low / inside.n
-        scored = []
-        for rule, excluded in _candidates(slices, cuts):
-            n, n_low = sum(row["n"] for row in excluded), sum(row["n_low"] for row in excluded)
-            variance = low_share * (1 - low_share) * n * (1 - n / inside.n)
-            if variance and n >= least_excluded and inside.n - n >= min_coverage * n_train:
-                scored.append(((n_low - low_share * n) / math.sqrt(variance), rule))
-        if not scored or max(scored)[0] < min_z:
+        worthwhile = [
+            (z, rule)
+            for z, rule, excluded, kept in _score_rules(slices, cuts)
+            if z >= min_z and excluded >= least_excluded and kept >= min_coverage * n_train
+        ]
+        if not worthwhile:
             break
-        rules.append(max(scored)[1])
+        rules.append(max(worthwhile)[1])
     return rules
 
 

@@ -48,12 +48,20 @@ def lead_with(frame: DataFrame, leading: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*map(quoted, [*leading, *others]))
 
 
-def empty_columns(frame: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """Those of ``candidates`` that are null in every row. Runs one aggregate."""
+def empty_columns(frame: DataFrame, candidates: Sequence[str], keys: DataFrame | None = None) -> list[str]:
+    """Those of ``candidates`` that are null in every row, or in every row that matches ``keys``.
+
+    Values are counted per key before they meet ``keys``, so that join is small and has no hot key.
+    """
     if not candidates:
         return []
-    [counts] = frame.selectExpr(*[f"count({quoted(name)})" for name in candidates]).collect()
-    return [name for name, count in zip(candidates, counts) if count == 0]
+    counts = [F.expr(f"count({quoted(name)}) AS _filled_{number}") for number, name in enumerate(candidates)]
+    if keys is None:
+        counted = frame.agg(*counts)
+    else:
+        counted = frame.groupBy(*map(quoted, keys.columns)).agg(*counts).join(keys.distinct(), keys.columns, "left_semi")
+    totals = counted.selectExpr(*[f"sum(_filled_{number})" for number in range(len(candidates))]).first()
+    return [name for name, total in zip(candidates, totals) if not total]
 
 
 def count_filled(names: Iterable[str]) -> Column:

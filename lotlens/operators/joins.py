@@ -11,22 +11,49 @@ from lotlens.functions.times import day_of
 from lotlens.operators.columns import rename, require_unique
 from lotlens.operators.running import Running, with_running
 
+# At most this many keys of a join are salted. Any other key has under a hundredth of the rows.
+_MAX_HOT_KEYS = 100
+_MIN_HOT_ROWS = 1_000
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _hot_hashes(keyed: DataFrame, n_tasks: int) -> list[int]:
+    """The hashes of the keys that would each fill half of a task, from a sketch of the key column."""
+    n_rows, frequent = keyed.selectExpr("count(*)", f"approx_top_k(_key_hash, {_MAX_HOT_KEYS})").first()
+    return sorted(key for key, rows in frequent if rows > max(n_rows / n_tasks / 2, _MIN_HOT_ROWS))
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salt: bool = True) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
-    Adaptive execution broadcasts ``table`` if it measures it to be small, and otherwise splits the
-    partitions of hot keys over many tasks. It refuses to split when a neighbouring aggregate or
-    join shares the join's partitioning, so the join runs on private key columns that nothing else
-    can share. Their leading hash also speeds up sorting ids that all begin alike.
+    A table that is small enough is broadcast by Spark. For a larger one, a pass over the keys of
+    ``rows`` finds the hot ones; their rows are dealt over all tasks, and their row of ``table`` is
+    repeated for each. Turn ``salt`` off where that pass would redo costly work.
 
-    Null keys match each other, as they do in a grouping.
+    Adaptive execution splits whatever skew is left. It refuses to when a neighbouring aggregate or
+    join shares the join's partitioning, so the join runs on private key columns that nothing else
+    can share. Null keys match each other, as they do in a grouping.
     """
-    names = [quoted(name) for name in on]
-    key = {"_key_hash": F.xxhash64(*names), "_key": F.struct(*names)}
+    names = ", ".join(map(quoted, on))
+    key = [f"xxhash64({names}) AS _key_hash", f"struct({names}) AS _key"]
     same_types = {name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on}
-    keyed_table = table.withColumns(same_types).withColumns(key).drop(*on)
-    return rows.withColumns(key).join(keyed_table, list(key), how).drop(*key)
+    rows, table = rows.selectExpr("*", *key), table.withColumns(same_types).selectExpr("*", *key).drop(*on)
+    private = ["_key_hash", "_key"]
+
+    if salt and not rows.isStreaming and not _will_be_broadcast(table):
+        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if hot := _hot_hashes(rows, n_tasks):
+            n_salts = f"if(_key_hash IN ({', '.join(map(str, hot))}), {4 * n_tasks}, 1)"
+            # Unlike a random number, the partition of a row is the same when a lost task is rerun.
+            rows = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
+            table = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+            private.append("_salt")
+    return rows.join(table, private, how).drop(*private)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -44,7 +71,7 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], suf
     colliding = set(left.columns).intersection(right.columns).difference(on)
     names = [quoted(name) for name in on]
     right = rename(right, {name: name + suffix for name in colliding}).dropna(subset=names)
-    unmatched = lookup(left, right.select(*names).distinct(), on, "left_anti")
+    unmatched = lookup(left, right.select(*names).distinct(), on, "left_anti", salt=False)
     return unmatched.unionByName(lookup(right, left, on, "inner"), allowMissingColumns=True)
 
 

@@ -65,7 +65,7 @@ def _solve_directly(matrix: pa.Table, targets: pa.Table, columns: Sequence[str])
 
 
 def _multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    terms = lookup(matrix, vector, ["unknown"], "inner")
+    terms = lookup(matrix, vector, ["unknown"], "inner", salt=False)
     return terms.groupBy("equation").agg(F.expr("sum(coefficient * value)")).toDF("unknown", "value")
 
 

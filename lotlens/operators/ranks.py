@@ -34,7 +34,7 @@ def with_mean_rank(frame: DataFrame, keys: Sequence[str], ranks: Mapping[str, st
     for name, value in ranks.items():
         counts = with_smaller(value_counts(frame, keys, value), keys, value)
         by_value = counts.selectExpr(*keys, value, f"smaller + (copies + 1) / 2 AS {name}")
-        ranked = lookup(ranked, by_value, [*keys, value])
+        ranked = lookup(ranked, by_value, [*keys, value], salt=False)
     return ranked
 
 
@@ -53,5 +53,5 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], value: str, quantile
         return below + (above - below) * F.max(place - F.floor(place))
 
     sizes = counts.groupBy(*keys).agg(F.sum("copies").alias("_size"))
-    placed = lookup(with_smaller(counts, keys, value), sizes, keys)
+    placed = lookup(with_smaller(counts, keys, value), sizes, keys, salt=False)
     return placed.groupBy(*keys).agg(*[quantile(p).alias(name) for name, p in quantiles.items()])

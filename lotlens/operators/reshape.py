@@ -44,21 +44,21 @@ def table_cells(table: DataFrame, keys: Sequence[str], keep_empty_rows: bool = F
     The cell's ``column_name`` comes with its value in ``num_value``, ``time_value`` or
     ``text_value``. With ``keep_empty_rows``, a row without cells appears once with a null name.
     """
-    fields = [field for field in table.schema if field.name not in keys]
-    cells = [["string(NULL)", *[f"CAST(NULL AS {kind})" for kind in _CELL_VALUES.values()]]]
-    for field in fields:
-        own = _cell_type(field.dataType)
-        values = [f"CAST({quoted(field.name)} AS {kind})" if kind == own else "NULL" for kind in _CELL_VALUES.values()]
-        cells.append([sql_string(field.name), *values])
+    names, arrays, values = [], [], []
+    for value, kind in _CELL_VALUES.items():
+        typed = [field.name for field in table.schema if field.name not in keys and _cell_type(field.dataType) == kind]
+        arrays.append(f"CAST(array({', '.join(map(quoted, typed))}) AS array<{kind}>) AS {value}")
+        values.append(f"get({value}, _place - {len(names)}) AS {value}")
+        names += typed
 
-    flags = ", ".join(["false", *[f"{quoted(field.name)} IS NOT NULL" for field in fields]])
-    is_empty = f"NOT array_max(array({flags}))" if keep_empty_rows else "false"
-    arguments = ", ".join(part for cell in cells for part in cell)
-    unpivoted = f"stack({len(cells)}, {arguments}) AS (column_name, {', '.join(_CELL_VALUES)})"
-    has_value = " OR ".join(f"{name} IS NOT NULL" for name in _CELL_VALUES)
+    # With a row packed into three arrays, the plan is narrow enough for whole-stage code generation.
+    is_empty = " AND ".join(f"forall({value}, x -> x IS NULL)" for value in _CELL_VALUES) if keep_empty_rows else "false"
+    has_value = " OR ".join(f"{value} IS NOT NULL" for value in _CELL_VALUES)
     return (
-        table.selectExpr("*", f"{is_empty} AS _empty")
-        .selectExpr(*map(quoted, keys), "_empty", unpivoted)
+        table.selectExpr(*map(quoted, keys), *arrays)
+        .selectExpr("*", f"{is_empty} AS _empty")
+        .selectExpr("*", f"posexplode(array({', '.join([*map(sql_string, names), 'string(NULL)'])})) AS (_place, column_name)")
+        .selectExpr(*map(quoted, keys), "_empty", "column_name", *values)
         .where(f"{has_value} OR (_empty AND column_name IS NULL)")
         .drop("_empty")
     )

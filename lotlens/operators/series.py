@@ -6,22 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.moments import pooled
 from lotlens.functions.times import day_of, midnight
 from lotlens.operators.running import Running, position, with_running
 
 # A weight this small is far below what a double can add to a weight of one.
 _VANISHING_WEIGHT = 1e-100
 
-_FIGURES = ("n", "mean", "m2", "low", "high")
-_SUMMARY = "struct<n: bigint, mean: double, m2: double, low: double, high: double>"
-_NO_VALUES = f"CAST(struct(0, 0, 0, NULL, NULL) AS {_SUMMARY})"
-_MERGE_TWO = """(a, b) -> if(b.n = 0, a, named_struct(
-    'n', a.n + b.n,
-    'mean', a.mean + (b.mean - a.mean) * b.n / (a.n + b.n),
-    'm2', a.m2 + b.m2 + pow(b.mean - a.mean, 2) * a.n * b.n / (a.n + b.n),
-    'low', least(a.low, b.low),
-    'high', greatest(a.high, b.high)))"""
-
 
 def with_ewma(points: DataFrame, keys: Sequence[str], time: str, value: str, weight: float, name: str) -> DataFrame:
     """Add ``point_no`` and the exponentially weighted mean of ``value``; times must not repeat in a series.
@@ -53,74 +44,65 @@ def with_ewma(points: DataFrame, keys: Sequence[str], time: str, value: str, wei
     )
 
 
-def _summary(value: str, over: str = "") -> list[str]:
-    """The five figures of a summary as SQL aggregates, or as window functions with ``over``."""
-    n, mean, variance, low, high = (f"{name}({value}) {over}" for name in ("count", "avg", "var_pop", "min", "max"))
-    return [n, f"zeroifnull({mean})", f"zeroifnull({variance}) * {n}", low, high]
+def _summary(value: str, suffix: str = "", over: str = "") -> list[str]:
+    """The figures of a summary as SQL aggregates, or as window functions with ``over``."""
+    return [
+        f"count({value}) {over} AS n{suffix}",
+        f"zeroifnull(avg({value}) {over}) AS mean{suffix}",
+        f"zeroifnull(var_pop({value}) {over}) * count({value}) {over} AS m2{suffix}",
+        f"min({value}) {over} AS low{suffix}",
+        f"max({value}) {over} AS high{suffix}",
+    ]
 
 
-def _whole_days(dated: DataFrame, values: Sequence[str], days: int) -> DataFrame:
-    """Per series and day, a struct for each of ``values`` that summarises the ``days`` days before."""
-    daily = dated.groupBy("_day", "_series").agg(
-        *[F.expr(f"CAST(struct({', '.join(_summary(x))}) AS {_SUMMARY}) AS {x}") for x in values]
-    )
-    up_to_today = f"OVER (PARTITION BY _series ORDER BY _day RANGE BETWEEN {days} PRECEDING AND CURRENT ROW)"
-    listed = daily.selectExpr("_day", "_series", *[f"collect_list({x}) {up_to_today} AS {x}" for x in values])
-    merged = [f"aggregate(slice({x}, 1, size({x}) - 1), {_NO_VALUES}, {_MERGE_TWO}) AS _whole_{x}" for x in values]
-    return listed.selectExpr("_day", "_series", *merged)
+def _whole_days(dated: DataFrame, value: str, days: int) -> DataFrame:
+    """Per series and day, the summary of ``value`` over the ``days`` days before."""
+    daily = dated.groupBy("_series", "_day").agg(*map(F.expr, _summary(value)))
+    # With the days of a series in one task, its overlapping periods are merged without a further shuffle.
+    handed_on = daily.repartition("_series").withColumn("_day", F.expr(f"explode(sequence(_day + 1, _day + {days}))"))
+    return handed_on.withColumn("n_over", F.lit(0)).groupBy("_series", "_day").agg(*pooled())
 
 
-def trailing_summaries(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], days: int) -> DataFrame:
-    """Every non-null value with a summary of its series from ``days`` before it up to just before it.
+def with_trailing_summary(rows: DataFrame, keys: Sequence[str], time: str, value: str, days: int) -> DataFrame:
+    """Add the summary of ``value`` in each row's series from ``days`` before it up to just before it.
 
-    The columns ``values`` become ``value_no``, from 0, and ``value``; the summary is in ``n``,
-    ``mean``, ``m2``, ``low`` and ``high``. A sliding window would sort a whole series in one task and
-    add up its frame anew for every row. Here the period is put together from three parts: the rest
-    of its first day, the whole days between, and the row's own day so far. A task sees one day of a
-    series beside that first day, and scans them once in each direction.
+    The summary is in ``n``, ``mean``, ``m2``, ``low`` and ``high``. A sliding window would sort a whole
+    series in one task and add up its frame anew for every row. Here the period is put together from
+    three parts: the rest of its first day, the whole days between, and the row's own day so far. A
+    task sees one day of a series beside that first day, and scans them once in each direction.
     """
-    if days < 1:
-        raise ValueError("the period must be at least one day long")
-    carried = [name for name in rows.columns if name not in (*keys, *values)]
+    if days < 2:
+        raise ValueError("the period must be at least two days long")
     day = day_of(time)
     dated = rows.withColumns({"_series": F.struct(*keys), "_day": F.unix_date(day), "_clock": F.col(time) - midnight(day)})
     twice = dated.drop(*keys).selectExpr("*", "explode(array(false, true)) AS _old")
-    placed = twice.withColumn("_day", F.expr(f"if(_old, _day + {days}, _day)"))
-
-    def figures(part: str, value: str, over: str) -> list[str]:
-        return [f"{figure} AS {part}_{name}" for figure, name in zip(_summary(value, over), _FIGURES)]
 
-    from_now_on = "OVER (PARTITION BY _day, _series ORDER BY _clock DESC)"
+    # The hash comes first in every sort, where it settles most comparisons without looking at the keys.
+    bucket, keyed = ["_bucket", "_day", "_series"], ["*", "xxhash64(_day, _series) AS _bucket"]
+    from_now_on = f"OVER (PARTITION BY {', '.join(bucket)} ORDER BY _clock DESC)"
     until_now = (
-        "OVER (PARTITION BY _day, _series ORDER BY _clock"
+        f"OVER (PARTITION BY {', '.join(bucket)} ORDER BY _clock"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
     )
-    scanned = (
-        placed.selectExpr("*", *[f for x in values for f in figures(f"_first_{x}", f"if(_old, {x}, NULL)", from_now_on)])
+    parts = (
+        twice.withColumn("_day", F.expr(f"if(_old, _day + {days}, _day)"))
+        .selectExpr(*keyed)
+        .selectExpr("*", *_summary(f"if(_old, {value}, NULL)", "_first", from_now_on))
         .where("NOT _old")
-        .selectExpr("*", *[f for x in values for f in figures(f"_own_{x}", x, until_now)])
+        .selectExpr("*", *_summary(value, "_own", until_now))
         # The rows are already partitioned and sorted for a merge join.
-        .join(_whole_days(dated, values, days - 1).hint("merge"), ["_day", "_series"])
+        .join(_whole_days(dated, value, days - 1).selectExpr(*keyed).hint("merge"), bucket, "left")
+        .fillna(0, ["n", "mean", "m2"])
     )
 
-    per_value = ", ".join(
-        f"{number}, {x}, " + ", ".join(f"_first_{x}_{name}, _whole_{x}.{name}, _own_{x}_{name}" for name in _FIGURES)
-        for number, x in enumerate(values)
-    )
-    parts = ", ".join(f"{name}_1, {name}_2, {name}_3" for name in _FIGURES)
-    return (
-        scanned.selectExpr("_series", *carried, f"stack({len(values)}, {per_value}) AS (value_no, value, {parts})")
-        .where("value IS NOT NULL")
-        .selectExpr("*", "try_divide(n_1 * mean_1 + n_2 * mean_2 + n_3 * mean_3, n_1 + n_2 + n_3) AS mean")
-        .selectExpr(
-            "_series.*",
-            *carried,
-            "value_no",
-            "value",
-            "n_1 + n_2 + n_3 AS n",
-            "mean",
-            " + ".join(f"m2_{part} + n_{part} * pow(mean_{part} - mean, 2)" for part in (1, 2, 3)) + " AS m2",
-            "least(low_1, low_2, low_3) AS low",
-            "greatest(high_1, high_2, high_3) AS high",
-        )
+    def total(term: str) -> str:
+        return " + ".join(term.format(part) for part in ("_first", "", "_own"))
+
+    return parts.selectExpr("*", f"try_divide({total('n{0} * mean{0}')}, {total('n{0}')}) AS _mean").selectExpr(
+        *[f"_series.{name}" if name in keys else name for name in rows.columns],
+        f"{total('n{0}')} AS n",
+        "_mean AS mean",
+        f"{total('m2{0} + n{0} * pow(mean{0} - _mean, 2)')} AS m2",
+        "least(low_first, low, low_own) AS low",
+        "greatest(high_first, high, high_own) AS high",
     )

@@ -24,8 +24,13 @@ def summarise_files(files: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
 
     A file is summarised in the task that reads it, so there is no shuffle, in batch or stream.
     """
+    return summarise_split(split_files(files), limit)
+
+
+def summarise_split(split: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
+    """:func:`summarise_files` for files that are already split."""
     return (
-        with_distances(split_files(files))
+        with_distances(split)
         .withColumn("n_over", F.array_size(F.filter("distances", lambda each: is_over(each, limit))).cast("long"))
         .selectExpr(
             "*",

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotlens.functions.paths import lot_of_file
 from lotlens.functions.text import quoted
 from lotlens.operators.columns import conform, count_filled
 from lotlens.operators.joins import lookup
@@ -60,9 +61,14 @@ def waits_by_lot(waits: DataFrame, operations: Iterable[int] | None = None) -> D
     return waits.groupBy("lot_id").agg(*columns) if columns else waits.select("lot_id").distinct()
 
 
-def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``product_size`` of each row's lot. Lots that are not listed share the null product."""
-    return lookup(rows, products.select("lot_id", "product_size"), ["lot_id"])
+def with_product(summaries: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``product_size`` to rows already aggregated by lot or panel. Unlisted lots share the null product."""
+    return lookup(summaries, products.select("lot_id", "product_size"), ["lot_id"], salt=False)
+
+
+def files_with_product(files: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``lot_id`` and ``product_size`` to raw gauge files, of which one lot may have a great many."""
+    return lookup(files.withColumn("lot_id", lot_of_file("file_path")), products.select("lot_id", "product_size"), ["lot_id"])
 
 
 def attach_lots(scored_files: DataFrame, products: DataFrame, lot_waits: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def build_context(
     """The context of every usable gauge file, from the raw inputs."""
     scored, lot_waits = together(
         files.sparkSession,
-        lambda: file_capability(summarise_files(files, limit), limit),
+        lambda: materialize(file_capability(summarise_files(files, limit), limit)),
         lambda: waits_by_lot(operation_waits(history, cutoff)),
     )
     return attach_lots(scored, products, lot_waits)

@@ -1,5 +1,6 @@
 """The lots' tracking history: which entries are usable events, and what they say about operations."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,10 +25,10 @@ def is_completion() -> Column:
     return F.col("kind") == COMPLETION
 
 
-def events(history: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """The starts and completions that have an ``event_time``, up to the end of the ``cutoff`` day."""
+def events(history: DataFrame, cutoff: date | None = None, kinds: Sequence[str] = (START, COMPLETION)) -> DataFrame:
+    """The entries of ``kinds`` that have an ``event_time``, up to the end of the ``cutoff`` day."""
     in_period = F.col("entry_date").isNotNull() if cutoff is None else F.col("entry_date") <= cutoff
-    usable = history.where(F.col("kind").isin(START, COMPLETION) & in_period & is_time_of_day("entry_time"))
+    usable = history.where(F.col("kind").isin(*kinds) & in_period & is_time_of_day("entry_time"))
     return usable.withColumn("event_time", at_time("entry_date", "entry_time"))
 
 

@@ -64,13 +64,20 @@ DISTANCE_PREFIX = "距離"
 DISTANCE_SCALE = 1000
 UPPER_LIMIT = 13.5
 
+# The name, "measuring machine", under which a gauge file says which gauge wrote it.
+GAUGE_FIELD = "測定機"
+
 # A panel is capable from the first Cpk up, and fails below the second.
 CAPABLE_CPK = 1.33
 FAILING_CPK = 1.0
 
-# Kinds of history entry that start and complete an operation, and the last day that counts.
+# Kinds of history entry: an operation starts or is completed, a lot is put on hold or released.
 START = "OPST"
 COMPLETION = "COMP"
+HOLD = "HOLD"
+RELEASE = "RLSE"
+
+# The last day of history that counts towards the waits.
 HISTORY_CUTOFF = date(2024, 1, 25)
 
 # Models learn from what happened before this day and are tested on the rest.

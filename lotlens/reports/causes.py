@@ -1,4 +1,4 @@
-"""Screening for what goes with a large shift: sensor readings, waits and machines, one at a time."""
+"""Screening for what goes with a large shift: sensor readings, waits, machines and alarms, one at a time."""
 
 from collections.abc import Mapping
 
@@ -9,7 +9,7 @@ from lotlens.functions.moments import between_groups, pooled_mean
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranks import exact_quantiles, value_counts, with_mean_rank
 from lotlens.plans.capability import panel_capability, summarise_lots
-from lotlens.plans.runs import first_runs, readings, sensors_of, stack_logs
+from lotlens.plans.runs import first_runs, logged_panels, readings, sensors_of, stack_logs
 from lotlens.plans.waits import operation_waits
 from lotlens.plant import CAPABLE_CPK
 from lotlens.reports.traceability import first_machines
@@ -18,6 +18,9 @@ from lotlens.workspace import materialize
 
 MIN_PAIRS = 3
 
+# An error or warning code. One alarm text can list many.
+ALARM_CODE = r"(?<![A-Za-z0-9_])([EW][0-9]+)"
+
 _NEGLIGIBLE = 1e-9
 # What remains of a sum of squares after a subtraction is rounding error below this share of it.
 _CANCELLED_SHARE = 1e-12
@@ -62,7 +65,7 @@ def correlate_waits(waits: DataFrame, lots: DataFrame) -> DataFrame:
     ranked = with_mean_rank(pairs, operation, {"wait_rank": "wait_seconds", "shift_rank": "shift"})
     spearman = F.when(_can_correlate("wait_rank", "shift_rank"), F.round(_correlation("wait_rank", "shift_rank"), 6))
     return (
-        lookup(ranked, medians, operation)
+        lookup(ranked, medians, operation, salt=False)
         .groupBy("op_no")
         .agg(
             F.count("*").alias("n_lots"),
@@ -95,7 +98,7 @@ def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float =
     remainder = F.expr("all_m2 - m2 - pow(mean - others_shift, 2) * n * n_others / all_n")
     error = F.expr("sqrt(try_divide(m2 / n, n - 1) + try_divide(others_m2, n_others * (n_others - 1D)))")
     return (
-        lookup(machines, processes, ["process"])
+        lookup(machines, processes, ["process"], salt=False)
         .withColumn("n_others", F.expr("all_n - n"))
         .withColumn("others_shift", F.expr("all_mean + try_divide(n * (all_mean - mean), n_others)"))
         .withColumn("others_m2", F.when(remainder > _CANCELLED_SHARE * F.col("all_m2"), remainder).otherwise(0.0))
@@ -104,6 +107,27 @@ def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float =
     )
 
 
+def compare_alarms(logs: Mapping[str, DataFrame], panels: DataFrame, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
+    """Per process and alarm code, the panels that met it and how those of them that were measured turned out."""
+    alarmed = (
+        logged_panels(logs, "alarm_text")
+        .where("alarm_text IS NOT NULL")
+        .select("process", "material_id", F.explode(F.regexp_extract_all("alarm_text", F.lit(ALARM_CODE))).alias("alarm_code"))
+        .distinct()
+    )
+    return (
+        alarmed.join(panels, "material_id", "left")
+        .groupBy("process", "alarm_code")
+        .agg(
+            F.count("*").alias("n_panels"),
+            F.count("mean").alias("n_measured"),
+            F.count_if(F.col("cpk") < capable_cpk).alias("n_low"),
+            F.avg("mean").alias("mean_shift"),
+            F.expr("sqrt(try_divide(var_samp(mean), count(mean))) AS standard_error"),
+        )
+    )
+
+
 def sensor_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every sensor of every unit for its link with the measured shift."""
     plant = PlantTables(spark, data_dir)
@@ -120,3 +144,9 @@ def machine_commonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each machine with its sister machines, to find the ones that poor panels have in common."""
     plant = PlantTables(spark, data_dir)
     return compare_machines(first_machines(plant.logs()), panel_capability(plant.gauge_files()))
+
+
+def alarm_quality_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the panels that met each machine alarm turned out, to tell harmful alarms from noise."""
+    plant = PlantTables(spark, data_dir)
+    return compare_alarms(plant.logs(), panel_capability(plant.gauge_files()))

@@ -27,7 +27,7 @@ def profile_columns(logs: Mapping[str, DataFrame], requests: DataFrame) -> DataF
     requested = requests.selectExpr("material_id AS panel", "true AS kept").distinct()
 
     def count_values(log: DataFrame) -> DataFrame:
-        runs = lookup(_counted_runs(log).withColumn("panel", stripped("material_id")), requested, ["panel"])
+        runs = _counted_runs(lookup(log.withColumn("panel", stripped("material_id")), requested, ["panel"]).drop("panel"))
         counts = ", ".join(
             f"struct({sql_string(name)} AS column_name, {position} AS source_position,"
             f" zeroifnull(sum(copies) FILTER (WHERE {quoted(name)} IS NOT NULL)) AS n_filled,"

@@ -1,11 +1,12 @@
 """How hard the machines work: their busy time per day and the panels they get through."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, day_of, micros_between, midnight
+from lotlens.functions.times import SECONDS_PER_DAY, day_of, interval, midnight
 from lotlens.plans.runs import distinct_runs, logged_panels, stack_logs
 from lotlens.sources.stages import write_table
 from lotlens.sources.tables import PlantTables
@@ -14,8 +15,6 @@ from lotlens.workspace import new_folder
 # A sketch takes at most 2**14 bytes and has a standard error of 0.8%.
 SKETCH_SIZE_LOG2 = 14
 
-_MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
-
 
 def daily_utilisation(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per machine and day, the time covered by at least one run and the most runs at once.
@@ -26,8 +25,8 @@ def daily_utilisation(logs: Mapping[str, DataFrame]) -> DataFrame:
     runs = stack_logs(logs, lambda log: distinct_runs(log).selectExpr("eqp_id", "st_time", "end_time"))
     days = F.expr("sequence(date(st_time), date(end_time - INTERVAL 1 MICROSECOND))")
     pieces = runs.where("eqp_id IS NOT NULL AND end_time > st_time").withColumn("work_date", F.explode(days))
-    begins = F.greatest(micros_between(midnight("work_date"), "st_time"), F.lit(0))
-    ends = F.least(micros_between(midnight("work_date"), "end_time"), F.lit(_MICROS_PER_DAY))
+    begins = F.greatest(F.col("st_time") - midnight("work_date"), interval(timedelta(0)))
+    ends = F.least(F.col("end_time") - midnight("work_date"), interval(timedelta(days=1)))
 
     machine_day = ["process", "eqp_id", "work_date"]
     instants = (
@@ -37,7 +36,7 @@ def daily_utilisation(logs: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("running", F.sum("change").over(Window.partitionBy(*reversed(machine_day)).orderBy("at")))
     )
     # Busy time is the sum of the instants at which the machine fell idle, less those at which it woke.
-    busy_seconds = F.expr("sum(if(running = 0, at, 0) - if(running = change, at, 0))") / MICROS_PER_SECOND
+    busy_seconds = F.expr("double(sum(CAST(CASE running WHEN 0 THEN at WHEN change THEN -at END AS decimal(12, 6))))")
     return instants.groupBy(*machine_day).agg(
         F.sum("n_starts").alias("n_runs"),
         busy_seconds.alias("busy_seconds"),

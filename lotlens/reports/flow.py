@@ -1,4 +1,4 @@
-"""How lots move through the plant: bottlenecks, cycle times, rework and queues."""
+"""How lots move through the plant: bottlenecks, cycle times, rework, queues and holds."""
 
 from datetime import date
 
@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.times import day_of, midnight, whole_seconds_between
+from lotlens.operators.joins import asof_join
 from lotlens.operators.ranks import exact_quantiles
 from lotlens.operators.running import previous, with_running
 from lotlens.plans.context import with_product
 from lotlens.plans.history import events, is_completion, is_start, operation_starts
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import HISTORY_CUTOFF, LAST_OPERATION
+from lotlens.plant import HISTORY_CUTOFF, HOLD, LAST_OPERATION, RELEASE
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
@@ -104,6 +105,14 @@ def queues_at_midnight(waits: DataFrame) -> DataFrame:
     )
 
 
+def pair_holds(history: DataFrame) -> DataFrame:
+    """Each distinct hold with the lot's next release, which is null while the hold is open."""
+    holds = events(history, kinds=[HOLD]).selectExpr("lot_id", "op_no", "event_time AS held_at").distinct()
+    releases = events(history, kinds=[RELEASE]).selectExpr("lot_id", "event_time AS released_at")
+    paired = asof_join(holds, releases, ["lot_id"], "held_at", "released_at", strict=False, forward=True)
+    return paired.withColumn("hold_seconds", whole_seconds_between("held_at", "released_at"))
+
+
 def queue_time_summary(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Rank the route's bottlenecks by the distribution of waits before each operation."""
     return summarise_waits(operation_waits(PlantTables(spark, data_dir).history(), cutoff))
@@ -123,3 +132,8 @@ def operation_rework_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_lots_waiting(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Count the lots queued before each operation at every midnight, and how long they had waited."""
     return queues_at_midnight(operation_waits(PlantTables(spark, data_dir).history(), cutoff))
+
+
+def lot_hold_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each lot was on hold and for how long, to tell deliberate stops from queueing."""
+    return pair_holds(PlantTables(spark, data_dir).history())

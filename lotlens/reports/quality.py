@@ -9,7 +9,7 @@ from lotlens.functions.moments import between_groups, capability, is_over, poole
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranks import exact_quantiles, value_counts
 from lotlens.plans.capability import panel_capability, pool, summarise_panels
-from lotlens.plans.context import with_product
+from lotlens.plans.context import files_with_product, with_product
 from lotlens.plans.waits import operation_waits
 from lotlens.plant import RECIPE_FACTORS, UPPER_LIMIT
 from lotlens.sources.gauge_files import file_pairs, split_files, with_distances
@@ -85,7 +85,7 @@ def least_capable_panels(panels: DataFrame, products: DataFrame, waits: DataFram
 def profile_points(files: DataFrame, products: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
     """The distances at each measuring point of each product, with their exact median."""
     point = ["product_size", "point_name"]
-    pairs = file_pairs(with_product(split_files(files), products)).where("distance IS NOT NULL")
+    pairs = file_pairs(split_files(files_with_product(files, products))).where("distance IS NOT NULL")
     measured = materialize(pairs.select(*point, "material_id", "distance"))
     panels = measured.groupBy(*point).agg(F.count_distinct("material_id").alias("n_panels"))
 
@@ -97,9 +97,10 @@ def profile_points(files: DataFrame, products: DataFrame, limit: float = UPPER_L
         mean.alias("mean"),
         F.max("distance").alias("max_distance"),
     )
-    profile = lookup(profile, panels, point)
-    profile = lookup(profile, exact_quantiles(counts, point, "distance", {"median": 0.5}), point)
-    profile = lookup(profile, counts.groupBy("product_size").agg(mean.alias("product_mean")), ["product_size"])
+    medians = exact_quantiles(counts, point, "distance", {"median": 0.5})
+    product_means = counts.groupBy("product_size").agg(mean.alias("product_mean"))
+    for figures, keys in ((panels, point), (medians, point), (product_means, ["product_size"])):
+        profile = lookup(profile, figures, keys, salt=False)
     return profile.selectExpr(
         *point, "n", "n_panels", "n_over", "mean", "median", "max_distance", "try_divide(mean, product_mean) AS relative_mean"
     )
@@ -136,7 +137,7 @@ def percentile_capability(
     files: DataFrame, products: DataFrame, limit: float = UPPER_LIMIT, accuracy: int = 20_000
 ) -> DataFrame:
     """Each product's Cpk from quantile sketches, which are off by at most ``n / accuracy`` places."""
-    per_file = with_product(with_distances(split_files(files)), products)
+    per_file = with_distances(split_files(files_with_product(files, products)))
     estimates = F.percentile_approx("distance", list(CAPABILITY_QUANTILES.values()), accuracy)
     return (
         per_file.selectExpr("product_size", "explode_outer(distances) AS distance")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
-from lotlens.functions.text import quoted
 from lotlens.operators.joins import asof_join
-from lotlens.operators.series import trailing_summaries, with_ewma
+from lotlens.operators.series import with_ewma, with_trailing_summary
 from lotlens.plans.runs import distinct_runs, finite_readings, identified, panel_runs, readings, sensors_of, stack_logs
 from lotlens.plant import MONITOR_PANEL
 from lotlens.sources.tables import PlantTables
@@ -38,30 +37,17 @@ def find_excursions(
     logs: Mapping[str, DataFrame], days: int = 28, sigmas: float = 3.0, min_baseline: int = 10
 ) -> DataFrame:
     """The readings more than ``sigmas`` from those of the ``days`` before, on the same machine, recipe and unit."""
-    # A run's sensors travel side by side in numbered slots, so that it is shuffled and sorted once.
-    slots = [f"slot_{i}" for i in range(max(len(sensors_of(log)) for log in logs.values()))]
 
-    def in_slots(log: DataFrame) -> DataFrame:
-        runs = identified(distinct_runs(log.where("eqp_id IS NOT NULL AND st_time IS NOT NULL")))
-        filled = [f"{quoted(sensor)} AS {slot}" for sensor, slot in zip(sensors_of(log), slots)]
-        return runs.selectExpr("eqp_id", "recipe_code", "unit", "material_id", "st_time", *filled)
+    def timed_readings(log: DataFrame) -> DataFrame:
+        runs = identified(distinct_runs(log.dropna(subset=["eqp_id", "st_time"])))
+        return readings(runs, sensors_of(log), "eqp_id", "recipe_code", "unit", "material_id", "st_time")
 
-    series = ["process", "eqp_id", "recipe_code", "unit"]
-    sensors = F.map_from_arrays(F.lit(list(logs)), F.lit([sensors_of(log) for log in logs.values()]))
-    z_score = F.try_divide(F.col("value") - F.col("mean"), sample_stddev())
+    series = ["process", "eqp_id", "recipe_code", "unit", "sensor"]
     return (
-        trailing_summaries(stack_logs(logs, in_slots), series, "st_time", slots, days)
-        .where((F.col("n") >= min_baseline) & (F.abs(z_score) > sigmas + _SCORE_TOLERANCE))
-        .select(
-            *series,
-            sensors[F.col("process")][F.col("value_no")].alias("sensor"),
-            "material_id",
-            "st_time",
-            F.col("value").alias("reading"),
-            F.col("n").alias("baseline_n"),
-            F.col("mean").alias("baseline_mean"),
-            z_score.alias("z_score"),
-        )
+        with_trailing_summary(stack_logs(logs, timed_readings), series, "st_time", "reading", days)
+        .withColumn("z_score", F.try_divide(F.col("reading") - F.col("mean"), sample_stddev()))
+        .where((F.col("n") >= min_baseline) & (F.abs("z_score") > sigmas + _SCORE_TOLERANCE))
+        .selectExpr(*series, "material_id", "st_time", "reading", "n AS baseline_n", "mean AS baseline_mean", "z_score")
     )
 
 

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.moments import capability, upper_cpk
-from lotlens.functions.times import day_of, seconds_between
+from lotlens.functions.moments import capability, pooled_mean, sample_stddev, upper_cpk
+from lotlens.functions.paths import panel_of_file
+from lotlens.functions.times import day_of, seconds_between, week_start
 from lotlens.operators.joins import lookup
 from lotlens.operators.reshape import first_rows
 from lotlens.operators.running import Running, position, previous, with_running
-from lotlens.plans.capability import pool, summarise_files, summarise_lots
+from lotlens.plans.capability import pool, summarise_files, summarise_lots, summarise_split
 from lotlens.plans.context import with_product
-from lotlens.plant import UPPER_LIMIT
+from lotlens.plant import GAUGE_FIELD, MONITOR_PANEL, UPPER_LIMIT
+from lotlens.sources.gauge_files import first_value, split_files
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
@@ -86,8 +88,7 @@ def control_chart(lots: DataFrame, products: DataFrame) -> DataFrame:
 
 def weekly_capability(files: DataFrame, products: DataFrame, weeks: int = 4, limit: float = UPPER_LIMIT) -> DataFrame:
     """Each product's figures per week from Monday, and over the ``weeks`` calendar weeks ending with it."""
-    monday = F.date_sub(day_of("modified_at"), F.weekday(day_of("modified_at")))
-    lot_weeks = pool(summarise_files(files, limit), ["lot_id", monday.alias("measured_week")])
+    lot_weeks = pool(summarise_files(files, limit), ["lot_id", week_start("modified_at").alias("measured_week")])
     product_weeks = pool(with_product(lot_weeks, products), ["product_size", "measured_week"])
 
     # A week's summary is handed to each of the rolling periods that contain it.
@@ -104,6 +105,18 @@ def weekly_capability(files: DataFrame, products: DataFrame, weeks: int = 4, lim
     )
 
 
+def compare_gauges(files: DataFrame, monitor: str = MONITOR_PANEL) -> DataFrame:
+    """Per week and gauge, what it read on the monitor boards, and its ``bias`` against all gauges that week."""
+    split = split_files(files.where(panel_of_file("file_path") == monitor))
+    summaries = summarise_split(split.withColumn("gauge", first_value(GAUGE_FIELD)))
+    gauges = pool(summaries, [week_start("modified_at").alias("week_start"), "gauge"], F.expr("count_if(n > 0) AS n_files"))
+    gauges = materialize(gauges)
+    weeks = gauges.groupBy("week_start").agg(pooled_mean().alias("week_mean"))
+    return lookup(gauges, weeks, ["week_start"], salt=False).select(
+        "week_start", "gauge", "n_files", "n", "mean", sample_stddev().alias("stddev"), F.expr("mean - week_mean AS bias")
+    )
+
+
 def remeasure_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each repeated measurement of a panel with the one before, to watch the gauges' repeatability."""
     return compare_remeasurements(PlantTables(spark, data_dir).gauge_files())
@@ -119,3 +132,8 @@ def weekly_capability_trend(spark: SparkSession, data_dir: str, limit: float = U
     """Track each product's capability week by week and over a rolling four weeks."""
     plant = PlantTables(spark, data_dir)
     return weekly_capability(plant.gauge_files(), plant.products(), limit=limit)
+
+
+def weekly_gauge_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the gauges on the monitor boards week by week, to tell a drifting gauge from a drifting process."""
+    return compare_gauges(PlantTables(spark, data_dir).gauge_files())

@@ -117,6 +117,12 @@ def file_pairs(split: DataFrame) -> DataFrame:
     return parsed.withColumn("distance", F.when(_is_finite(F.col("distance")), F.col("distance")))
 
 
+def first_value(name: str) -> Column:
+    """The value of a split file's first pair called ``name``."""
+    pairs = F.expr(f"flatten(transform(filter(rows, fields -> {_HOLDS_PAIRS}), f -> array(slice(f, 1, 2), slice(f, 3, 2))))")
+    return F.get(F.filter(pairs, lambda pair: F.get(pair, 0) == name), 0)[1]
+
+
 def with_distances(split: DataFrame) -> DataFrame:
     """Replace ``rows`` by the array of a file's ``distances`` and ``n_bad``, the points without a number."""
 

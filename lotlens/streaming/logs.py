@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lotlens.functions.text import quoted
 from lotlens.functions.times import epoch_micros, hour_start, interval
 from lotlens.operators.joins import keep_keys
-from lotlens.plans.extract import requested_runs
+from lotlens.plans.extract import of_requested_panels, tidy
 from lotlens.plans.runs import finite_readings, first_runs, sensors_of
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
@@ -39,7 +39,7 @@ def drop_resent(log: DataFrame) -> DataFrame:
 
 def clean_arriving_runs(log: DataFrame, requests: DataFrame, folder: str) -> StreamJob:
     """Append the requested panels' cleaned rows to a table, each exactly once."""
-    cleaned, path = requested_runs(drop_resent(log), requests), f"{folder}/table"
+    cleaned, path = tidy(drop_resent(of_requested_panels(log, requests))), f"{folder}/table"
     writer = cleaned.writeStream.format("parquet").option("path", path)
     return StreamJob(writer, folder, lambda: log.sparkSession.read.schema(cleaned.schema).parquet(path))
 

@@ -4,9 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lotlens.definitions import sql_definition
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with every table of ``data_dir`` as a view."""
@@ -16,6 +19,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of the SQL definition ``name``, as input for a brute-force calculation."""
+    return run_sql(sql_definition(name), data_dir).to_pandas()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     names = [name for name in exact if not pa.types.is_nested(table.schema.field(name).type)]
@@ -45,3 +53,9 @@ def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1
         if found_row != expected_row:
             same = all(_same(*pair, tolerance) for pair in zip(found_row, expected_row))
             assert same, f"\nfound    {found_row}\nexpected {expected_row}"
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of ``result``, or its ``columns``, as sorted tuples with nulls last."""
+    rows = [tuple(row[name] for name in columns) if columns else tuple(row) for row in result.collect()]
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])

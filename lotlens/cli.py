@@ -51,9 +51,10 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = JOBS[args.job]
-    takes_output = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, args.data_dir, **_job_settings(args), **({"output_dir": args.output_dir} if takes_output else {}))
+    job, settings = JOBS[args.job], _job_settings(args)
+    if "output_dir" in inspect.signature(job).parameters:
+        settings["output_dir"] = args.output_dir
+    result = job(spark, args.data_dir, **settings)
     if args.output_dir is None:
         result.show()
     else:

@@ -11,6 +11,11 @@ _FULL_WIDTH = "".join(map(chr, range(ord("！"), ord("～") + 1)))
 _DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 
 
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier, so that its dots, spaces and backticks are ordinary characters."""
     return "`" + name.replace("`", "``") + "`"
@@ -33,4 +38,6 @@ def folded(text: Column | str) -> Column:
 
 def decimal_number(text: Column | str) -> Column:
     """Parse a number in ASCII digits. Null for the rest, even what a cast takes: ``NaN``, ``1d``."""
-    return F.when(F.regexp_like(text, F.lit(_DECIMAL_NUMBER)), stripped(text).try_cast("double"))
+    # The cast skips ASCII white space by itself, so the slower stripping is seldom reached.
+    number = F.coalesce(as_column(text).try_cast("double"), stripped(text).try_cast("double"))
+    return F.when(as_column(text).rlike(_DECIMAL_NUMBER), number)

@@ -9,16 +9,18 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotlens.functions.text import as_column
+
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _TIME_OF_DAY = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def interval(length: timedelta) -> Column:
     """A constant length of time, to add to a timestamp or compare with a difference of two."""
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
@@ -26,12 +28,12 @@ def interval(length: timedelta) -> Column:
 
 def day_of(time: Column | str) -> Column:
     """The calendar day of a timestamp."""
-    return _column(time).cast("date")
+    return as_column(time).cast("date")
 
 
 def midnight(day: Column | str) -> Column:
     """The instant at which ``day`` begins."""
-    return _column(day).cast("timestamp_ntz")
+    return as_column(day).cast("timestamp_ntz")
 
 
 def week_start(time: Column | str) -> Column:
@@ -46,7 +48,7 @@ def hour_start(time: Column | str) -> Column:
 
 def is_time_of_day(text: Column | str) -> Column:
     """Whether ``text`` is a real time written ``H:M:S`` in ASCII digits, with nothing around it."""
-    return _column(text).rlike(_TIME_OF_DAY)
+    return as_column(text).rlike(_TIME_OF_DAY)
 
 
 def at_time(day: Column | str, text: Column | str) -> Column:
@@ -59,12 +61,12 @@ def at_time(day: Column | str, text: Column | str) -> Column:
 
 def whole_seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in whole seconds."""
-    return (_column(later) - _column(earlier)).cast("long")
+    return (as_column(later) - as_column(earlier)).cast("long")
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in microseconds, exactly."""
-    return ((_column(later) - _column(earlier)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return ((as_column(later) - as_column(earlier)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
@@ -74,4 +76,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970 began, on the same clock."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def time_block(time: Column | str, length: timedelta) -> Column:
+    """Which of consecutive blocks of ``length``, a whole number of seconds, ``time`` falls in."""
+    return F.floor((as_column(time) - F.expr(_YEAR_ONE)).cast("long") / length.total_seconds())

@@ -42,12 +42,9 @@ def fit_machine_effects(
     )
     own = F.col("equation") == F.col("unknown")
     machines = shared.where(own)
-    effects = solve(
-        shared.select("equation", "unknown", (F.col("n_panels") + F.when(own, penalty).otherwise(0.0)).alias("coefficient")),
-        machines.select("unknown", (F.col("n_panels") * (F.col("raw_mean") - overall_mean)).alias("effect")),
-        symmetric=True,
-        max_direct=max_direct,
-    )
+    matrix = shared.withColumn("coefficient", F.col("n_panels") + F.when(own, penalty).otherwise(0.0))
+    targets = machines.select("unknown", (F.col("n_panels") * (F.col("raw_mean") - overall_mean)).alias("effect"))
+    effects = solve(matrix.select("equation", "unknown", "coefficient"), targets, symmetric=True, max_direct=max_direct)
     return machines.join(effects, "unknown").select(
         F.expr("substring_index(unknown, '/', 1) AS process"),
         F.expr("substring(unknown, instr(unknown, '/') + 1) AS eqp_id"),

@@ -129,7 +129,8 @@ def predict_risk(inputs: PanelInputs, folder: str, capable_cpk: float = CAPABLE_
         scored = _reloaded(PipelineModel([*model.stages, to_risk]), folder).transform(rows)
     else:
         scored = rows.withColumn("risk", F.lit(0.5))
-    scored = materialize(scored.select("material_id", "data_split", (F.col("cpk") < capable_cpk).alias("is_low"), "risk"))
+    is_low = (F.col("cpk") < capable_cpk).alias("is_low")
+    scored = materialize(scored.select("material_id", "data_split", is_low, "risk"))
     _report(area_under_curve(scored.where("data_split = 'test'"), "is_low", "risk"), f"{folder}/evaluation")
     return scored
 
@@ -151,7 +152,8 @@ def predict_waits(waits: DataFrame, products: DataFrame, folder: str, test_from:
     model = fit_ridge(rows.where("data_split = 'train'"), "log_wait", [], categories, _WAIT_PRIOR_ROWS)
     scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
     actual = F.col("log_wait")
-    _report(held_out_errors(scored, actual, F.col("prediction"), F.percentile_approx(actual, 0.5)), f"{folder}/evaluation")
+    errors = held_out_errors(scored, actual, F.col("prediction"), F.percentile_approx(actual, 0.5))
+    _report(errors, f"{folder}/evaluation")
     return scored.selectExpr("lot_id", "op_no", "data_split", "wait_seconds", "exp(prediction) AS predicted_seconds")
 
 
@@ -161,7 +163,10 @@ def predict_panel_shift(
     """Predict a panel's mean shift from its readings, waits and product, so that fewer need measuring."""
     plant = PlantTables(spark, data_dir)
     panels = panel_capability(plant.gauge_files()).select(
-        "material_id", "lot_id", split_by("measured_at", test_from).alias("data_split"), F.col("mean").alias("actual_mean")
+        "material_id",
+        "lot_id",
+        split_by("measured_at", test_from).alias("data_split"),
+        F.col("mean").alias("actual_mean"),
     )
     inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())
     return predict_shift(inputs, f"{output_dir or new_folder(spark, 'models')}/panel_shift")
@@ -173,15 +178,12 @@ def predict_low_capability(
     """Score each measured or requested panel's risk of a Cpk below 1.33, to decide which to inspect first."""
     plant = PlantTables(spark, data_dir)
     requested = plant.requests().select("material_id").distinct()
+    split = F.when(F.col("cpk").isNull(), "unlabelled").otherwise(split_by("measured_at", test_from))
     panels = (
         panel_capability(plant.gauge_files())
         .join(requested, "material_id", "full")
-        .select(
-            "material_id",
-            F.substring("material_id", 1, LOT_ID_LENGTH).alias("lot_id"),
-            F.when(F.col("cpk").isNull(), "unlabelled").otherwise(split_by("measured_at", test_from)).alias("data_split"),
-            "cpk",
-        )
+        .select("material_id", "cpk", split.alias("data_split"))
+        .withColumn("lot_id", F.substring("material_id", 1, LOT_ID_LENGTH))
     )
     inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())
     return predict_risk(inputs, f"{output_dir or new_folder(spark, 'models')}/low_capability")

@@ -59,7 +59,8 @@ def empty_columns(frame: DataFrame, candidates: Sequence[str], keys: DataFrame |
     if keys is None:
         counted = frame.agg(*counts)
     else:
-        counted = frame.groupBy(*map(quoted, keys.columns)).agg(*counts).join(keys.distinct(), keys.columns, "left_semi")
+        per_key = frame.groupBy(*map(quoted, keys.columns)).agg(*counts)
+        counted = per_key.join(keys.distinct(), keys.columns, "left_semi")
     totals = counted.selectExpr(*[f"sum(_filled_{number})" for number in range(len(candidates))]).first()
     return [name for name, total in zip(candidates, totals) if not total]
 
@@ -67,7 +68,7 @@ def empty_columns(frame: DataFrame, candidates: Sequence[str], keys: DataFrame |
 def count_filled(names: Iterable[str]) -> Column:
     """How many of the named columns are not null in a row."""
     flags = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
-    return F.expr(f"bigint(size(array_remove(array({flags}), false)))" if flags else "0L")
+    return F.expr(f"bigint(array_size(filter(array({flags}), filled -> filled)))" if flags else "0L")
 
 
 def stack_tables(tables: Mapping[str, DataFrame], label: str = "process") -> DataFrame:

@@ -1,13 +1,14 @@
 """Joins: lookups that survive hot keys, suffixed and many-way left joins, and the as-of join."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted
-from lotlens.functions.times import day_of
+from lotlens.functions.times import HOUR, time_block
 from lotlens.operators.columns import rename, require_unique
 from lotlens.operators.running import Running, with_running
 
@@ -102,13 +103,15 @@ def asof_join(
     right_time: str,
     strict: bool = True,
     forward: bool = False,
+    block: timedelta = HOUR,
 ) -> DataFrame:
     """Give each left row the latest right row of its key before it, or with ``forward`` the next after it.
 
     A right row at the very same time matches unless ``strict``. The match's columns are added, and
     are null without one. Of right rows that share a time, the greatest by its remaining columns in
-    their order wins. No pairs are formed: both sides are merged into one sequence per key and day,
-    along which the nearest right row is carried.
+    their order wins. No pairs are formed: both sides are merged into one sequence per key and
+    ``block`` of time, along which the nearest right row is carried. Longer blocks are cheaper, and
+    are safe where the left side has one row per key and instant.
     """
     payload = [name for name in right.columns if name not in (*on, right_time)]
     candidates = (
@@ -118,8 +121,11 @@ def asof_join(
     )
     merged = left.withColumn("_time", F.col(left_time)).unionByName(candidates, allowMissingColumns=True)
 
-    is_left, day = F.col("_candidate").isNull(), F.unix_date(day_of("_time"))
-    block, by_time, nearest = (-day, F.desc_nulls_first("_time"), F.min) if forward else (day, F.asc("_time"), F.max)
+    is_left, block_no = F.col("_candidate").isNull(), time_block("_time", block)
+    if forward:
+        block_no, by_time, nearest = -block_no, F.desc_nulls_first("_time"), F.min
+    else:
+        by_time, nearest = F.asc_nulls_first("_time"), F.max
     order = [by_time, ~is_left if strict else is_left]
-    matched = with_running(merged, on, block, order, _match=Running(nearest, F.col("_candidate")))
+    matched = with_running(merged, on, block_no, order, _match=Running(nearest, F.col("_candidate")))
     return matched.where(is_left).select(*map(quoted, left.columns), "_match.*")

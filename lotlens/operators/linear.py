@@ -89,7 +89,9 @@ def _conjugate_gradients(matrix: DataFrame, target: DataFrame, symmetric: bool,
         kept_share, last_error = error / last_error if last_error else 0.0, error
 
         state = state.withColumn("direction", F.expr("residual / diagonal") + kept_share * F.col("direction"))
-        image = reduce(lambda v, factor: _multiply(factor, v), factors, state.selectExpr("unknown", "direction AS value"))
+        image = state.selectExpr("unknown", "direction AS value")
+        for factor in factors:
+            image = _multiply(factor, image)
         state = stage(state.join(image, "unknown"))
         [curvature] = state.selectExpr("sum(direction * value)").first()
         if not curvature > 0:

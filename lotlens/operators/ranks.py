@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from lotlens.operators.joins import lookup
 from lotlens.operators.running import Running, with_running
 
-# Blocks are a little under 1% of their values wide, so even all doubles make few of them.
-_BLOCKS_PER_LOG_UNIT = 128
+# A block is a thousandth of its values wide, down to values of this size. All doubles together
+# make fewer than two million blocks.
+_BLOCKS_PER_LOG_UNIT = 1_000
+_SMALLEST_SCALE = 1e-9
 
 
 def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -23,7 +25,7 @@ def value_counts(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def with_smaller(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add to :func:`value_counts` of a number how many rows of the group are ``smaller``."""
-    block = F.floor(F.asinh(value) * _BLOCKS_PER_LOG_UNIT)
+    block = F.floor(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_SCALE) * _BLOCKS_PER_LOG_UNIT)
     accumulated = with_running(counts, keys, block, [value], smaller=Running(F.sum, F.col("copies")))
     return accumulated.withColumn("smaller", F.col("smaller") - F.col("copies"))
 

@@ -51,13 +51,14 @@ def table_cells(table: DataFrame, keys: Sequence[str], keep_empty_rows: bool = F
         values.append(f"get({value}, _place - {len(names)}) AS {value}")
         names += typed
 
-    # With a row packed into three arrays, the plan is narrow enough for whole-stage code generation.
-    is_empty = " AND ".join(f"forall({value}, x -> x IS NULL)" for value in _CELL_VALUES) if keep_empty_rows else "false"
+    is_empty = " AND ".join(f"forall({value}, x -> x IS NULL)" for value in _CELL_VALUES)
     has_value = " OR ".join(f"{value} IS NOT NULL" for value in _CELL_VALUES)
+    headings = ", ".join([*map(sql_string, names), "string(NULL)"])
+    # With a row packed into three arrays, the plan is narrow enough for whole-stage code generation.
     return (
         table.selectExpr(*map(quoted, keys), *arrays)
-        .selectExpr("*", f"{is_empty} AS _empty")
-        .selectExpr("*", f"posexplode(array({', '.join([*map(sql_string, names), 'string(NULL)'])})) AS (_place, column_name)")
+        .selectExpr("*", f"{is_empty if keep_empty_rows else 'false'} AS _empty")
+        .selectExpr("*", f"posexplode(array({headings})) AS (_place, column_name)")
         .selectExpr(*map(quoted, keys), "_empty", "column_name", *values)
         .where(f"{has_value} OR (_empty AND column_name IS NULL)")
         .drop("_empty")

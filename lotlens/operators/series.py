@@ -30,8 +30,9 @@ def with_ewma(points: DataFrame, keys: Sequence[str], time: str, value: str, wei
         points, keys, day_of(time), [time], point_no=position(), _low=Running(F.min, x), _high=Running(F.max, x)
     )
     share = F.when(F.col("point_no") == 1, 1.0).otherwise(weight)
-    terms = numbered.withColumns({"_chunk": F.expr(f"(point_no - 1) div {size}"), "_term": share * x / F.pow(decay, place)})
-    openings = terms.groupBy(*keys, (F.col("_chunk") + 1).alias("_chunk")).agg((F.sum("_term") * decay**size).alias("_term"))
+    chunk = F.expr(f"(point_no - 1) div {size}")
+    terms = numbered.withColumns({"_chunk": chunk, "_term": share * x / F.pow(decay, place)})
+    openings = terms.groupBy(*keys, (chunk + 1).alias("_chunk")).agg((F.sum("_term") * decay**size).alias("_term"))
 
     so_far = Window.partitionBy("_chunk", *keys).orderBy("point_no").rowsBetween(Window.unboundedPreceding, 0)
     smoothed = F.sum("_term").over(so_far) * F.pow(decay, place)
@@ -73,8 +74,8 @@ def with_trailing_summary(rows: DataFrame, keys: Sequence[str], time: str, value
     """
     if days < 2:
         raise ValueError("the period must be at least two days long")
-    day = day_of(time)
-    dated = rows.withColumns({"_series": F.struct(*keys), "_day": F.unix_date(day), "_clock": F.col(time) - midnight(day)})
+    day, clock = F.unix_date(day_of(time)), F.col(time) - midnight(day_of(time))
+    dated = rows.withColumns({"_series": F.struct(*keys), "_day": day, "_clock": clock})
     twice = dated.drop(*keys).selectExpr("*", "explode(array(false, true)) AS _old")
 
     # The hash comes first in every sort, where it settles most comparisons without looking at the keys.

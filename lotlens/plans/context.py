@@ -68,7 +68,8 @@ def with_product(summaries: DataFrame, products: DataFrame) -> DataFrame:
 
 def files_with_product(files: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``lot_id`` and ``product_size`` to raw gauge files, of which one lot may have a great many."""
-    return lookup(files.withColumn("lot_id", lot_of_file("file_path")), products.select("lot_id", "product_size"), ["lot_id"])
+    with_lot = files.withColumn("lot_id", lot_of_file("file_path"))
+    return lookup(with_lot, products.select("lot_id", "product_size"), ["lot_id"])
 
 
 def attach_lots(scored_files: DataFrame, products: DataFrame, lot_waits: DataFrame) -> DataFrame:

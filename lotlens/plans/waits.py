@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.times import day_of, whole_seconds_between
+from lotlens.functions.times import DAY, day_of, whole_seconds_between
 from lotlens.operators.joins import asof_join, lookup
 from lotlens.operators.running import Running, with_running
 from lotlens.plans.history import events, is_completion, is_start, untimed_entries
@@ -31,14 +31,13 @@ def before_latest_starts(lot_events: DataFrame, maxima: Mapping[str, str]) -> Da
             F.when(is_completion(), F.col("event_time")).alias("completed"),
         )
         .agg(
-            F.max("event_time").alias("time"),
             *[F.max(F.when(is_completion(), F.col(column))).alias(name) for name, column in maxima.items()],
+            F.max("event_time").alias("time"),
         )
     )
+    running = {name: Running(F.max, F.col(name)) for name in maxima}
     # Nulls sort first, so a start is passed before a completion in the same second.
-    scanned = with_running(
-        marks, ["lot_id"], day_of("time"), ["time", "completed"], **{name: Running(F.max, F.col(name)) for name in maxima}
-    )
+    scanned = with_running(marks, ["lot_id"], day_of("time"), ["time", "completed"], **running)
     return scanned.where("completed IS NULL").selectExpr("lot_id", "started AS op_no", "time AS start_time", *maxima)
 
 
@@ -66,7 +65,7 @@ def waits_of_all_starts(history: DataFrame) -> DataFrame:
     )
     # Matching distinct times keeps an entry that was keyed in over and over out of the sorted scan.
     instants = starts.select("lot_id", "start_time").distinct()
-    matches = asof_join(instants, completions, ["lot_id"], "start_time", "comp_time").drop("entry_no")
+    matches = asof_join(instants, completions, ["lot_id"], "start_time", "comp_time", block=DAY).drop("entry_no")
     matched = lookup(starts, matches, ["lot_id", "start_time"])
     return matched.withColumn("wait_seconds", whole_seconds_between("comp_time", "start_time"))
 

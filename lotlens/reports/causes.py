@@ -103,7 +103,8 @@ def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float =
         .withColumn("others_shift", F.expr("all_mean + try_divide(n * (all_mean - mean), n_others)"))
         .withColumn("others_m2", F.when(remainder > _CANCELLED_SHARE * F.col("all_m2"), remainder).otherwise(0.0))
         .withColumn("t_value", F.when(error >= _NEGLIGIBLE, F.try_divide(F.expr("mean - others_shift"), error)))
-        .selectExpr("process", "eqp_id", "n AS n_panels", "n_low", "mean AS mean_shift", "n_others", "others_shift", "t_value")
+        .withColumnsRenamed({"n": "n_panels", "mean": "mean_shift"})
+        .select("process", "eqp_id", "n_panels", "n_low", "mean_shift", "n_others", "others_shift", "t_value")
     )
 
 
@@ -112,7 +113,8 @@ def compare_alarms(logs: Mapping[str, DataFrame], panels: DataFrame, capable_cpk
     alarmed = (
         logged_panels(logs, "alarm_text")
         .where("alarm_text IS NOT NULL")
-        .select("process", "material_id", F.explode(F.regexp_extract_all("alarm_text", F.lit(ALARM_CODE))).alias("alarm_code"))
+        .withColumn("alarm_code", F.explode(F.regexp_extract_all("alarm_text", F.lit(ALARM_CODE))))
+        .select("process", "material_id", "alarm_code")
         .distinct()
     )
     return (

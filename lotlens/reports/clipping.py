@@ -41,7 +41,8 @@ def _clip_in_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     def clip(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(clip_lot, values, copies), columns=[*_SUMMARY, "passes"])
 
-    lots = counts.groupBy("lot_id", "n_all").agg(F.expr("sort_array(collect_list(struct(distance, copies))) AS counted"))
+    counted = F.expr("sort_array(collect_list(struct(distance, copies))) AS counted")
+    lots = counts.groupBy("lot_id", "n_all").agg(counted)
     return lots.withColumn("kept", clip("counted.distance", "counted.copies")).select("lot_id", "n_all", "kept.*")
 
 
@@ -71,7 +72,8 @@ def clip_outliers(
         unsettled = lookup(counts.drop("n_all"), lots.where(~is_settled), ["lot_id"], "inner")
 
         finished.append(lots.where(is_settled).select("lot_id", "n_all", *_SUMMARY, F.lit(passes).alias("passes")))
-        finished.append(_clip_in_tasks(unsettled.where(is_small), sigmas).withColumn("passes", F.col("passes") + passes))
+        small_lots = _clip_in_tasks(unsettled.where(is_small), sigmas)
+        finished.append(small_lots.withColumn("passes", F.col("passes") + passes))
         if lots.where(~is_settled & ~is_small).isEmpty():
             break
         counts = unsettled.where(~is_small & F.expr("abs(distance - mean) <= reach")).select(*counts.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted, sql_string, stripped
+from lotlens.functions.times import DAY
 from lotlens.operators.joins import asof_join, lookup
 from lotlens.plans.capability import usable_files
 from lotlens.plans.history import events, is_start
@@ -27,7 +28,8 @@ def profile_columns(logs: Mapping[str, DataFrame], requests: DataFrame) -> DataF
     requested = requests.selectExpr("material_id AS panel", "true AS kept").distinct()
 
     def count_values(log: DataFrame) -> DataFrame:
-        runs = _counted_runs(lookup(log.withColumn("panel", stripped("material_id")), requested, ["panel"]).drop("panel"))
+        flagged = lookup(log.withColumn("panel", stripped("material_id")), requested, ["panel"])
+        runs = _counted_runs(flagged.drop("panel"))
         counts = ", ".join(
             f"struct({sql_string(name)} AS column_name, {position} AS source_position,"
             f" zeroifnull(sum(copies) FILTER (WHERE {quoted(name)} IS NOT NULL)) AS n_filled,"
@@ -113,7 +115,7 @@ def reconcile_runs(
         .select("lot_id", "op_no", "event_time", is_start().alias("is_open"))
     )
     per_lot = (
-        asof_join(instants, changes, ["lot_id", "op_no"], "st_time", "event_time", strict=False)
+        asof_join(instants, changes, ["lot_id", "op_no"], "st_time", "event_time", strict=False, block=DAY)
         .groupBy("process", "lot_id", "op_no")
         .agg(F.expr("sum(n_runs) AS n_runs"), F.expr("sum(if(is_open, n_runs, 0)) AS n_inside"))
     )

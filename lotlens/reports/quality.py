@@ -101,9 +101,8 @@ def profile_points(files: DataFrame, products: DataFrame, limit: float = UPPER_L
     product_means = counts.groupBy("product_size").agg(mean.alias("product_mean"))
     for figures, keys in ((panels, point), (medians, point), (product_means, ["product_size"])):
         profile = lookup(profile, figures, keys, salt=False)
-    return profile.selectExpr(
-        *point, "n", "n_panels", "n_over", "mean", "median", "max_distance", "try_divide(mean, product_mean) AS relative_mean"
-    )
+    relative_mean = F.try_divide("mean", "product_mean").alias("relative_mean")
+    return profile.select(*point, "n", "n_panels", "n_over", "mean", "median", "max_distance", relative_mean)
 
 
 def split_variance(panels: DataFrame, products: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def neighbours_of_failures(
         {"at": epoch_micros("first_start"), "fails": F.coalesce(F.col("own_cpk") < failing_cpk, F.lit(False))}
     )
     spill = f"if(fails, {reach}, 0)"
-    placed = timed.selectExpr("*", f"explode(sequence((at - {spill}) div {length}, (at + {spill}) div {length})) AS stretch")
+    stretches = F.expr(f"sequence((at - {spill}) div {length}, (at + {spill}) div {length})")
+    placed = timed.withColumn("stretch", F.explode(stretches))
 
     stretch = Window.partitionBy("stretch", "process", "eqp_id")
     by_time, failures = stretch.orderBy("at"), F.count_if("fails")

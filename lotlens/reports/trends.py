@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.moments import capability, pooled_mean, sample_stddev, upper_cpk
 from lotlens.functions.paths import panel_of_file
-from lotlens.functions.times import day_of, seconds_between, week_start
+from lotlens.functions.times import HOUR, seconds_between, time_block, week_start
 from lotlens.operators.joins import lookup
 from lotlens.operators.reshape import first_rows
 from lotlens.operators.running import Running, position, previous, with_running
@@ -32,7 +32,7 @@ def compare_remeasurements(files: DataFrame) -> DataFrame:
     numbered = with_running(
         originals,
         ["material_id"],
-        day_of("modified_at"),
+        time_block("modified_at", HOUR),
         ["modified_at", "file_path"],
         measurement_no=position(),
         before=previous("modified_at", "file_path", "mean"),
@@ -51,10 +51,10 @@ def compare_remeasurements(files: DataFrame) -> DataFrame:
 
 def control_chart(lots: DataFrame, products: DataFrame) -> DataFrame:
     """An individuals chart of lot means per product, with limits from the mean moving range."""
-    product, order, day = ["product_size"], ["measured_at", "lot_id"], day_of("measured_at")
+    product, order, hour = ["product_size"], ["measured_at", "lot_id"], time_block("measured_at", HOUR)
     means = materialize(with_product(lots, products).selectExpr("lot_id", *product, "measured_at", "mean AS lot_mean"))
     ordered = materialize(
-        with_running(means, product, day, order, lot_position=position(), before=previous(*order, "lot_mean"))
+        with_running(means, product, hour, order, lot_position=position(), before=previous(*order, "lot_mean"))
     )
 
     centre, reach = F.avg("lot_mean"), 3 * F.expr("avg(abs(lot_mean - before.lot_mean))") / MOVING_RANGE_D2
@@ -66,7 +66,7 @@ def control_chart(lots: DataFrame, products: DataFrame) -> DataFrame:
     charted = with_running(
         lookup(ordered.drop("before"), limits, product),
         product,
-        day,
+        hour,
         order,
         last_high=Running(F.max, F.when(is_high, F.col("lot_position")).otherwise(0)),
         last_low=Running(F.max, F.when(is_high, 0).otherwise(F.col("lot_position"))),
@@ -109,12 +109,11 @@ def compare_gauges(files: DataFrame, monitor: str = MONITOR_PANEL) -> DataFrame:
     """Per week and gauge, what it read on the monitor boards, and its ``bias`` against all gauges that week."""
     split = split_files(files.where(panel_of_file("file_path") == monitor))
     summaries = summarise_split(split.withColumn("gauge", first_value(GAUGE_FIELD)))
-    gauges = pool(summaries, [week_start("modified_at").alias("week_start"), "gauge"], F.expr("count_if(n > 0) AS n_files"))
-    gauges = materialize(gauges)
+    week = week_start("modified_at").alias("week_start")
+    gauges = materialize(pool(summaries, [week, "gauge"], F.expr("count_if(n > 0) AS n_files")))
     weeks = gauges.groupBy("week_start").agg(pooled_mean().alias("week_mean"))
-    return lookup(gauges, weeks, ["week_start"], salt=False).select(
-        "week_start", "gauge", "n_files", "n", "mean", sample_stddev().alias("stddev"), F.expr("mean - week_mean AS bias")
-    )
+    compared = lookup(gauges.withColumn("stddev", sample_stddev()), weeks, ["week_start"], salt=False)
+    return compared.selectExpr("week_start", "gauge", "n_files", "n", "mean", "stddev", "mean - week_mean AS bias")
 
 
 def remeasure_differences(spark: SparkSession, data_dir: str) -> DataFrame:

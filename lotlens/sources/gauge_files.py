@@ -103,15 +103,8 @@ def file_rows(split: DataFrame) -> DataFrame:
 
 def file_pairs(split: DataFrame) -> DataFrame:
     """One row per name and value in the split files, with the ``distance`` that the pair gives."""
-    pairs = (
-        file_rows(split)
-        .where(_HOLDS_PAIRS)
-        .selectExpr(
-            "*", "stack(2, 1, fields[0], fields[1], 2, get(fields, 2), get(fields, 3)) AS (pair_no, point_name, value_text)"
-        )
-        .where("point_name IS NOT NULL")
-        .drop("fields")
-    )
+    halves = "stack(2, 1, fields[0], fields[1], 2, get(fields, 2), get(fields, 3)) AS (pair_no, point_name, value_text)"
+    pairs = file_rows(split).where(_HOLDS_PAIRS).selectExpr("*", halves).where("point_name IS NOT NULL").drop("fields")
     distance = F.when(F.col("point_name").startswith(DISTANCE_PREFIX), _scaled(F.col("value_text")))
     parsed = pairs.withColumn("distance", F.explode(F.array(distance)))
     return parsed.withColumn("distance", F.when(_is_finite(F.col("distance")), F.col("distance")))
@@ -119,7 +112,8 @@ def file_pairs(split: DataFrame) -> DataFrame:
 
 def first_value(name: str) -> Column:
     """The value of a split file's first pair called ``name``."""
-    pairs = F.expr(f"flatten(transform(filter(rows, fields -> {_HOLDS_PAIRS}), f -> array(slice(f, 1, 2), slice(f, 3, 2))))")
+    usable = F.expr(f"filter(rows, fields -> {_HOLDS_PAIRS})")
+    pairs = F.flatten(F.transform(usable, lambda fields: F.array(F.slice(fields, 1, 2), F.slice(fields, 3, 2))))
     return F.get(F.filter(pairs, lambda pair: F.get(pair, 0) == name), 0)[1]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotlens.functions.times import interval
+from lotlens.functions.times import DAY, interval
 from lotlens.operators.joins import asof_join, keep_keys
 from lotlens.plans.history import events, is_completion, is_start, untimed_entries
 from lotlens.plans.waits import waits_between
@@ -57,7 +57,9 @@ def stalls(lot_events: DataFrame, clock: datetime | None, patience: timedelta =
     overdue = is_completion() & _overdue_at(clock, patience) & ~F.col("op_no").eqNullSafe(LAST_OPERATION)
     completions = lot_events.where(overdue).selectExpr("lot_id", "op_no", "event_time AS comp_time").distinct()
     starts = lot_events.where(is_start()).selectExpr("lot_id", "event_time AS resumed_at")
-    resumed = asof_join(completions, starts, ["lot_id"], "comp_time", "resumed_at", strict=False, forward=True)
+    resumed = asof_join(
+        completions, starts, ["lot_id"], "comp_time", "resumed_at", strict=False, forward=True, block=DAY
+    )
     return resumed.where(F.col("resumed_at").isNull() | (F.expr("resumed_at - comp_time") > interval(patience)))
 
 

@@ -18,11 +18,13 @@ from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.jobs import StreamJob, upserting
 from lotlens.streaming.replay import Feed, replay
-from lotlens.workspace import new_folder, together
+from lotlens.workspace import cached, new_folder, together
 
 PRESS_UNIT = "PRESS"
 PRESSING_REACH = timedelta(days=30)
 
+_PRESSING = ("st_time", "eqp_id", "press_mpa")
+
 
 def score_arriving_files(files: DataFrame, folder: str, limit: float = UPPER_LIMIT) -> StreamJob:
     """Append each usable file's figures to one table, and each other file with its reason to another."""
@@ -30,15 +32,12 @@ def score_arriving_files(files: DataFrame, folder: str, limit: float = UPPER_LIM
     scores, rejects = VersionedTable(spark, f"{folder}/table"), VersionedTable(spark, f"{folder}/rejected_files")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             together(
                 spark,
                 lambda: scores.write(batch_id, file_capability(batch, limit)),
                 lambda: rejects.write(batch_id, rejected_files(batch)),
             )
-        finally:
-            batch.unpersist()
 
     summaries = summarise_files(files, limit)
     schema = file_capability(summaries).schema
@@ -67,12 +66,11 @@ def latest_pressings(scores: DataFrame, pressings: DataFrame, reach: timedelta =
 
     Of pressings at the same time, the one with the highest pressure counts, and then the first machine.
     """
-    strongest = first_rows(
-        pressings.selectExpr("*", "-press_mpa AS weakness"), ["material_id", "st_time"], ["weakness", "eqp_id", "press_mpa"]
-    )
+    ranked = pressings.selectExpr("*", "-press_mpa AS weakness")
+    strongest = first_rows(ranked, ["material_id", "st_time"], ["weakness", "eqp_id", "press_mpa"])
     matched = asof_join(scores, strongest.drop("weakness"), ["material_id"], "modified_at", "st_time", strict=False)
     is_recent = F.col("modified_at") - F.col("st_time") <= interval(reach)
-    return matched.withColumns({name: F.when(is_recent, F.col(name)) for name in ("st_time", "eqp_id", "press_mpa")})
+    return matched.withColumns({name: F.when(is_recent, F.col(name)) for name in _PRESSING})
 
 
 def pair_files_with_pressings(
@@ -83,13 +81,13 @@ def pair_files_with_pressings(
     scores = file_capability(summarise_files(files, limit), limit)
     scores = scores.select("file_path", "material_id", "modified_at", "mean", "cpk")
     pressings = panel_runs(finite_readings(lamination.where(F.col("unit_name") == PRESS_UNIT)))
-    pressings = pressings.dropna(subset=["st_time", "press_mpa"]).select("material_id", "st_time", "eqp_id", "press_mpa")
+    pressings = pressings.dropna(subset=["st_time", "press_mpa"]).select("material_id", *_PRESSING)
     arrivals = scores.unionByName(pressings, allowMissingColumns=True)
     seen, joined = VersionedTable(spark, f"{folder}/arrivals"), VersionedTable(spark, f"{folder}/table", ["file_path"])
 
     def match(rows: DataFrame) -> DataFrame:
-        is_file = F.col("file_path").isNotNull()
-        return latest_pressings(rows.where(is_file).select(scores.columns), rows.where(~is_file).select(pressings.columns))
+        file_rows = rows.where("file_path IS NOT NULL").select(scores.columns)
+        return latest_pressings(file_rows, rows.where("file_path IS NULL").select(pressings.columns))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, batch)

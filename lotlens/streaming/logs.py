@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens.functions.text import quoted
-from lotlens.functions.times import epoch_micros, hour_start, interval
+from lotlens.functions.times import epoch_micros, hour_start, interval, time_block
 from lotlens.operators.joins import keep_keys
 from lotlens.plans.extract import of_requested_panels, tidy
-from lotlens.plans.runs import finite_readings, first_runs, sensors_of
+from lotlens.plans.runs import finite_readings, first_runs
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.jobs import StreamJob, upserting
 from lotlens.streaming.replay import Feed, replay
-from lotlens.workspace import materialize, new_folder
+from lotlens.workspace import cached, materialize, new_folder
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -27,21 +27,24 @@ _SESSION = (
 def drop_resent(log: DataFrame) -> DataFrame:
     """Finite readings, with a row that arrives again left out however much later that is.
 
-    The state keeps a 32-byte digest of each row, and not the row with its alarm text.
+    The state keeps a 128-bit digest of each row, and not the row with its alarm text.
     """
-    sensors = sensors_of(log)
-    # Adding zero turns -0.0 into 0.0, which is the same reading but not the same text.
-    fields = ", ".join(f"{quoted(name)} + 0D" if name in sensors else quoted(name) for name in log.columns)
-    as_text = F.to_json(F.expr(f"struct({fields})"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    digested = finite_readings(log).withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
+    # The hash function skips nulls, so each value is preceded by whether it is one.
+    fields = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, log.columns))
+    digest = {f"_digest_{seed}": F.expr(f"xxhash64({seed}, {fields})") for seed in (1, 2)}
+    return finite_readings(log).withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
 
 
 def clean_arriving_runs(log: DataFrame, requests: DataFrame, folder: str) -> StreamJob:
     """Append the requested panels' cleaned rows to a table, each exactly once."""
-    cleaned, path = tidy(drop_resent(of_requested_panels(log, requests))), f"{folder}/table"
-    writer = cleaned.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: log.sparkSession.read.schema(cleaned.schema).parquet(path))
+    table = VersionedTable(log.sparkSession, f"{folder}/table")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # Joined batch by batch, and not as a stream, the rows of a hot panel can be salted.
+        with cached(batch):
+            table.write(batch_id, tidy(of_requested_panels(batch, requests)))
+
+    return StreamJob(drop_resent(log).writeStream.foreachBatch(append), folder, lambda: table.read(tidy(log).schema))
 
 
 def track_first_runs(log: DataFrame, folder: str) -> StreamJob:
@@ -81,7 +84,7 @@ def track_sessions(log: DataFrame, sensor: str, folder: str, gap: timedelta = SE
         *[F.expr(f"sum({name}) AS {name}") for name in ("n_runs", "n_readings", "total")],
         F.expr("bool_or(is_new) AS is_new"),
     ]
-    slot = F.call_function("div", epoch_micros("first_start"), F.lit(gap // timedelta(microseconds=1)))
+    slot = time_block("first_start", gap)
     machine = Window.partitionBy("eqp_id").orderBy("first_start", "is_new")
     reached = F.max("last_start").over(machine.rowsBetween(Window.unboundedPreceding, -1))
 

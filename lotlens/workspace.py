@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Keep ``frame`` in the executors for the length of the block. What one of them loses is recomputed."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``action`` for every key at the same time, so that small tables do not leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -4,7 +4,7 @@
 go wrong where it changes to summer time. Nothing here depends on that zone.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +16,6 @@ DAY = timedelta(days=1)
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _TIME_OF_DAY = r"\A(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\z"
 
 
@@ -26,6 +24,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def instant(time: datetime | None) -> Column:
+    """A constant clock time. A plain literal would be read in a time zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a timestamp."""
     return as_column(time).cast("date")
@@ -76,9 +79,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970 began, on the same clock."""
-    return micros_between(F.expr(_EPOCH), time)
+    return micros_between(instant(datetime(1970, 1, 1)), time)
 
 
 def time_block(time: Column | str, length: timedelta) -> Column:
     """Which of consecutive blocks of ``length``, a whole number of seconds, ``time`` falls in."""
-    return F.floor((as_column(time) - F.expr(_YEAR_ONE)).cast("long") / length.total_seconds())
+    return F.floor(whole_seconds_between(instant(datetime.min), time) / length.total_seconds())

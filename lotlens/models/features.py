@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotlens.functions.text import folded, quoted, sql_string
+from lotlens.functions.text import folded, quoted
 from lotlens.operators.joins import lookup
 from lotlens.plans.context import wait_column, waits_by_lot
 from lotlens.plans.runs import first_runs, readings, sensors_of

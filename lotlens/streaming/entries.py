@@ -2,25 +2,25 @@
 
 A late entry can change a result of any age, so a lot's events must all be kept. They go to a table
 and not into per-lot state, where the monitor lot would outgrow one task. Each batch reruns the
-batch logic for the lots that it affects.
+batch logic for the lots that it affects, and only from its own earliest event on.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotlens.functions.times import DAY, interval
+from lotlens.functions.times import DAY, instant, interval
 from lotlens.operators.joins import asof_join, keep_keys
 from lotlens.plans.history import events, is_completion, is_start, untimed_entries
 from lotlens.plans.waits import waits_between
-from lotlens.plant import LAST_OPERATION
+from lotlens.plant import COMPLETION, LAST_OPERATION, START
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.jobs import StreamJob
 from lotlens.streaming.replay import Feed, replay
-from lotlens.workspace import new_folder, together
+from lotlens.workspace import new_folder, stage, together
 
 STALL_PATIENCE = timedelta(hours=24)
 
@@ -37,7 +37,14 @@ def track_waits(history: DataFrame, folder: str) -> StreamJob:
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, events(batch).select(event.names))
-        waits.write(batch_id, waits_between(keep_keys(seen.read(event), seen.changes(batch_id, event), ["lot_id"])))
+        new = seen.changes(batch_id, event)
+        is_recent = F.col("event_time") >= instant(new.agg(F.min("event_time")).first()[0])
+        known = seen.read(event)
+        # Of what lies before the batch, only each lot's latest completion can be part of a revised wait.
+        earlier = known.where(~is_recent & is_completion()).groupBy("lot_id", "kind")
+        latest = earlier.agg(F.max("event_time").alias("event_time"))
+        relevant = known.where(is_recent).unionByName(latest, allowMissingColumns=True)
+        waits.write(batch_id, waits_between(keep_keys(relevant, new, ["lot_id"])))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         together(spark, lambda: revise(batch, batch_id), lambda: rejects.write(batch_id, untimed_entries(batch)))
@@ -45,17 +52,11 @@ def track_waits(history: DataFrame, folder: str) -> StreamJob:
     return StreamJob(history.writeStream.foreachBatch(update), folder, lambda: waits.read(StructType.fromDDL(_WAIT)))
 
 
-def _overdue_at(clock: datetime | None, patience: timedelta) -> Column:
-    """Whether an event lies more than ``patience`` before ``clock``; none does before the clock has started."""
-    if clock is None:
-        return F.lit(False)
-    return F.col("event_time") < F.lit(clock.isoformat()).cast("timestamp_ntz") - interval(patience)
-
-
 def stalls(lot_events: DataFrame, clock: datetime | None, patience: timedelta = STALL_PATIENCE) -> DataFrame:
     """The completions, short of the route's end, after which a lot had started nothing for ``patience``."""
-    overdue = is_completion() & _overdue_at(clock, patience) & ~F.col("op_no").eqNullSafe(LAST_OPERATION)
-    completions = lot_events.where(overdue).selectExpr("lot_id", "op_no", "event_time AS comp_time").distinct()
+    is_overdue = instant(clock) - F.col("event_time") > interval(patience)
+    overdue = lot_events.where(is_completion() & is_overdue & ~F.col("op_no").eqNullSafe(LAST_OPERATION))
+    completions = overdue.selectExpr("lot_id", "op_no", "event_time AS comp_time").distinct()
     starts = lot_events.where(is_start()).selectExpr("lot_id", "event_time AS resumed_at")
     resumed = asof_join(
         completions, starts, ["lot_id"], "comp_time", "resumed_at", strict=False, forward=True, block=DAY
@@ -71,20 +72,28 @@ def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STAL
     spark, event, alert = history.sparkSession, StructType.fromDDL(_EVENT), StructType.fromDDL(_ALERT)
     seen = VersionedTable(spark, f"{folder}/events")
     alerts = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no", "comp_time"])
+    alert_events = f"stack(2, '{COMPLETION}', comp_time, '{START}', resumed_at) AS (kind, event_time)"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, batch)
-        old, new = seen.read(event, before=batch_id), seen.changes(batch_id, event)
-        known = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
-        clock, last_clock = known.selectExpr("max(event_time)", "max(if(is_new, NULL, event_time))").first()
-
-        fell_due = is_completion() & _overdue_at(clock, patience) & ~_overdue_at(last_clock, patience)
-        affected = known.where(F.col("is_new") | fell_due)
-        alerts.write(
-            batch_id,
-            stalls(keep_keys(known, affected, ["lot_id"]), clock, patience),
-            removed=keep_keys(alerts.read(alert, before=batch_id), affected, ["lot_id"]),
+        known, new = seen.read(event), seen.changes(batch_id, event)
+        (earliest, latest), [last_clock] = together(
+            spark,
+            new.selectExpr("min(event_time)", "max(event_time)").first,
+            seen.read(event, before=batch_id).selectExpr("max(event_time)").first,
         )
+        if earliest is None:
+            return
+        last_clock = last_clock or earliest
+        clock, time = max(latest, last_clock), F.col("event_time")
+        was_due, is_due = (instant(now) - interval(patience) for now in (last_clock, clock))
+        affected = stage(new.union(known.where(is_completion() & time.between(was_due, is_due))).select("lot_id"))
+
+        # Before this point every completion has been judged, and its stored alert says all that matters.
+        recent = keep_keys(known.where(time >= F.least(instant(earliest), was_due)), affected, ["lot_id"])
+        stored = keep_keys(alerts.read(alert, before=batch_id), affected, ["lot_id"])
+        relevant = recent.unionByName(stored.selectExpr("lot_id", "op_no", alert_events))
+        alerts.write(batch_id, stalls(relevant, clock, patience), removed=stored)
 
     writer = events(history).select(event.names).writeStream.foreachBatch(update)
     return StreamJob(writer, folder, lambda: alerts.read(alert))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import capability
-from lotlens.functions.times import epoch_micros, interval
+from lotlens.functions.times import epoch_micros, instant, interval
 from lotlens.operators.joins import asof_join, keep_keys
 from lotlens.operators.reshape import first_rows
 from lotlens.plans.capability import file_capability, pool, summarise_files
@@ -91,8 +91,11 @@ def pair_files_with_pressings(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, batch)
-        touched = seen.changes(batch_id, arrivals.schema)
-        joined.write(batch_id, match(keep_keys(seen.read(arrivals.schema), touched, ["material_id"])))
+        new = seen.changes(batch_id, arrivals.schema)
+        # Files saved before the batch's earliest row keep their match, so the scan skips the distant past.
+        since = instant(new.selectExpr("min(coalesce(modified_at, st_time))").first()[0])
+        is_relevant = (F.col("modified_at") >= since) | (F.col("st_time") >= since - interval(PRESSING_REACH))
+        joined.write(batch_id, match(keep_keys(seen.read(arrivals.schema).where(is_relevant), new, ["material_id"])))
 
     schema = match(seen.read(arrivals.schema, before=0)).schema
     return StreamJob(arrivals.writeStream.foreachBatch(update), folder, lambda: joined.read(schema))

@@ -50,10 +50,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, for the steps of a loop.
+    """Like :func:`materialize`, but as a Parquet table, which the optimizer knows by its true size.
 
-    A checkpoint keeps the optimizer's guess of its size, which joins multiply from step to step.
-    A table is known by its true size.
+    A checkpoint keeps the optimizer's guess. That hides a small result from being broadcast, and
+    in a loop the joins multiply it from step to step.
     """
     path = new_folder(frame.sparkSession, "step")
     frame.write.parquet(path)

@@ -92,7 +92,7 @@ def entries(*rows):
 
 def gauge_file(path, content, saved=at("12:00"), encoding="utf-16-le"):
     """A file row. Text is encoded with a byte-order mark, and bytes are taken as they are."""
-    content = ("﻿" + content).encode(encoding) if isinstance(content, str) else content
+    content = ("\ufeff" + content).encode(encoding) if isinstance(content, str) else content
     return {"file_path": path, "modified_at": saved, "file_bytes": content}
 
 
@@ -160,7 +160,7 @@ def awkward_plant(seed=7):
         panel, start = rng.choice(panels), moment() + sometimes(timedelta(0), timedelta(microseconds=1))
         end = start + timedelta(minutes=rng.choice([-5, 0, 5, 30, 3000]))
         row = {
-            "material_id": sometimes(panel + " " * rng.randrange(3), f"\t{panel}　", panel.lower(), " ", None),
+            "material_id": sometimes(panel + " " * rng.randrange(3), f"\t{panel}\u3000", panel.lower(), " ", None),
             "eqp_id": sometimes("M1", "M2", "M/3", None),
             "recipe_code": sometimes("r1", "r2", None),
             "unit_name": sometimes(rng.choice(_UNITS.get(process, ["CELL"])), None),
@@ -178,7 +178,8 @@ def awkward_plant(seed=7):
         values = [sometimes(rng.randrange(20, 90) / 10, 13.5, 30.0) for _ in range(rng.choice([0, 1, 3, 7, 13]))]
         text = sometimes(gauge_text(values), gauge_text([5.1] * 3), gauge_text([5.1] * 3) + '"距離 9"\t"-\n-"', "a\tb\tc")
         text += rng.choice(["", "\n測定機\tVM1", "\n角度\t90\t測定機\tVM2"])
-        content = sometimes(sometimes(text, text.replace("\t", " ")), b"", text.encode(), "title\n" + text, b"\xff\xfea")
+        text = sometimes(text, text.replace("\t", " "))
+        content = sometimes(text, b"", text.encode(), "title\n" + text, b"\xff\xfea")
         name = sometimes("F_{}.csv", "f_{}.csv", "F{}.csv.bak").format(panel[10:])
         return gauge_file(f"{panel[:10]}/try {number}/{name}", content, moment(), sometimes("utf-16-le", "utf-16-be"))
 
@@ -196,7 +197,8 @@ def awkward_plant(seed=7):
 
     def product(lot):
         texts = {"film_material": rng.choice(["film-a", "FILM-A", None]), "mounting": rng.choice(["", 'top, "x"\ny'])}
-        return {"lot_id": lot, "product_size": rng.choice(["8x43", "8x43", "9x30", None]), "pieces_per_panel": 6} | texts
+        size = rng.choice(["8x43", "8x43", "9x30", None])
+        return {"lot_id": lot, "product_size": size, "pieces_per_panel": 6} | texts
 
     tables = {}
     for process in LOG_SENSORS:

@@ -65,7 +65,9 @@ def test_panel_throughput(spark, data_dir):
 
 def test_daily_sketches_stay_small_and_count_a_panel_once(spark):
     log = spark.range(400_000).selectExpr(
-        "string(id div 2) AS material_id", "'M1' AS eqp_id", "make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0) AS st_time"
+        "string(id div 2) AS material_id",
+        "'M1' AS eqp_id",
+        "make_timestamp_ntz(2024, 1, 1 + id % 2, 0, 0, 0) AS st_time",
     )
     daily = daily_panel_sketches({"strip": log})
     assert max(len(row.panels) for row in daily.collect()) < 17_000
@@ -85,7 +87,7 @@ def test_frequent_ids(spark, data_dir):
 
 
 def test_frequent_ids_with_far_more_ids_than_the_sketch_holds(spark):
-    panel = "CASE WHEN id % 480 = 0 THEN 'spread' WHEN id < 1300 THEN 'early' WHEN id % 1100 = 1 THEN 'rare' ELSE hex(id) END"
+    panel = "if(id % 480 = 0, 'spread', if(id < 1300, 'early', if(id % 1100 = 1, 'rare', hex(id))))"
     found = frequent_ids({"strip": spark.range(600_000).selectExpr(f"{panel} AS material_id")})
     assert dict(rows_of(found, "material_id", "approx_rows")) == pytest.approx({"early": 1297, "spread": 1250}, abs=600)
 

@@ -17,7 +17,7 @@ LOG = [
     run("P1", "B", "09:30", temp_c=61, conc_gl=2.5),
     run("P1  ", "B", "09:00", temp_c=60),
     run("P2", "A", None, temp_c=53),
-    run("　P2", "A", "08:05", temp_c=52),
+    run("\u3000P2", "A", "08:05", temp_c=52),
     run("P2", "B", "09:05", temp_c=62, conc_gl=2.0),
     run("P9", "A", "08:00", temp_c=99, spare=1.0),
     run("p1", "A", "07:00", temp_c=98),
@@ -73,7 +73,8 @@ def test_widening_keeps_whole_first_runs_and_every_panel(log, panels, naming, se
 
 def test_widening_an_extract_equals_widening_the_shuffled_raw_log(spark, log, panels):
     shuffled = frame(spark, "log_desmear", LOG[::-1]).repartition(3)
-    assert rows_of(widen_log(extract_log(log, panels), panels).rows) == rows_of(widen_log(shuffled, panels, panels).rows)
+    from_extract = widen_log(extract_log(log, panels), panels)
+    assert rows_of(from_extract.rows) == rows_of(widen_log(shuffled, panels, panels).rows)
 
 
 def test_unit_labels_spell_out_missing_parts(spark):

@@ -30,7 +30,8 @@ def test_machine_effects(spark, awkward_dir):
 
 def test_sensor_weights(spark, awkward_dir):
     shift = defined_rows("panel_quality", awkward_dir).set_index("material_id")["mean"]
-    values = defined_rows("first_run_readings", awkward_dir).pivot_table("reading", "material_id", ["process", "sensor"])
+    readings = defined_rows("first_run_readings", awkward_dir)
+    values = readings.pivot_table("reading", "material_id", ["process", "sensor"])
     values = values.reindex(shift.index).loc[:, lambda table: table.max() - table.min() > 1e-9]
     x = ((values - values.mean()) / values.std()).fillna(0).to_numpy()
     weights = np.linalg.solve(x.T @ x / len(x) + 0.1 * np.eye(x.shape[1]), x.T @ (shift - shift.mean()) / len(x))
@@ -87,7 +88,8 @@ def test_recipes_without_a_usable_covariance_get_no_score(spark):
     schema, sensors = "recipe_code string, a double, b double, c double", ["a", "b", "c"]
     train = literal_table(spark, [(name, *point) for name in recipes for point in recipes[name]], schema)
     later = literal_table(spark, [(name, 200.0, 200.0, 200.0) for name in [*recipes, "unseen"]], schema)
-    assert rows_of(score_runs(later, learn_normal_runs(train, sensors), sensors), "recipe_code", "n_train", "is_anomaly") == [
+    scored = score_runs(later, learn_normal_runs(train, sensors), sensors)
+    assert rows_of(scored, "recipe_code", "n_train", "is_anomaly") == [
         ("constant", 30, None),
         ("dependent", 30, None),
         ("few", 29, None),

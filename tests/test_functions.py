@@ -17,16 +17,16 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def test_stripping_takes_all_unicode_white_space_from_the_ends_only(spark):
-    texts = ["P1  ", " \t P1\r\n", "　P 1  ", "\x1fP1\x85", "​P1", "  ", ""]
+    texts = ["P1  ", " \t P1\r\n", "\u3000P 1\u00a0 ", "\x1fP1\x85", "\u200bP1", "  ", ""]
     assert evaluate(spark, stripped("x"), [*texts, None]) == [*[text.strip() for text in texts], None]
 
 
 def test_folding_makes_typed_variants_equal(spark):
-    assert set(evaluate(spark, folded("x"), ["film-a", " FILM-A", "ｆｉｌｍ－Ａ　"])) == {"film-a"}
+    assert set(evaluate(spark, folded("x"), ["film-a", " FILM-A", "ｆｉｌｍ－Ａ\u3000"])) == {"film-a"}
 
 
 def test_only_decimal_numbers_are_parsed(spark):
-    numbers = ["6.100E-03", "+0.0061", ".0061", "61.e-4", " 0.0061\n", "　0.0061"]
+    numbers = ["6.100E-03", "+0.0061", ".0061", "61.e-4", " 0.0061\n", "\u30000.0061"]
     others = ["NaN", "inf", "---", "0,0061", "0.0058mm", "", ".", "1d", "1f", "0x1p3", "１", "1_0", "1e", None]
     assert evaluate(spark, decimal_number("x"), numbers + others) == [0.0061] * len(numbers) + [None] * len(others)
 
@@ -70,7 +70,8 @@ def test_a_value_written_at_the_limit_is_not_over_it(spark, limit, written):
 def test_pooling_keeps_a_tiny_spread_around_a_large_mean(spark):
     rng = np.random.default_rng(1)
     groups = [1e6 + rng.normal(0, 1e-3, size) for size in (1, 2, 40, 7, 300)]
-    summaries = [(len(g), 0, g.mean(), g.var() * len(g), g.min(), g.max()) for g in groups] + [(0, 0, None, 0.0, None, None)]
+    summaries = [(len(g), 0, g.mean(), g.var() * len(g), g.min(), g.max()) for g in groups]
+    summaries.append((0, 0, None, 0.0, None, None))
     table = literal_table(spark, summaries, "n long, n_over long, mean double, m2 double, low double, high double")
     [stddev] = table.agg(*pooled()).select(sample_stddev()).first()
     assert stddev == pytest.approx(np.concatenate(groups).std(ddof=1), rel=1e-6)

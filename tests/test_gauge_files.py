@@ -38,7 +38,7 @@ def test_capability_of_worked_examples(spark):
 
 
 def test_unusable_files_are_quarantined_with_the_first_reason(spark, tmp_path):
-    good = "﻿a\tb".encode("utf-16-le")
+    good = "\ufeffa\tb".encode("utf-16-le")
     cases = {
         "L/G_0001.csv": (b"", "other_name"),
         "L/F_0002.csv": (b"", "empty"),
@@ -81,7 +81,7 @@ def split_by_hand(text, delimiter):
 
 def test_random_texts_split_like_a_character_by_character_reader(spark):
     rng = random.Random(5)
-    characters = ["a", "距", "\U00020bb7", "\t", "\t", " ", "\n", "\r", "\r\n", "\0", " ", "﻿", "\\", '"', '"']
+    characters = ["a", "距", "\U00020bb7", "\t", "\t", " ", "\n", "\r", "\r\n", "\0", "\u2028", "\ufeff", "\\", '"', '"']
     rows, expected = [], []
     for number in range(1500):
         text = "".join(rng.choices(characters[: rng.choice([-2, None])], k=rng.randrange(1, 25)))
@@ -106,13 +106,15 @@ def test_pairs_keep_empty_text_and_very_long_notes(spark):
 def test_cpk_depends_neither_on_the_files_nor_on_the_unit(spark):
     values = [4.0, 5.5, 6.0, 7.25, 9.0]
     whole = {"L/F_0001.csv": gauge_text(values)}
-    parts = {f"L/{i}/F_0001.csv": gauge_text(2 * x for x in part) for i, part in enumerate([values[:1], [], values[1:]])}
-    [one], [other] = panel_capability(files(spark, whole)).collect(), panel_capability(files(spark, parts), 27).collect()
+    doubled = [2 * value for value in values]
+    parts = {f"L/{i}/F_0001.csv": gauge_text(part) for i, part in enumerate([doubled[:1], [], doubled[1:]])}
+    [one] = panel_capability(files(spark, whole)).collect()
+    [other] = panel_capability(files(spark, parts), limit=27).collect()
     assert (other.n_files, other.n, other.cpk) == (2, 5, pytest.approx(one.cpk))
 
 
 def test_folder_scan_finds_gauge_files_at_any_depth(spark, tmp_path):
-    root, content = tmp_path / "gauges [new]", ("﻿" + gauge_text([4, 6])).encode("utf-16-le")
+    root, content = tmp_path / "gauges [new]", ("\ufeff" + gauge_text([4, 6])).encode("utf-16-le")
     seen = ["L1/F_0001.csv", "L1/layer 2/測定 50%/F_0001.csv", "L2/day=1/F_0002.csv"]
     unseen = ["L1/f_0003.csv", "L1/F_0004.CSV", "L1/_old/F_0005.csv", "L1/.x/F_0006.csv", "L1/_a=b/F_0007.csv"]
     for path in seen + unseen:

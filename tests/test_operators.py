@@ -135,7 +135,8 @@ def test_first_rows_sorts_nulls_last_and_never_mixes_rows(spark):
 
 
 def test_cells_keep_empty_text_and_can_keep_empty_rows(spark):
-    table = literal_table(spark, [(1, 2, START, ""), (2, None, None, None)], "id int, `a.b` int, t timestamp_ntz, s string")
+    rows = [(1, 2, START, ""), (2, None, None, None)]
+    table = literal_table(spark, rows, "id int, `a.b` int, t timestamp_ntz, s string")
     cells = [(1, "a.b", 2.0, None, None), (1, "s", None, None, ""), (1, "t", None, START, None)]
     assert rows_of(table_cells(table, ["id"])) == cells
     assert rows_of(table_cells(table, ["id"], keep_empty_rows=True)) == [*cells, (2, None, None, None, None)]
@@ -158,7 +159,13 @@ def test_column_helpers(spark):
 
 def test_quantiles_and_ranks_are_exact(spark):
     rng = np.random.default_rng(2)
-    groups = {"ties": rng.integers(-3, 4, 200), "wide": rng.normal(0, 1e6, 101), "close": 5 + rng.random(60) / 1e6, None: [4]}
+    groups = {
+        "ties": rng.integers(-3, 4, 200),
+        "wide": rng.normal(0, 1e6, 101),
+        "close": 5 + rng.random(60) / 1e6,
+        "extreme": rng.choice([-1, 1], 80) * 10 ** rng.uniform(-300, 305, 80),
+        None: [4],
+    }
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
     table = literal_table(spark, [*rows, ("ties", None)], "key string, x double")
     quantiles = {"lowest": 0, "median": 0.5, "p95": 0.95, "highest": 1}

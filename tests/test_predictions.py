@@ -24,7 +24,8 @@ def reported(spark, folder):
 def test_shift_predictions_beat_the_mean(spark, medium_dir, tmp_path):
     rows = predict_panel_shift(spark, medium_dir, str(tmp_path)).toArrow().to_pandas()
     train, test = (rows[rows.data_split == split] for split in ("train", "test"))
-    error, baseline = ((test.actual_mean - guess).abs().mean() for guess in (test.predicted_mean, train.actual_mean.mean()))
+    guesses = (test.predicted_mean, train.actual_mean.mean())
+    error, baseline = ((test.actual_mean - guess).abs().mean() for guess in guesses)
     assert sorted(rows.material_id) == sorted(defined_rows("panel_quality", medium_dir).material_id)
     assert np.isfinite(rows.predicted_mean).all()
     assert error < 0.75 * baseline
@@ -97,8 +98,10 @@ def window_panels(spark, is_low):
         wait, film, luck = int(rng.integers(100, 9000)), str(rng.choice(["a", "b", "c'"])), rng.random()
         for temp in rng.uniform(100, 200, 10):
             known_temp = temp if rng.random() > 0.02 else None
-            rows.append((str(lot), "train" if lot < 200 else "test", known_temp, wait, film, bool(is_low(temp, film, luck))))
-    return literal_table(spark, rows, "lot_id string, data_split string, temp double, wait long, film string, is_low boolean")
+            split = "train" if lot < 200 else "test"
+            rows.append((str(lot), split, known_temp, wait, film, bool(is_low(temp, film, luck))))
+    schema = "lot_id string, data_split string, temp double, wait long, film string, is_low boolean"
+    return literal_table(spark, rows, schema)
 
 
 def test_planted_limits_are_found_and_hold_on_later_panels(spark):

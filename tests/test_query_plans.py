@@ -23,7 +23,8 @@ def plan_of(capsys, configure):
 
 
 @pytest.mark.parametrize(
-    "name", ["queue_times", "log_history_reconcile", "sensor_excursions", "machine_daily_utilisation", "lot_cycle_times"]
+    "name",
+    ["queue_times", "log_history_reconcile", "sensor_excursions", "machine_daily_utilisation", "lot_cycle_times"],
 )
 def test_time_ordered_jobs_form_no_pairs_and_stay_in_the_jvm(spark, small_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Broadcast|Python", plan_of(JOBS[name](spark, small_dir)))

@@ -61,9 +61,10 @@ def test_csv_reads_back_unchanged(spark, tmp_path):
     rng = random.Random(8)
     characters = ['"', ",", "\n", "\r", " ", "\t", "\\", "#", "a", "水", "\U0001f6a8", "null", "'"]
     texts = [None, "", '""', *["".join(rng.choices(characters, k=rng.randrange(1, 6))) for _ in range(600)]]
-    rows = [(text, rng.choice([None, 0.1 + 0.2, -1e-300]), rng.choice([None, at("02:30:00.000001")]), text) for text in texts]
-    table = literal_table(spark, [row for row in rows if any(row)], "a string, b double, c timestamp_ntz, d string")
-    table = table.toDF("平均値", 'a,"b"', " c.d ", "e\nf")
+    numbers, times = [None, 0.1 + 0.2, -1e-300], [None, at("02:30:00.000001")]
+    rows = [(text, i, rng.choice(numbers), rng.choice(times), text) for i, text in enumerate(texts)]
+    table = literal_table(spark, rows, "a string, id int, b double, c timestamp_ntz, d string")
+    table = table.toDF("平均値", "id", 'a,"b"', " c.d ", "e\nf")
     write_csv(table, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows_of(table)
 
@@ -96,7 +97,8 @@ def test_reads_go_no_further_back_than_a_snapshot(spark, tmp_path, keys, expecte
     for version in (0, 1, 1, 2):
         table.write(version, pairs(spark, ("a", version)))
     assert rows_of(table.read()) == expected
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-0000000001", "changes-0000000002"}
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"snapshot-0000000001", "changes-0000000002"}
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

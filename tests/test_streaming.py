@@ -7,13 +7,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lotlens.definitions import sql_definition
+from lotlens.sources.tables import PlantTables
+from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.entries import track_waits, watch_for_stalls
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
 from lotlens.streaming.logs import clean_arriving_runs, track_first_runs, track_plating_hours, track_sessions
-from lotlens.sources.versioned import VersionedTable
+from lotlens.streaming.replay import Feed, replay
 from tests.builders import SCHEMAS, at, ddl, entries, frame, gauge_file, gauge_text, run
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 class Inbox:
@@ -53,7 +57,8 @@ def crash_before_commit(job):
 def test_files_are_scored_or_rejected_once(spark, inbox, folder):
     files = inbox("measurement_files")
     job = score_arriving_files(files.stream, folder)
-    assert files.feed(job, [gauge_file("L1/F_0001.csv", gauge_text([4, 6])), gauge_file("L1/F_0002.csv", b"")], "mean") == [(5,)]
+    first = [gauge_file("L1/F_0001.csv", gauge_text([4, 6])), gauge_file("L1/F_0002.csv", b"")]
+    assert files.feed(job, first, "mean") == [(5,)]
     crash_before_commit(job)
     old_file = gauge_file("L1/old/F_0001.csv", gauge_text([7]), at("00:00", "2020-01-01"))
     assert files.feed(job, [old_file], "mean") == [(5,), (7,)]
@@ -62,7 +67,8 @@ def test_files_are_scored_or_rejected_once(spark, inbox, folder):
 
 def test_lot_capability_adds_up_files_and_counts_a_replayed_batch_once(spark, inbox, folder):
     files, columns = inbox("measurement_files"), ("product_size", "n_files", "n", "mean", "stddev")
-    job = track_lot_capability(files.stream, frame(spark, "lot_products", [{"lot_id": "L1", "product_size": "8x43"}]), folder)
+    products = frame(spark, "lot_products", [{"lot_id": "L1", "product_size": "8x43"}])
+    job = track_lot_capability(files.stream, products, folder)
     first = [gauge_file("L1/F_0001.csv", gauge_text([4])), gauge_file("L2/F_0001.csv", gauge_text([]))]
     assert files.feed(job, first, *columns) == [("8x43", 1, 1, 4, None)]
     crash_before_commit(job)
@@ -142,9 +148,20 @@ def test_a_pressing_counts_whether_it_arrives_before_or_after_its_file(inbox, fo
     files, log = inbox("measurement_files"), inbox("log_lamination")
     job, columns = pair_files_with_pressings(files.stream, log.stream, folder), ("material_id", "eqp_id", "press_mpa")
     oldest = at("12:00") - timedelta(days=30)
-    early = [run("L10001", "PRESS", oldest, press_mpa=1), run("L10002", "PRESS", oldest - timedelta(seconds=1), press_mpa=1)]
+    too_old = oldest - timedelta(seconds=1)
+    early = [run("L10001", "PRESS", oldest, press_mpa=1), run("L10002", "PRESS", too_old, press_mpa=1)]
     assert log.feed(job, early) == []
     measured = [gauge_file(f"L1/F_000{number}.csv", gauge_text([5])) for number in (1, 2)]
     assert files.feed(job, measured, *columns) == [("L10001", "M1", 1), ("L10002", None, None)]
-    tied = [run("L10002 ", "PRESS", "12:00", press_mpa=x, eqp_id=eqp) for x, eqp in [(2, "A"), (3, None), (3, "C"), (3, "B")]]
+    pressures = {"A": 2, None: 3, "C": 3, "B": 3}
+    tied = [run("L10002 ", "PRESS", "12:00", press_mpa=x, eqp_id=machine) for machine, x in pressures.items()]
     assert log.feed(job, tied, *columns) == [("L10001", "M1", 1), ("L10002", "B", 3)]
+
+
+@pytest.mark.parametrize("direction", [1, -1], ids=["oldest first", "newest first"])
+@pytest.mark.parametrize(
+    "build, name", [(track_waits, "stream_queue_times"), (watch_for_stalls, "stream_stalled_lots")]
+)
+def test_history_tables_do_not_depend_on_the_order_of_arrival(spark, awkward_dir, folder, build, name, direction):
+    feed = Feed(PlantTables(spark, awkward_dir).history(), direction * F.unix_date("entry_date"), instalments=4)
+    assert_same_rows(replay(build(feed.stream(), folder), feed), run_sql(sql_definition(name), awkward_dir))

@@ -46,7 +46,10 @@ def test_entries_without_a_time_are_set_aside_unchanged(spark, tmp_path):
     rows = [good, undated | {"entry_date": None}, mistimed | {"entry_time": "24:00:00"}]
     assert queue_times(spark, write_plant(tmp_path / "in", operation_history=rows), str(tmp_path)).count() == 1
     rejected = spark.read.parquet(str(tmp_path / "rejected_entries"))
-    assert rows_of(rejected, "entry_no", "entry_time", "status") == [(1, "09:00:00", "no_date"), (2, "24:00:00", "bad_time")]
+    assert rows_of(rejected, "entry_no", "entry_time", "status") == [
+        (1, "09:00:00", "no_date"),
+        (2, "24:00:00", "bad_time"),
+    ]
 
 
 def test_every_panel_gets_its_lots_waits_though_only_the_first_do_by_position(spark, history, products):

@@ -1,17 +1,15 @@
--- uses: distances, measurement_pairs
+-- uses: product_distances, measurement_pairs
 WITH gauges AS (
     SELECT file_path, first(value_text ORDER BY row_no, pair_no) AS gauge
     FROM measurement_pairs
     WHERE point_name = '測定機'
     GROUP BY file_path
+), compared AS (
+    SELECT *, date_trunc('week', modified_at)::DATE AS week_start,
+        avg(distance) OVER (PARTITION BY product_size, date_trunc('week', modified_at)) AS expected
+    FROM product_distances LEFT JOIN gauges USING (file_path)
 )
-SELECT date_trunc('week', modified_at)::DATE AS week_start, gauge,
-    count(DISTINCT file_path) AS n_files,
-    count(*) AS n,
-    avg(distance) AS mean,
-    stddev_samp(distance) AS stddev,
-    avg(distance) - sum(sum(distance)) OVER same_week / sum(count(*)) OVER same_week AS bias
-FROM distances LEFT JOIN gauges USING (file_path)
-WHERE material_id = 'MN000000000001'
+SELECT week_start, gauge, count(DISTINCT file_path) AS n_files, count(*) AS n, avg(distance) AS mean,
+    avg(distance - expected) AS bias
+FROM compared
 GROUP BY week_start, gauge
-WINDOW same_week AS (PARTITION BY week_start)

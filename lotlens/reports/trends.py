@@ -1,17 +1,16 @@
-"""Quality over time: repeated measurements, a control chart of lots, and weekly capability."""
+"""Quality over time: repeated measurements, a control chart of lots, weekly capability and gauge bias."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.moments import capability, pooled_mean, sample_stddev, upper_cpk
-from lotlens.functions.paths import panel_of_file
+from lotlens.functions.moments import capability, pooled_mean, upper_cpk
 from lotlens.functions.times import HOUR, seconds_between, time_block, week_start
 from lotlens.operators.joins import lookup
 from lotlens.operators.reshape import first_rows
 from lotlens.operators.running import Running, position, previous, with_running
 from lotlens.plans.capability import pool, summarise_files, summarise_lots, summarise_split
 from lotlens.plans.context import with_product
-from lotlens.plant import GAUGE_FIELD, MONITOR_PANEL, UPPER_LIMIT
+from lotlens.plant import GAUGE_FIELD, UPPER_LIMIT
 from lotlens.sources.gauge_files import first_value, split_files
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
@@ -105,15 +104,24 @@ def weekly_capability(files: DataFrame, products: DataFrame, weeks: int = 4, lim
     )
 
 
-def compare_gauges(files: DataFrame, monitor: str = MONITOR_PANEL) -> DataFrame:
-    """Per week and gauge, what it read on the monitor boards, and its ``bias`` against all gauges that week."""
-    split = split_files(files.where(panel_of_file("file_path") == monitor))
-    summaries = summarise_split(split.withColumn("gauge", first_value(GAUGE_FIELD)))
-    week = week_start("modified_at").alias("week_start")
-    gauges = materialize(pool(summaries, [week, "gauge"], F.expr("count_if(n > 0) AS n_files")))
-    weeks = gauges.groupBy("week_start").agg(pooled_mean().alias("week_mean"))
-    compared = lookup(gauges.withColumn("stddev", sample_stddev()), weeks, ["week_start"], salt=False)
-    return compared.selectExpr("week_start", "gauge", "n_files", "n", "mean", "stddev", "mean - week_mean AS bias")
+def compare_gauges(files: DataFrame, products: DataFrame) -> DataFrame:
+    """Per week and gauge, its ``bias``: how far its distances lie above those of the same products that week."""
+    split = split_files(files).withColumns({"gauge": first_value(GAUGE_FIELD), "week_start": week_start("modified_at")})
+    gauge_week, product_week = ["week_start", "gauge"], ["week_start", "product_size"]
+    lots = pool(summarise_split(split), [*gauge_week, "lot_id"], F.expr("count_if(n > 0) AS n_files"))
+    n_files = F.expr("sum(n_files) AS n_files")
+    parts = materialize(pool(with_product(lots, products), [*gauge_week, "product_size"], n_files))
+    expected = parts.groupBy(*product_week).agg(pooled_mean().alias("expected"))
+    return (
+        lookup(parts, expected, product_week, salt=False)
+        .groupBy(*gauge_week)
+        .agg(
+            n_files,
+            F.expr("sum(n) AS n"),
+            pooled_mean().alias("mean"),
+            F.expr("sum(n * (mean - expected)) / sum(n) AS bias"),
+        )
+    )
 
 
 def remeasure_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,5 +142,6 @@ def weekly_capability_trend(spark: SparkSession, data_dir: str, limit: float = U
 
 
 def weekly_gauge_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the gauges on the monitor boards week by week, to tell a drifting gauge from a drifting process."""
-    return compare_gauges(PlantTables(spark, data_dir).gauge_files())
+    """Compare the gauges on like products week by week, to tell a drifting gauge from a drifting process."""
+    plant = PlantTables(spark, data_dir)
+    return compare_gauges(plant.gauge_files(), plant.products())

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,12 +28,24 @@ _SESSION = (
 def drop_resent(log: DataFrame) -> DataFrame:
     """Finite readings, with a row that arrives again left out however much later that is.
 
-    The state keeps a 128-bit digest of each row, and not the row with its alarm text.
+    The state keeps a 128-bit digest of each row, and not the row with its alarm text. Unlike a batch
+    ``distinct``, the streaming operator would shuffle every copy that a stuck logger sends to the
+    same task, so copies are first thinned out where they are read.
     """
+
+    @F.pandas_udf("boolean")
+    def is_first_in_chunk(digests: pd.DataFrame) -> pd.Series:
+        return ~digests.duplicated()
+
     # The hash function skips nulls, so each value is preceded by whether it is one.
     fields = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, log.columns))
-    digest = {f"_digest_{seed}": F.expr(f"xxhash64({seed}, {fields})") for seed in (1, 2)}
-    return finite_readings(log).withColumns(digest).dropDuplicates(list(digest)).drop(*digest)
+    return (
+        finite_readings(log)
+        .withColumn("_digest", F.expr(f"struct(xxhash64(1, {fields}) AS high, xxhash64(2, {fields}) AS low)"))
+        .where(is_first_in_chunk.asNondeterministic()("_digest"))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
+    )
 
 
 def clean_arriving_runs(log: DataFrame, requests: DataFrame, folder: str) -> StreamJob:

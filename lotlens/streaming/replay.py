@@ -1,6 +1,9 @@
 """Replaying stored tables through a streaming job, to backfill its tables or to rehearse a restart."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.sources import filesystem
@@ -9,13 +12,15 @@ from lotlens.workspace import new_folder
 
 INSTALMENTS = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Feed:
     """A table's rows, unchanged, cut into instalments by the number ``arrival`` and delivered as files."""
 
     def __init__(self, table: DataFrame, arrival: Column, instalments: int = INSTALMENTS):
         self.spark, self.schema, self.instalments = table.sparkSession, table.schema, instalments
-        self.folder = new_folder(self.spark, "feed")
+        self.folder, self.n_splits = new_folder(self.spark, "feed"), table.rdd.getNumPartitions()
         shares = [number / instalments for number in range(1, instalments)]
         cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
         instalment = sum((F.when(arrival <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
@@ -34,10 +39,24 @@ class Feed:
             filesystem.move(self.spark, pending, f"{self.folder}/inbox/{number}")
 
 
+@contextmanager
+def _at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    configured = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(configured), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Deliver the feeds to ``job``, which stops after every instalment and resumes; return its table."""
-    for number in range(max(feed.instalments for feed in feeds)):
-        for feed in feeds:
-            feed.deliver(number)
-        job.catch_up()
+    spark = feeds[0].spark
+    # Every state partition costs files in every batch, and Spark cannot merge the empty ones.
+    useful = max(spark.sparkContext.defaultParallelism, sum(feed.n_splits for feed in feeds))
+    with _at_most_partitions(spark, useful):
+        for number in range(max(feed.instalments for feed in feeds)):
+            for feed in feeds:
+                feed.deliver(number)
+            job.catch_up()
     return job.result()

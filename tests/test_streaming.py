@@ -86,6 +86,18 @@ def test_resent_rows_are_dropped_across_batches(spark, inbox, folder):
     assert log.feed(job, same + [row | change for change in others], "material_id") == [("P1",)] * 4
 
 
+def test_copies_from_a_stuck_logger_hardly_reach_the_state(inbox, folder):
+    log = inbox("log_plating")
+    log.deliver([run("P1", "CELL", "08:00")] * 30_000)
+    job = track_plating_hours(log.stream, folder)
+    query = job.start(every="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    operators = query.recentProgress[0].stateOperators
+    assert 0 < sum(operator.customMetrics.get("numDroppedDuplicateRows", 0) for operator in operators) < 10
+    assert rows_of(job.result(), "n_runs") == [(1,)]
+
+
 def test_an_earlier_run_replaces_the_stored_one_whole(inbox, folder):
     log = inbox("log_desmear")
     job, columns = track_first_runs(log.stream, folder), ("temp_c", "conc_gl")

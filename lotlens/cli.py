@@ -11,14 +11,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from lotlens.catalog import JOBS
+from lotlens.plans.assemble import export_csv
 from lotlens.plans.full_run import STAGES, AnalysisRun, table_sizes
 from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
 from lotlens.session import build_session
-from lotlens.sources.csv_export import write_csv
+from lotlens.sources.csv_files import read_list, write_csv
 from lotlens.sources.database import Database, read_keyed_tables
 from lotlens.sources.folders import WORKBOOK_PATTERN, read_folder
 from lotlens.sources.stages import write_table, write_tables
-from lotlens.sources.tables import PlantTables
+from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 
 
 def _process_and_value(text: str) -> tuple[str, str]:
@@ -30,6 +31,10 @@ def _process_and_value(text: str) -> tuple[str, str]:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = {}
+    if args.requests:
+        tables["requested_panels"] = read_list(spark, args.requests, REQUEST_COLUMNS)
+    if args.products:
+        tables["lot_products"] = read_list(spark, args.products, PRODUCT_COLUMNS)
     if args.gauge_folder:
         tables["measurement_files"] = read_folder(spark, args.gauge_folder, lot=args.lot)
     if args.workbook_folder:
@@ -37,7 +42,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.jdbc_url:
         database = Database(args.jdbc_url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
         codes = {process: process for process in PROCESSES} | dict(args.code)
-        requests = PlantTables(spark, args.data_dir).requests()
+        requests = tables["requested_panels"] if args.requests else PlantTables(spark, args.data_dir).requests()
         fetched = read_keyed_tables(database, args.table_template, list(codes.values()), requests)
         tables |= {f"log_{process}": fetched[code] for process, code in codes.items()}
     write_tables(spark, {f"{name}.parquet": table for name, table in tables.items()}, args.data_dir)
@@ -47,6 +52,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     run = AnalysisRun(PlantTables(spark, args.data_dir), args.output_dir, args.limit, args.cutoff, dict(args.label))
     tables = run.run(args.stop_after)
+    if args.csv:
+        for stage, process in tables:
+            if stage in ("enriched", "combined"):
+                export_csv(tables[stage, process], f"{args.output_dir}/csv/{process}")
     table_sizes(tables).orderBy("stage", "process").show(len(tables))
 
 
@@ -71,8 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    ingest = commands.add_parser("ingest", help="turn folders and database tables into the plant's input tables")
+    ingest = commands.add_parser("ingest", help="turn lists, folders and database tables into the input tables")
     ingest.add_argument("data_dir")
+    ingest.add_argument("--requests", help="a CSV list of the panels whose logs are wanted")
+    ingest.add_argument("--products", help="a CSV list of the lots' product attributes")
     ingest.add_argument("--gauge-folder", help="the root of the gauge files, with a top folder per lot")
     ingest.add_argument("--lot", help="the lot of all gauge files, if they have no top folder per lot")
     ingest.add_argument("--workbook-folder", help="the root of the tracking workbooks")
@@ -85,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse = commands.add_parser("analyse", help="build all analysis tables, resuming an unfinished run")
     analyse.add_argument("data_dir")
     analyse.add_argument("output_dir")
+    analyse.add_argument("--csv", action="store_true", help="export the enriched and combined tables as CSV too")
     analyse.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     analyse.add_argument("--label", type=_process_and_value, action="append", default=[], metavar="PROCESS=LABEL")
 

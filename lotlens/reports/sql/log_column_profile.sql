@@ -25,7 +25,7 @@ WITH sources AS (
         GROUP BY process
     )
     ON COLUMNS(* EXCLUDE (process)) INTO NAME column_name VALUE in_kept
-), judged AS (
+), classified AS (
     SELECT sources.*, coalesce(in_all, 0) AS n_filled, coalesce(in_kept, 0) AS n_filled_kept,
         list_position(['material_id', 'unit_name', 'measured_dt', 'st_time', 'end_time', 'eqp_id'], column_name)
             AS leading_position,
@@ -44,4 +44,4 @@ SELECT * EXCLUDE (leading_position),
         6 + count(*) FILTER (fate = 'kept') OVER (PARTITION BY process ORDER BY source_position),
         leading_position
     )::INT AS output_position
-FROM judged
+FROM classified

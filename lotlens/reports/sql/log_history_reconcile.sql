@@ -9,7 +9,7 @@ WITH runs AS (
     WHERE panel IS NOT NULL AND st_time IS NOT NULL
 ), changes AS (
     SELECT lot_id, op_no, event_time, bool_or(kind = 'OPST') AS is_open FROM lot_events GROUP BY ALL
-), judged AS (
+), classified AS (
     SELECT process, runs.lot_id, coalesce(is_open, false) AS inside,
         EXISTS (FROM lot_events WHERE lot_events.lot_id = runs.lot_id AND lot_events.op_no = runs.op_no) AS tracked
     FROM runs
@@ -19,5 +19,5 @@ SELECT process, lot_id, count(*) AS n_runs,
     count(*) FILTER (inside) AS n_inside,
     count(*) FILTER (tracked AND NOT inside) AS n_outside,
     count(*) FILTER (NOT tracked) AS n_untracked
-FROM judged
+FROM classified
 GROUP BY process, lot_id

@@ -1,10 +1,13 @@
-"""CSV folders for spreadsheet users, written so that they read back without loss."""
+"""CSV for spreadsheet users: exports that read back without loss, and lists that they keep by hand."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotlens.operators.columns import require_columns
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,3 +30,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     null_marker = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.options(multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST").csv(path)
+
+
+def read_list(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The typed ``columns`` of a list saved from a spreadsheet, found by header. Blank cells are null."""
+    rows = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
+    require_columns(rows, columns, path)
+    return rows.select(*[rows[name].cast(kind) for name, kind in columns.items()])

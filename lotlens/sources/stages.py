@@ -32,9 +32,14 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
+def overwrite(frame: DataFrame, path: str) -> None:
+    """Write ``frame`` in place of whatever table is at ``path``, with the marker that :func:`is_finished` needs."""
+    frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` in place of whatever table is at ``path``, and return it as stored."""
-    frame.write.mode("overwrite").parquet(path)
+    """:func:`overwrite` the table at ``path``, and return it as stored."""
+    overwrite(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -59,7 +64,7 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def quarantine(rejects: DataFrame, path: str) -> int:
     """Write rows that a job could not use to ``path``, and log and return how many there are."""
     written = Observation()
-    rejects.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    overwrite(rejects.observe(written, F.count("*").alias("rows")), path)
     count = written.get["rows"]
     if count:
         logger.warning("set aside %d unusable row(s) in %s", count, path)

@@ -1,15 +1,18 @@
 """The plant's input tables, each stored as ``<folder>/<name>.parquet``."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotlens.operators.columns import SchemaError, require_columns
+from lotlens.operators.columns import SchemaError, conform, require_columns
 from lotlens.plant import PROCESSES
 from lotlens.sources import filesystem
 from lotlens.workspace import concurrently
 
+logger = logging.getLogger(__name__)
+
 # The columns that each table must have. Logs have further columns of their own.
 LOG_COLUMNS = {
     "material_id": "string",
@@ -81,6 +84,16 @@ class PlantTables:
         """One row per entry in the lots' tracking sheets."""
         return self._open("operation_history", HISTORY_COLUMNS)
 
+    def history_and_workbooks(self) -> tuple[DataFrame, DataFrame]:
+        """Both sources of history. A plant may keep only one of them, and the other is then empty."""
+        if not filesystem.exists(self.spark, self._path("history_workbooks")):
+            logger.warning("%s has no history_workbooks; using operation_history alone", self.folder)
+            return self.history(), conform(self.spark.range(0), FILE_COLUMNS)
+        if not filesystem.exists(self.spark, self._path("operation_history")):
+            logger.warning("%s has no operation_history; using history_workbooks alone", self.folder)
+            return conform(self.spark.range(0), HISTORY_COLUMNS), self.workbooks()
+        return self.history(), self.workbooks()
+
     def products(self) -> DataFrame:
         """One row per lot, with its product attributes."""
         return self._open("lot_products", PRODUCT_COLUMNS)
@@ -93,8 +106,11 @@ class PlantTables:
         """A value that changes whenever a table in the folder is replaced or added to."""
         return filesystem.describe_entries(self.spark, self.folder, ".parquet")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _open(self, name: str, required: Mapping[str, str]) -> DataFrame:
-        table = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        table = self.spark.read.parquet(self._path(name))
         require_columns(table, required, name)
         mistyped = [
             f"{column} is {found}, not {required[column]}"

@@ -2,6 +2,7 @@
 
 import io
 import random
+import uuid
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lotlens.plant import MONITOR_PANEL, PROCESS_OPERATIONS
+from lotlens.sources.database import Database
 
 TEXT, TIME, NUMBER = pa.string(), pa.timestamp("us"), pa.float64()
 
@@ -71,6 +73,12 @@ def write_plant(folder, **tables):
     return str(folder)
 
 
+def memory_database(spark):
+    """An empty database inside the session's JVM, which opens no port and writes no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
+
+
 def at(clock, day="2024-01-24"):
     return datetime.fromisoformat(f"{day} {clock}")
 

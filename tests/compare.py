@@ -42,9 +42,9 @@ def _plain_type(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table, tolerance: float = 1e-9) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, with floating-point values equal within ``tolerance``."""
-    found = result.toArrow()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(field.name, _plain_type(field.type)) for field in found.schema] == [
         (field.name, _plain_type(field.type)) for field in expected.schema
     ]

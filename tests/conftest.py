@@ -1,6 +1,7 @@
 """A shared session, the sample data sets, and a small plant full of awkward rows."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -43,6 +44,18 @@ def awkward_dir(tmp_path_factory):
     return write_plant(tmp_path_factory.mktemp("awkward"), **awkward_plant())
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Starts some work for each selected case of a parametrised module, and returns the futures by case.
+
+    Jobs on tiny tables mostly wait for planning, so a few at a time take little longer than one.
+    """
+    cases = [item.callspec for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {case.id: pool.submit(work, **case.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""

@@ -7,10 +7,18 @@ from lotlens.definitions import defined_names, sql_definition
 from tests.compare import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("plant", ["awkward_dir", "small_dir"])
+@pytest.fixture(scope="module")
+def results(spark, run_ahead, awkward_dir, small_dir):
+    def compute(name, plant):
+        data_dir = {"awkward": awkward_dir, "sample": small_dir}[plant]
+        return JOBS[name](spark, data_dir).toArrow(), run_sql(sql_definition(name), data_dir)
+
+    return run_ahead(compute)
+
+
+@pytest.mark.parametrize("plant", ["awkward", "sample"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
-def test_job_matches_its_definition(spark, request, name, plant):
-    data_dir = request.getfixturevalue(plant)
-    expected = run_sql(sql_definition(name), data_dir)
+def test_job_matches_its_definition(results, name, plant):
+    found, expected = results[f"{name}-{plant}"].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(found, expected)

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotlens.operators.columns import SchemaError, literal_table
-from lotlens.sources.csv_export import read_csv, write_csv
+from lotlens.sources.csv_files import read_csv, write_csv
 from lotlens.sources.stages import UnfinishedTableError, quarantine, read_tables, table_path, write_tables
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable

@@ -22,8 +22,8 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a Spark SQL string literal, in which ``${name}`` is not taken for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def stripped(text: Column | str) -> Column:

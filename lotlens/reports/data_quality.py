@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted, sql_string, stripped
-from lotlens.functions.times import DAY
-from lotlens.operators.joins import asof_join, lookup
+from lotlens.functions.times import day_of
+from lotlens.operators.joins import lookup
 from lotlens.plans.capability import usable_files
 from lotlens.plans.history import events, is_start
 from lotlens.plans.runs import distinct_runs, finite_readings, logged_panels, sensors_of, stack_logs
@@ -100,29 +100,43 @@ def coverage_gaps(logs: Mapping[str, DataFrame], requests: DataFrame, measured:
 def reconcile_runs(
     logs: Mapping[str, DataFrame], history: DataFrame, operations: Mapping[str, int] = PROCESS_OPERATIONS
 ) -> DataFrame:
-    """Per process and lot, the runs that began while the history had the operation open, and the others."""
-    operation = F.map_from_arrays(F.lit(list(operations)), F.lit(list(operations.values())))[F.col("process")]
-    runs = logged_panels({process: distinct_runs(log) for process, log in logs.items()}, "st_time")
-    instants = (
-        runs.where("st_time IS NOT NULL")
-        .groupBy("process", F.substring("material_id", 1, LOT_ID_LENGTH).alias("lot_id"), "st_time")
-        .agg(F.count("*").alias("n_runs"))
-        .withColumn("op_no", operation)
+    """Per process and lot, the runs that began while the history had the operation open, and the others.
+
+    Each day of a lot is scanned on its own. The runs before a day's first event are only counted
+    there, and are settled afterwards by how the earlier days closed.
+    """
+    runs = logged_panels({process: distinct_runs(log) for process, log in logs.items()}, "st_time AS time")
+    runs = runs.where("time IS NOT NULL").withColumn("lot_id", F.substring("material_id", 1, LOT_ID_LENGTH))
+    process = F.map_from_arrays(F.lit(list(operations.values())), F.lit(list(operations)))[F.col("op_no")]
+    changes = events(history.where(F.col("op_no").isin(*operations.values()))).select(
+        process.alias("process"), "lot_id", F.col("event_time").alias("time"), is_start().alias("opens")
     )
-    changes = (
-        events(history)
-        .where(F.col("op_no").isin(*operations.values()))
-        .select("lot_id", "op_no", "event_time", is_start().alias("is_open"))
+
+    lot = ["process", "lot_id"]
+    day_so_far = Window.partitionBy("day", *lot).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_days = Window.partitionBy(*lot).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        runs.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*lot, "time")
+        .agg(F.count("material_id").alias("n_runs"), F.bool_or("opens").alias("opens"))
+        .withColumn("day", day_of("time"))
+        .withColumn("is_open", F.last("opens", ignorenulls=True).over(day_so_far))
+        .groupBy("day", *lot)
+        .agg(
+            F.expr("sum(n_runs) AS n_runs"),
+            F.expr("sum(if(is_open, n_runs, 0)) AS n_inside"),
+            F.expr("sum(if(is_open IS NULL, n_runs, 0)) AS n_unsettled"),
+            F.expr("max_by(is_open, time) AS closes_open"),
+        )
+        .withColumn("begins_open", F.last("closes_open", ignorenulls=True).over(earlier_days))
     )
-    per_lot = (
-        asof_join(instants, changes, ["lot_id", "op_no"], "st_time", "event_time", strict=False, block=DAY)
-        .groupBy("process", "lot_id", "op_no")
-        .agg(F.expr("sum(n_runs) AS n_runs"), F.expr("sum(if(is_open, n_runs, 0)) AS n_inside"))
+    lots = days.groupBy(*lot).agg(
+        F.expr("sum(n_runs) AS n_runs"),
+        F.expr("sum(n_inside + if(begins_open, n_unsettled, 0)) AS n_inside"),
+        F.expr("count(closes_open) > 0 AS tracked"),
     )
-    tracked = changes.selectExpr("lot_id", "op_no", "true AS tracked").distinct()
-    return per_lot.join(tracked, ["lot_id", "op_no"], "left").selectExpr(
-        "process",
-        "lot_id",
+    return lots.where("n_runs > 0").selectExpr(
+        *lot,
         "n_runs",
         "n_inside",
         "if(tracked, n_runs - n_inside, 0) AS n_outside",

@@ -90,6 +90,13 @@ def test_units_that_differ_only_in_case_stay_apart(spark, panels, configure, tmp
     assert rows_of(stored, "temp_c_ETCH_1", "temp_c_etch_1")[0] == (1, 2)
 
 
+def test_a_unit_that_looks_like_a_variable_keeps_its_name(spark, panels, configure):
+    configure({"spark.sql.variable.substitute": "true"})
+    log = frame(spark, "log_desmear", [run("P1", "${env:HOME}", "08:00", temp_c=1)])
+    assert rows_of(widen_log(log, panels, naming="first_bare").rows, "temp_c")[0] == (1,)
+    assert rows_of(widen_log(log, panels).rows, "temp_c_${env:HOME}_1")[0] == (1,)
+
+
 def test_declared_units_give_a_fixed_schema(log, panels):
     wide = widen_to_units(log, panels, ["A_1", "C_1"], ["temp_c"])
     assert wide.columns == ["material_id", "temp_c_a_1", "temp_c_c_1", "other_units"]

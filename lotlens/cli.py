@@ -77,6 +77,7 @@ def _job_settings(args: argparse.Namespace) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotlens", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
@@ -127,4 +128,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} takes no --{name}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotlens").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(args.master), args)
+    settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}
+    args.action(SparkSession.getActiveSession() or build_session(args.master, settings), args)

@@ -63,20 +63,26 @@ class Regimes:
 
 
 def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means fits to a few points, so that the full fit needs few passes."""
+    """The best of several k-means++ fits to a few points, so that the full fit needs few passes."""
     points = np.unique(points, axis=0)
     if len(points) <= k:
         return points
 
-    def fit(centres: np.ndarray) -> tuple[float, np.ndarray]:
+    def squares_to(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def fit(seed: int) -> np.ndarray:
+        random = np.random.default_rng(seed)
+        centres = random.choice(points, 1)
+        while len(centres) < k:
+            weights = squares_to(centres).min(axis=1)
+            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
         for _ in range(_SEED_PASSES):
-            squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-            nearest = squares.argmin(axis=1)
+            nearest = squares_to(centres).argmin(axis=1)
             centres = np.array([points[nearest == i].mean(axis=0) if i in nearest else centres[i] for i in range(k)])
-        return squares.min(axis=1).sum(), centres
+        return centres
 
-    random = np.random.default_rng(0)
-    return min((fit(random.choice(points, k, replace=False)) for _ in range(_SEED_TRIES)), key=lambda fit: fit[0])[1]
+    return min(map(fit, range(_SEED_TRIES)), key=lambda centres: squares_to(centres).min(axis=1).sum())
 
 
 def fit_regimes(runs: DataFrame, sensors: Sequence[str], k: int = 3) -> Regimes:

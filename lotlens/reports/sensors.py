@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
+from lotlens.functions.text import quoted, sql_string
 from lotlens.operators.joins import asof_join
 from lotlens.operators.series import with_ewma, with_trailing_summary
 from lotlens.plans.runs import distinct_runs, finite_readings, identified, panel_runs, readings, sensors_of, stack_logs
@@ -21,16 +22,22 @@ _SCORE_TOLERANCE = 1e-6
 
 def sensor_ranges(logs: Mapping[str, DataFrame], accuracy: int = 4_000) -> DataFrame:
     """Per process, recipe, unit and sensor, exact extremes and quantiles off by at most ``n / accuracy`` places."""
-    values = stack_logs(
-        logs, lambda log: readings(identified(finite_readings(log)), sensors_of(log), "recipe_code", "unit")
-    )
-    estimates = F.percentile_approx("reading", list(RANGE_QUANTILES.values()), accuracy)
-    return values.groupBy("process", "recipe_code", "unit", "sensor").agg(
-        F.count("*").alias("n"),
-        F.min("reading").alias("min_reading"),
-        *[estimates[i].alias(name) for i, name in enumerate(RANGE_QUANTILES)],
-        F.max("reading").alias("max_reading"),
-    )
+    quantiles = f"array({', '.join(map(str, RANGE_QUANTILES.values()))})"
+
+    def describe(sensor: str) -> str:
+        x = quoted(sensor)
+        sketch = f"percentile_approx({x}, {quantiles}, {accuracy})"
+        estimates = [f"{sketch}[{i}] AS {name}" for i, name in enumerate(RANGE_QUANTILES)]
+        figures = [f"count({x}) AS n", f"min({x}) AS min_reading", *estimates, f"max({x}) AS max_reading"]
+        return f"struct({sql_string(sensor)} AS sensor, {', '.join(figures)})"
+
+    # Sensors are sketched side by side, which keeps the groups few enough for Spark not to sort the rows.
+    def ranges(log: DataFrame) -> DataFrame:
+        described = F.expr(f"array({', '.join(map(describe, sensors_of(log)))}) AS sensors")
+        per_unit = identified(finite_readings(log)).groupBy("recipe_code", "unit").agg(described)
+        return per_unit.selectExpr("recipe_code", "unit", "inline_outer(sensors)")
+
+    return stack_logs({process: log for process, log in logs.items() if sensors_of(log)}, ranges).where("n > 0")
 
 
 def find_excursions(

@@ -9,6 +9,7 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Seven differently shaped logs overflow the default cache of 100 generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and wide tables generate some.

@@ -49,23 +49,28 @@ def fit_ridge(
 ) -> PipelineModel | None:
     """Fit scaling, hashing and regression on ``train`` alone; None if it has no rows.
 
-    A missing number counts as its mean. Constant ones are left out, as they cannot be scaled.
+    ``label`` and the inputs are SQL expressions. Those of the inputs become part of the model, which
+    therefore takes plain rows. A missing number counts as its mean, and constant ones are left out.
     """
-    n_rows, scales = together(train.sparkSession, train.count, lambda: describe_varying(train, numbers))
+    named = {f"number_{place}": number for place, number in enumerate(numbers)}
+    values = train.selectExpr(*[f"{number} AS {name}" for name, number in named.items()])
+    n_rows, scales = together(train.sparkSession, train.count, lambda: describe_varying(values, list(named)))
     if not n_rows:
         return None
-    scaled = [
-        f"least(greatest(zeroifnull(({name} - {scale.mean!r}D) / {scale.stddev!r}D), -{_MAX_DEVIATIONS}),"
-        f" {_MAX_DEVIATIONS}) AS scaled_{name}"
+    scaled = {
+        name: f"least(greatest(zeroifnull(({named[name]} - {scale.mean!r}D) / {scale.stddev!r}D),"
+        f" -{_MAX_DEVIATIONS}), {_MAX_DEVIATIONS})"
         for name, scale in scales.items()
-    ]
+    }
+    texts = {f"category_{place}": f"string({category})" for place, category in enumerate(categories)}
+    prepared = ", ".join(f"{value} AS {name}" for name, value in (scaled | texts).items())
     stages = [
-        SQLTransformer(statement=f"SELECT {', '.join(['*', *scaled])} FROM __THIS__"),
-        FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=HASHED_CATEGORIES),
-        VectorAssembler(inputCols=[*[f"scaled_{name}" for name in scales], "hashed"], outputCol="features"),
-        LinearRegression(labelCol=label, regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="normal"),
+        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
+        FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=HASHED_CATEGORIES),
+        VectorAssembler(inputCols=[*scaled, "hashed"], outputCol="features"),
+        LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="normal"),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(label)))
 
 
 def _reloaded(model: PipelineModel, folder: str) -> PipelineModel:
@@ -97,11 +102,11 @@ def area_under_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def _fit_panels(inputs: PanelInputs, label: str) -> tuple[DataFrame, PipelineModel | None]:
-    """The panels with their waits on a log scale, and the model of the SQL ``label`` fitted to the train panels."""
-    rows = materialize(inputs.rows.withColumns({name: F.ln(name) for name in inputs.waits}))
-    train = rows.where("data_split = 'train'").selectExpr("*", f"{label} AS label")
-    numbers, categories = [*inputs.sensors, *inputs.waits], [*inputs.machines, *inputs.attributes]
-    return rows, fit_ridge(train, "label", numbers, categories, _PANEL_PRIOR_ROWS)
+    """The panels' rows, computed once, and the model of ``label`` fitted to the train panels."""
+    rows = materialize(inputs.rows)
+    numbers = [*inputs.sensors, *[f"ln({name})" for name in inputs.waits]]
+    categories = [*inputs.machines, *inputs.attributes]
+    return rows, fit_ridge(rows.where("data_split = 'train'"), label, numbers, categories, _PANEL_PRIOR_ROWS)
 
 
 def predict_shift(inputs: PanelInputs, folder: str) -> DataFrame:
@@ -137,21 +142,12 @@ def predict_risk(inputs: PanelInputs, folder: str, capable_cpk: float = CAPABLE_
 
 def predict_waits(waits: DataFrame, products: DataFrame, folder: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
     """Learn the logarithm of a wait from its operation, the product and when in the week it began."""
-    rows = materialize(
-        lookup(waits.where("wait_seconds IS NOT NULL"), folded_attributes(products), ["lot_id"])
-        .withColumn("data_split", split_by("start_time", test_from))
-        .selectExpr(
-            "*",
-            "ln(wait_seconds) AS log_wait",
-            "string(op_no) AS operation",
-            "string(weekday(date(comp_time))) AS weekday",
-            "string(hour(comp_time) div 6) AS quarter_of_day",
-        )
-    )
-    categories = ["operation", "weekday", "quarter_of_day", *CATEGORY_ATTRIBUTES]
-    model = fit_ridge(rows.where("data_split = 'train'"), "log_wait", [], categories, _WAIT_PRIOR_ROWS)
+    described = lookup(waits.where("wait_seconds IS NOT NULL"), folded_attributes(products), ["lot_id"], salt=False)
+    rows = materialize(described.withColumn("data_split", split_by("start_time", test_from)))
+    categories = ["op_no", "weekday(date(comp_time))", "hour(comp_time) div 6", *CATEGORY_ATTRIBUTES]
+    model = fit_ridge(rows.where("data_split = 'train'"), "ln(wait_seconds)", [], categories, _WAIT_PRIOR_ROWS)
     scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
-    actual = F.col("log_wait")
+    actual = F.ln("wait_seconds")
     errors = held_out_errors(scored, actual, F.col("prediction"), F.percentile_approx(actual, 0.5))
     _report(errors, f"{folder}/evaluation")
     return scored.selectExpr("lot_id", "op_no", "data_split", "wait_seconds", "exp(prediction) AS predicted_seconds")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lotlens.models.features import PanelInputs
@@ -54,7 +55,7 @@ def test_wait_predictions_beat_the_median(spark, medium_dir):
 
 
 def made_up_panels(spark, **changes):
-    """Panels whose shift follows ``x``, with one input that is filled once and one that never is."""
+    """Panels whose shift follows ``x`` and ``wait``, with one input that is filled once and one that never is."""
     rows = spark.range(400).selectExpr(
         "string(id) AS material_id",
         "if(id < 300, 'train', 'test') AS data_split",
@@ -62,11 +63,12 @@ def made_up_panels(spark, **changes):
         "if(id = 3, 0.1D, NULL) AS once",
         "double(NULL) AS never",
         "CASE WHEN id > 390 THEN 'new' WHEN id % 2 = 0 THEN 'M1' END AS machine",
+        "600 * (id % 7 + 1) AS wait",
         "id % 7 + 2D AS actual_mean",
         "3 - id % 7 / 3 AS cpk",
     )
     changed = rows.withColumns({name: F.expr(value) for name, value in changes.items()})
-    return PanelInputs(changed, ["x", "once", "never"], [], ["machine"], [])
+    return PanelInputs(changed, ["x", "once", "never"], ["wait"], ["machine"], [])
 
 
 def test_test_panels_leave_the_model_alone(spark, tmp_path):
@@ -79,6 +81,13 @@ def test_test_panels_leave_the_model_alone(spark, tmp_path):
     assert before["6"] - before["7"] > 3
 
 
+def test_the_saved_model_scores_plain_inputs(spark, tmp_path):
+    panels = made_up_panels(spark)
+    expected = rows_of(predict_shift(panels, str(tmp_path)), "material_id", "predicted_mean")
+    rescored = PipelineModel.load(str(tmp_path / "model")).transform(panels.rows.drop("actual_mean", "data_split"))
+    assert rows_of(rescored, "material_id", "prediction") == expected
+
+
 def test_without_train_panels_there_is_no_prediction_and_an_even_risk(spark, tmp_path):
     panels = made_up_panels(spark, data_split="'test'")
     assert set(rows_of(predict_shift(panels, str(tmp_path)), "predicted_mean")) == {(None,)}

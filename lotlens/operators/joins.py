@@ -15,6 +15,7 @@ from lotlens.operators.running import Running, with_running
 # At most this many keys of a join are salted. Any other key has under a hundredth of the rows.
 _MAX_HOT_KEYS = 100
 _MIN_HOT_ROWS = 1_000
+_SALTS_PER_TASK = 8
 
 
 def _will_be_broadcast(table: DataFrame) -> bool:
@@ -29,6 +30,18 @@ def _hot_hashes(keyed: DataFrame, n_tasks: int) -> list[int]:
     return sorted(key for key, rows in frequent if rows > max(n_rows / n_tasks / 2, _MIN_HOT_ROWS))
 
 
+def _salted(rows: DataFrame, table: DataFrame, hot: Sequence[int], n_tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``, which spreads the rows of hot keys and is 0 for the others."""
+    is_hot, n_salts = f"_key_hash IN ({', '.join(map(str, hot))})", _SALTS_PER_TASK * n_tasks
+    # Unlike a random number, a row's values and partition are the same when a lost task is rerun.
+    # The partition tells exact copies apart.
+    values = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return (
+        rows.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), {values}), {n_salts}), 0) AS _salt"),
+        table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"),
+    )
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salt: bool = True) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
@@ -49,10 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if salt and not rows.isStreaming and not _will_be_broadcast(table):
         n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if hot := _hot_hashes(rows, n_tasks):
-            n_salts = f"if(_key_hash IN ({', '.join(map(str, hot))}), {4 * n_tasks}, 1)"
-            # Unlike a random number, the partition of a row is the same when a lost task is rerun.
-            rows = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
-            table = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+            rows, table = _salted(rows, table, hot, n_tasks)
             private.append("_salt")
     return rows.join(table, private, how).drop(*private)
 
@@ -90,8 +100,10 @@ def join_side_by_side(rows: DataFrame, tables: Mapping[str, DataFrame], key: str
             packed.append(table.selectExpr(quoted(key), f"struct({', '.join(map(quoted, names))}) AS _table_{number}"))
     cells = [(quoted(key), key), *cells, *[(quoted(name), name) for name in rows.columns if name != key]]
     require_unique(name for _, name in cells)
+    if len(packed) > 1:
+        packed.insert(0, rows.select(quoted(key)).distinct())
     if packed:
-        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "full"), packed), [key])
+        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "left"), packed), [key])
     return rows.selectExpr(*[f"{source} AS {quoted(name)}" for source, name in cells])
 
 

@@ -22,7 +22,6 @@ from lotlens.workspace import new_folder
 NEIGHBOUR_DISTANCE = timedelta(seconds=300)
 
 _TIMELINE_COLUMNS = {
-    "time_rank": "bigint",
     **dict.fromkeys(("process", "material_id", "eqp_id", "recipe_code", "unit_name"), "string"),
     "log_num": "int",
     **dict.fromkeys(("st_time", "end_time"), "timestamp_ntz"),
@@ -36,7 +35,7 @@ _DISTANCES_PER_STRETCH = 12
 
 def timeline(logs: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of all logs sorted by start time, nulls last, with their plant-wide ``time_rank``."""
-    rows = stack_logs(logs, finite_readings)
+    rows = conform(stack_logs(logs, finite_readings), _TIMELINE_COLUMNS)
     # Ranks accumulate over the distinct start times, hour by hour, and never over the rows.
     instants = rows.groupBy("st_time").agg(F.count("*").alias("copies"))
     hour = F.struct(F.col("st_time").isNull(), hour_start("st_time"))
@@ -45,7 +44,7 @@ def timeline(logs: Mapping[str, DataFrame]) -> DataFrame:
 
     # Sorting by the input split as well lets the rows of one instant fill several output files.
     cleaned = rows.withColumns({"material_id": stripped("material_id"), "split": F.spark_partition_id()})
-    return conform(lookup(cleaned, ranks, ["st_time"]).orderBy("time_rank", "split"), _TIMELINE_COLUMNS)
+    return lookup(cleaned, ranks, ["st_time"]).orderBy("time_rank", "split").select("time_rank", *_TIMELINE_COLUMNS)
 
 
 def process_visits(logs: Mapping[str, DataFrame]) -> DataFrame:

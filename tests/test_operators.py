@@ -90,7 +90,9 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, configure):
     configure(NO_BROADCAST | {"spark.sql.shuffle.partitions": "16"})
     rows, table = skewed_tables(spark)
     assert largest_task_share(rows.join(table, "key")) > 0.6
-    assert largest_task_share(lookup(rows, table, ["key"], "inner")) < 0.2
+    in_one_partition, exact_copies = rows.coalesce(1), rows.drop("id")
+    for variant in (rows, in_one_partition, exact_copies):
+        assert largest_task_share(lookup(variant, table, ["key"], "inner")) < 0.2
 
 
 def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lotlens.catalog import JOBS
+from lotlens.operators.joins import join_side_by_side
 from lotlens.plans.capability import summarise_files
 from lotlens.plans.widen import widen_to_units
 from lotlens.sources.tables import PlantTables
@@ -50,6 +51,15 @@ def test_widening_takes_no_more_shuffles_for_more_units(spark, small_dir, plan_o
     assert [plan.count("Exchange") for plan in plans] == [3, 3]
 
 
+def test_combining_shuffles_each_wide_table_once(spark, small_dir, plan_of):
+    plant = PlantTables(spark, small_dir)
+    plans = [
+        plan_of(join_side_by_side(plant.requests(), {f"_{i}": plant.products() for i in range(count)}, "lot_id"))
+        for count in (2, 7)
+    ]
+    assert plans[1].count("Exchange") - plans[0].count("Exchange") == 5
+
+
 @pytest.mark.parametrize("name", ["worst_panels_per_product", "positional_panel_waits"])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, small_dir)))

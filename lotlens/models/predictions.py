@@ -22,7 +22,7 @@ from lotlens.operators.ranks import with_smaller
 from lotlens.plans.capability import panel_capability
 from lotlens.plans.waits import operation_waits
 from lotlens.plant import CAPABLE_CPK, LOT_ID_LENGTH, TEST_PERIOD_START
-from lotlens.sources.stages import write_table
+from lotlens.sources.stages import require_replaceable, write_table
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize, new_folder, together
 
@@ -73,9 +73,14 @@ def fit_ridge(
     return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(label)))
 
 
-def _reloaded(model: PipelineModel, folder: str) -> PipelineModel:
-    model.write().overwrite().save(f"{folder}/model")
-    return PipelineModel.load(f"{folder}/model")
+def _save_and_score(model: PipelineModel | None, rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` as scored by the model once it is saved and loaded again; without one, ``prediction`` is null."""
+    if model is None:
+        return rows.selectExpr("*", "double(NULL) AS prediction")
+    path = f"{folder}/model"
+    require_replaceable(rows.sparkSession, path, own_files="{metadata,stages}")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path).transform(rows)
 
 
 def _report(figures: DataFrame, path: str) -> None:
@@ -112,7 +117,7 @@ def _fit_panels(inputs: PanelInputs, label: str) -> tuple[DataFrame, PipelineMod
 def predict_shift(inputs: PanelInputs, folder: str) -> DataFrame:
     """Learn ``actual_mean`` from the train panels and give every panel its ``predicted_mean``."""
     rows, model = _fit_panels(inputs, "actual_mean")
-    scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
+    scored = _save_and_score(model, rows, folder)
     scored = materialize(scored.selectExpr("material_id", "data_split", "actual_mean", "prediction AS predicted_mean"))
     actual = F.col("actual_mean")
     _report(held_out_errors(scored, actual, F.col("predicted_mean"), F.avg(actual)), f"{folder}/evaluation")
@@ -131,7 +136,7 @@ def predict_risk(inputs: PanelInputs, folder: str, capable_cpk: float = CAPABLE_
         slope = 1.702 / max(model.stages[-1].summary.rootMeanSquaredError, 1e-3)
         risk = f"1 / (1 + exp({slope!r}D * (prediction - {capable_cpk}D)))"
         to_risk = SQLTransformer(statement=f"SELECT *, {risk} AS risk FROM __THIS__")
-        scored = _reloaded(PipelineModel([*model.stages, to_risk]), folder).transform(rows)
+        scored = _save_and_score(PipelineModel([*model.stages, to_risk]), rows, folder)
     else:
         scored = rows.withColumn("risk", F.lit(0.5))
     is_low = (F.col("cpk") < capable_cpk).alias("is_low")
@@ -146,7 +151,7 @@ def predict_waits(waits: DataFrame, products: DataFrame, folder: str, test_from:
     rows = materialize(described.withColumn("data_split", split_by("start_time", test_from)))
     categories = ["op_no", "weekday(date(comp_time))", "hour(comp_time) div 6", *CATEGORY_ATTRIBUTES]
     model = fit_ridge(rows.where("data_split = 'train'"), "ln(wait_seconds)", [], categories, _WAIT_PRIOR_ROWS)
-    scored = _reloaded(model, folder).transform(rows) if model else rows.selectExpr("*", "double(NULL) AS prediction")
+    scored = _save_and_score(model, rows, folder)
     actual = F.ln("wait_seconds")
     errors = held_out_errors(scored, actual, F.col("prediction"), F.percentile_approx(actual, 0.5))
     _report(errors, f"{folder}/evaluation")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotlens.operators.columns import require_columns
+from lotlens.sources.stages import require_replaceable
 
 _DIALECT = {
     "header": True,
@@ -21,6 +22,7 @@ _DIALECT = {
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write ``table`` as files with a header each. Null is an empty field, and empty text is ``""``."""
+    require_replaceable(table.sparkSession, path)
     table.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the visible folders directly in ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -29,6 +35,15 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def holds_only(spark: SparkSession, path: str, name_pattern: str) -> bool:
+    """Whether ``path`` is unused, or a folder in which every name matches the glob ``name_pattern``."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return True
+    matching = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(name_pattern))
+    return is_folder(spark, path) and len(matching) == len(system.listStatus(location))
+
+
 def describe_entries(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int, int]]:
     """The path, time of change and total size of what lies in ``folder`` under a name with ``suffix``."""
     system, location = _locate(spark, folder)

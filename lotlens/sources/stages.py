@@ -15,6 +15,13 @@ logger = logging.getLogger(__name__)
 # Spark hides folders that start with "_" or ".", and reads the other characters as a pattern.
 _TABLE_NAME = re.compile(r"(?![_.])[^/\\:*?\[\]{}]+")
 
+# What writing a table leaves in its folder: data files, markers, checksums and unfinished work.
+_TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
+
+
+class OccupiedPathError(RuntimeError):
+    """An output path holds something other than an earlier result."""
+
 
 class UnfinishedTableError(RuntimeError):
     """A table's folder exists, but the job that wrote it did not finish."""
@@ -32,8 +39,15 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str, own_files: str = _TABLE_FILES) -> None:
+    """Fail if ``path`` holds anything but ``own_files``, so that a mistyped path costs nobody their files."""
+    if not filesystem.holds_only(spark, path, own_files):
+        raise OccupiedPathError(f"{path} holds files that are not an earlier result; choose another output folder")
+
+
 def overwrite(frame: DataFrame, path: str) -> None:
-    """Write ``frame`` in place of whatever table is at ``path``, with the marker that :func:`is_finished` needs."""
+    """Write ``frame`` in place of an earlier result at ``path``, with the marker that :func:`is_finished` needs."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotlens.functions.times import DAY, instant, interval
+from lotlens.operators.columns import literal_table
 from lotlens.operators.joins import asof_join, keep_keys
 from lotlens.plans.history import events, is_completion, is_start, untimed_entries
 from lotlens.plans.waits import waits_between
@@ -26,6 +27,7 @@ STALL_PATIENCE = timedelta(hours=24)
 
 _EVENT = "lot_id string, kind string, op_no int, event_time timestamp_ntz"
 _WAIT = "lot_id string, op_no int, start_time timestamp_ntz, comp_time timestamp_ntz, wait_seconds bigint"
+_CLOCK = "clock timestamp_ntz"
 _ALERT = "lot_id string, op_no int, comp_time timestamp_ntz, resumed_at timestamp_ntz"
 
 
@@ -68,9 +70,10 @@ def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STAL
     """Keep a table of :func:`stalls`, by a clock that is the latest event time of any lot.
 
     A batch affects the lots that it names, and the silent ones whose patience it makes run out.
+    The clock is stored after each batch, so that the next one can skip the files of older events.
     """
     spark, event, alert = history.sparkSession, StructType.fromDDL(_EVENT), StructType.fromDDL(_ALERT)
-    seen = VersionedTable(spark, f"{folder}/events")
+    seen, clocks = VersionedTable(spark, f"{folder}/events"), VersionedTable(spark, f"{folder}/clocks")
     alerts = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no", "comp_time"])
     alert_events = f"stack(2, '{COMPLETION}', comp_time, '{START}', resumed_at) AS (kind, event_time)"
 
@@ -80,7 +83,7 @@ def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STAL
         (earliest, latest), [last_clock] = together(
             spark,
             new.selectExpr("min(event_time)", "max(event_time)").first,
-            seen.read(event, before=batch_id).selectExpr("max(event_time)").first,
+            clocks.read(StructType.fromDDL(_CLOCK), before=batch_id).selectExpr("max(clock)").first,
         )
         if earliest is None:
             return
@@ -93,7 +96,11 @@ def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STAL
         recent = keep_keys(known.where(time >= F.least(instant(earliest), was_due)), affected, ["lot_id"])
         stored = keep_keys(alerts.read(alert, before=batch_id), affected, ["lot_id"])
         relevant = recent.unionByName(stored.selectExpr("lot_id", "op_no", alert_events))
-        alerts.write(batch_id, stalls(relevant, clock, patience), removed=stored)
+        together(
+            spark,
+            lambda: alerts.write(batch_id, stalls(relevant, clock, patience), removed=stored),
+            lambda: clocks.write(batch_id, literal_table(spark, [(clock,)], _CLOCK)),
+        )
 
     writer = events(history).select(event.names).writeStream.foreachBatch(update)
     return StreamJob(writer, folder, lambda: alerts.read(alert))

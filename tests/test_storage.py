@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from lotlens.operators.columns import SchemaError, literal_table
 from lotlens.sources.csv_files import read_csv, write_csv
-from lotlens.sources.stages import UnfinishedTableError, quarantine, read_tables, table_path, write_tables
+from lotlens.sources.stages import (
+    OccupiedPathError,
+    UnfinishedTableError,
+    quarantine,
+    read_tables,
+    table_path,
+    write_table,
+    write_tables,
+)
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.workspace import materialize, new_folder, shared_folder
@@ -30,6 +38,18 @@ def test_stage_tables_keep_their_own_schemas_and_are_overwritten(spark, tmp_path
     assert stored == {"b": [(0,), (1,)], "デスミア 1": [("new", 1)]}
 
 
+@pytest.mark.parametrize("write", [write_table, write_csv])
+def test_only_an_earlier_result_is_replaced(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(1), str(tmp_path / "result"))
+    notes = tmp_path / "result" / "notes.txt"
+    notes.write_text("keep")
+    for occupied in (notes, notes.parent, tmp_path):
+        with pytest.raises(OccupiedPathError):
+            write(spark.range(1), str(occupied))
+    assert notes.read_text() == "keep"
+
+
 def test_a_half_written_stage_table_is_not_read(spark, tmp_path):
     (tmp_path / "plating" / "_temporary").mkdir(parents=True)
     with pytest.raises(UnfinishedTableError, match="plating"):
@@ -92,13 +112,28 @@ def test_an_interrupted_version_stays_invisible_until_it_is_written_again(spark,
 
 
 @pytest.mark.parametrize("keys, expected", [(["key"], [("a", 2)]), ([], [("a", 0), ("a", 1), ("a", 2)])])
-def test_reads_go_no_further_back_than_a_snapshot(spark, tmp_path, keys, expected):
-    table = VersionedTable(spark, str(tmp_path), keys, snapshot_every=2)
+def test_reads_take_a_merged_folder_in_place_of_its_batches(spark, tmp_path, keys, expected):
+    table = VersionedTable(spark, str(tmp_path), keys, merge_every=2)
     for version in (0, 1, 1, 2):
         table.write(version, pairs(spark, ("a", version)))
     assert rows_of(table.read()) == expected
     folders = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert folders == {"snapshot-0000000001", "changes-0000000002"}
+    assert folders == {"merged-0000000001", "changes-0000000002"}
+
+
+def test_merges_copy_only_their_own_batches_and_keep_removals(spark, tmp_path):
+    table, expected = VersionedTable(spark, str(tmp_path), ["key"], merge_every=2), {}
+    for version, (added, removed) in enumerate(["az", "bz", "ca", "dz", "eb", "cz", "bd", "fz"]):
+        table.write(version, pairs(spark, (added, version)), pairs(spark, (removed, None)))
+        expected = {key: x for key, x in expected.items() if key != removed} | {added: version}
+        assert rows_of(table.read(pairs(spark).schema)) == sorted(expected.items())
+    merged = spark.read.parquet(str(tmp_path / "merged-0000000005"))
+    assert dict(rows_of(merged, "key", "_removed")) == {"b": True, "c": False, "e": False, "z": True}
+    folders = {Path(file).parent.name for file in table.read(before=7).inputFiles()}
+    assert folders == {"merged-0000000003", "merged-0000000005", "changes-0000000006"}
+
+    (tmp_path / "merged-0000000007" / "_SUCCESS").unlink()
+    assert rows_of(table.read()) == sorted(expected.items())
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

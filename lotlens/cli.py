@@ -1,4 +1,4 @@
-"""The command line: bring raw data in, run the whole analysis, or run a single job."""
+"""The command line: bring raw data in, run the whole analysis or a single job, and keep tables current."""
 
 import argparse
 import inspect
@@ -8,11 +8,12 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.catalog import JOBS
 from lotlens.plans.assemble import export_csv
 from lotlens.plans.full_run import STAGES, AnalysisRun, table_sizes
+from lotlens.plans.refresh import ContextStore, lots_changed_since
 from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
 from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
@@ -20,6 +21,7 @@ from lotlens.sources.database import Database, read_keyed_tables
 from lotlens.sources.folders import WORKBOOK_PATTERN, read_folder
 from lotlens.sources.stages import write_table, write_tables
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
+from lotlens.streaming.live import LIVE_JOBS
 
 
 def _process_and_value(text: str) -> tuple[str, str]:
@@ -70,6 +72,35 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         (write_csv if args.csv else write_table)(result, f"{args.output_dir}/{args.job}")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    plant = PlantTables(spark, args.data_dir)
+    files, history, products = plant.gauge_files(), plant.history(), plant.products()
+    store = ContextStore(spark, f"{args.output_dir}/context_loads", args.limit, args.cutoff)
+    if args.load == 1:
+        store.first_load(files, history, products)
+    elif store.table.has(args.load - 1):
+        store.refresh(args.load, lots_changed_since(args.since, files, history), files, history, products)
+    else:
+        raise SystemExit(f"load {args.load - 1} has to be finished before load {args.load}")
+    _show_or_export(store.read(), args.export)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = LIVE_JOBS[args.job](PlantTables(spark, args.data_dir), f"{args.output_dir}/live/{args.job}")
+    if args.every:
+        job.start(args.every).awaitTermination()
+    else:
+        job.catch_up()
+        _show_or_export(job.result(), args.export)
+
+
+def _show_or_export(table: DataFrame, path: str | None) -> None:
+    if path is None:
+        table.show()
+    else:
+        write_table(table, path)
+
+
 def _job_settings(args: argparse.Namespace) -> dict:
     return {name: value for name in ("limit", "cutoff") if (value := getattr(args, name)) is not None}
 
@@ -108,10 +139,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", action="store_true", help="store the result as CSV and not as Parquet")
     run.set_defaults(action=_run)
 
-    for command in (analyse, run):
+    refresh = commands.add_parser("refresh", help="keep a stored panel context current, one numbered load at a time")
+    refresh.add_argument("data_dir")
+    refresh.add_argument("output_dir")
+    refresh.add_argument("--load", type=int, default=1, help="the load's number; load 1 takes all lots")
+    refresh.add_argument("--since", type=date.fromisoformat, help="later loads take the lots changed from this day on")
+
+    follow = commands.add_parser("follow", help="run a streaming job on the files that were added to the tables")
+    follow.add_argument("job", choices=LIVE_JOBS)
+    follow.add_argument("data_dir")
+    follow.add_argument("output_dir")
+    ending = follow.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
+    follow.set_defaults(action=_follow)
+
+    for command in (refresh, ending):
+        command.add_argument("--export", metavar="PATH", help="write the current table there as plain Parquet")
+    for command in (analyse, run, refresh):
         command.add_argument("--limit", type=float, help="the upper specification limit, in micrometres")
         command.add_argument("--cutoff", type=date.fromisoformat, help="the last day of history that counts")
     analyse.set_defaults(action=_analyse, limit=UPPER_LIMIT, cutoff=HISTORY_CUTOFF)
+    refresh.set_defaults(action=_refresh, limit=UPPER_LIMIT)
     return parser
 
 
@@ -126,6 +174,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "run":
         for name in _job_settings(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
             parser.error(f"{args.job} takes no --{name}")
+    if args.command == "refresh" and (args.load == 1) != (args.since is None):
+        parser.error("load 1 takes no --since, and every later load needs it")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotlens").setLevel(logging.INFO)
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}

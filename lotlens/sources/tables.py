@@ -102,6 +102,18 @@ class PlantTables:
         """The panels whose logs are to be extracted, with their lots."""
         return self._open("requested_panels", REQUEST_COLUMNS)
 
+    def arriving_log(self, process: str) -> DataFrame:
+        """:meth:`log` as a stream of the files that its folder holds now and is given later."""
+        return self._follow(f"log_{process}", LOG_COLUMNS)
+
+    def arriving_gauge_files(self) -> DataFrame:
+        """:meth:`gauge_files` as a stream."""
+        return self._follow("measurement_files", FILE_COLUMNS)
+
+    def arriving_history(self) -> DataFrame:
+        """:meth:`history` as a stream."""
+        return self._follow("operation_history", HISTORY_COLUMNS)
+
     def fingerprint(self) -> list[tuple]:
         """A value that changes whenever a table in the folder is replaced or added to."""
         return filesystem.describe_entries(self.spark, self.folder, ".parquet")
@@ -109,6 +121,11 @@ class PlantTables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _follow(self, name: str, required: Mapping[str, str]) -> DataFrame:
+        if not filesystem.is_folder(self.spark, self._path(name)):
+            raise NotADirectoryError(f"to be followed, {self._path(name)} must be a folder that files are added to")
+        return self.spark.readStream.schema(self._open(name, required).schema).parquet(self._path(name))
+
     def _open(self, name: str, required: Mapping[str, str]) -> DataFrame:
         table = self.spark.read.parquet(self._path(name))
         require_columns(table, required, name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
@@ -15,12 +15,20 @@ _CELL_VALUES = {"num_value": "double", "time_value": "timestamp_ntz", "text_valu
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per group, the ``order`` columns of the one row that sorts first by them, nulls last.
 
-    It is a plain aggregate, so a hot group shrinks to one row per task before the shuffle, and it
-    works on a stream too. Further ``aggregates`` of the group are computed along with it.
+    A hot group shrinks to one row per task before the shuffle. Further ``aggregates`` of the group
+    can be computed along with it, and ``frame`` may be a stream.
     """
-    fields = ", ".join(f"{quoted(name)} IS NULL AS _missing_{i}, {quoted(name)}" for i, name in enumerate(order))
-    grouped = frame.groupBy(*map(quoted, keys)).agg(F.expr(f"min(struct({fields})) AS _first"), *aggregates)
-    return grouped.selectExpr("*", *[f"_first.{quoted(name)}" for name in order]).drop("_first")
+    keys, order = list(map(quoted, keys)), list(map(quoted, order))
+    # Ids share their first characters, so a leading hash settles far more of a sort's comparisons.
+    hashed = frame.withColumn("_group_hash", F.xxhash64(*keys))
+    if not aggregates and not frame.isStreaming:
+        # Spark applies this limit in every task, which costs less than the aggregate below.
+        in_order = Window.partitionBy("_group_hash", *keys).orderBy(*map(F.asc_nulls_last, order))
+        return hashed.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").selectExpr(*keys, *order)
+
+    fields = ", ".join(f"{name} IS NULL AS _missing_{i}, {name}" for i, name in enumerate(order))
+    grouped = hashed.groupBy("_group_hash", *keys).agg(F.expr(f"min(struct({fields})) AS _first"), *aggregates)
+    return grouped.selectExpr("*", *[f"_first.{name}" for name in order]).drop("_group_hash", "_first")
 
 
 def collect_headings(headings: DataFrame, what: str) -> list[Row]:

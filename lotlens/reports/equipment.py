@@ -1,12 +1,11 @@
 """How hard the machines work: their busy time per day and the panels they get through."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.times import SECONDS_PER_DAY, day_of, interval, midnight
+from lotlens.functions.times import HOUR, SECONDS_PER_DAY, day_of, interval, midnight
 from lotlens.plans.runs import distinct_runs, logged_panels, stack_logs
 from lotlens.sources.stages import write_table
 from lotlens.sources.tables import PlantTables
@@ -19,21 +18,31 @@ SKETCH_SIZE_LOG2 = 14
 def daily_utilisation(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per machine and day, the time covered by at least one run and the most runs at once.
 
-    Runs are cut at midnight and reduced to the net change in running panels at each instant. A
-    running sum over a day's instants then replaces any comparison of runs with each other.
+    Runs are cut at every full hour and reduced to the net change in running panels at each instant.
+    A running sum over an hour's instants then replaces any comparison of runs with each other, and
+    even the busiest machine's day is spread over many tasks.
     """
     runs = stack_logs(logs, lambda log: distinct_runs(log).selectExpr("eqp_id", "st_time", "end_time"))
-    days = F.expr("sequence(date(st_time), date(end_time - INTERVAL 1 MICROSECOND))")
-    pieces = runs.where("eqp_id IS NOT NULL AND end_time > st_time").withColumn("work_date", F.explode(days))
-    begins = F.greatest(F.col("st_time") - midnight("work_date"), interval(timedelta(0)))
-    ends = F.least(F.col("end_time") - midnight("work_date"), interval(timedelta(days=1)))
+    pieces = (
+        runs.where("eqp_id IS NOT NULL AND end_time > st_time")
+        .withColumn("last_instant", F.expr("end_time - INTERVAL 1 MICROSECOND"))
+        .withColumn("work_date", F.expr("explode(sequence(date(st_time), date(last_instant)))"))
+        .withColumn("first_hour", F.expr("if(work_date = date(st_time), hour(st_time), 0)"))
+        .withColumn("last_hour", F.expr("if(work_date = date(last_instant), hour(last_instant), 23)"))
+        .withColumn("hour", F.expr("explode(sequence(first_hour, last_hour))"))
+    )
+    begins = F.greatest(F.col("st_time") - midnight("work_date"), interval(HOUR) * F.col("hour"))
+    ends = F.least(F.col("end_time") - midnight("work_date"), interval(HOUR) * (F.col("hour") + 1))
+    steps = "stack(2, begins, 1, hour = first_hour, ends, -1, false) AS (at, step, is_first)"
 
     machine_day = ["process", "eqp_id", "work_date"]
+    hour_so_far = Window.partitionBy(*reversed(machine_day), "hour").orderBy("at")
     instants = (
-        pieces.select(*machine_day, F.stack(F.lit(2), begins, F.lit(1), ends, F.lit(-1)).alias("at", "step"))
-        .groupBy(*machine_day, "at")
-        .agg(F.expr("sum(step) AS change"), F.expr("count_if(step > 0) AS n_starts"))
-        .withColumn("running", F.sum("change").over(Window.partitionBy(*reversed(machine_day)).orderBy("at")))
+        pieces.withColumns({"begins": begins, "ends": ends})
+        .selectExpr(*machine_day, "hour", steps)
+        .groupBy(*machine_day, "hour", "at")
+        .agg(F.expr("sum(step) AS change"), F.expr("count_if(is_first) AS n_starts"))
+        .withColumn("running", F.sum("change").over(hour_so_far))
     )
     # Busy time is the sum of the instants at which the machine fell idle, less those at which it woke.
     busy_seconds = F.expr("double(sum(CAST(CASE running WHEN 0 THEN at WHEN change THEN -at END AS decimal(12, 6))))")

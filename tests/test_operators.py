@@ -132,7 +132,9 @@ def test_side_by_side_join_keeps_all_rows_and_refuses_colliding_names(spark):
 
 def test_first_rows_sorts_nulls_last_and_never_mixes_rows(spark):
     rows = [("a", None, 0), ("a", 2, 5), ("a", 1, None), ("b", 1, None), ("b", 1, 9), ("c", None, None)]
-    first = first_rows(literal_table(spark, rows, "key string, t int, `x.y` int"), ["key"], ["t", "x.y"], F.count("*"))
+    table = literal_table(spark, rows, "key string, t int, `x.y` int")
+    assert rows_of(first_rows(table, ["key"], ["t", "x.y"])) == [("a", 1, None), ("b", 1, 9), ("c", None, None)]
+    first = first_rows(table, ["key"], ["t", "x.y"], F.count("*"))
     assert rows_of(first) == [("a", 3, 1, None), ("b", 2, 1, 9), ("c", 1, None, None)]
 
 

@@ -60,6 +60,6 @@ def test_combining_shuffles_each_wide_table_once(spark, small_dir, plan_of):
     assert plans[1].count("Exchange") - plans[0].count("Exchange") == 5
 
 
-@pytest.mark.parametrize("name", ["worst_panels_per_product", "positional_panel_waits"])
+@pytest.mark.parametrize("name", ["worst_panels_per_product", "positional_panel_waits", "widen_declared_units"])
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, small_dir)))

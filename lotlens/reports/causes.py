@@ -1,23 +1,29 @@
-"""Screening for what goes with a large shift: sensor readings, waits, machines and alarms, one at a time."""
+"""Screening for what goes with a large shift: readings, run times, waits, machines and alarms, one at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.moments import between_groups, pooled_mean
+from lotlens.functions.moments import between_groups, pooled_mean, upper_cpk
+from lotlens.functions.times import seconds_between
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranks import exact_quantiles, value_counts, with_mean_rank
+from lotlens.operators.reshape import first_rows
 from lotlens.plans.capability import panel_capability, summarise_lots
-from lotlens.plans.runs import first_runs, logged_panels, readings, sensors_of, stack_logs
+from lotlens.plans.runs import first_runs, logged_panels, panel_runs, readings, sensors_of, stack_logs
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import CAPABLE_CPK
+from lotlens.plant import CAPABLE_CPK, HISTORY_CUTOFF, UPPER_LIMIT
 from lotlens.reports.traceability import first_machines
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
 MIN_PAIRS = 3
 
+# The waits, in hours, at which a new band begins.
+WAIT_BANDS = (0, 1, 2, 4, 8, 12, 24, 48, 96)
+
 # An error or warning code. One alarm text can list many.
 ALARM_CODE = r"(?<![A-Za-z0-9_])([EW][0-9]+)"
 
@@ -35,21 +41,43 @@ def _can_correlate(x: str, y: str) -> Column:
     return (F.count("*") >= MIN_PAIRS) & (F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)) >= _NEGLIGIBLE)
 
 
+def _line_to_shift(x: str) -> list[Column]:
+    """Aggregates: the ``correlation`` of ``shift`` with ``x``, and the ``slope`` of their least-squares line."""
+    usable = _can_correlate(x, "shift")
+    return [
+        F.when(usable, _correlation(x, "shift")).alias("correlation"),
+        F.when(usable, F.try_divide(F.covar_pop(x, "shift"), F.var_pop(x))).alias("slope"),
+    ]
+
+
 def correlate_sensors(logs: Mapping[str, DataFrame], panels: DataFrame) -> DataFrame:
     """Per process, unit and sensor, the straight-line link from a first run's reading to the panel's mean."""
     runs = stack_logs(logs, first_runs)
     sensors = sensors_of(runs)
     paired = runs.join(panels.selectExpr("material_id", "mean AS shift"), "material_id")
-    usable = _can_correlate("reading", "shift")
     return (
         readings(paired, sensors, "process", "unit", "shift")
         .groupBy("process", "unit", "sensor")
-        .agg(
-            F.count("*").alias("n"),
-            F.avg("reading").alias("sensor_mean"),
-            F.when(usable, _correlation("reading", "shift")).alias("correlation"),
-            F.when(usable, F.try_divide(F.covar_pop("reading", "shift"), F.var_pop("reading"))).alias("slope"),
-        )
+        .agg(F.count("*").alias("n"), F.avg("reading").alias("sensor_mean"), *_line_to_shift("reading"))
+    )
+
+
+def correlate_dwell_times(logs: Mapping[str, DataFrame], panels: DataFrame) -> DataFrame:
+    """Per process and unit, the straight-line link from the minutes that a first run took to the panel's mean.
+
+    A first run that lacks a time or does not end after its start gives no pair; no rerun stands in for it.
+    """
+
+    def timed_runs(log: DataFrame) -> DataFrame:
+        return panel_runs(log).select("material_id", "unit", "st_time", "end_time")
+
+    return (
+        first_rows(stack_logs(logs, timed_runs), ["material_id", "process", "unit"], ["st_time", "end_time"])
+        .where("end_time > st_time")
+        .withColumn("minutes", seconds_between("st_time", "end_time") / 60)
+        .join(panels.selectExpr("material_id", "mean AS shift"), "material_id")
+        .groupBy("process", "unit")
+        .agg(F.count("*").alias("n"), F.avg("minutes").alias("mean_minutes"), *_line_to_shift("minutes"))
     )
 
 
@@ -77,6 +105,32 @@ def correlate_waits(waits: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
+def compare_wait_bands(
+    waits: DataFrame,
+    lots: DataFrame,
+    bands: Sequence[int] = WAIT_BANDS,
+    limit: float = UPPER_LIMIT,
+    capable_cpk: float = CAPABLE_CPK,
+) -> DataFrame:
+    """Per operation and band of waiting time, how its lots turned out; each lot counts once, whatever its size.
+
+    ``n_beyond`` and ``low_share_beyond`` take in the longer bands too. They describe the lots that a
+    limit of ``from_hours`` on the wait would have caught.
+    """
+    outcomes = lots.select("lot_id", "mean", (upper_cpk(limit) < capable_cpk).alias("is_low"))
+    reached = [F.when(F.col("wait_seconds") >= hours * 3600, hours) for hours in bands]
+    # This window sees one row per band.
+    longest_first = Window.partitionBy("op_no").orderBy(F.desc("from_hours"))
+    return (
+        waits.where("wait_seconds IS NOT NULL")
+        .join(outcomes, "lot_id")
+        .groupBy("op_no", F.greatest(F.lit(0), *reached).alias("from_hours"))
+        .agg(F.count("*").alias("n_lots"), F.count_if("is_low").alias("n_low"), F.avg("mean").alias("mean_shift"))
+        .withColumn("n_beyond", F.sum("n_lots").over(longest_first))
+        .withColumn("low_share_beyond", F.sum("n_low").over(longest_first) / F.col("n_beyond"))
+    )
+
+
 def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
     """Each machine's panels against those of the process's other machines, by Welch's t.
 
@@ -136,12 +190,27 @@ def sensor_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_sensors(plant.logs(), panel_capability(plant.gauge_files()))
 
 
+def dwell_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the units where the time that a panel spends inside goes with its shift."""
+    plant = PlantTables(spark, data_dir)
+    return correlate_dwell_times(plant.logs(), panel_capability(plant.gauge_files()))
+
+
 def wait_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the operations where a longer wait goes with a larger shift."""
     plant = PlantTables(spark, data_dir)
     return correlate_waits(operation_waits(plant.history()), summarise_lots(plant.gauge_files()))
 
 
+def capability_by_wait_band(
+    spark: SparkSession, data_dir: str, limit: float = UPPER_LIMIT, cutoff: date = HISTORY_CUTOFF
+) -> DataFrame:
+    """Show how lots turned out by how long they waited for each operation, to choose limits on the waits."""
+    plant = PlantTables(spark, data_dir)
+    lots = summarise_lots(plant.gauge_files(), limit)
+    return compare_wait_bands(operation_waits(plant.history(), cutoff), lots, limit=limit)
+
+
 def machine_commonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each machine with its sister machines, to find the ones that poor panels have in common."""
     plant = PlantTables(spark, data_dir)

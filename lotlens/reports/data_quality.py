@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted, sql_string, stripped
 from lotlens.functions.times import day_of
-from lotlens.operators.joins import lookup
 from lotlens.plans.capability import usable_files
 from lotlens.plans.history import events, is_start
 from lotlens.plans.runs import distinct_runs, finite_readings, logged_panels, sensors_of, stack_logs
@@ -28,15 +27,23 @@ def profile_columns(logs: Mapping[str, DataFrame], requests: DataFrame) -> DataF
     requested = requests.selectExpr("material_id AS panel", "true AS kept").distinct()
 
     def count_values(log: DataFrame) -> DataFrame:
-        flagged = lookup(log.withColumn("panel", stripped("material_id")), requested, ["panel"])
-        runs = _counted_runs(flagged.drop("panel"))
+        # Counted per panel first, only the counts meet the requests, and no key of that join is hot.
+        names = list(map(quoted, log.columns))
+        logged = ", ".join(f"sum(if({name} IS NULL, 0, copies))" for name in names)
+        distinct = ", ".join(f"count({name})" for name in names)
+        panels = (
+            _counted_runs(log)
+            .groupBy(stripped("material_id").alias("panel"))
+            .agg(F.expr(f"array({logged}) AS n_logged"), F.expr(f"array({distinct}) AS n_distinct"))
+            .join(requested, "panel", "left")
+        )
         counts = ", ".join(
-            f"struct({sql_string(name)} AS column_name, {position} AS source_position,"
-            f" zeroifnull(sum(copies) FILTER (WHERE {quoted(name)} IS NOT NULL)) AS n_filled,"
-            f" count({quoted(name)}) FILTER (WHERE kept) AS n_filled_kept)"
-            for position, name in enumerate(log.columns, start=1)
+            f"struct({sql_string(name)} AS column_name, {place + 1} AS source_position,"
+            f" zeroifnull(sum(n_logged[{place}])) AS n_filled,"
+            f" zeroifnull(sum(n_distinct[{place}]) FILTER (WHERE kept)) AS n_filled_kept)"
+            for place, name in enumerate(log.columns)
         )
-        return runs.selectExpr(f"array({counts}) AS counts").selectExpr("inline_outer(counts)")
+        return panels.selectExpr(f"array({counts}) AS counts").selectExpr("inline_outer(counts)")
 
     name = F.col("column_name")
     fate = (

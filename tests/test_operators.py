@@ -95,6 +95,19 @@ def test_a_hot_key_is_dealt_over_the_tasks(spark, configure):
         assert largest_task_share(lookup(variant, table, ["key"], "inner")) < 0.2
 
 
+def test_a_salted_lookup_stays_whole_when_its_shuffle_is_lost_halfway(spark, configure):
+    configure(NO_BROADCAST)
+    rows, table = skewed_tables(spark)
+    joined = lookup(rows, table, ["key"]).select("id").rdd
+    tasks = range(joined.getNumPartitions())
+    before = spark.sparkContext.runJob(joined, iter, list(tasks[::2]))
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    after = spark.sparkContext.runJob(joined, iter, list(tasks[1::2]))
+    assert before and after
+    assert sorted(row.id for row in before + after) == list(range(30_000))
+
+
 def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure):
     tiny_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -57,15 +57,15 @@ def fit_ridge(
     n_rows, scales = together(train.sparkSession, train.count, lambda: describe_varying(values, list(named)))
     if not n_rows:
         return None
-    scaled = {
-        name: f"least(greatest(zeroifnull(({named[name]} - {scale.mean!r}D) / {scale.stddev!r}D),"
-        f" -{_MAX_DEVIATIONS}), {_MAX_DEVIATIONS})"
-        for name, scale in scales.items()
-    }
+    scores = ", ".join(f"({named[name]} - {scale.mean!r}D) / {scale.stddev!r}D" for name, scale in scales.items())
+    # Clipping each number by an expression of its own would generate a method too long for the JVM to compile.
+    clip = f"z -> least(greatest(zeroifnull(z), -{_MAX_DEVIATIONS}), {_MAX_DEVIATIONS})"
+    with_scores = f"SELECT *, transform(CAST(array({scores}) AS array<double>), {clip}) AS scores FROM __THIS__"
+    scaled = {name: f"scores[{place}]" for place, name in enumerate(scales)}
     texts = {f"category_{place}": f"string({category})" for place, category in enumerate(categories)}
     prepared = ", ".join(f"{value} AS {name}" for name, value in (scaled | texts).items())
     stages = [
-        SQLTransformer(statement=f"SELECT *, {prepared} FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {prepared} FROM ({with_scores})"),
         FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=HASHED_CATEGORIES),
         VectorAssembler(inputCols=[*scaled, "hashed"], outputCol="features"),
         LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="normal"),

@@ -67,3 +67,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made, with all that it holds."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

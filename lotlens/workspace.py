@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lotlens.sources import filesystem
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -55,11 +57,38 @@ def stage(frame: DataFrame) -> DataFrame:
     A checkpoint keeps the optimizer's guess. That hides a small result from being broadcast, and
     in a loop the joins multiply it from step to step.
     """
-    path = new_folder(frame.sparkSession, "step")
+    return _stored(frame, new_folder(frame.sparkSession, "step"))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a :func:`stage` whose tables are removed at the end of the block, for steps that no result reads."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex[:12]}")
+    finally:
+        filesystem.remove(spark, folder)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block, and put back what the session had before."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name, value in settings.items() if before[name] != value]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[None]:
     """Keep ``frame`` in the executors for the length of the block. What one of them loses is recomputed."""

@@ -48,21 +48,10 @@ def lead_with(frame: DataFrame, leading: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*map(quoted, [*leading, *others]))
 
 
-def empty_columns(frame: DataFrame, candidates: Sequence[str], keys: DataFrame | None = None) -> list[str]:
-    """Those of ``candidates`` that are null in every row, or in every row that matches ``keys``.
-
-    Values are counted per key before they meet ``keys``, so that join is small and has no hot key.
-    """
-    if not candidates:
-        return []
-    counts = [F.expr(f"count({quoted(name)}) AS _filled_{number}") for number, name in enumerate(candidates)]
-    if keys is None:
-        counted = frame.agg(*counts)
-    else:
-        per_key = frame.groupBy(*map(quoted, keys.columns)).agg(*counts)
-        counted = per_key.join(keys.distinct(), keys.columns, "left_semi")
-    totals = counted.selectExpr(*[f"sum(_filled_{number})" for number in range(len(candidates))]).first()
-    return [name for name, total in zip(candidates, totals) if not total]
+def empty_columns(frame: DataFrame, candidates: Sequence[str]) -> list[str]:
+    """Those of ``candidates`` that are null in every row."""
+    counts = frame.selectExpr(*[f"count({quoted(name)})" for name in candidates]).first() if candidates else ()
+    return [name for name, count in zip(candidates, counts) if not count]
 
 
 def count_filled(names: Iterable[str]) -> Column:
@@ -88,6 +77,11 @@ def conform(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
+def literal_array(numbers: Iterable[float], kind: str) -> Column:
+    """A constant array. As text, it reaches the JVM in one call however long it is."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants. Going through Arrow, it is part of the plan and needs no Python worker."""
     fields = StructType.fromDDL(schema)

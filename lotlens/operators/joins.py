@@ -1,15 +1,16 @@
 """Joins: lookups that survive hot keys, suffixed and many-way left joins, and the as-of join."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted
 from lotlens.functions.times import HOUR, time_block
-from lotlens.operators.columns import rename, require_unique
+from lotlens.operators.columns import literal_array, rename, require_unique
 from lotlens.operators.running import Running, with_running
 
 # At most this many keys of a join are salted. Any other key has under a hundredth of the rows.
@@ -17,6 +18,9 @@ _MAX_HOT_KEYS = 100
 _MIN_HOT_ROWS = 1_000
 _SALTS_PER_TASK = 8
 
+# A key filter has at most this many 64-bit words, one megabyte.
+_MAX_FILTER_WORDS = 1 << 17
+
 
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
@@ -24,30 +28,45 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _hot_hashes(keyed: DataFrame, n_tasks: int) -> list[int]:
-    """The hashes of the keys that would each fill half of a task, from a sketch of the key column."""
-    n_rows, frequent = keyed.selectExpr("count(*)", f"approx_top_k(_key_hash, {_MAX_HOT_KEYS})").first()
-    return sorted(key for key, rows in frequent if rows > max(n_rows / n_tasks / 2, _MIN_HOT_ROWS))
+def _n_tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_among(rows: DataFrame, n_rows: int, frequent: Iterable[tuple[int, int]]) -> list[int]:
+    """Of pairs of a key's hash and its count in ``rows``, the hashes that would each fill half of a task."""
+    least = max(n_rows / _n_tasks(rows) / 2, _MIN_HOT_ROWS)
+    heaviest = sorted(((count, key) for key, count in frequent if count > least), reverse=True)
+    return sorted(key for _, key in heaviest[:_MAX_HOT_KEYS])
+
 
+def hot_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys of ``rows``, from a sketch of the key columns."""
+    sketch = f"approx_top_k(xxhash64({', '.join(map(quoted, on))}), {_MAX_HOT_KEYS})"
+    return hot_among(rows, *rows.selectExpr("count(*)", sketch).first())
 
-def _salted(rows: DataFrame, table: DataFrame, hot: Sequence[int], n_tasks: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``_salt``, which spreads the rows of hot keys and is 0 for the others."""
-    is_hot, n_salts = f"_key_hash IN ({', '.join(map(str, hot))})", _SALTS_PER_TASK * n_tasks
+
+def salted(rows: DataFrame, table: DataFrame, hot: Sequence[int], split_copies: bool) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``, which spreads the rows with a ``hot`` ``_key_hash`` and is 0 for the others."""
+    is_hot = f"_key_hash IN ({', '.join(map(str, hot))})" if hot else "false"
+    n_salts = _SALTS_PER_TASK * _n_tasks(rows)
     # Unlike a random number, a row's values and partition are the same when a lost task is rerun.
-    # The partition tells exact copies apart.
-    values = ", ".join(quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    values = ["spark_partition_id()"] if split_copies else []
+    values += [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
     return (
-        rows.selectExpr("*", f"if({is_hot}, pmod(hash(spark_partition_id(), {values}), {n_salts}), 0) AS _salt"),
+        rows.selectExpr("*", f"if({is_hot}, pmod(hash({', '.join(values)}), {n_salts}), 0) AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _salt"),
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salt: bool = True) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", salt: bool | Sequence[int] = True
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
     A table that is small enough is broadcast by Spark. For a larger one, a pass over the keys of
     ``rows`` finds the hot ones; their rows are dealt over all tasks, and their row of ``table`` is
-    repeated for each. Turn ``salt`` off where that pass would redo costly work.
+    repeated for each. Where that pass would redo costly work, turn ``salt`` off or give it the
+    :func:`hot_hashes`.
 
     Adaptive execution splits whatever skew is left. It refuses to when a neighbouring aggregate or
     join shares the join's partitioning, so the join runs on private key columns that nothing else
@@ -60,9 +79,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     private = ["_key_hash", "_key"]
 
     if salt and not rows.isStreaming and not _will_be_broadcast(table):
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if hot := _hot_hashes(rows, n_tasks):
-            rows, table = _salted(rows, table, hot, n_tasks)
+        if hot := hot_hashes(rows, on) if salt is True else salt:
+            rows, table = salted(rows, table, hot, split_copies=True)
             private.append("_salt")
     return rows.join(table, private, how).drop(*private)
 
@@ -73,6 +91,26 @@ def keep_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(rows, keys.select(*names).dropna(subset=names).distinct(), on, "left_semi")
 
 
+def key_filter(keys: DataFrame) -> Callable[[Column], Column]:
+    """A test that every value in the one column of ``keys`` passes, and few others while the keys are few.
+
+    It thins out wide rows ahead of a shuffle, and an exact join has to follow. Being a bit set of
+    bounded size, it lets more and more pass once there are millions of keys.
+    """
+    [name] = map(quoted, keys.columns)
+    bits = keys.selectExpr(f"pmod(xxhash64({name}), {64 * _MAX_FILTER_WORDS}) AS bit")
+    found = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+    words = np.zeros(1 << (found.num_rows // 2).bit_length(), np.int64)
+    np.bitwise_or.at(words, found[0].to_numpy() % len(words), found[1].to_numpy())
+    bit_set = literal_array(words.tolist(), "bigint")
+
+    def may_occur(key: Column) -> Column:
+        bit = F.pmod(F.xxhash64(key), F.lit(64 * len(words))).cast("int")
+        return F.bit_get(bit_set[F.shiftright(bit, 6)], bit % 64) == 1
+
+    return may_occur
+
+
 def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], suffix: str) -> DataFrame:
     """Left-join one row per key to any number of them, adding ``suffix`` to colliding right names.
 
@@ -86,7 +124,9 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], suf
     return unmatched.unionByName(lookup(right, left, on, "inner"), allowMissingColumns=True)
 
 
-def join_side_by_side(rows: DataFrame, tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+def join_side_by_side(
+    rows: DataFrame, tables: Mapping[str, DataFrame], key: str, salt: bool | Sequence[int] = True
+) -> DataFrame:
     """Left-join wide tables with one row per ``key`` to ``rows``. ``tables`` is by suffix for its columns.
 
     The result has the key, the tables' columns and then those of ``rows``. Each table travels as one
@@ -103,7 +143,7 @@ def join_side_by_side(rows: DataFrame, tables: Mapping[str, DataFrame], key: str
     if len(packed) > 1:
         packed.insert(0, rows.select(quoted(key)).distinct())
     if packed:
-        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "left"), packed), [key])
+        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "left"), packed), [key], salt=salt)
     return rows.selectExpr(*[f"{source} AS {quoted(name)}" for source, name in cells])
 
 

@@ -4,7 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Unit names become column names, and may differ only in case or look like a variable.
+EXACT_NAMES = {"spark.sql.caseSensitive": "true", "spark.sql.variable.substitute": "false"}
+
 DEFAULT_SETTINGS = {
+    **EXACT_NAMES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",

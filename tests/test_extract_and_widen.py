@@ -1,12 +1,13 @@
 import pytest
+from pyspark.sql import functions as F
 
 from lotlens.operators.columns import SchemaError
 from lotlens.plans.extract import extract_log, table_names, write_extracts
 from lotlens.plans.runs import first_runs
-from lotlens.plans.widen import widen_log, widen_to_units
+from lotlens.plans.widen import widen_log, widen_process_logs, widen_to_units
 from lotlens.plant import LEADING_COLUMNS
 from lotlens.sources.stages import read_tables, write_table
-from tests.builders import frame, run
+from tests.builders import frame, gauge_file, gauge_text, run, write_plant
 from tests.compare import rows_of
 
 LOG = [
@@ -83,20 +84,42 @@ def test_unit_labels_spell_out_missing_parts(spark):
     assert rows_of(first_runs(frame(spark, "log_precure", rows)), "unit") == [("A",), ("nan",)]
 
 
-def test_units_that_differ_only_in_case_stay_apart(spark, panels, configure, tmp_path):
-    configure({"spark.sql.caseSensitive": "false"})
+def test_units_that_differ_only_in_case_stay_apart(spark, panels, tmp_path):
     log = frame(spark, "log_desmear", [run("P1", "ETCH", "08:00", temp_c=1), run("P1", "etch", "09:00", temp_c=2)])
     stored = write_table(widen_log(log, panels).rows, str(tmp_path))
     assert rows_of(stored, "temp_c_ETCH_1", "temp_c_etch_1")[0] == (1, 2)
 
 
-def test_a_unit_that_looks_like_a_variable_keeps_its_name(spark, panels, configure):
-    configure({"spark.sql.variable.substitute": "true"})
+def test_a_unit_that_looks_like_a_variable_keeps_its_name(spark, panels):
     log = frame(spark, "log_desmear", [run("P1", "${env:HOME}", "08:00", temp_c=1)])
     assert rows_of(widen_log(log, panels, naming="first_bare").rows, "temp_c")[0] == (1,)
     assert rows_of(widen_log(log, panels).rows, "temp_c_${env:HOME}_1")[0] == (1,)
 
 
+def test_a_job_takes_such_units_in_any_session_and_leaves_its_settings_alone(spark, configure, tmp_path):
+    settings = {"spark.sql.caseSensitive": "false", "spark.sql.variable.substitute": "true"}
+    configure(settings)
+    plant = write_plant(
+        tmp_path,
+        log_strip=[run("L10001", unit, "08:00", temp_c=temp) for temp, unit in enumerate(["${env:HOME}", "A", "a"])],
+        measurement_files=[gauge_file("L1/F_0001.csv", gauge_text([4]))],
+        requested_panels=[{"material_id": "L10001"}],
+    )
+    cells = rows_of(widen_process_logs(spark, plant).where("num_value IS NOT NULL"), "column_name", "num_value")
+    assert cells == [("temp_c_${env:HOME}_1", 0), ("temp_c_A_1", 1), ("temp_c_a_1", 2)]
+    assert {name: spark.conf.get(name) for name in settings} == settings
+
+
+def test_a_hot_panel_is_extracted_by_all_tasks_in_one_shuffle(spark, log, panels, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    hot = spark.range(30_000).selectExpr("'P1' AS material_id", "double(100 + id div 2) AS temp_c")
+    extracted = extract_log(log.unionByName(hot, allowMissingColumns=True).checkpoint(), panels)
+    extracted.explain()
+    assert [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "temp_c" in line] == []
+    sizes = [count for _, count in extracted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 15_008 and max(sizes) < 0.45 * sum(sizes)
+
+
 def test_declared_units_give_a_fixed_schema(log, panels):
     wide = widen_to_units(log, panels, ["A_1", "C_1"], ["temp_c"])
     assert wide.columns == ["material_id", "temp_c_a_1", "temp_c_c_1", "other_units"]

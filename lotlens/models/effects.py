@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.text import quoted
 from lotlens.models.features import describe_varying, sensor_columns, with_readings
 from lotlens.operators.columns import literal_table
-from lotlens.operators.linear import MAX_DIRECT_UNKNOWNS, solve
+from lotlens.operators.linear import solve
 from lotlens.plans.capability import summarise_panels
 from lotlens.reports.traceability import first_machines
 from lotlens.sources.tables import PlantTables
@@ -20,9 +20,7 @@ from lotlens.workspace import materialize
 _WEIGHTS = "process string, sensor string, n_panels bigint, feature_mean double, feature_stddev double, weight double"
 
 
-def fit_machine_effects(
-    visits: DataFrame, panels: DataFrame, penalty: float = 10.0, max_direct: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
+def fit_machine_effects(visits: DataFrame, panels: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each machine's mean shift, raw and adjusted for the other machines that its panels went through.
 
     A panel's shift is modelled as the overall mean plus one effect per machine, with ``penalty``
@@ -44,7 +42,7 @@ def fit_machine_effects(
     machines = shared.where(own)
     matrix = shared.withColumn("coefficient", F.col("n_panels") + F.when(own, penalty).otherwise(0.0))
     targets = machines.select("unknown", (F.col("n_panels") * (F.col("raw_mean") - overall_mean)).alias("effect"))
-    effects = solve(matrix.select("equation", "unknown", "coefficient"), targets, symmetric=True, max_direct=max_direct)
+    effects = solve(matrix.select("equation", "unknown", "coefficient"), targets)
     return machines.join(effects, "unknown").select(
         F.expr("substring_index(unknown, '/', 1) AS process"),
         F.expr("substring(unknown, instr(unknown, '/') + 1) AS eqp_id"),

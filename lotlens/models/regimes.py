@@ -4,6 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,9 @@ from lotlens.operators.linear import NotConvergedError
 from lotlens.plans.runs import finite_readings, sensors_of
 from lotlens.sources.stages import write_table
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize, new_folder, together
+from lotlens.workspace import cached, concurrently, materialize, new_folder, together
 
-_SEED_POINTS = 2_000
-_SEED_TRIES = 16
-_SEED_PASSES = 10
+_RESTARTS = 8
 _MAX_PASSES = 300
 # The fit ends when no centre moves further than this many standard deviations.
 _SETTLED_MOVE = 1e-3
@@ -62,45 +62,30 @@ class Regimes:
         return cls(sensors, means, stddevs, np.array(centres).T)
 
 
-def _starting_centres(points: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ fits to a few points, so that the full fit needs few passes."""
-    points = np.unique(points, axis=0)
-    if len(points) <= k:
-        return points
-
-    def squares_to(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    def fit(seed: int) -> np.ndarray:
-        random = np.random.default_rng(seed)
-        centres = random.choice(points, 1)
-        while len(centres) < k:
-            weights = squares_to(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-        for _ in range(_SEED_PASSES):
-            nearest = squares_to(centres).argmin(axis=1)
-            centres = np.array([points[nearest == i].mean(axis=0) if i in nearest else centres[i] for i in range(k)])
-        return centres
-
-    return min(map(fit, range(_SEED_TRIES)), key=lambda centres: squares_to(centres).min(axis=1).sum())
+def _starting_centres(points: DataFrame, k: int) -> np.ndarray:
+    """The best of several k-means|| fits to all ``points``, by their cost on all of them."""
+    with cached(points):
+        fits = concurrently(points.sparkSession, lambda seed: KMeans(k=k, seed=seed).fit(points), range(_RESTARTS))
+    centres = min(fits.values(), key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    return np.resize(centres, (k, len(centres[0])))
 
 
 def fit_regimes(runs: DataFrame, sensors: Sequence[str], k: int = 3) -> Regimes:
     """Cluster runs that have all ``sensors`` into ``k`` regimes, numbered by the first sensor's mean.
 
-    A fixed number of points, picked by hash, only chooses where to start. Scaling and centres are
-    means over all runs, at one aggregate per pass.
+    Scaling, starting points and centres all come from all runs. There are fewer regimes only if
+    there are fewer distinct points.
     """
     scaling = [f"array(avg({name}), if(min({name}) < max({name}), stddev_samp({name}), 0D))" for name in sensors]
-    picked = runs.select(*sensors).distinct().orderBy(F.xxhash64(*sensors)).limit(_SEED_POINTS)
-    scales, seeds = together(runs.sparkSession, runs.selectExpr(*scaling).first, picked.collect)
-    means, stddevs = zip(*scales)
-    if not seeds:
-        return Regimes(sensors, means, stddevs, np.empty((0, len(sensors))))
-    points = (np.array(seeds) - means) / [stddev or np.inf for stddev in stddevs]
-    model = Regimes(sensors, means, stddevs, _starting_centres(points, k))
+    distinct = runs.select(*sensors).distinct()
+    scales, k = together(runs.sparkSession, runs.selectExpr(*scaling).first, distinct.limit(k).count)
+    model = Regimes(sensors, *zip(*scales), np.zeros((k, len(sensors))))
+    if k < 2:
+        return model
 
     values = model.standardised()
+    points = runs.select(array_to_vector(F.expr(f"array({', '.join(values)})")).alias("features"))
+    model = replace(model, centres=_starting_centres(points, k))
     cluster_mean = F.expr(f"array({', '.join(f'avg({value})' for value in values)})")
     for _ in range(_MAX_PASSES):
         assigned = model.assign(runs)

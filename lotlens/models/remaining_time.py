@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.times import day_of, whole_seconds_between
 from lotlens.operators.joins import lookup
-from lotlens.operators.linear import MAX_DIRECT_UNKNOWNS, solve
+from lotlens.operators.linear import solve
 from lotlens.operators.running import previous, with_running
 from lotlens.plans.history import operation_starts
 from lotlens.plant import LAST_OPERATION
@@ -31,9 +31,7 @@ def count_moves(history: DataFrame, last_operation: int = LAST_OPERATION) -> Dat
     )
 
 
-def remaining_time(
-    history: DataFrame, last_operation: int = LAST_OPERATION, max_direct: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
+def remaining_time(history: DataFrame, last_operation: int = LAST_OPERATION) -> DataFrame:
     """Per operation, the expected seconds and steps from its start to that of ``last_operation``.
 
     Each is the mean over the operation's moves of the move itself plus what remains after it.
@@ -54,7 +52,7 @@ def remaining_time(
         "zeroifnull(try_divide(total_seconds, n_moves)) AS remaining_seconds",
         "if(n_moves > 0, 1D, 0D) AS remaining_steps",
     )
-    solution = solve(identity.union(transitions), per_move, max_direct=max_direct)
+    solution = solve(identity.union(transitions), per_move)
     return operations.join(solution, "unknown").selectExpr(
         "origin AS op_no", "n_moves", "remaining_seconds", "remaining_steps"
     )

@@ -1,103 +1,80 @@
 """Solving a sparse system of linear equations that Spark has aggregated from the data."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.operators.columns import literal_array, literal_table
 from lotlens.operators.joins import lookup
-from lotlens.workspace import materialize, stage
-
-# A system with at most this many unknowns, 8 MB as a dense matrix, is solved in one step.
-MAX_DIRECT_UNKNOWNS = 1_000
+from lotlens.workspace import materialize
 
-_RELATIVE_RESIDUAL = 1e-12
+_RELATIVE_RESIDUAL = 1e-13
+# Once no new direction is left, rounding may keep the residual this large.
+_TOLERATED_RESIDUAL = 1e-9
 
 
 class NotConvergedError(RuntimeError):
     """An iterative fit ended without reaching its solution."""
 
 
-def solve(
-    matrix: DataFrame,
-    targets: DataFrame,
-    symmetric: bool = False,
-    max_direct: int = MAX_DIRECT_UNKNOWNS,
-    max_iterations: int = 2_000,
-) -> DataFrame:
-    """Solve ``matrix · x = target`` for every value column of ``targets``.
+def solve(matrix: DataFrame, targets: DataFrame, max_iterations: int = 500) -> DataFrame:
+    """Solve ``matrix · x = target`` for every value column of ``targets``, by GMRES (Saad and Schultz, 1986).
 
     ``targets`` has one row per ``unknown``, a string. ``matrix`` has one row per coefficient, with
     the columns ``equation``, ``unknown`` and ``coefficient``. The result is shaped like ``targets``.
-    Beyond ``max_direct`` unknowns, matrix and vectors stay distributed and conjugate gradients
-    find the solution. They get there sooner if the matrix is ``symmetric`` and positive definite.
+    The matrix stays distributed, and an iteration is one scan of it. As with a model's weights in
+    MLlib, only vectors of one number per unknown are held in the application.
     """
-    columns = [name for name in targets.columns if name != "unknown"]
-    fetched = targets.orderBy("unknown").limit(max_direct + 1).toArrow()
-    if fetched.num_rows <= max_direct:
-        return targets.sparkSession.createDataFrame(_solve_directly(matrix.toArrow(), fetched, columns))
-
-    matrix = materialize(matrix)
-    solutions = [
-        _conjugate_gradients(matrix, targets.selectExpr("unknown", f"{name} AS value"), symmetric, max_iterations)
-        .withColumnRenamed("value", name)
-        for name in columns
-    ]
-    return reduce(lambda left, right: left.join(right, "unknown"), solutions)
-
-
-def _solve_directly(matrix: pa.Table, targets: pa.Table, columns: Sequence[str]) -> pa.Table:
-    unknowns = targets["unknown"].combine_chunks()
-    dense = np.zeros((len(unknowns), len(unknowns)))
-    places = tuple(pc.index_in(matrix[name], unknowns).to_numpy() for name in ("equation", "unknown"))
-    np.add.at(dense, places, matrix["coefficient"].to_numpy())
-    try:
-        solutions = {name: np.linalg.solve(dense, targets[name].to_numpy().astype(float)) for name in columns}
-    except np.linalg.LinAlgError as error:
-        raise NotConvergedError("the equations have no single solution") from error
-    if not all(np.isfinite(solution).all() for solution in solutions.values()):
-        raise NotConvergedError("the equations have no finite solution")
-    return pa.table({"unknown": unknowns, **solutions})
-
-
-def _multiply(matrix: DataFrame, vector: DataFrame) -> DataFrame:
-    terms = lookup(matrix, vector, ["unknown"], "inner", salt=False)
-    return terms.groupBy("equation").agg(F.expr("sum(coefficient * value)")).toDF("unknown", "value")
-
+    spark, fetched = targets.sparkSession, targets.toArrow().sort_by("unknown")
+    columns, size = [name for name in targets.columns if name != "unknown"], fetched.num_rows
+    for name in ("equation", "unknown"):
+        places = literal_table(spark, enumerate(fetched["unknown"].to_pylist()), f"{name}_no int, {name} string")
+        matrix = lookup(matrix, places, [name], "inner", salt=False)
+    equations = materialize(
+        matrix.groupBy("equation_no").agg(
+            F.expr("sort_array(collect_list(struct(unknown_no, coefficient))) AS terms"),
+            F.expr("sum(if(equation = unknown, coefficient, 0D)) AS diagonal"),
+        )
+    )
 
-def _conjugate_gradients(matrix: DataFrame, target: DataFrame, symmetric: bool, max_iterations: int) -> DataFrame:
-    """Preconditioned by the diagonal. A matrix that is not symmetric is multiplied by its transpose."""
-    transposed = matrix.selectExpr("unknown AS equation", "equation AS unknown", "coefficient")
-    factors = [matrix] if symmetric else [matrix, transposed]
-    on_diagonal = "if(equation = unknown, coefficient, 0)" if symmetric else "coefficient * coefficient"
-    diagonal = matrix.groupBy("unknown").agg(F.expr(f"sum({on_diagonal}) AS diagonal"))
-    state = (target if symmetric else _multiply(transposed, target)).join(diagonal, "unknown")
-    state = materialize(
-        state.selectExpr("unknown", "diagonal", "0D AS x", "double(value) AS residual", "0D AS direction")
+    def by_equation(*values) -> np.ndarray:
+        found, dense = equations.select("equation_no", *values).toArrow(), np.zeros((size, len(values)))
+        dense[found[0].to_numpy()] = np.column_stack([column.to_numpy() for column in found.columns[1:]])
+        return dense
+
+    def product(vector: np.ndarray):
+        values = literal_array(vector.tolist(), "double")
+        return F.aggregate("terms", F.lit(0.0), lambda total, term: total + term.coefficient * values[term.unknown_no])
+
+    diagonal = by_equation("diagonal")
+    scale = 1 / np.where(diagonal == 0, 1, diagonal)
+    wanted = np.column_stack([fetched[name].to_numpy().astype(float) for name in columns])
+    solution = scale * _minimise_residual(
+        lambda block: by_equation(*[product(vector).alias(f"x{n}") for n, vector in enumerate((scale * block).T)]),
+        wanted,
+        max_iterations,
     )
+    return spark.createDataFrame(pa.table({"unknown": fetched["unknown"], **dict(zip(columns, solution.T))}))
 
-    first_error = last_error = None
-    for _ in range(max_iterations + 1):
-        [error] = state.selectExpr("sum(residual * residual / diagonal)").first()
-        first_error = error if first_error is None else first_error
-        if error <= first_error * _RELATIVE_RESIDUAL**2:
-            return state.selectExpr("unknown", "x AS value")
-        kept_share, last_error = error / last_error if last_error else 0.0, error
 
-        state = state.withColumn("direction", F.expr("residual / diagonal") + kept_share * F.col("direction"))
-        image = state.selectExpr("unknown", "direction AS value")
-        for factor in factors:
-            image = _multiply(factor, image)
-        state = stage(state.join(image, "unknown"))
-        [curvature] = state.selectExpr("sum(direction * value)").first()
-        if not curvature > 0:
-            break
-        step = error / curvature
-        state = state.withColumns(
-            {"x": F.col("x") + step * F.col("direction"), "residual": F.col("residual") - step * F.col("value")}
-        ).drop("value")
+def _minimise_residual(multiply, wanted: np.ndarray, max_iterations: int) -> np.ndarray:
+    """Grow one orthonormal Krylov basis for all columns of ``wanted`` until it can express their solutions."""
+    basis = images = np.empty((len(wanted), 0))
+    newest, norms = wanted, np.linalg.norm(wanted, axis=0)
+    for _ in range(max_iterations + 1):
+        weights = np.linalg.lstsq(images, wanted, rcond=None)[0]
+        residuals = np.linalg.norm(images @ weights - wanted, axis=0)
+        for image in newest.T:
+            direction = image - basis @ (basis.T @ image)
+            direction -= basis @ (basis.T @ direction)
+            if np.linalg.norm(direction) > _RELATIVE_RESIDUAL * np.linalg.norm(image):
+                basis = np.column_stack([basis, direction / np.linalg.norm(direction)])
+        is_exhausted = basis.shape == images.shape
+        if (residuals <= norms * (_TOLERATED_RESIDUAL if is_exhausted else _RELATIVE_RESIDUAL)).all():
+            return basis[:, : len(weights)] @ weights
+        if is_exhausted:
+            raise NotConvergedError("the equations have no single solution")
+        newest = multiply(basis[:, images.shape[1] :])
+        images = np.hstack([images, newest])
     raise NotConvergedError(f"no solution within {max_iterations} iterations")

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from lotlens.models.anomalies import learn_normal_runs, plating_run_anomalies, score_runs
-from lotlens.models.effects import machine_effects_fit, shift_driver_weights
+from lotlens.models.effects import fit_machine_effects, machine_effects_fit, shift_driver_weights
 from lotlens.models.regimes import Regimes, fit_regimes, plating_regime_clusters
 from lotlens.models.remaining_time import remaining_time, remaining_time_to_finish
 from lotlens.operators.columns import literal_table
@@ -28,6 +28,21 @@ def test_machine_effects(spark, awkward_dir):
     }
 
 
+def test_effects_of_over_a_thousand_machines(spark):
+    rng = np.random.default_rng(3)
+    used, shifts = rng.integers(0, 400, (8_000, 3)) + [0, 400, 800], rng.normal(5, 1, 8_000)
+    visits = [(str(panel), str(used_one // 400), f"{used_one:04d}") for (panel, _), used_one in np.ndenumerate(used)]
+    found = fit_machine_effects(
+        literal_table(spark, visits, "material_id string, process string, eqp_id string"),
+        literal_table(spark, zip(map(str, range(len(shifts))), shifts), "material_id string, mean double"),
+    )
+    x = np.zeros((len(shifts), 1_200))
+    np.put_along_axis(x, used, 1, axis=1)
+    effects = np.linalg.solve(x.T @ x + 10 * np.eye(1_200), x.T @ (shifts - shifts.mean()))
+    adjusted = [mean for _, mean in rows_of(found, "eqp_id", "adjusted_mean")]
+    assert adjusted == pytest.approx(shifts.mean() + effects, abs=1e-9)
+
+
 def test_sensor_weights(spark, awkward_dir):
     shift = defined_rows("panel_quality", awkward_dir).set_index("material_id")["mean"]
     readings = defined_rows("first_run_readings", awkward_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
 from lotlens.operators.columns import SchemaError, empty_columns, lead_with, literal_table, rename, stack_tables
-from lotlens.operators.joins import asof_join, join_side_by_side, keep_keys, left_join_suffixed, lookup
+from lotlens.operators.joins import asof_join, join_side_by_side, keep_keys, key_filter, left_join_suffixed, lookup
 from lotlens.operators.linear import NotConvergedError, solve
 from lotlens.operators.ranks import exact_quantiles, value_counts, with_mean_rank
 from lotlens.operators.reshape import collect_headings, first_rows, table_cells
@@ -228,15 +228,18 @@ def system(spark, matrix, target):
     )
 
 
-@pytest.mark.parametrize("max_direct", [0, 10])
 @pytest.mark.parametrize("matrix", [[[4, 1, 0], [1, 9, 2], [0, 2, 3]], [[1, -0.9, 0], [-0.1, 1, -0.9], [0, 0, 1]]])
-def test_direct_and_distributed_solutions_agree(spark, matrix, max_direct):
-    symmetric = np.array_equal(matrix, np.transpose(matrix))
-    solution = solve(*system(spark, matrix, [1, -2, 3]), symmetric, max_direct)
+def test_solutions_agree_with_dense_linear_algebra(spark, matrix):
+    solution = solve(*system(spark, matrix, [1, -2, 3]))
     assert [x for _, x in rows_of(solution)] == pytest.approx(np.linalg.solve(matrix, [1, -2, 3]), abs=1e-9)
 
 
-@pytest.mark.parametrize("max_direct", [0, 10])
-def test_a_system_without_a_solution_is_an_error(spark, max_direct):
+@pytest.mark.parametrize("matrix, max_iterations", [([[1, 1], [1, 1]], 9), ([[4, 1], [1, 9]], 1)])
+def test_a_system_that_is_not_solved_is_an_error(spark, matrix, max_iterations):
     with pytest.raises(NotConvergedError):
-        solve(*system(spark, [[1, 1], [1, 1]], [1, 2]), True, max_direct, max_iterations=2)
+        solve(*system(spark, matrix, [1, 2]), max_iterations)
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    passed = {key for key, in spark.range(20_000).where(key_filter(spark.range(500))(F.col("id"))).collect()}
+    assert passed >= set(range(500)) and len(passed) < 1_500

@@ -1,17 +1,19 @@
 """What the models may know about a panel: its readings and machines, and its lot's waits and product."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import folded, quoted
+from lotlens.operators.columns import stack_tables
 from lotlens.operators.joins import lookup
-from lotlens.plans.context import wait_column, waits_by_lot
+from lotlens.plans.context import wait_columns, waits_by_lot
 from lotlens.plans.runs import first_runs, readings, sensors_of
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import RECIPE_FACTORS, STANDARD_ROUTE
+from lotlens.plant import HISTORY_CUTOFF, RECIPE_FACTORS, RECIPE_PROCESSES
 
 CATEGORY_ATTRIBUTES = ("product_size", "sheet_size", *RECIPE_FACTORS)
 
@@ -28,6 +30,15 @@ class PanelInputs(NamedTuple):
     attributes: list[str]
 
 
+class Setting(NamedTuple):
+    """Something that an engineer can set: a sensor of one unit, and of one recipe where set points go by recipe."""
+
+    process: str
+    unit: str
+    sensor: str
+    recipe: str | None
+
+
 def sensor_columns(logs: Mapping[str, DataFrame]) -> dict[str, tuple[str, str]]:
     """The process and sensor behind each sensor column of :func:`with_readings`."""
     return {f"{process}_{sensor}": (process, sensor) for process, log in logs.items() for sensor in sensors_of(log)}
@@ -52,15 +63,41 @@ def folded_attributes(products: DataFrame) -> DataFrame:
     return products.select("lot_id", *[folded(name).alias(name) for name in CATEGORY_ATTRIBUTES])
 
 
+def with_settings(panels: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to one row per panel the map ``settings``, from each :class:`Setting` as JSON to its first-run reading."""
+
+    def of_process(process: str) -> DataFrame:
+        log = logs[process]
+        has_recipes = process in RECIPE_PROCESSES and "recipe_code" in log.columns
+        runs = first_runs(log.withColumn("recipe", F.expr("recipe_code" if has_recipes else "string(NULL)")))
+        runs = runs.where("recipe IS NOT NULL") if has_recipes else runs
+        return readings(runs, sensors_of(log), "material_id", "unit", "recipe")
+
+    entry = F.struct(F.to_json(F.array(*Setting._fields)), "reading")
+    found = stack_tables({process: of_process(process) for process in logs})
+    per_panel = found.groupBy("material_id").agg(F.map_from_entries(F.collect_list(entry)).alias("settings"))
+    return panels.join(per_panel, "material_id", "left")
+
+
+def with_lot_inputs(panels: DataFrame, history: DataFrame, products: DataFrame, cutoff: date | None) -> DataFrame:
+    """Add the lot's attributes, and its wait before every operation that the history has."""
+    lots = folded_attributes(products).join(waits_by_lot(operation_waits(history, cutoff)), "lot_id", "full")
+    return lookup(panels, lots, ["lot_id"], salt=False)
+
+
 def panel_inputs(
-    panels: DataFrame, logs: Mapping[str, DataFrame], history: DataFrame, products: DataFrame
+    panels: DataFrame,
+    logs: Mapping[str, DataFrame],
+    history: DataFrame,
+    products: DataFrame,
+    cutoff: date | None = HISTORY_CUTOFF,
 ) -> PanelInputs:
     """Add the inputs to ``panels``, by ``material_id`` and ``lot_id``. Nothing here is fitted or measured."""
-    lots = folded_attributes(products).join(waits_by_lot(operation_waits(history), STANDARD_ROUTE), "lot_id", "full")
+    rows = with_lot_inputs(with_readings(panels, logs), history, products, cutoff)
     return PanelInputs(
-        rows=lookup(with_readings(panels, logs), lots, ["lot_id"], salt=False),
+        rows=rows,
         sensors=list(sensor_columns(logs)),
-        waits=[wait_column(op_no) for op_no in STANDARD_ROUTE],
+        waits=wait_columns(rows.columns),
         machines=[f"{process}_machine" for process in logs],
         attributes=list(CATEGORY_ATTRIBUTES),
     )

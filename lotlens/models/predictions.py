@@ -1,8 +1,8 @@
 """Predicting a panel's shift, its risk of low capability, and a lot's next wait.
 
-All three are ridge regressions, fitted in one pass through their normal equations. They learn from
-the rows before a day, are saved, and score every row with the reloaded model. Categories are
-hashed, so a model has a fixed size however many machines there are, and takes new ones in its stride.
+All three are ridge regressions. They learn from the rows before a day, are saved, and score every
+row with the reloaded model. Every category of the train rows has a weight of its own, and one that
+is new to the model has none.
 """
 
 import logging
@@ -10,26 +10,25 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.text import quoted
 from lotlens.functions.times import day_of
 from lotlens.models.features import CATEGORY_ATTRIBUTES, PanelInputs, describe_varying, folded_attributes, panel_inputs
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranks import with_smaller
 from lotlens.plans.capability import panel_capability
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import CAPABLE_CPK, LOT_ID_LENGTH, TEST_PERIOD_START
+from lotlens.plant import CAPABLE_CPK, HISTORY_CUTOFF, LOT_ID_LENGTH, TEST_PERIOD_START
 from lotlens.sources.stages import require_replaceable, write_table
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize, new_folder, together
 
 logger = logging.getLogger(__name__)
 
-HASHED_CATEGORIES = 512
-
 # A sensor spike counts as no more than this many standard deviations.
 _MAX_DEVIATIONS = 4
 _MIN_PENALTY = 0.002
@@ -47,7 +46,7 @@ def split_by(time: Column | str, test_from: date) -> Column:
 def fit_ridge(
     train: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], prior_rows: float
 ) -> PipelineModel | None:
-    """Fit scaling, hashing and regression on ``train`` alone; None if it has no rows.
+    """Fit scaling, categories and regression on ``train`` alone; None if it has no rows.
 
     ``label`` and the inputs are SQL expressions. Those of the inputs become part of the model, which
     therefore takes plain rows. A missing number counts as its mean, and constant ones are left out.
@@ -62,13 +61,16 @@ def fit_ridge(
     clip = f"z -> least(greatest(zeroifnull(z), -{_MAX_DEVIATIONS}), {_MAX_DEVIATIONS})"
     with_scores = f"SELECT *, transform(CAST(array({scores}) AS array<double>), {clip}) AS scores FROM __THIS__"
     scaled = {name: f"scores[{place}]" for place, name in enumerate(scales)}
-    texts = {f"category_{place}": f"string({category})" for place, category in enumerate(categories)}
+    # The encoder takes neither null nor empty text, and both are categories here.
+    texts = {f"category_{n}": f"coalesce('=' || string({value}), 'missing')" for n, value in enumerate(categories)}
+    indexes, indicators = ([f"{name}_{form}" for name in texts] for form in ("index", "indicators"))
     prepared = ", ".join(f"{value} AS {name}" for name, value in (scaled | texts).items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {prepared} FROM ({with_scores})"),
-        FeatureHasher(inputCols=list(texts), outputCol="hashed", numFeatures=HASHED_CATEGORIES),
-        VectorAssembler(inputCols=[*scaled, "hashed"], outputCol="features"),
-        LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="normal"),
+        StringIndexer(inputCols=list(texts), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators),
+        VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features"),
+        LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="l-bfgs"),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(label)))
 
@@ -109,7 +111,7 @@ def area_under_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
 def _fit_panels(inputs: PanelInputs, label: str) -> tuple[DataFrame, PipelineModel | None]:
     """The panels' rows, computed once, and the model of ``label`` fitted to the train panels."""
     rows = materialize(inputs.rows)
-    numbers = [*inputs.sensors, *[f"ln({name})" for name in inputs.waits]]
+    numbers = [*inputs.sensors, *[f"ln({quoted(name)})" for name in inputs.waits]]
     categories = [*inputs.machines, *inputs.attributes]
     return rows, fit_ridge(rows.where("data_split = 'train'"), label, numbers, categories, _PANEL_PRIOR_ROWS)
 
@@ -159,7 +161,11 @@ def predict_waits(waits: DataFrame, products: DataFrame, folder: str, test_from:
 
 
 def predict_panel_shift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_from: date = TEST_PERIOD_START,
+    cutoff: date = HISTORY_CUTOFF,
 ) -> DataFrame:
     """Predict a panel's mean shift from its readings, waits and product, so that fewer need measuring."""
     plant = PlantTables(spark, data_dir)
@@ -169,12 +175,16 @@ def predict_panel_shift(
         split_by("measured_at", test_from).alias("data_split"),
         F.col("mean").alias("actual_mean"),
     )
-    inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())
+    inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products(), cutoff)
     return predict_shift(inputs, f"{output_dir or new_folder(spark, 'models')}/panel_shift")
 
 
 def predict_low_capability(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_from: date = TEST_PERIOD_START,
+    cutoff: date = HISTORY_CUTOFF,
 ) -> DataFrame:
     """Score each measured or requested panel's risk of a Cpk below 1.33, to decide which to inspect first."""
     plant = PlantTables(spark, data_dir)
@@ -186,14 +196,18 @@ def predict_low_capability(
         .select("material_id", "cpk", split.alias("data_split"))
         .withColumn("lot_id", F.substring("material_id", 1, LOT_ID_LENGTH))
     )
-    inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())
+    inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products(), cutoff)
     return predict_risk(inputs, f"{output_dir or new_folder(spark, 'models')}/low_capability")
 
 
 def predict_queue_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_from: date = TEST_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_from: date = TEST_PERIOD_START,
+    cutoff: date = HISTORY_CUTOFF,
 ) -> DataFrame:
     """Predict how long a lot will wait for its next operation at the moment it completes the last one."""
     plant = PlantTables(spark, data_dir)
     folder = f"{output_dir or new_folder(spark, 'models')}/queue_time"
-    return predict_waits(operation_waits(plant.history()), plant.products(), folder, test_from)
+    return predict_waits(operation_waits(plant.history(), cutoff), plant.products(), folder, test_from)

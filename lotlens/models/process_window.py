@@ -2,9 +2,11 @@
 
 The window starts wide open and is narrowed one rule at a time, in the manner of Friedman and
 Fisher's patient rule induction. Each step is one aggregate over the panels still inside, and cuts
-off the range or recipe whose share of low panels stands out most.
+off the range or recipe whose share of low panels stands out most. Readings are taken unit by unit,
+so every limit belongs to something that can be set.
 """
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
@@ -13,14 +15,15 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.functions.text import sql_string
-from lotlens.models.features import panel_inputs
+from lotlens.functions.text import quoted, sql_string
+from lotlens.models.features import Setting, with_lot_inputs, with_settings
 from lotlens.models.predictions import split_by
 from lotlens.operators.columns import literal_table
 from lotlens.operators.joins import lookup
+from lotlens.operators.reshape import collect_headings
 from lotlens.plans.capability import panel_capability
-from lotlens.plans.runs import readings
-from lotlens.plant import CAPABLE_CPK, RECIPE_FACTORS, TEST_PERIOD_START
+from lotlens.plans.context import wait_columns
+from lotlens.plant import CAPABLE_CPK, HISTORY_CUTOFF, RECIPE_FACTORS, TEST_PERIOD_START
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
@@ -29,7 +32,11 @@ _CUT_QUANTILES = [step / 20 for step in range(1, 20)]
 # A rule must exclude this share of the train panels, which also bounds the recipes worth fetching.
 _MIN_EXCLUDED_SHARE = 0.02
 
-_RULES = "rule_no int, input string, rule string, lower_limit double, upper_limit double, avoid string"
+_RULES = (
+    "rule_no int, input string, process string, unit string, sensor string, recipe string, rule string, "
+    "lower_limit double, upper_limit double, avoid string"
+)
+_NO_SETTING = (None,) * len(Setting._fields)
 
 # For each numeric input, the limits to try in ascending order.
 Cuts = Mapping[str, Sequence[float]]
@@ -42,15 +49,21 @@ class Rule(NamedTuple):
     relation: Literal[">", "<=", "!="]
     value: float | str
 
+    def tested(self) -> str:
+        """The input as SQL: a recipe is a column, and any other input is an entry of the map ``numbers``."""
+        return quoted(self.input) if self.relation == "!=" else f"numbers[{sql_string(self.input)}]"
+
     def holds(self) -> str:
         """The condition as SQL."""
         value = sql_string(self.value) if self.relation == "!=" else f"{self.value!r}D"
-        return f"coalesce({self.input} {self.relation} {value}, true)"
+        return f"coalesce({self.tested()} {self.relation} {value}, true)"
 
     def describe(self) -> tuple:
-        """The input, the rule as text, and its value as lower limit, upper limit or recipe to avoid."""
+        """The input and its setting, the rule as text, and its value as lower limit, upper limit or recipe to avoid."""
+        setting = Setting(*json.loads(self.input)) if self.input.startswith("[") else None
+        name = " ".join(filter(None, setting)) if setting else self.input
         values = [self.value if self.relation == relation else None for relation in (">", "<=", "!=")]
-        return self.input, f"{self.input} {self.relation} {self.value!r}", *values
+        return name, *(setting or _NO_SETTING), f"{name} {self.relation} {self.value!r}", *values
 
 
 def _inside(rules: Sequence[Rule]) -> str:
@@ -62,13 +75,12 @@ def _count_slices(panels: DataFrame, cuts: Cuts, recipes: Sequence[str], least:
 
     ``lot_sums`` are the sums over a slice's lots of low², low × panels and panels².
     """
-    values = [
-        "string(NULL), double(NULL), string(NULL)",
-        *[f"'{name}', double({name}), NULL" for name in cuts],
-        *[f"'{name}', NULL, {name}" for name in recipes],
-    ]
+    others = ", ".join(["string(NULL), string(NULL)", *[f"{sql_string(name)}, {quoted(name)}" for name in recipes]])
+    long = panels.selectExpr("lot_id", "is_low", "explode(numbers) AS (input, value)").unionByName(
+        panels.selectExpr("lot_id", "is_low", f"stack({len(recipes) + 1}, {others}) AS (input, recipe)"),
+        allowMissingColumns=True,
+    )
     limits = literal_table(panels.sparkSession, cuts.items(), "input string, limits array<double>")
-    long = panels.selectExpr("lot_id", "is_low", f"stack({len(values)}, {', '.join(values)}) AS (input, value, recipe)")
     lot_sums = "array(sum(pow(n_low, 2)), sum(double(n_low) * n), sum(pow(n, 2))) AS lot_sums"
     return (
         lookup(long, limits, ["input"], salt=False)
@@ -93,37 +105,35 @@ def _candidates(name: str, slices: Sequence[Row], limits: Sequence[float]) -> It
 def _score_rules(slices: Sequence[Row], cuts: Cuts) -> Iterator[tuple[float, Rule, int, int]]:
     """Each rule's excess of low panels in standard errors, the rule, and how many panels it excludes and keeps."""
     [inside] = [row for row in slices if row.input is None]
-    share = inside.n_low / inside.n
     for name in sorted({row.input for row in slices} - {None}):
         own = [row for row in slices if row.input == name]
+        # A reading is compared among the panels that have it, so that its recipe's own effect is left out.
+        peers = own if name in cuts else [inside]
+        n_peers = sum(row.n for row in peers)
+        share = sum(row.n_low for row in peers) / n_peers
         # The panels of a lot tend to be low together, so the variance is taken over lots.
         squares = sum(low2 - 2 * share * cross + share**2 * n2 for low2, cross, n2 in (row.lot_sums for row in own))
         panel_variance = max(squares / sum(row.n for row in own), share * (1 - share))
         for rule, excluded in _candidates(name, own, cuts.get(name, ())):
             n, n_low = sum(row.n for row in excluded), sum(row.n_low for row in excluded)
-            if variance := panel_variance * n * (1 - n / inside.n):
+            if variance := panel_variance * n * (1 - n / n_peers):
                 yield (n_low - share * n) / math.sqrt(variance), rule, n, inside.n - n
 
 
-def learn_rules(
-    train: DataFrame,
-    numbers: Sequence[str],
-    recipes: Sequence[str],
-    max_rules: int = 5,
-    min_coverage: float = 0.3,
-    min_z: float = 3.5,
-) -> list[Rule]:
+def learn_rules(train: DataFrame, recipes: Sequence[str], min_coverage: float = 0.3, min_z: float = 3.5) -> list[Rule]:
     """Rules that exclude the ``is_low`` panels and together keep ``min_coverage`` of all, strongest first.
 
-    A rule is only taken if the panels it excludes are low more often by ``min_z`` standard errors.
+    ``train`` has a map of each panel's ``numbers`` and a column for each of the ``recipes``. Rules are
+    taken for as long as one excludes panels that are low more often by ``min_z`` standard errors.
     """
-    quantiles = readings(train, numbers).groupBy("sensor").agg(F.percentile_approx("reading", _CUT_QUANTILES))
-    cuts = {name: sorted({float(f"{value:.4g}") for value in values}) for name, values in sorted(quantiles.collect())}
+    values = train.selectExpr("explode(numbers)").where("value IS NOT NULL")
+    quantiles = collect_headings(values.groupBy("key").agg(F.percentile_approx("value", _CUT_QUANTILES)), "inputs")
+    cuts = {name: sorted({float(f"{value:.4g}") for value in values}) for name, values in quantiles}
     n_train = train.count()
     least_excluded = max(_MIN_EXCLUDED_SHARE * n_train, 1)
 
     rules = []
-    while n_train and len(rules) < max_rules:
+    while n_train:
         slices = _count_slices(train.where(_inside(rules)), cuts, recipes, least_excluded)
         worthwhile = [
             (z, rule)
@@ -143,7 +153,7 @@ def evaluate_rules(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     keep to all the rules.
     """
     steps = ["0, true, double(NULL)"] + [
-        f"{number}, {_inside(rules[:number])}, {'NULL' if rule.relation == '!=' else f'double({rule.input})'}"
+        f"{number}, {_inside(rules[:number])}, {'NULL' if rule.relation == '!=' else rule.tested()}"
         for number, rule in enumerate(rules, start=1)
     ]
     figures = [F.expr("avg(value) FILTER (WHERE in_window AND NOT is_low AND data_split = 'train') AS set_point")]
@@ -157,12 +167,14 @@ def evaluate_rules(panels: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .groupBy("rule_no")
         .agg(*figures)
     )
-    texts = [(0, None, "all panels", None, None, None)]
+    texts = [(0, None, *_NO_SETTING, "all panels", None, None, None)]
     texts += [(number, *rule.describe()) for number, rule in enumerate(rules, start=1)]
     return literal_table(panels.sparkSession, texts, _RULES).join(per_rule, "rule_no")
 
 
-def process_window_rules(spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START) -> DataFrame:
+def process_window_rules(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_PERIOD_START, cutoff: date = HISTORY_CUTOFF
+) -> DataFrame:
     """Propose limits and set points within which panels stay capable, checked on later panels."""
     plant = PlantTables(spark, data_dir)
     panels = (
@@ -175,7 +187,8 @@ def process_window_rules(spark: SparkSession, data_dir: str, test_from: date = T
             (F.col("cpk") < CAPABLE_CPK).alias("is_low"),
         )
     )
-    inputs = panel_inputs(panels, plant.logs(), plant.history(), plant.products())
-    rows = materialize(inputs.rows)
-    rules = learn_rules(rows.where("data_split = 'train'"), [*inputs.sensors, *inputs.waits], RECIPE_FACTORS)
-    return evaluate_rules(rows, rules)
+    rows = with_settings(with_lot_inputs(panels, plant.history(), plant.products(), cutoff), plant.logs())
+    waits = ", ".join(f"'{name}', double({quoted(name)})" for name in wait_columns(rows.columns))
+    numbers = f"map_concat(coalesce(settings, map()), map({waits})) AS numbers"
+    rows = materialize(rows.selectExpr("lot_id", "data_split", "is_low", *RECIPE_FACTORS, numbers))
+    return evaluate_rules(rows, learn_rules(rows.where("data_split = 'train'"), RECIPE_FACTORS))

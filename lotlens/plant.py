@@ -14,6 +14,9 @@ PROCESS_OPERATIONS = {
 }
 PROCESSES = tuple(PROCESS_OPERATIONS)
 
+# The processes whose set points differ by the recipe that a run logs.
+RECIPE_PROCESSES = ("plating",)
+
 STANDARD_ROUTE = tuple(range(10, 201, 10))
 LAST_OPERATION = STANDARD_ROUTE[-1]
 

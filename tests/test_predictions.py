@@ -15,6 +15,7 @@ from lotlens.models.predictions import (
 )
 from lotlens.models.process_window import evaluate_rules, learn_rules, process_window_rules
 from lotlens.operators.columns import literal_table
+from tests.builders import at, gauge_file, gauge_text, run, write_plant
 from tests.compare import defined_rows, rows_of
 
 
@@ -110,12 +111,12 @@ def window_panels(spark, is_low):
             split = "train" if lot < 200 else "test"
             rows.append((str(lot), split, known_temp, wait, film, bool(is_low(temp, film, luck))))
     schema = "lot_id string, data_split string, temp double, wait long, film string, is_low boolean"
-    return literal_table(spark, rows, schema)
+    return literal_table(spark, rows, schema).withColumn("numbers", F.expr("map('temp', temp, 'wait', wait)"))
 
 
 def test_planted_limits_are_found_and_hold_on_later_panels(spark):
     panels = window_panels(spark, lambda temp, film, _: temp > 180 or film == "c'")
-    rules = learn_rules(panels.where("data_split = 'train'"), ["temp", "wait"], ["film"])
+    rules = learn_rules(panels.where("data_split = 'train'"), ["film"])
     assert sorted(rules) == [("film", "!=", "c'"), ("temp", "<=", pytest.approx(180, abs=3))]
     shares = [share for _, share in rows_of(evaluate_rules(panels, rules), "rule_no", "test_capable_share")]
     assert shares == sorted(shares) and shares[0] < 0.6 and shares[-1] > 0.95
@@ -123,7 +124,21 @@ def test_planted_limits_are_found_and_hold_on_later_panels(spark):
 
 def test_lots_that_fail_by_chance_give_no_rule(spark):
     panels = window_panels(spark, lambda _, __, luck: luck < 0.2)
-    assert learn_rules(panels, ["temp", "wait"], ["film"]) == []
+    assert learn_rules(panels, ["film"]) == []
+
+
+def test_a_limit_planted_on_one_of_two_units_is_found_on_that_unit(spark, tmp_path):
+    rng, log, files = np.random.default_rng(11), [], []
+    for number, (first, second) in enumerate(rng.uniform([135, 145], [145, 155], (400, 2)).tolist()):
+        panel, day = f"L{number}0001", "2023-12-01" if number < 300 else "2024-01-10"
+        log += [run(panel, "ZONE1", "08:00", temp_c=first), run(panel, "ZONE2", "08:10", temp_c=second)]
+        distances = [11, 12, 13] if second > 153 else [4, 5, 6]
+        files.append(gauge_file(f"L{number}/F_0001.csv", gauge_text(distances), at("12:00", day)))
+    plant = write_plant(tmp_path, log_precure=log, measurement_files=files)
+    rules = sorted(process_window_rules(spark, plant).collect())
+    assert [(rule.process, rule.unit, rule.sensor) for rule in rules[1:]] == [("precure", "ZONE2", "temp_c")]
+    assert (rules[1].upper_limit, rules[1].set_point) == pytest.approx((153, 149), abs=0.5)
+    assert rules[0].test_capable_share < 0.9 < 0.95 < rules[1].test_capable_share
 
 
 def test_the_plants_window_raises_the_capable_share_of_later_panels(spark, large_dir):

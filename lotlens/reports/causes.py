@@ -21,6 +21,9 @@ from lotlens.workspace import materialize
 
 MIN_PAIRS = 3
 
+# A run is stuck if it takes more than this many times its unit's median.
+STUCK_RUN_FACTOR = 5
+
 # The waits, in hours, at which a new band begins.
 WAIT_BANDS = (0, 1, 2, 4, 8, 12, 24, 48, 96)
 
@@ -62,47 +65,54 @@ def correlate_sensors(logs: Mapping[str, DataFrame], panels: DataFrame) -> DataF
     )
 
 
+def _rank_link(pairs: DataFrame, keys: Sequence[str], x: str, *aggregates: Column) -> DataFrame:
+    """Per group, Spearman's coefficient of ``x`` and ``shift``, and the shift either side of the ``median`` of ``x``.
+
+    However large a value of ``x`` is, it counts only by its rank.
+    """
+    pairs = materialize(pairs.select(*keys, x, F.round("shift", 9).alias("shift")))
+    medians = exact_quantiles(value_counts(pairs, keys, x), keys, x, {"median": 0.5})
+    ranked = with_mean_rank(pairs, keys, {"x_rank": x, "shift_rank": "shift"})
+    spearman = F.when(_can_correlate("x_rank", "shift_rank"), F.round(_correlation("x_rank", "shift_rank"), 6))
+    return (
+        lookup(ranked, medians, keys, salt=False)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            spearman.alias("rank_correlation"),
+            F.expr("max(median) AS median"),
+            F.expr(f"avg(shift) FILTER (WHERE {x} <= median) AS shift_short"),
+            F.expr(f"avg(shift) FILTER (WHERE {x} > median) AS shift_long"),
+            *aggregates,
+        )
+    )
+
+
 def correlate_dwell_times(logs: Mapping[str, DataFrame], panels: DataFrame) -> DataFrame:
-    """Per process and unit, the straight-line link from the minutes that a first run took to the panel's mean.
+    """Per process and unit, the rank link from the time that a first run took to the panel's mean shift.
 
-    A first run that lacks a time or does not end after its start gives no pair; no rerun stands in for it.
+    ``n_stuck`` counts the runs that took far longer than usual. A first run that lacks a time or
+    does not end after its start gives no pair; no rerun stands in for it.
     """
 
     def timed_runs(log: DataFrame) -> DataFrame:
         return panel_runs(log).select("material_id", "unit", "st_time", "end_time")
 
-    return (
+    pairs = (
         first_rows(stack_logs(logs, timed_runs), ["material_id", "process", "unit"], ["st_time", "end_time"])
         .where("end_time > st_time")
-        .withColumn("minutes", seconds_between("st_time", "end_time") / 60)
+        .withColumn("seconds", seconds_between("st_time", "end_time"))
         .join(panels.selectExpr("material_id", "mean AS shift"), "material_id")
-        .groupBy("process", "unit")
-        .agg(F.count("*").alias("n"), F.avg("minutes").alias("mean_minutes"), *_line_to_shift("minutes"))
     )
+    n_stuck = F.expr(f"count_if(seconds > {STUCK_RUN_FACTOR} * median) AS n_stuck")
+    return _rank_link(pairs, ["process", "unit"], "seconds", n_stuck).withColumnRenamed("median", "median_seconds")
 
 
 def correlate_waits(waits: DataFrame, lots: DataFrame) -> DataFrame:
     """Per operation, Spearman's coefficient of wait and lot shift, and the shift either side of the median wait."""
-    shifts = lots.selectExpr("lot_id", "round(mean, 9) AS shift")
-    pairs = waits.where("wait_seconds IS NOT NULL").join(shifts, "lot_id")
-    pairs = materialize(pairs.select("op_no", "wait_seconds", "shift"))
-
-    operation = ["op_no"]
-    wait_counts = value_counts(pairs, operation, "wait_seconds")
-    medians = exact_quantiles(wait_counts, operation, "wait_seconds", {"median": 0.5})
-    ranked = with_mean_rank(pairs, operation, {"wait_rank": "wait_seconds", "shift_rank": "shift"})
-    spearman = F.when(_can_correlate("wait_rank", "shift_rank"), F.round(_correlation("wait_rank", "shift_rank"), 6))
-    return (
-        lookup(ranked, medians, operation, salt=False)
-        .groupBy("op_no")
-        .agg(
-            F.count("*").alias("n_lots"),
-            spearman.alias("rank_correlation"),
-            F.expr("max(median) AS median_wait_seconds"),
-            F.expr("avg(shift) FILTER (WHERE wait_seconds <= median) AS shift_short"),
-            F.expr("avg(shift) FILTER (WHERE wait_seconds > median) AS shift_long"),
-        )
-    )
+    pairs = waits.where("wait_seconds IS NOT NULL").join(lots.selectExpr("lot_id", "mean AS shift"), "lot_id")
+    linked = _rank_link(pairs, ["op_no"], "wait_seconds")
+    return linked.withColumnsRenamed({"n": "n_lots", "median": "median_wait_seconds"})
 
 
 def compare_wait_bands(
@@ -131,57 +141,61 @@ def compare_wait_bands(
     )
 
 
-def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
-    """Each machine's panels against those of the process's other machines, by Welch's t.
+def _outcomes(capable_cpk: float) -> list[Column]:
+    """Aggregates over panels: how many are measured and how many low, and the mean and spread of their shifts."""
+    return [
+        F.count("mean").alias("n"),
+        F.count_if(F.col("cpk") < capable_cpk).alias("n_low"),
+        F.avg("mean").alias("mean"),
+        F.expr("var_pop(mean) * count(mean) AS m2"),
+    ]
+
+
+def _against_others(groups: DataFrame, processes: DataFrame) -> DataFrame:
+    """Compare each group's :func:`_outcomes` with those of its process's other panels, by Welch's t.
 
-    The others' figures are the process's with the machine's own taken out, so machines are never paired.
+    The others' figures are the process's with the group's own taken out, so groups are never paired.
     """
-    machines = materialize(
-        visits.join(panels, "material_id")
-        .groupBy("process", "eqp_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("cpk") < capable_cpk).alias("n_low"),
-            F.avg("mean").alias("mean"),
-            F.expr("var_pop(mean) * count(*) AS m2"),
-        )
+    remainder = F.expr("all_m2 - m2 - pow(mean - others_shift, 2) * n * n_others / all_n")
+    error = F.expr("sqrt(try_divide(m2, n * (n - 1D)) + try_divide(others_m2, n_others * (n_others - 1D)))")
+    return (
+        lookup(groups, processes, ["process"], salt=False)
+        .withColumn("n_others", F.expr("zeroifnull(all_n) - n"))
+        .withColumn("others_shift", F.expr("all_mean + try_divide(zeroifnull(n * (all_mean - mean)), n_others)"))
+        .withColumn("others_m2", F.when(remainder > _CANCELLED_SHARE * F.col("all_m2"), remainder).otherwise(0.0))
+        .withColumn("difference", F.expr("mean - others_shift"))
+        .withColumn("t_value", F.when(error >= _NEGLIGIBLE, F.try_divide("difference", error)))
+        .withColumnRenamed("mean", "mean_shift")
     )
+
+
+def compare_machines(visits: DataFrame, panels: DataFrame, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
+    """Each machine's panels against those of the process's other machines, by Welch's t."""
+    machines = materialize(visits.join(panels, "material_id").groupBy("process", "eqp_id").agg(*_outcomes(capable_cpk)))
     processes = machines.groupBy("process").agg(
         F.sum("n").alias("all_n"), pooled_mean().alias("all_mean"), (F.sum("m2") + between_groups()).alias("all_m2")
     )
-    remainder = F.expr("all_m2 - m2 - pow(mean - others_shift, 2) * n * n_others / all_n")
-    error = F.expr("sqrt(try_divide(m2 / n, n - 1) + try_divide(others_m2, n_others * (n_others - 1D)))")
-    return (
-        lookup(machines, processes, ["process"], salt=False)
-        .withColumn("n_others", F.expr("all_n - n"))
-        .withColumn("others_shift", F.expr("all_mean + try_divide(n * (all_mean - mean), n_others)"))
-        .withColumn("others_m2", F.when(remainder > _CANCELLED_SHARE * F.col("all_m2"), remainder).otherwise(0.0))
-        .withColumn("t_value", F.when(error >= _NEGLIGIBLE, F.try_divide(F.expr("mean - others_shift"), error)))
-        .withColumnsRenamed({"n": "n_panels", "mean": "mean_shift"})
-        .select("process", "eqp_id", "n_panels", "n_low", "mean_shift", "n_others", "others_shift", "t_value")
+    return _against_others(machines, processes).selectExpr(
+        "process", "eqp_id", "n AS n_panels", "n_low", "mean_shift", "n_others", "others_shift", "t_value"
     )
 
 
 def compare_alarms(logs: Mapping[str, DataFrame], panels: DataFrame, capable_cpk: float = CAPABLE_CPK) -> DataFrame:
-    """Per process and alarm code, the panels that met it and how those of them that were measured turned out."""
-    alarmed = (
+    """Per process and alarm code, the measured panels that met it against the process's panels that did not."""
+    codes = F.array_append(F.regexp_extract_all(F.coalesce("alarm_text", F.lit("")), F.lit(ALARM_CODE)), "")
+    # Every panel of a process meets the empty code, whose figures are therefore those of the process.
+    outcomes = materialize(
         logged_panels(logs, "alarm_text")
-        .where("alarm_text IS NOT NULL")
-        .withColumn("alarm_code", F.explode(F.regexp_extract_all("alarm_text", F.lit(ALARM_CODE))))
-        .select("process", "material_id", "alarm_code")
+        .select("process", "material_id", F.explode(codes).alias("alarm_code"))
         .distinct()
-    )
-    return (
-        alarmed.join(panels, "material_id", "left")
+        .join(panels, "material_id", "left")
         .groupBy("process", "alarm_code")
-        .agg(
-            F.count("*").alias("n_panels"),
-            F.count("mean").alias("n_measured"),
-            F.count_if(F.col("cpk") < capable_cpk).alias("n_low"),
-            F.avg("mean").alias("mean_shift"),
-            F.expr("sqrt(try_divide(var_samp(mean), count(mean))) AS standard_error"),
-        )
+        .agg(F.count("*").alias("n_panels"), *_outcomes(capable_cpk))
     )
+    processes = outcomes.where("alarm_code = ''").selectExpr("process", "n all_n", "mean all_mean", "m2 all_m2")
+    own = ("process", "alarm_code", "n_panels", "n AS n_measured", "n_low", "mean_shift")
+    compared = _against_others(outcomes.where("alarm_code != ''"), processes)
+    return compared.selectExpr(*own, "n_others", "others_shift", "difference", "t_value")
 
 
 def sensor_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,10 +210,10 @@ def dwell_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_dwell_times(plant.logs(), panel_capability(plant.gauge_files()))
 
 
-def wait_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_quality_correlation(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Find the operations where a longer wait goes with a larger shift."""
     plant = PlantTables(spark, data_dir)
-    return correlate_waits(operation_waits(plant.history()), summarise_lots(plant.gauge_files()))
+    return correlate_waits(operation_waits(plant.history(), cutoff), summarise_lots(plant.gauge_files()))
 
 
 def capability_by_wait_band(

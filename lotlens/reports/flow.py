@@ -12,7 +12,7 @@ from lotlens.operators.running import previous, with_running
 from lotlens.plans.context import with_product
 from lotlens.plans.history import events, is_completion, is_start, operation_starts
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import HISTORY_CUTOFF, HOLD, LAST_OPERATION, RELEASE
+from lotlens.plant import HISTORY_CUTOFF, HOLD, LAST_OPERATION, RELEASE, START
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
 
@@ -106,11 +106,20 @@ def queues_at_midnight(waits: DataFrame) -> DataFrame:
 
 
 def pair_holds(history: DataFrame) -> DataFrame:
-    """Each distinct hold with the lot's next release, which is null while the hold is open."""
+    """Each distinct hold, when it ended, and whether it was ``ended_by`` a ``release`` or a ``restart``.
+
+    A hold ends with the next release at its operation, unless the lot starts work before that: then
+    its release was never keyed in. Both columns are null while a hold is open.
+    """
     holds = events(history, kinds=[HOLD]).selectExpr("lot_id", "op_no", "event_time AS held_at").distinct()
-    releases = events(history, kinds=[RELEASE]).selectExpr("lot_id", "event_time AS released_at")
-    paired = asof_join(holds, releases, ["lot_id"], "held_at", "released_at", strict=False, forward=True)
-    return paired.withColumn("hold_seconds", whole_seconds_between("held_at", "released_at"))
+    releases = events(history, kinds=[RELEASE]).selectExpr("lot_id", "op_no", "event_time AS released_at")
+    starts = events(history, kinds=[START]).selectExpr("lot_id", "event_time AS restarted_at")
+    released = asof_join(holds, releases, ["lot_id", "op_no"], "held_at", "released_at", strict=False, forward=True)
+    paired = asof_join(materialize(released), starts, ["lot_id"], "held_at", "restarted_at", forward=True)
+    ended_at = F.least("released_at", "restarted_at")
+    ended_by = F.when(F.col("released_at") == ended_at, "release").when(ended_at.isNotNull(), "restart")
+    ending = {"ended_at": ended_at, "ended_by": ended_by, "hold_seconds": whole_seconds_between("held_at", ended_at)}
+    return paired.withColumns(ending).drop("released_at", "restarted_at")
 
 
 def queue_time_summary(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:

@@ -105,21 +105,28 @@ def weekly_capability(files: DataFrame, products: DataFrame, weeks: int = 4, lim
 
 
 def compare_gauges(files: DataFrame, products: DataFrame) -> DataFrame:
-    """Per week and gauge, its ``bias``: how far its distances lie above those of the same products that week."""
+    """Per week and gauge, its ``bias``: how far it reads above the median gauge on the same products that week.
+
+    Only ``n_compared`` distances count: those of a listed product that another named gauge measured
+    too. Without any, the bias is null. Of just two gauges, each is given half of their difference.
+    """
     split = split_files(files).withColumns({"gauge": first_value(GAUGE_FIELD), "week_start": week_start("modified_at")})
     gauge_week, product_week = ["week_start", "gauge"], ["week_start", "product_size"]
     lots = pool(summarise_split(split), [*gauge_week, "lot_id"], F.expr("count_if(n > 0) AS n_files"))
     n_files = F.expr("sum(n_files) AS n_files")
     parts = materialize(pool(with_product(lots, products), [*gauge_week, "product_size"], n_files))
-    expected = parts.groupBy(*product_week).agg(pooled_mean().alias("expected"))
+    peers = parts.dropna(subset=["gauge", "product_size"]).groupBy(*product_week)
+    expected = peers.agg(F.expr("if(count(*) > 1, median(mean), NULL) AS expected"))
     return (
         lookup(parts, expected, product_week, salt=False)
+        .withColumn("compared", F.expr("if(gauge IS NULL OR expected IS NULL, 0, n)"))
         .groupBy(*gauge_week)
         .agg(
             n_files,
             F.expr("sum(n) AS n"),
             pooled_mean().alias("mean"),
-            F.expr("sum(n * (mean - expected)) / sum(n) AS bias"),
+            F.expr("sum(compared) AS n_compared"),
+            F.expr("try_divide(sum(compared * (mean - expected)), sum(compared)) AS bias"),
         )
     )
 

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotlens.functions.paths import lot_of_file
 from lotlens.functions.text import quoted
 from lotlens.operators.columns import conform, count_filled
 from lotlens.operators.joins import lookup
@@ -62,16 +61,10 @@ def waits_by_lot(waits: DataFrame, operations: Iterable[int] | None = None) -> D
 
 
 def with_product(summaries: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``product_size`` to rows already aggregated by lot or panel. Unlisted lots share the null product."""
+    """Add ``product_size`` to parsed or aggregated rows. Unlisted lots share the null product."""
     return lookup(summaries, products.select("lot_id", "product_size"), ["lot_id"], salt=False)
 
 
-def files_with_product(files: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``lot_id`` and ``product_size`` to raw gauge files, of which one lot may have a great many."""
-    with_lot = files.withColumn("lot_id", lot_of_file("file_path"))
-    return lookup(with_lot, products.select("lot_id", "product_size"), ["lot_id"])
-
-
 def attach_lots(scored_files: DataFrame, products: DataFrame, lot_waits: DataFrame) -> DataFrame:
     """Give every scored file its lot's attributes and waits, however many files the lot has."""
     lots = products.select("lot_id", *PRODUCT_ATTRIBUTES).join(lot_waits, "lot_id", "full")
@@ -166,7 +159,7 @@ def default_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes_or_defaults(plant.requests().select("material_id", "lot_id").distinct(), plant.products())
 
 
-def positional_panel_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def positional_panel_waits(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Hand waits to panels by row position, to reconcile earlier reports with the panel context."""
     plant = PlantTables(spark, data_dir)
-    return waits_by_position(plant.gauge_files(), plant.history())
+    return waits_by_position(plant.gauge_files(), plant.history(), cutoff=cutoff)

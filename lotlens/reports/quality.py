@@ -1,6 +1,7 @@
 """Capability by lot, product and recipe, and where a product's variation comes from."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from lotlens.functions.moments import between_groups, capability, is_over, poole
 from lotlens.operators.joins import lookup
 from lotlens.operators.ranks import exact_quantiles, value_counts
 from lotlens.plans.capability import panel_capability, pool, summarise_panels
-from lotlens.plans.context import files_with_product, with_product
+from lotlens.plans.context import with_product
 from lotlens.plans.waits import operation_waits
-from lotlens.plant import RECIPE_FACTORS, UPPER_LIMIT
+from lotlens.plant import HISTORY_CUTOFF, RECIPE_FACTORS, UPPER_LIMIT
 from lotlens.sources.gauge_files import file_pairs, split_files, with_distances
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
@@ -82,11 +83,16 @@ def least_capable_panels(panels: DataFrame, products: DataFrame, waits: DataFram
     )
 
 
+def product_points(files: DataFrame, products: DataFrame) -> DataFrame:
+    """Every distance with its point, panel and product. Files are parsed first, so their bytes enter no join."""
+    pairs = file_pairs(split_files(files)).where("distance IS NOT NULL")
+    return with_product(pairs, products).select("product_size", "point_name", "material_id", "distance")
+
+
 def profile_points(files: DataFrame, products: DataFrame, limit: float = UPPER_LIMIT) -> DataFrame:
     """The distances at each measuring point of each product, with their exact median."""
     point = ["product_size", "point_name"]
-    pairs = file_pairs(split_files(files_with_product(files, products))).where("distance IS NOT NULL")
-    measured = materialize(pairs.select(*point, "material_id", "distance"))
+    measured = materialize(product_points(files, products))
     panels = measured.groupBy(*point).agg(F.count_distinct("material_id").alias("n_panels"))
 
     counts = materialize(value_counts(measured, point, "distance"))
@@ -136,7 +142,7 @@ def percentile_capability(
     files: DataFrame, products: DataFrame, limit: float = UPPER_LIMIT, accuracy: int = 20_000
 ) -> DataFrame:
     """Each product's Cpk from quantile sketches, which are off by at most ``n / accuracy`` places."""
-    per_file = with_distances(split_files(files_with_product(files, products)))
+    per_file = with_product(with_distances(split_files(files)).select("lot_id", "distances"), products)
     estimates = F.percentile_approx("distance", list(CAPABILITY_QUANTILES.values()), accuracy)
     return (
         per_file.selectExpr("product_size", "explode_outer(distances) AS distance")
@@ -159,11 +165,13 @@ def capability_by_recipe(spark: SparkSession, data_dir: str, limit: float = UPPE
     return capability_by_factors(summarise_panels(plant.gauge_files(), limit), plant.products(), limit=limit)
 
 
-def worst_panels_per_product(spark: SparkSession, data_dir: str, limit: float = UPPER_LIMIT) -> DataFrame:
+def worst_panels_per_product(
+    spark: SparkSession, data_dir: str, limit: float = UPPER_LIMIT, cutoff: date = HISTORY_CUTOFF
+) -> DataFrame:
     """List each product's ten least capable panels, with the longest wait of their lot."""
     plant = PlantTables(spark, data_dir)
     panels = panel_capability(plant.gauge_files(), limit)
-    return least_capable_panels(panels, plant.products(), operation_waits(plant.history()))
+    return least_capable_panels(panels, plant.products(), operation_waits(plant.history(), cutoff))
 
 
 def point_shift_profile(spark: SparkSession, data_dir: str, limit: float = UPPER_LIMIT) -> DataFrame:

@@ -8,6 +8,7 @@ from lotlens.catalog import JOBS
 from lotlens.operators.joins import join_side_by_side
 from lotlens.plans.capability import summarise_files
 from lotlens.plans.widen import widen_to_units
+from lotlens.reports.quality import percentile_capability, product_points
 from lotlens.sources.tables import PlantTables
 
 
@@ -42,6 +43,13 @@ def test_files_are_split_and_parsed_once_without_a_shuffle(spark, small_dir, pla
     assert (plan.count("ArrowEvalPython"), plan.count("RLIKE"), plan.count("Exchange")) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("report", [product_points, percentile_capability])
+def test_file_bytes_are_parsed_before_any_shuffle(spark, small_dir, plan_of, report):
+    files = spark.read.parquet(f"{small_dir}/measurement_files.parquet")
+    plan = plan_of(report(files, PlantTables(spark, small_dir).products()))
+    assert "Join" in plan and "Exchange" not in plan.partition("ArrowEvalPython")[2].partition("FileScan")[0]
+
+
 def test_widening_takes_no_more_shuffles_for_more_units(spark, small_dir, plan_of):
     plant = PlantTables(spark, small_dir)
     plans = [

@@ -2,13 +2,15 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.text import quoted
+from lotlens.operators.joins import lookup
 from lotlens.sources import filesystem
-from lotlens.workspace import concurrently
+from lotlens.workspace import concurrently, stage
 
 logger = logging.getLogger(__name__)
 
@@ -45,10 +47,12 @@ def require_replaceable(spark: SparkSession, path: str, own_files: str = _TABLE_
         raise OccupiedPathError(f"{path} holds files that are not an earlier result; choose another output folder")
 
 
-def overwrite(frame: DataFrame, path: str) -> None:
+def overwrite(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``frame`` in place of an earlier result at ``path``, with the marker that :func:`is_finished` needs."""
-    require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    own_files = ",".join([_TABLE_FILES.strip("{}"), *[f"{column}=*" for column in partition_by]])
+    require_replaceable(frame.sparkSession, path, f"{{{own_files}}}")
+    writer = frame.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -63,6 +67,18 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return concurrently(spark, lambda name: write_table(tables[name], paths[name]), tables)
 
 
+def add_rows(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table at ``path`` does not have yet. Stored rows are never touched."""
+    spark = frame.sparkSession
+    require_replaceable(spark, path)
+    if not filesystem.holds_only(spark, path, "{_*,.*}"):
+        known = spark.read.parquet(path).select(*map(quoted, keys)).distinct()
+        frame = stage(lookup(frame, known, keys, "left_anti", salt=False))
+        if frame.isEmpty():
+            return
+    frame.write.parquet(path, mode="append")
+
+
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Every table found in ``folder``, in name order. A half-written one is an error."""
 

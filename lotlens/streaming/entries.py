@@ -31,22 +31,27 @@ _CLOCK = "clock timestamp_ntz"
 _ALERT = "lot_id string, op_no int, comp_time timestamp_ntz, resumed_at timestamp_ntz"
 
 
-def track_waits(history: DataFrame, folder: str) -> StreamJob:
-    """Keep every lot's waits current, and append entries without a usable time to a table of rejects."""
+def track_waits(history: DataFrame, folder: str, n_buckets: int = 16) -> StreamJob:
+    """Keep every lot's waits current, and append entries without a usable time to a table of rejects.
+
+    Events are stored in ``n_buckets`` by lot, and a batch reads only those of its own lots. The
+    number must stay the same for the life of ``folder``.
+    """
     spark, event = history.sparkSession, StructType.fromDDL(_EVENT)
-    seen, rejects = VersionedTable(spark, f"{folder}/events"), VersionedTable(spark, f"{folder}/rejected_entries")
+    seen = VersionedTable(spark, f"{folder}/events", bucket_by="lot_id", n_buckets=n_buckets)
+    rejects = VersionedTable(spark, f"{folder}/rejected_entries")
     waits = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, events(batch).select(event.names))
         new = seen.changes(batch_id, event)
         is_recent = F.col("event_time") >= instant(new.agg(F.min("event_time")).first()[0])
-        known = seen.read(event)
+        known = seen.read_for(new, event)
         # Of what lies before the batch, only each lot's latest completion can be part of a revised wait.
         earlier = known.where(~is_recent & is_completion()).groupBy("lot_id", "kind")
         latest = earlier.agg(F.max("event_time").alias("event_time"))
         relevant = known.where(is_recent).unionByName(latest, allowMissingColumns=True)
-        waits.write(batch_id, waits_between(keep_keys(relevant, new, ["lot_id"])))
+        waits.write(batch_id, waits_between(relevant))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         together(spark, lambda: revise(batch, batch_id), lambda: rejects.write(batch_id, untimed_entries(batch)))

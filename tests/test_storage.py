@@ -22,7 +22,7 @@ from lotlens.sources.stages import (
 )
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
-from lotlens.workspace import materialize, new_folder, shared_folder
+from lotlens.workspace import materialize, new_folder, scratch, shared_folder
 from tests.builders import at
 from tests.compare import rows_of
 
@@ -136,6 +136,22 @@ def test_merges_copy_only_their_own_batches_and_keep_removals(spark, tmp_path):
     assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_reading_for_one_key_opens_only_its_bucket(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), merge_every=2, bucket_by="key", n_buckets=4)
+    for version, keys in enumerate(["abcdefgh", "", "abcd"]):
+        table.write(version, pairs(spark, *[(key, version) for key in keys]))
+    found = table.read_for(pairs(spark, ("a", None)), pairs(spark).schema)
+    assert rows_of(found) == [("a", 0), ("a", 2)] and table.read().count() == 12
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+
+
+def test_scratch_tables_go_at_the_end_of_their_block(spark):
+    with scratch(spark) as store:
+        [file] = store(spark.range(0, 3, 1, 1)).inputFiles()
+        assert Path(file.removeprefix("file://")).exists()
+    assert not Path(file.removeprefix("file://")).exists() and Path(shared_folder(spark)).exists()
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(folder).glob("*/rdd-*"))

@@ -7,21 +7,31 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.catalog import JOBS
 from lotlens.plans.assemble import export_csv
 from lotlens.plans.full_run import STAGES, AnalysisRun, table_sizes
-from lotlens.plans.refresh import ContextStore, lots_changed_since
+from lotlens.plans.refresh import ContextStore, LoadOrderError
 from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
 from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
-from lotlens.sources.database import Database, read_keyed_tables
+from lotlens.sources.database import Database, KeysVia, read_keyed_tables
 from lotlens.sources.folders import WORKBOOK_PATTERN, read_folder
-from lotlens.sources.stages import write_table, write_tables
+from lotlens.sources.stages import add_rows, overwrite, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 from lotlens.streaming.live import LIVE_JOBS
+from lotlens.workspace import concurrently
+
+# What tells the rows of each input table apart. In a log, only the whole row does.
+_INGEST_KEYS = {
+    "requested_panels": ["material_id"],
+    "lot_products": ["lot_id"],
+    "measurement_files": ["file_path"],
+    "history_workbooks": ["file_path"],
+}
 
 
 def _process_and_value(text: str) -> tuple[str, str]:
@@ -45,19 +55,27 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         database = Database(args.jdbc_url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
         codes = {process: process for process in PROCESSES} | dict(args.code)
         requests = tables["requested_panels"] if args.requests else PlantTables(spark, args.data_dir).requests()
-        fetched = read_keyed_tables(database, args.table_template, list(codes.values()), requests)
+        fetched = read_keyed_tables(database, args.table_template, [*codes.values()], requests, keys_via=args.keys_via)
         tables |= {f"log_{process}": fetched[code] for process, code in codes.items()}
-    write_tables(spark, {f"{name}.parquet": table for name, table in tables.items()}, args.data_dir)
-    print(f"wrote {', '.join(tables) or 'nothing'} to {args.data_dir}")
+
+    def store(name: str) -> None:
+        path = f"{args.data_dir}/{name}.parquet"
+        if args.replace:
+            overwrite(tables[name], path)
+        else:
+            add_rows(tables[name], path, _INGEST_KEYS.get(name, tables[name].columns))
+
+    concurrently(spark, store, tables)
+    print(f"{'replaced' if args.replace else 'added what is new to'} {', '.join(tables) or 'no table'}")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = AnalysisRun(PlantTables(spark, args.data_dir), args.output_dir, args.limit, args.cutoff, dict(args.label))
+    plant, labels = PlantTables(spark, args.data_dir), dict(args.label)
+    run = AnalysisRun(plant, args.output_dir, args.limit, args.cutoff, labels, args.traditional, args.sheet)
     tables = run.run(args.stop_after)
     if args.csv:
-        for stage, process in tables:
-            if stage in ("enriched", "combined"):
-                export_csv(tables[stage, process], f"{args.output_dir}/csv/{process}")
+        exports = {name: f"{args.output_dir}/csv{run.paths[name].removeprefix(args.output_dir)}" for name in tables}
+        concurrently(spark, lambda name: export_csv(tables[name], exports[name]), tables)
     table_sizes(tables).orderBy("stage", "process").show(len(tables))
 
 
@@ -74,14 +92,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     plant = PlantTables(spark, args.data_dir)
-    files, history, products = plant.gauge_files(), plant.history(), plant.products()
     store = ContextStore(spark, f"{args.output_dir}/context_loads", args.limit, args.cutoff)
-    if args.load == 1:
-        store.first_load(files, history, products)
-    elif store.table.has(args.load - 1):
-        store.refresh(args.load, lots_changed_since(args.since, files, history), files, history, products)
-    else:
-        raise SystemExit(f"load {args.load - 1} has to be finished before load {args.load}")
+    try:
+        store.load(args.load, plant.gauge_files(), plant.history(), plant.products())
+    except LoadOrderError as error:
+        raise SystemExit(str(error)) from error
     _show_or_export(store.read(), args.export)
 
 
@@ -123,12 +138,16 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as the login")
     ingest.add_argument("--table-template", default="LOG_{}", help="the log tables' name, with {} for the code")
     ingest.add_argument("--code", type=_process_and_value, action="append", default=[], metavar="PROCESS=CODE")
+    ingest.add_argument("--keys-via", choices=get_args(KeysVia), default="query", help="how ids reach the database")
+    ingest.add_argument("--replace", action="store_true", help="replace the tables instead of adding what is new")
     ingest.set_defaults(action=_ingest)
 
     analyse = commands.add_parser("analyse", help="build all analysis tables, resuming an unfinished run")
     analyse.add_argument("data_dir")
     analyse.add_argument("output_dir")
-    analyse.add_argument("--csv", action="store_true", help="export the enriched and combined tables as CSV too")
+    analyse.add_argument("--csv", action="store_true", help="export all tables as CSV too")
+    analyse.add_argument("--traditional", action="store_true", help="bare first-unit names, waits in sheet order")
+    analyse.add_argument("--sheet", help="read only the sheet of this name in every workbook")
     analyse.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     analyse.add_argument("--label", type=_process_and_value, action="append", default=[], metavar="PROCESS=LABEL")
 
@@ -142,8 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", help="keep a stored panel context current, one numbered load at a time")
     refresh.add_argument("data_dir")
     refresh.add_argument("output_dir")
-    refresh.add_argument("--load", type=int, default=1, help="the load's number; load 1 takes all lots")
-    refresh.add_argument("--since", type=date.fromisoformat, help="later loads take the lots changed from this day on")
+    refresh.add_argument("--load", type=int, default=1, help="the load's number; a later one takes the changed lots")
 
     follow = commands.add_parser("follow", help="run a streaming job on the files that were added to the tables")
     follow.add_argument("job", choices=LIVE_JOBS)
@@ -174,8 +192,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "run":
         for name in _job_settings(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys():
             parser.error(f"{args.job} takes no --{name}")
-    if args.command == "refresh" and (args.load == 1) != (args.since is None):
-        parser.error("load 1 takes no --since, and every later load needs it")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotlens").setLevel(logging.INFO)
     settings = {name: value for name, _, value in (setting.partition("=") for setting in args.conf)}

@@ -2,7 +2,7 @@ import pytest
 
 from lotlens.plans.assemble import combine, enrich, export_csv
 from lotlens.plans.context import build_context, on_standard_route, waits_by_position
-from lotlens.plans.refresh import ContextStore, touched_lots
+from lotlens.plans.refresh import ContextStore, LoadOrderError
 from lotlens.plans.waits import operation_waits, queue_times
 from lotlens.plans.widen import widen_log
 from tests.builders import at, entries, frame, gauge_file, gauge_text, run, write_plant
@@ -80,7 +80,7 @@ def test_refresh_replaces_touched_lots_only(spark, history, products, tmp_path):
 
     other_lot, new_lot = gauge_file("L2/F_0001.csv", gauge_text([5])), gauge_file("L3/F_0001.csv", gauge_text([6]))
     store = ContextStore(spark, str(tmp_path))
-    store.first_load(files(*FILES[:2], other_lot), history, products)
+    store.load(1, files(*FILES[:2], other_lot), history, products)
 
     # One file of L1 has become unusable. The file of L2 differs too, which only a recomputation would show.
     now = files(FILES[0], FILES[1] | {"file_bytes": b""}, other_lot | {"file_bytes": new_lot["file_bytes"]}, new_lot)
@@ -88,10 +88,12 @@ def test_refresh_replaces_touched_lots_only(spark, history, products, tmp_path):
     (tmp_path / "changes-0000000002" / "_temporary").mkdir(parents=True)
     assert store.read().count() == 3
     for _ in range(2):
-        store.refresh(2, touched_lots(files(new_lot), new_entries), now, history.union(new_entries), products)
+        store.load(2, now, history.union(new_entries), products)
         assert rows_of(store.read(), "material_id", "mean", "wait_85", "load_no") == [
             ("L10001", 2, 1800, 2),
             ("L20001", 5, None, 1),
             ("L30001", 6, None, 2),
         ]
     assert rows_of(on_standard_route(store.read()), "other_waits") == [(0,), (0,), (1,)]
+    with pytest.raises(LoadOrderError, match="other inputs or settings"):
+        store.load(1, now, history, products)

@@ -11,7 +11,7 @@ from lotlens.llm.frames import read_table
 from lotlens.llm.jaccard_join import drop_near_duplicates
 from lotlens.llm.mixing import document_draw, plan_mix, realise_mix
 from lotlens.llm.packing import pack_documents
-from lotlens.llm.pii import find_personal_data, fit_span_classifier, mask_personal_data
+from lotlens.llm.pii import fit_span_classifier, mask_personal_data
 from lotlens.llm.queries import is_held_out
 from lotlens.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from lotlens.llm.tokens import token_count
@@ -34,9 +34,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and correct ``n_chars`` where a text changes. Every other row stays as it is."""
-    found = find_personal_data(docs.select(*DOCUMENT_COLUMNS), fit_span_classifier(docs))
-    masked = mask_personal_data(found.withColumn("changed", F.array_size("spans") > 0))
-    return masked.withColumn("n_chars", F.expr("if(changed, length(text), n_chars)")).drop("changed")
+    masked = mask_personal_data(docs, fit_span_classifier(docs))
+    return masked.withColumn("n_chars", F.expr("if(masked, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """The start and end of consecutive runs of ``texts`` with about ``chunk_bytes`` each."""
+def chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """The start and end of consecutive runs of ``texts`` with about ``CHUNK_BYTES`` each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    return pairwise([0, *(np.flatnonzero(np.diff(ends // chunk_bytes)) + 1).tolist(), len(texts)])
+    yield from pairwise([0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(texts)])
+    # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def on_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.batches import chunk_bounds, offsets_of, whole_text
-from lotlens.llm.tokens import ENCODING_CHUNK_BYTES, Encoder, read_tokenizer
+from lotlens.llm.tokens import Encoder, read_tokenizer
 from lotlens.workspace import stage
 
 _FRAGMENT = ["doc_id", "doc_no", "doc_tokens", "start", "length", "ids"]
@@ -157,7 +157,7 @@ def _pack_task(fragments: Iterable[pa.RecordBatch], layout: Layout, is_repack: b
 def _tokenised(docs: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
     doc_no = TaskContext.get().partitionId() << _TASK_SHIFT
     for batch in docs:
-        for first, last in chunk_bounds(batch["text"], ENCODING_CHUNK_BYTES):
+        for first, last in chunk_bounds(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][first:last])
             lengths, ended = np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ended)]

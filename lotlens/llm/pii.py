@@ -6,7 +6,7 @@ each labeler is, and its soft labels train the logistic classifier that decides
 pass shuffles any text.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.batches import on_texts, whole_text
+from lotlens.llm.batches import on_texts
 from lotlens.llm.frames import restore, set_aside
 from lotlens.llm.logistic import fit_logistic, sigmoid
 from lotlens.llm.pii_labelers import LABELERS, Evidence, gather_evidence
-from lotlens.llm.pii_spans import KINDS, propose_spans
+from lotlens.llm.pii_spans import KINDS, Span, propose_spans
 
 # Before it has seen a corpus, the model takes each labeler to be right this often, and each kind of
 # candidate to be personal half of the time. Both beliefs weigh as much as this many spans.
@@ -50,6 +50,12 @@ class SpanClassifier:
         logit = sum(self.weights.get(name, 0.0) * value for name, value in _features(evidence).items())
         return float(sigmoid(self.intercept + logit))
 
+    def accept(self, text: str, threshold: float) -> dict[Span, float]:
+        """The base spans of ``text`` and the candidates that reach ``threshold``, with their scores."""
+        proposed = sorted(propose_spans(text), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+        scores = {span: self.score(gather_evidence(text, span)) for span in proposed}
+        return {span: score for span, score in scores.items() if span.base or score >= threshold}
+
 
 def _features(evidence: Evidence) -> dict[str, int]:
     return dict(zip(LABELERS, evidence.votes)) | dict.fromkeys([evidence.kind, *evidence.traits], 1)
@@ -120,9 +126,7 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: f
     """
 
     def spans_of(text: str) -> list[tuple]:
-        proposed = sorted(propose_spans(text), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
-        scored = [(span, classifier.score(gather_evidence(text, span))) for span in proposed]
-        return [(*span, score) for span, score in scored if span.base or score >= threshold]
+        return [(*span, score) for span, score in classifier.accept(text, threshold).items()]
 
     spans = on_texts(
         lambda texts: pa.array(list(map(spans_of, texts.to_pylist())), _SPANS),
@@ -132,24 +136,25 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: f
     return restore(set_aside(docs, spans=F.explode(F.array(spans))), docs, "spans")
 
 
-def _masked(text: str, spans: Sequence[Mapping]) -> str:
+def _masked(text: str, spans: Iterable[Span]) -> str | None:
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
-    return "".join([*parts, text[done:]])
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.start >= done:
+            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
+        done = max(done, span.end)
+    return "".join([*parts, text[done:]]) if parts else None
 
 
-def mask_personal_data(found: DataFrame) -> DataFrame:
-    """Replace the ``spans`` in each ``text`` by their kind, as in ``[EMAIL]``, and drop that column.
+def mask_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6) -> DataFrame:
+    """Replace the spans of :func:`find_personal_data` by their kind, as in ``[EMAIL]``, and add ``masked``.
 
-    Overlapping spans become one mark, named after the first. A text without spans, null included, stays as it is.
+    Overlapping spans become one mark, named after the first. A text without spans, null included,
+    stays as it is and is not ``masked``; only changed texts travel back from Python.
     """
 
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and _masked(text, own_spans) for text, own_spans in rows], pa.string())
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([_masked(text, classifier.accept(text, threshold)) for text in texts.to_pylist()], pa.string())
 
-    masked = F.arrow_udf(mask, "string")(F.when(F.array_size("spans") > 0, whole_text()), "spans")
-    return found.withColumn("text", F.coalesce(masked, "text")).drop("spans")
+    changed = on_texts(mask, "string")
+    rows = set_aside(docs, text=F.coalesce(changed, "text"), masked=changed.isNotNull())
+    return restore(rows, docs, "text", "masked")

@@ -17,8 +17,6 @@ from lotlens.llm.batches import chunk_bounds, offsets_of, raw_bytes, whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Texts are encoded in chunks of this size. The larger a chunk, the more of its words are repeats.
-ENCODING_CHUNK_BYTES = 8 << 20
 # A task forgets the words it has seen once they take this much memory.
 _CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
@@ -131,7 +129,7 @@ def token_count(tokenizer_path: str | None = None) -> Column:
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            chunks = (texts[start:end] for start, end in chunk_bounds(texts, ENCODING_CHUNK_BYTES))
+            chunks = (texts[start:end] for start, end in chunk_bounds(texts))
             yield pa.array(np.concatenate([np.diff(encoder.encode(chunk)[1]) for chunk in chunks]), pa.int64())
 
     return F.arrow_udf(count, "bigint")(whole_text())

@@ -171,8 +171,8 @@ def derive_records(records: DataFrame) -> DataFrame:
         return pa.concat_arrays([pa.array(list(map(_derive, chunk)), _DERIVED) for chunk in chunks])
 
     result_type = f"array<struct<{', '.join(f'{name}: string' for name in _TEXT_FIELDS)}, record: binary>>"
-    derived = F.arrow_udf(derive, result_type)(F.coalesce("record", F.lit(b"")))
-    rows = set_aside(records, derived=derived).selectExpr("*", "inline(derived)")
+    derived = F.inline(F.arrow_udf(derive, result_type)("response"))
+    rows = set_aside(records, response=F.coalesce("record", F.lit(b""))).select("*", derived)
     return restore(rows, records, *_TEXT_FIELDS, "record")
 
 

@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that is used twice appears twice under its id. Sources without any token go.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    mixed = realise_mix(docs, document_draw(), plan_mix(docs, token_count(), document_draw()))
+    mixed = realise_mix(docs, document_draw(), plan_mix(docs, token_count(spark), document_draw()))
     # The input partition breaks the last ties, so that even copies of one row are spread over tasks.
     mixed = mixed.withColumn("origin", F.spark_partition_id())
     return mixed.orderBy("position", document_draw(), "origin").select(*DOCUMENT_COLUMNS)

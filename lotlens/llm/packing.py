@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.batches import chunk_bounds, offsets_of, whole_text
-from lotlens.llm.tokens import Encoder, read_tokenizer
+from lotlens.llm.tokens import Encoder, shared_encoder
 from lotlens.workspace import stage
 
 _FRAGMENT = ["doc_id", "doc_no", "doc_tokens", "start", "length", "ids"]
@@ -181,10 +181,10 @@ def pack_documents(
     any other, and ``doc_no`` tells them apart. Other columns are not read. Pools follow the order and
     partitions of ``docs``, which also settle ties in length. An empty table gives no pieces.
     """
-    encoder = Encoder(read_tokenizer(tokenizer_path))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     packed = stage(
-        texts.mapInArrow(lambda rows: _pack_task(_tokenised(rows, encoder, end_id), layout, is_repack=False), _PIECE)
+        texts.mapInArrow(lambda rows: _pack_task(_tokenised(rows, encoder(), end_id), layout, is_repack=False), _PIECE)
     )
     repacked = stage(
         packed.where(F.col("step") == _NO_STEP)

@@ -39,7 +39,8 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 40) -> D
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every use of a document in a temperature mix of the sources that has as many tokens as the corpus."""
     docs = read_table(spark, data_dir, "documents")
-    weighed = stage(docs.select("doc_id", "source", token_count().alias("n_tokens"), document_draw().alias("draw")))
+    n_tokens, draw = token_count(spark).alias("n_tokens"), document_draw().alias("draw")
+    weighed = stage(docs.select("doc_id", "source", n_tokens, draw))
     return realise_mix(weighed, F.col("draw"), plan_mix(weighed, F.col("n_tokens"), F.col("draw"))).drop("draw")
 
 

@@ -1,23 +1,22 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once."""
+"""Token ids from a ``tokenizers`` file, with words that a worker has seen looked up instead of encoded."""
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from lotlens.llm.batches import chunk_bounds, offsets_of, raw_bytes, whole_text
+from lotlens.llm.batches import offsets_of, on_texts, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A task forgets the words it has seen once they take this much memory.
+# Once its words take this much memory, a worker forgets the later half of them, which are the rarer ones.
 _CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
@@ -94,7 +93,8 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct ``words``."""
         if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
-            self._known_words, self._known_ids = self._known_words[:0], self._known_ids[:0]
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
         found_at = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found_at[found_at >= 0]] = np.flatnonzero(found_at >= 0)
@@ -123,13 +123,19 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
-def token_count(tokenizer_path: str | None = None) -> Column:
-    """The number of ids in the whole ``text``; 0 for a null or empty one."""
-    encoder = Encoder(read_tokenizer(tokenizer_path))
+def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[], Encoder]:
+    """Gives a task its worker's :class:`Encoder`. Only the file is broadcast, and the encoder lives as long as that."""
+    state = spark.sparkContext.broadcast({"definition": read_tokenizer(tokenizer_path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in state.value:
+            state.value["encoder"] = Encoder(state.value["definition"])
+        return state.value["encoder"]
 
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            chunks = (texts[start:end] for start, end in chunk_bounds(texts))
-            yield pa.array(np.concatenate([np.diff(encoder.encode(chunk)[1]) for chunk in chunks]), pa.int64())
+    return encoder
 
-    return F.arrow_udf(count, "bigint")(whole_text())
+
+def token_count(spark: SparkSession, tokenizer_path: str | None = None) -> Column:
+    """The number of ids in the whole ``text``; 0 for a null or empty one."""
+    encoder = shared_encoder(spark, tokenizer_path)
+    return on_texts(lambda texts: pa.array(np.diff(encoder().encode(texts)[1])), "bigint")

@@ -20,7 +20,7 @@ from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
 from lotlens.sources.database import Database, KeysVia, read_keyed_tables
 from lotlens.sources.folders import WORKBOOK_PATTERN, read_folder
-from lotlens.sources.stages import add_rows, overwrite, write_table
+from lotlens.sources.stages import add_rows, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 from lotlens.streaming.live import LIVE_JOBS
 from lotlens.workspace import concurrently
@@ -59,14 +59,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         tables |= {f"log_{process}": fetched[code] for process, code in codes.items()}
 
     def store(name: str) -> None:
-        path = f"{args.data_dir}/{name}.parquet"
-        if args.replace:
-            overwrite(tables[name], path)
-        else:
-            add_rows(tables[name], path, _INGEST_KEYS.get(name, tables[name].columns))
+        add_rows(tables[name], f"{args.data_dir}/{name}.parquet", _INGEST_KEYS.get(name, tables[name].columns))
 
     concurrently(spark, store, tables)
-    print(f"{'replaced' if args.replace else 'added what is new to'} {', '.join(tables) or 'no table'}")
+    print(f"added what is new to {', '.join(tables) or 'no table'} in {args.data_dir}")
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,7 +135,6 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--table-template", default="LOG_{}", help="the log tables' name, with {} for the code")
     ingest.add_argument("--code", type=_process_and_value, action="append", default=[], metavar="PROCESS=CODE")
     ingest.add_argument("--keys-via", choices=get_args(KeysVia), default="query", help="how ids reach the database")
-    ingest.add_argument("--replace", action="store_true", help="replace the tables instead of adding what is new")
     ingest.set_defaults(action=_ingest)
 
     analyse = commands.add_parser("analyse", help="build all analysis tables, resuming an unfinished run")

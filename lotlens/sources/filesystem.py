@@ -1,5 +1,9 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -69,7 +73,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def remove(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder that this run made, with all that it holds."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is removed with all that it holds at the end of the block."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
-    system.delete(location, True)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)

@@ -68,13 +68,23 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
 
 
 def add_rows(frame: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose ``keys`` the table at ``path`` does not have yet. Stored rows are never touched."""
+    """Append the rows whose ``keys`` the table at ``path`` does not have yet.
+
+    Stored rows are never touched. A warning counts those that ``frame`` would change, bytes aside.
+    """
     spark = frame.sparkSession
     require_replaceable(spark, path)
     if not filesystem.holds_only(spark, path, "{_*,.*}"):
-        known = spark.read.parquet(path).select(*map(quoted, keys)).distinct()
-        frame = stage(lookup(frame, known, keys, "left_anti", salt=False))
-        if frame.isEmpty():
+        stored, offered = spark.read.parquet(path), stage(frame)
+
+        def unknown_by(names: Sequence[str]) -> DataFrame:
+            return lookup(offered, stored.select(*map(quoted, names)).distinct(), names, "left_anti", salt=False)
+
+        frame = unknown_by(keys)
+        n_new = frame.count()
+        if n_changed := unknown_by([name for name, kind in frame.dtypes if kind != "binary"]).count() - n_new:
+            logger.warning("%d row(s) differ from those stored in %s, which are kept", n_changed, path)
+        if not n_new:
             return
     frame.write.parquet(path, mode="append")
 

@@ -68,11 +68,8 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a :func:`stage` whose tables are removed at the end of the block, for steps that no result reads."""
-    folder = new_folder(spark, "scratch")
-    try:
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
         yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex[:12]}")
-    finally:
-        filesystem.remove(spark, folder)
 
 
 @contextmanager

@@ -15,7 +15,6 @@ from lotlens.llm.pii import fit_span_classifier, mask_personal_data
 from lotlens.llm.queries import is_held_out
 from lotlens.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from lotlens.llm.tokens import token_count
-from lotlens.sources.stages import write_table
 from lotlens.workspace import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -65,9 +64,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` in ``sf_dir``, with one table per stage in ``output_dir``."""
+    """Apply the stages to the ``documents`` in ``sf_dir``, with one table per stage in the unused ``output_dir``."""
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
-        docs = write_table(step(spark, docs, sf_dir), f"{output_dir}/{name}")
+        step(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
+        docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A task holds working arrays for about this much text at a time. A longer text is still taken whole.
 CHUNK_BYTES = 2 << 20
+# Spark's usual batches of text take tens of megabytes outside the heap, and as much again in the worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000k"}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -24,6 +26,7 @@ def chunk_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
     yield from pairwise([0, *(np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist(), len(texts)])
     # A worker outlives its task, and would otherwise keep the most memory that it ever needed.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def on_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm import signature_trees as trees
-from lotlens.llm.batches import chunk_bounds, whole_text
+from lotlens.llm.batches import SMALL_BATCHES, chunk_bounds, whole_text
 from lotlens.llm.components import connected_components
 from lotlens.llm.frames import restore, set_aside
 from lotlens.llm.shingles import shingle_hashes
@@ -39,7 +39,7 @@ _FAN_OUT = 16
 # The screen looks at this many times the share of shingles that a linked text may have to itself.
 _SCREEN_MARGIN = 1.45
 # Every step is stored, so its shuffle files can go as soon as it ends.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 _DIGEST = ["digest_1", "digest_2"]
 _BLOCK = "hub bigint, id bigint, bitmap binary, smallest bigint, largest bigint, reach bigint, slack bigint"
@@ -225,7 +225,7 @@ def _relabelled(nodes: DataFrame, merged: DataFrame) -> DataFrame:
 
 def _text_groups(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
     """Per distinct text, its ``n_shingles``, its ``component_id``, and whether it ``leads`` its component."""
-    with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _DROP_SHUFFLES):
+    with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _SETTINGS):
         sets = store(_shingle_sets(docs, width, percent))
         candidates = store(_candidates(sets, percent)).withColumn("component", F.col("node"))
 
@@ -289,7 +289,7 @@ def similar_pairs(
     Equal texts go by their smallest ``doc_id``. A family of n near copies has up to n(n - 1)/2 links,
     so prefer :func:`near_duplicate_groups`, whose rules apply, where components are enough.
     """
-    with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _DROP_SHUFFLES):
+    with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _SETTINGS):
         sets = store(_shingle_sets(docs, width, percent))
         candidates = store(_candidates(sets, percent)).withColumn("component", F.col("node"))
         tasks = _all_tasks(candidates, percent, block_shingles, store)

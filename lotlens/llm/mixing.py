@@ -16,10 +16,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlens.llm.batches import SMALL_BATCHES
 from lotlens.llm.frames import restore, set_aside
 from lotlens.operators.joins import lookup
 from lotlens.operators.running import Running, with_running
-from lotlens.workspace import stage
+from lotlens.workspace import session_settings, stage
 
 _BISECTIONS = 60
 # The last epoch's running total is taken in parallel over 2**16 stretches of its permutation.
@@ -113,7 +114,8 @@ def plan_mix(
     plan without sources.
     """
     n_tokens = F.greatest(n_tokens.cast("bigint"), F.lit(0))
-    weighed = stage(docs.select("source", draw.alias("draw"), n_tokens.alias("n_tokens")))
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        weighed = stage(docs.select("source", draw.alias("draw"), n_tokens.alias("n_tokens")))
     totals = stage(weighed.groupBy("source").agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
 
     # However many sources there are, n tokens allow fewer than sqrt(2n) different sizes.

@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.batches import chunk_bounds, offsets_of, whole_text
+from lotlens.llm.batches import SMALL_BATCHES, chunk_bounds, offsets_of, whole_text
 from lotlens.llm.tokens import Encoder, shared_encoder
-from lotlens.workspace import stage
+from lotlens.workspace import session_settings, stage
 
 _FRAGMENT = ["doc_id", "doc_no", "doc_tokens", "start", "length", "ids"]
 _PIECE = (
@@ -159,7 +159,7 @@ def _tokenised(docs: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) ->
     for batch in docs:
         for first, last in chunk_bounds(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][first:last])
-            lengths, ended = np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+            lengths, ended = np.diff(offsets) + 1, np.insert(ids.astype("<u4"), offsets[1:], end_id)
             buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ended)]
             contents = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
             numbers, doc_no = doc_no + np.arange(len(lengths)), doc_no + len(lengths)
@@ -183,9 +183,12 @@ def pack_documents(
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
-    packed = stage(
-        texts.mapInArrow(lambda rows: _pack_task(_tokenised(rows, encoder(), end_id), layout, is_repack=False), _PIECE)
-    )
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack_task(_tokenised(batches, encoder(), end_id), layout, is_repack=False)
+
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        packed = stage(texts.mapInArrow(pack, _PIECE))
     repacked = stage(
         packed.where(F.col("step") == _NO_STEP)
         .repartition(F.expr(f"shiftright(sequence_id, {_TASK_SHIFT}) div {_TASKS_PER_REPACK}"))

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlens.llm.batches import on_texts
+from lotlens.llm.batches import SMALL_BATCHES, on_texts
 from lotlens.llm.frames import restore, set_aside
 from lotlens.llm.logistic import fit_logistic, sigmoid
 from lotlens.llm.pii_labelers import LABELERS, Evidence, gather_evidence
 from lotlens.llm.pii_spans import KINDS, Span, propose_spans
+from lotlens.workspace import session_settings
 
 # Before it has seen a corpus, the model takes each labeler to be right this often, and each kind of
 # candidate to be personal half of the time. Both beliefs weigh as much as this many spans.
@@ -112,7 +113,8 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
         return pa.array([[evidence for evidence in patterns if any(evidence.votes)] for patterns in found], _EVIDENCE)
 
     evidence = on_texts(patterns_of, "array<struct<kind: string, votes: array<int>, traits: array<string>>>")
-    counted = sorted(docs.select(F.inline(evidence)).groupBy(*Evidence._fields).count().collect())
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        counted = sorted(docs.select(F.inline(evidence)).groupBy(*Evidence._fields).count().collect())
     return _train([Evidence(*row[:-1]) for row in counted], np.array([row[-1] for row in counted], float))
 
 

@@ -5,16 +5,20 @@ any set below one node with any set below another, so whole pairs of nodes can b
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from lotlens.llm.batches import offsets_of
+
 # The width of a bitmap. Spark's ``bitmap_or_agg``, which builds the levels above the tasks, has the same.
 BITMAP_BITS = 1 << 15
 # Inside a task, bitmaps are folded down to about this many bits per shingle of an average set.
 _BITS_PER_SHINGLE = 6
 _PAIRS_AT_ONCE = 2_048
+_SHINGLES_AT_ONCE = 1 << 18
 
 
 class Signatures(NamedTuple):
@@ -104,15 +108,15 @@ def traverse(members: pa.RecordBatch, percent: int, components: np.ndarray) -> I
 
 
 def whole_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by ``task`` so that no task is cut."""
+    """Regroup batches that are sorted by ``task`` into small runs of whole tasks."""
     held = []
     for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        tasks = rows["task"].to_numpy()
-        last_task = np.searchsorted(tasks, tasks[-1])
-        held = [rows[last_task:]]
-        if last_task:
-            yield rows[:last_task]
+        rows = pa.concat_batches([*held, batch]) if held else batch
+        task_starts = np.unique(rows["task"].to_numpy(), return_index=True)[1]
+        runs = offsets_of(rows["shingles"].value_lengths().to_numpy())[task_starts] // _SHINGLES_AT_ONCE
+        cuts = task_starts[np.unique(runs, return_index=True)[1]].tolist()
+        yield from (rows[start:end] for start, end in pairwise(cuts))
+        held = [rows[cuts[-1] :]]
     yield from held
 
 

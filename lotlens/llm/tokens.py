@@ -17,7 +17,7 @@ from lotlens.llm.batches import offsets_of, on_texts, raw_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Once its words take this much memory, a worker forgets the later half of them, which are the rarer ones.
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 28 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -55,8 +55,9 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._word_starts = _word_starts(json.loads(definition))
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -84,7 +85,8 @@ class Encoder:
         follows[::_WORDS_PER_CALL] = False
         runs = _strings(data, offsets[~follows]).to_pylist()
         ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, runs)])
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+        firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.ListArray.from_arrays(firsts.astype(np.int32), ids.astype(self._id_type))
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
@@ -116,11 +118,11 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
 
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Callable[[], Encoder]:

@@ -71,15 +71,19 @@ def stalls(lot_events: DataFrame, clock: datetime | None, patience: timedelta =
     return resumed.where(F.col("resumed_at").isNull() | (F.expr("resumed_at - comp_time") > interval(patience)))
 
 
-def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STALL_PATIENCE) -> StreamJob:
+def watch_for_stalls(
+    history: DataFrame, folder: str, patience: timedelta = STALL_PATIENCE, n_buckets: int = 16
+) -> StreamJob:
     """Keep a table of :func:`stalls`, by a clock that is the latest event time of any lot.
 
     A batch affects the lots that it names, and the silent ones whose patience it makes run out.
     The clock is stored after each batch, so that the next one can skip the files of older events.
+    Alerts are stored in a fixed ``n_buckets`` by lot, and a batch reads only those that it affects.
     """
     spark, event, alert = history.sparkSession, StructType.fromDDL(_EVENT), StructType.fromDDL(_ALERT)
     seen, clocks = VersionedTable(spark, f"{folder}/events"), VersionedTable(spark, f"{folder}/clocks")
-    alerts = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no", "comp_time"])
+    alert_keys = ["lot_id", "op_no", "comp_time"]
+    alerts = VersionedTable(spark, f"{folder}/table", alert_keys, bucket_by="lot_id", n_buckets=n_buckets)
     alert_events = f"stack(2, '{COMPLETION}', comp_time, '{START}', resumed_at) AS (kind, event_time)"
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +103,7 @@ def watch_for_stalls(history: DataFrame, folder: str, patience: timedelta = STAL
 
         # Before this point every completion has been judged, and its stored alert says all that matters.
         recent = keep_keys(known.where(time >= F.least(instant(earliest), was_due)), affected, ["lot_id"])
-        stored = keep_keys(alerts.read(alert, before=batch_id), affected, ["lot_id"])
+        stored = alerts.read_for(affected, alert, before=batch_id)
         relevant = recent.unionByName(stored.selectExpr("lot_id", "op_no", alert_events))
         together(
             spark,

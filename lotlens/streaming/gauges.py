@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.moments import capability
 from lotlens.functions.times import epoch_micros, instant, interval
-from lotlens.operators.joins import asof_join, keep_keys
+from lotlens.operators.joins import asof_join
 from lotlens.operators.reshape import first_rows
 from lotlens.plans.capability import file_capability, pool, summarise_files
 from lotlens.plans.context import with_product
@@ -74,16 +74,20 @@ def latest_pressings(scores: DataFrame, pressings: DataFrame, reach: timedelta =
 
 
 def pair_files_with_pressings(
-    files: DataFrame, lamination: DataFrame, folder: str, limit: float = UPPER_LIMIT
+    files: DataFrame, lamination: DataFrame, folder: str, limit: float = UPPER_LIMIT, n_buckets: int = 16
 ) -> StreamJob:
-    """Keep :func:`latest_pressings` current over two streams, rematching the panels that either one names."""
+    """Keep :func:`latest_pressings` current over two streams, rematching the panels that either one names.
+
+    Arrivals are stored in a fixed ``n_buckets`` by panel, and a batch reads only those of its own panels.
+    """
     spark = files.sparkSession
     scores = file_capability(summarise_files(files, limit), limit)
     scores = scores.select("file_path", "material_id", "modified_at", "mean", "cpk")
     pressings = panel_runs(finite_readings(lamination.where(F.col("unit_name") == PRESS_UNIT)))
     pressings = pressings.dropna(subset=["st_time", "press_mpa"]).select("material_id", *_PRESSING)
     arrivals = scores.unionByName(pressings, allowMissingColumns=True)
-    seen, joined = VersionedTable(spark, f"{folder}/arrivals"), VersionedTable(spark, f"{folder}/table", ["file_path"])
+    seen = VersionedTable(spark, f"{folder}/arrivals", bucket_by="material_id", n_buckets=n_buckets)
+    joined = VersionedTable(spark, f"{folder}/table", ["file_path"])
 
     def match(rows: DataFrame) -> DataFrame:
         file_rows = rows.where("file_path IS NOT NULL").select(scores.columns)
@@ -95,7 +99,7 @@ def pair_files_with_pressings(
         # Files saved before the batch's earliest row keep their match, so the scan skips the distant past.
         since = instant(new.selectExpr("min(coalesce(modified_at, st_time))").first()[0])
         is_relevant = (F.col("modified_at") >= since) | (F.col("st_time") >= since - interval(PRESSING_REACH))
-        joined.write(batch_id, match(keep_keys(seen.read(arrivals.schema).where(is_relevant), new, ["material_id"])))
+        joined.write(batch_id, match(seen.read_for(new, arrivals.schema).where(is_relevant)))
 
     schema = match(seen.read(arrivals.schema, before=0)).schema
     return StreamJob(arrivals.writeStream.foreachBatch(update), folder, lambda: joined.read(schema))

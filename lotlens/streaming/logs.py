@@ -9,14 +9,13 @@ from pyspark.sql.types import StructType
 
 from lotlens.functions.text import quoted
 from lotlens.functions.times import epoch_micros, hour_start, interval, time_block
-from lotlens.operators.joins import keep_keys
 from lotlens.plans.extract import of_requested_panels, tidy
 from lotlens.plans.runs import finite_readings, first_runs
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.jobs import StreamJob, upserting
 from lotlens.streaming.replay import Feed, replay
-from lotlens.workspace import cached, materialize, new_folder
+from lotlens.workspace import cached, new_folder, stage
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -82,15 +81,18 @@ def track_plating_hours(plating: DataFrame, folder: str) -> StreamJob:
     return upserting(hours, ["eqp_id", "hour_start"], folder)
 
 
-def track_sessions(log: DataFrame, sensor: str, folder: str, gap: timedelta = SESSION_GAP) -> StreamJob:
+def track_sessions(
+    log: DataFrame, sensor: str, folder: str, gap: timedelta = SESSION_GAP, n_buckets: int = 16
+) -> StreamJob:
     """Keep each machine's sessions: stretches in which no run starts more than ``gap`` after the last.
 
     Runs within one slot as long as ``gap`` always share a session, so a batch shrinks to such slots
     first. They are merged with the stored sessions, of which a machine has at most one per slot of
-    the calendar however many runs it logs. Only the sessions that changed are written.
+    the calendar however many runs it logs. Sessions are stored in a fixed ``n_buckets`` by machine;
+    a batch reads those of its own machines, and writes only the sessions that changed.
     """
-    table = VersionedTable(log.sparkSession, f"{folder}/table", ["eqp_id", "first_start"])
-    schema = StructType.fromDDL(_SESSION)
+    keys, schema = ["eqp_id", "first_start"], StructType.fromDDL(_SESSION)
+    table = VersionedTable(log.sparkSession, f"{folder}/table", keys, bucket_by="eqp_id", n_buckets=n_buckets)
     totals = [
         F.expr("min(first_start) AS first_start"),
         F.expr("max(last_start) AS last_start"),
@@ -102,8 +104,8 @@ def track_sessions(log: DataFrame, sensor: str, folder: str, gap: timedelta = SE
     reached = F.max("last_start").over(machine.rowsBetween(Window.unboundedPreceding, -1))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        slots = materialize(batch.groupBy("eqp_id", slot.alias("slot")).agg(*totals).drop("slot"))
-        stored = keep_keys(table.read(schema, before=batch_id), slots, ["eqp_id"]).selectExpr("*", "false AS is_new")
+        slots = stage(batch.groupBy("eqp_id", slot.alias("slot")).agg(*totals).drop("slot"))
+        stored = table.read_for(slots, schema, before=batch_id).selectExpr("*", "false AS is_new")
         changed = (
             stored.unionByName(slots)
             .withColumn("opens", F.col("first_start") - reached > interval(gap))

@@ -59,10 +59,14 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlantTables:
-    """Opens the input tables under one folder, checking each one's schema as it does."""
+    """Opens the input tables under one folder, checking each one's schema as it does.
+
+    A stream works off a backlog in batches of about ``batch_bytes``, so that a failure costs only one of them.
+    """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int = 8 << 30
 
     def log(self, process: str) -> DataFrame:
         """One row per run of a panel through a unit of one of the process's machines."""
@@ -124,7 +128,8 @@ class PlantTables:
     def _follow(self, name: str, required: Mapping[str, str]) -> DataFrame:
         if not filesystem.is_folder(self.spark, self._path(name)):
             raise NotADirectoryError(f"to be followed, {self._path(name)} must be a folder that files are added to")
-        return self.spark.readStream.schema(self._open(name, required).schema).parquet(self._path(name))
+        reader = self.spark.readStream.schema(self._open(name, required).schema)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self._path(name))
 
     def _open(self, name: str, required: Mapping[str, str]) -> DataFrame:
         table = self.spark.read.parquet(self._path(name))

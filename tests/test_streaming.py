@@ -170,6 +170,56 @@ def test_a_pressing_counts_whether_it_arrives_before_or_after_its_file(inbox, fo
     assert log.feed(job, tied, *columns) == [("L10001", "M1", 1), ("L10002", "B", 3)]
 
 
+@pytest.fixture
+def opened_buckets(monkeypatch):
+    """For every look at stored rows, the buckets that it reads besides the batch's own files."""
+    opened, read_for = [], VersionedTable.read_for
+
+    def watched(table, wanted, *args, **options):
+        rows = read_for(table, wanted, *args, **options)
+        opened.append({Path(file).parent.name for file in set(rows.inputFiles()) - set(wanted.inputFiles())})
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "read_for", watched)
+    return opened
+
+
+def test_a_batch_of_one_machine_reads_one_bucket_of_sessions(inbox, folder, opened_buckets):
+    log = inbox("log_circuit")
+    job = track_sessions(log.stream, "scale_ppm", folder)
+    log.feed(job, [run("P1", "A", "08:00", eqp_id=f"M{number}") for number in range(12)])
+    assert log.feed(job, [run("P2", "A", "08:10", eqp_id="M3")], "n_runs") == [(1,)] * 11 + [(2,)]
+    assert len(opened_buckets[-1]) == 1
+
+
+def test_a_batch_of_one_lot_reads_one_bucket_of_alerts(inbox, folder, opened_buckets):
+    history, restart = inbox("operation_history"), at("08:00")
+    job = watch_for_stalls(history.stream, folder)
+    stalled = [(f"L{number}", "COMP", 10, at("08:00", "2024-01-01")) for number in range(12)]
+    assert history.feed(job, entries(*stalled, ("L12", "OPST", 10, restart)), "resumed_at") == [(None,)] * 12
+    alerts = history.feed(job, entries(("L3", "OPST", 20, restart)), "lot_id", "resumed_at")
+    assert dict(alerts) == {lot: None for lot, *_ in stalled} | {"L3": restart}
+    assert len(opened_buckets[-1]) == 1
+
+
+def test_a_batch_of_one_panel_reads_one_bucket_of_pressings(inbox, folder, opened_buckets):
+    files, log = inbox("measurement_files"), inbox("log_lamination")
+    job = pair_files_with_pressings(files.stream, log.stream, folder)
+    log.feed(job, [run(f"L1{number:04d}", "PRESS", "08:00", press_mpa=number) for number in range(12)])
+    assert files.feed(job, [gauge_file("L1/F_0003.csv", gauge_text([5]))], "press_mpa") == [(3,)]
+    assert len(opened_buckets[-1]) == 1
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, folder):
+    for clock, temperature in [("09:00", 1), ("08:00", 2), ("10:00", 3)]:
+        log = frame(spark, "log_desmear", [run("P1", "ETCH", clock, temp_c=temperature)])
+        log.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log_desmear.parquet")
+    job = track_first_runs(PlantTables(spark, str(tmp_path), batch_bytes=1).arriving_log("desmear"), folder)
+    job.catch_up()
+    assert rows_of(job.result(), "temp_c") == [(2,)]
+    assert len(list(Path(folder, "checkpoint", "commits").glob("[0-9]*"))) == 3
+
+
 @pytest.mark.parametrize("direction", [1, -1], ids=["oldest first", "newest first"])
 @pytest.mark.parametrize(
     "build, name", [(track_waits, "stream_queue_times"), (watch_for_stalls, "stream_stalled_lots")]

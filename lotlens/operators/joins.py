@@ -1,5 +1,6 @@
 """Joins: lookups that survive hot keys, suffixed and many-way left joins, and the as-of join."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
@@ -22,10 +23,18 @@ _SALTS_PER_TASK = 8
 _MAX_FILTER_WORDS = 1 << 17
 
 
+def _n_bytes(size: str) -> float:
+    """A size as Spark's settings and plans write it, such as ``10MB``, ``-1`` or ``1.5 KiB``."""
+    number, unit = re.match(r"(-?[0-9.]+(?:e\+[0-9]+)?) ?([kmgtpe]?)", size.strip().lower()).groups()
+    return float(number) * 1024 ** "bkmgtpe".index(unit or "b")
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    spark = table.sparkSession
+    [plan], *_ = spark.sql("EXPLAIN COST SELECT * FROM {table}", table=table).collect()
+    estimate = re.search(r"Statistics\(sizeInBytes=([0-9][^,)]*)", plan)
+    return bool(estimate) and _n_bytes(estimate[1]) <= _n_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _n_tasks(frame: DataFrame) -> int:

@@ -12,12 +12,19 @@ from lotlens.operators.columns import SchemaError
 _CELL_VALUES = {"num_value": "double", "time_value": "timestamp_ntz", "text_value": "string"}
 
 
+def sort_key(order: Sequence[str]) -> str:
+    """SQL for a struct that holds the ``order`` columns and sorts by them, nulls last."""
+    fields = (f"{name} IS NULL AS _missing_{number}, {name}" for number, name in enumerate(map(quoted, order)))
+    return f"struct({', '.join(fields)})"
+
+
 def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per group, the ``order`` columns of the one row that sorts first by them, nulls last.
 
     A hot group shrinks to one row per task before the shuffle. Further ``aggregates`` of the group
     can be computed along with it, and ``frame`` may be a stream.
     """
+    first = f"min({sort_key(order)}) AS _first"
     keys, order = list(map(quoted, keys)), list(map(quoted, order))
     # Ids share their first characters, so a leading hash settles far more of a sort's comparisons.
     hashed = frame.withColumn("_group_hash", F.xxhash64(*keys))
@@ -26,8 +33,7 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *agg
         in_order = Window.partitionBy("_group_hash", *keys).orderBy(*map(F.asc_nulls_last, order))
         return hashed.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").selectExpr(*keys, *order)
 
-    fields = ", ".join(f"{name} IS NULL AS _missing_{i}, {name}" for i, name in enumerate(order))
-    grouped = hashed.groupBy("_group_hash", *keys).agg(F.expr(f"min(struct({fields})) AS _first"), *aggregates)
+    grouped = hashed.groupBy("_group_hash", *keys).agg(F.expr(first), *aggregates)
     return grouped.selectExpr("*", *[f"_first.{name}" for name in order]).drop("_group_hash", "_first")
 
 

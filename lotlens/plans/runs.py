@@ -14,8 +14,8 @@ from lotlens.sources.tables import LOG_COLUMNS, PlantTables
 
 SENSOR_COLUMNS = dict.fromkeys(SENSORS, "double")
 RUN_HEADER = {name: LOG_COLUMNS[name] for name in ("measured_dt", "st_time", "end_time", "eqp_id")}
+RUN_ORDER = ("st_time", "end_time", "measured_dt", "eqp_id")
 
-_RUN_ORDER = ("st_time", "end_time", "measured_dt", "eqp_id")
 _IDENTITY = ("material_id", "unit", "unit_name", "log_num")
 
 
@@ -69,7 +69,7 @@ def first_runs(log: DataFrame, *aggregates: Column) -> DataFrame:
     depends on the order of rows. Values of different runs are never mixed.
     """
     values = values_of(log)
-    first = first_rows(panel_runs(finite_readings(log)), ["material_id", "unit"], [*_RUN_ORDER, *values], *aggregates)
+    first = first_rows(panel_runs(finite_readings(log)), ["material_id", "unit"], [*RUN_ORDER, *values], *aggregates)
     run = ["material_id", "unit", *RUN_HEADER, *values]
     return first.selectExpr(*map(quoted, run + [name for name in first.columns if name not in run]))
 

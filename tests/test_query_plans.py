@@ -5,11 +5,14 @@ import re
 import pytest
 
 from lotlens.catalog import JOBS
-from lotlens.operators.joins import join_side_by_side
+from lotlens.operators.joins import join_side_by_side, lookup
+from lotlens.plans import context, widen
 from lotlens.plans.capability import summarise_files
-from lotlens.plans.widen import widen_to_units
+from lotlens.plans.refresh import ContextStore
+from lotlens.plans.widen import widen_to_units, write_wide_tables
 from lotlens.reports.quality import percentile_capability, product_points
 from lotlens.sources.tables import PlantTables
+from lotlens.workspace import materialize
 
 
 @pytest.fixture
@@ -24,6 +27,18 @@ def plan_of(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """Gives a list that fills with the frames that a module materialises, whose plans no result shows."""
+
+    def watch(module):
+        frames = []
+        monkeypatch.setattr(module, "materialize", lambda step: frames.append(step.select("*")) or materialize(step))
+        return frames
+
+    return watch
+
+
 @pytest.mark.parametrize(
     "name",
     ["queue_times", "log_history_reconcile", "sensor_excursions", "machine_daily_utilisation", "lot_cycle_times"],
@@ -56,7 +71,39 @@ def test_widening_takes_no_more_shuffles_for_more_units(spark, small_dir, plan_o
         plan_of(widen_to_units(plant.log("plating"), plant.requests(), [f"CELL_{i}" for i in range(count)], ["temp_c"]))
         for count in (1, 30)
     ]
-    assert [plan.count("Exchange") for plan in plans] == [3, 3]
+    assert [plan.count("Exchange") for plan in plans] == [2, 2]
+    assert all("partial_min" in plan.rpartition("Exchange")[2] for plan in plans)
+
+
+def test_a_log_is_thinned_out_and_cut_to_first_runs_before_its_only_shuffle(
+    spark, small_dir, tmp_path, plan_of, stored_steps
+):
+    plant, steps = PlantTables(spark, small_dir), stored_steps(widen)
+    write_wide_tables({"plating": plant.log("plating")}, plant.requests(), plant.requests(), str(tmp_path))
+    [plan] = map(plan_of, steps)
+    # The other two shuffles are those of the spine and the requests.
+    assert plan.count("Exchange") == 3
+    before_shuffle = plan.partition("log_plating")[0].rpartition("Exchange")[2]
+    assert "partial_min" in before_shuffle and re.search("Filter.*(bit_get|getbit)", before_shuffle, re.DOTALL)
+
+
+def test_a_refresh_shuffles_no_file_bytes(spark, small_dir, tmp_path, plan_of, stored_steps):
+    plant, steps = PlantTables(spark, small_dir), stored_steps(context)
+    files = spark.read.parquet(f"{small_dir}/measurement_files.parquet")
+    ContextStore(spark, str(tmp_path)).load(1, files, plant.history(), plant.products())
+    [plan] = [plan for plan in map(plan_of, steps) if "file_bytes" in plan]
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "threshold, is_salted", [("-1", True), ("100", True), ("64k", True), ("10485760b", False), ("1GB", False)]
+)
+def test_a_hot_key_is_salted_only_against_a_table_too_large_to_broadcast(
+    spark, configure, plan_of, threshold, is_salted
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    joined = lookup(spark.range(5_000).selectExpr("id div 4000 AS id"), spark.range(50_000), ["id"])
+    assert ("_salt" in plan_of(joined), "Broadcast" in plan_of(joined)) == (is_salted, not is_salted)
 
 
 def test_combining_shuffles_each_wide_table_once(spark, small_dir, plan_of):
@@ -68,6 +115,13 @@ def test_combining_shuffles_each_wide_table_once(spark, small_dir, plan_of):
     assert plans[1].count("Exchange") - plans[0].count("Exchange") == 5
 
 
-@pytest.mark.parametrize("name", ["worst_panels_per_product", "positional_panel_waits", "widen_declared_units"])
-def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, small_dir)))
+@pytest.mark.parametrize(
+    "name, cut",
+    [
+        ("worst_panels_per_product", "WindowGroupLimit.*Partial"),
+        ("positional_panel_waits", "WindowGroupLimit.*Partial"),
+        ("widen_declared_units", "Exchange.*\n.*partial_min"),
+    ],
+)
+def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name, cut):
+    assert re.search(cut, plan_of(JOBS[name](spark, small_dir)))

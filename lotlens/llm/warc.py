@@ -20,9 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm.batches import CHUNK_BYTES, chunk_bounds
+from lotlens.llm.batches import CHUNK_BYTES, SMALL_BATCHES, chunk_bounds
 from lotlens.llm.frames import restore, set_aside
 from lotlens.llm.html_text import Page, read_page
+from lotlens.sources import filesystem
+from lotlens.workspace import session_settings
 
 Headers = Sequence[tuple[str, str]]
 
@@ -32,6 +34,7 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 # A compressed body that grows beyond this many times its size is taken for an attack.
 _MAX_EXPANSION = 500
+_GZIP_LEVEL = 6
 
 _TEXT_FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "payload_digest", "problem")
 _DERIVED = pa.list_(pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), "record": pa.binary()}))
@@ -223,8 +226,31 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(split, "file_path string, record binary")
 
 
+def _gzipped(record: bytes) -> bytes:
+    """``record`` as a gzip member that ends in a zero byte. From 16 MiB on, that may take an empty member more."""
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write all non-null ``record`` values to the unused ``path``, as one WARC file per task."""
-    # The text writer passes bytes through unchanged, and adds the line feed that ends a record.
-    contents = records.where("record IS NOT NULL").selectExpr("string(substring(record, 1, length(record) - 1))")
-    contents.write.text(path, compression=compression, lineSep="\n")
+    """Write all ``record`` values but null and empty ones to the unused ``path``, as one WARC file per task.
+
+    ``compression`` is ``gzip`` or ``none``. Every record is a gzip member of its own, so that an
+    index can point to it and a reader can start there.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"archives are compressed with 'gzip' or 'none', not {compression!r}")
+
+    def compress(batch: pa.Array) -> pa.Array:
+        return pa.array([_gzipped(record.as_py()) for record in batch], pa.binary())
+
+    contents, last_byte, suffix = records.where("length(record) > 0").select("record"), "\n", ".warc"
+    if compression == "gzip":
+        contents = contents.select(F.arrow_udf(compress, "binary")("record").alias("record"))
+        last_byte, suffix = "\0", ".warc.gz"
+    # The text writer passes bytes through unchanged, and puts each record's last byte back as the separator.
+    spark = records.sparkSession
+    with session_settings(spark, SMALL_BATCHES):
+        contents.selectExpr("string(substring(record, 1, length(record) - 1))").write.text(path, lineSep=last_byte)
+    for written, *_ in filesystem.describe_entries(spark, path, ".txt"):
+        filesystem.move(spark, written, written.removesuffix(".txt") + suffix)

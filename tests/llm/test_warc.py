@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -97,3 +98,25 @@ def test_archives_read_back_byte_for_byte(spark, tmp_path, compression):
     (tmp_path / "out" / "broken.warc.gz").write_bytes(gzip.compress(records[0]) + gzip.compress(records[1])[:40])
     found = rows_of(read_archives(spark, str(tmp_path / "out")), "record")
     assert found == [*zip(sorted([*records, records[0]])), (None,)]
+
+
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    sizes = [1, 300, 17 << 20, 2]
+    records = literal_table(spark, zip(sizes), "size int").selectExpr("binary(repeat('x', size)) AS record")
+    write_archives(records.coalesce(1), str(tmp_path / "out"))
+    [archive] = (tmp_path / "out").glob("part-*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(rest))
+        rest = unpacker.unused_data
+    assert [member.count(b"x") for member in members if member] == sizes
+    assert sum(map(len, members)) == sum(sizes)
+
+
+def test_no_records_give_an_empty_archive_and_other_codecs_are_refused(spark, tmp_path):
+    records = literal_table(spark, [(None,), (b"",)], "record binary")
+    write_archives(records, str(tmp_path / "out"))
+    assert rows_of(read_archives(spark, str(tmp_path / "out"))) == []
+    with pytest.raises(ValueError, match="not 'lz4'"):
+        write_archives(records, str(tmp_path / "other"), "lz4")

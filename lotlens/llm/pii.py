@@ -6,8 +6,9 @@ each labeler is, and its soft labels train the logistic classifier that decides
 pass shuffles any text.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,15 @@ class SpanClassifier:
         scores = {span: self.score(gather_evidence(text, span)) for span in proposed}
         return {span: score for span, score in scores.items() if span.base or score >= threshold}
 
+    def to_json(self) -> str:
+        """The model as text that :meth:`from_json` reads. It holds nothing of the texts that it learned from."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "SpanClassifier":
+        """The model that :meth:`to_json` wrote."""
+        return cls(**json.loads(text))
+
 
 def _features(evidence: Evidence) -> dict[str, int]:
     return dict(zip(LABELERS, evidence.votes)) | dict.fromkeys([evidence.kind, *evidence.traits], 1)

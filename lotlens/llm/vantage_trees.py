@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.operators.reshape import first_rows
@@ -30,6 +30,16 @@ class VantageIndex(NamedTuple):
     trees: DataFrame
     n_shards: int
 
+    def write(self, path: str) -> None:
+        """Store the trees at the unused ``path``, so that later searches need not grow them again."""
+        self.trees.write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "VantageIndex":
+        """The index that :meth:`write` stored at ``path``."""
+        trees = spark.read.parquet(path)
+        return cls(trees, trees.agg(F.zeroifnull(F.max("shard")) + 1).first()[0])
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"

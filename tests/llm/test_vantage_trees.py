@@ -7,7 +7,7 @@ import pytest
 from lotlens.llm import vantage_trees
 from lotlens.llm.frames import read_table
 from lotlens.llm.queries import embedding_neighbours
-from lotlens.llm.vantage_trees import build_index, nearest_neighbours
+from lotlens.llm.vantage_trees import VantageIndex, build_index, nearest_neighbours
 from lotlens.operators.columns import literal_table
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashes
@@ -40,6 +40,15 @@ def test_factor_one_is_exact_with_ties_unequal_lengths_and_odd_rows(spark):
     assert rows_of(found) == brute_force(vectors)
 
 
+@pytest.mark.parametrize("n_rows", [200, 0])
+def test_a_stored_index_gives_the_same_neighbours(spark, tmp_path, n_rows):
+    vectors = np.random.default_rng(1).normal(size=(n_rows, 4)).astype(np.float32)
+    table, path = literal_table(spark, enumerate(vectors.tolist()), VECTORS), str(tmp_path / "index")
+    build_index(table, shard_rows=60, leaf_rows=8).write(path)
+    found = nearest_neighbours(VantageIndex.read(spark, path), table.where("vec_id % 20 = 0"), relax=1)
+    assert rows_of(found) == brute_force(vectors)
+
+
 def test_recall_on_the_sample(spark, large_dir):
     vectors = np.stack(read_table(spark, large_dir, "embeddings").orderBy("vec_id").toPandas().embedding)
     assert recall(rows_of(embedding_neighbours(spark, large_dir), "query_id", "vec_id"), brute_force(vectors)) >= 0.95

@@ -13,12 +13,15 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from lotlens.llm.batches import offsets_of, on_texts, raw_bytes
+from lotlens.llm.ranked_merges import ranked_merger
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Once its words take this much memory, a worker forgets the later half of them, which are the rarer ones.
-_CACHE_BYTES = 28 << 20
+_CACHE_BYTES = 10 << 20
 _WORDS_PER_CALL = 256
+# From this byte on, characters lie beyond the Latin blocks, where libraries may differ on what is a letter.
+_BEYOND_LATIN = 0xC9
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -54,7 +57,12 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._word_starts = _word_starts(json.loads(definition))
+        parsed = json.loads(definition)
+        self._word_starts = _word_starts(parsed)
+        merger = None if self._word_starts is None else ranked_merger(parsed, self._tokenizer)
+        self._plain_ids = merger or self._ids
+        self._is_delicate = np.arange(256) >= _BEYOND_LATIN
+        self._is_delicate[[token["content"].encode()[0] for token in parsed.get("added_tokens") or []]] = True
         self._id_type = np.min_scalar_type(len(self._token_bytes))
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._id_type)))
@@ -79,12 +87,18 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of ``words`` as one text each, and tell their ids apart by the bytes that they cover."""
+        """Encode runs of ``words`` as one text each, and tell their ids apart by the bytes that they cover.
+
+        Words that go beyond the Latin blocks or may hold an added token are left to the tokenizer itself.
+        """
         data, offsets = raw_bytes(words)
+        is_delicate = np.zeros(len(offsets), bool)
+        is_delicate[np.searchsorted(offsets, np.flatnonzero(self._is_delicate[data]), "right") - 1] = True
         follows = np.isin(offsets, self._cuts(data)) & (np.diff(offsets, append=len(data)) > 1)
+        follows[1:] &= is_delicate[1:] == is_delicate[:-1]
         follows[::_WORDS_PER_CALL] = False
-        runs = _strings(data, offsets[~follows]).to_pylist()
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, runs)])
+        runs = zip(_strings(data, offsets[~follows]).to_pylist(), is_delicate[~follows])
+        ids = np.concatenate([self._ids(run) if delicate else self._plain_ids(run) for run, delicate in runs])
         firsts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
         return pa.ListArray.from_arrays(firsts.astype(np.int32), ids.astype(self._id_type))
 

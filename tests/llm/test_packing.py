@@ -1,5 +1,6 @@
 """Fast tokenising against the tokenizer itself, and packing as an exact round trip."""
 
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from lotlens.llm.frames import read_table
 from lotlens.llm.packing import Layout, pack_documents, pack_pool, training_sequences
 from lotlens.llm.queries import packed_pieces
+from lotlens.llm.ranked_merges import ranked_merger
 from lotlens.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 
@@ -40,6 +42,31 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_every_character_in_and_just_beyond_the_latin_blocks_gives_the_tokenizers_ids(encoders):
+    frames = ["a{0}b {0}c", "1{0}2 {0}3", ".{0}! {0}?", "{0}{0} {0}  {0}\n{0}'s '{0} {0}"]
+    texts = [frame.format(chr(point)) for point in range(0x400) for frame in frames]
+    ids, offsets = encoders[0].encode(pa.array(texts))
+    expected = [encoding.ids for encoding in encoders[1].encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
+@pytest.mark.parametrize(
+    ("merges", "tokens", "is_safe"),
+    [
+        (["a b", "b c", "ab c"], ["ab", "bc", "abc"], True),
+        (["a b", "b c", "a bc"], ["ab", "bc", "abc"], False),
+        (["a b", "b c"], ["bc", "ab"], False),
+    ],
+    ids=["regular", "a token that no text reaches", "ids out of order"],
+)
+def test_merging_by_id_is_used_only_where_it_cannot_differ(merges, tokens, is_safe):
+    definition = json.loads(read_tokenizer()) | {"added_tokens": []}
+    letters = [token for token in definition["model"]["vocab"] if len(token) == 1]
+    definition["model"] |= {"vocab": {token: n for n, token in enumerate(letters + tokens)}, "merges": merges}
+    merger = ranked_merger(definition, Tokenizer.from_str(json.dumps(definition)))
+    assert (merger and merger("abc").tolist()) == ([258] if is_safe else None)
+
+
 @given(st.lists(st.integers(1, 80), max_size=40))
 @settings(database=None)
 def test_a_pool_fills_all_windows_but_the_last(lengths):

@@ -17,7 +17,7 @@ from lotlens.plans.waits import operation_waits
 from lotlens.plant import HISTORY_CUTOFF, PRODUCT_ATTRIBUTES, STANDARD_ROUTE, UPPER_LIMIT
 from lotlens.sources.stages import write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, PlantTables
-from lotlens.workspace import materialize, new_folder, together
+from lotlens.workspace import materialize, new_folder, stage, together
 
 FILE_KEYS = ("file_path", "material_id", "lot_id")
 QUALITY_FIGURES = ("mean", "stddev", "cpk")
@@ -52,7 +52,7 @@ def wait_columns(names: Iterable[str]) -> list[str]:
 def waits_by_lot(waits: DataFrame, operations: Iterable[int] | None = None) -> DataFrame:
     """One row per lot with a wait column for each of ``operations``, by default all that ``waits`` has."""
     if operations is None:
-        waits = materialize(waits.select("lot_id", "op_no", "wait_seconds"))
+        waits = stage(waits.select("lot_id", "op_no", "wait_seconds"))
         operations = [row.op_no for row in collect_headings(waits.select("op_no").distinct(), "operations")]
     columns = [
         F.expr(f"max(if(op_no = {op_no}, wait_seconds, NULL)) AS {quoted(wait_column(op_no))}") for op_no in operations

@@ -15,7 +15,7 @@ from lotlens.plans.capability import pool
 from lotlens.plant import UPPER_LIMIT
 from lotlens.sources.gauge_files import split_files, with_distances
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize, stage
+from lotlens.workspace import stage
 
 # A lot with at most this many distinct distances is clipped to the end within one task.
 MAX_VALUES_PER_TASK = 10_000
@@ -68,7 +68,7 @@ def clip_outliers(
             "*", "copies AS n", "0 AS n_over", "distance AS mean", "0D AS m2", "distance AS low", "distance AS high"
         )
         sizes = F.expr("count(*) AS n_values"), F.expr("coalesce(max(n_all), sum(n)) AS n_all")
-        lots = materialize(pool(singles, ["lot_id"], *sizes).withColumn("reach", reach))
+        lots = stage(pool(singles, ["lot_id"], *sizes).withColumn("reach", reach))
         unsettled = lookup(counts.drop("n_all"), lots.where(~is_settled), ["lot_id"], "inner")
 
         finished.append(lots.where(is_settled).select("lot_id", "n_all", *_SUMMARY, F.lit(passes).alias("passes")))

@@ -19,19 +19,16 @@ from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
 from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
 from lotlens.sources.database import Database, KeysVia, read_keyed_tables
-from lotlens.sources.folders import WORKBOOK_PATTERN, read_folder
+from lotlens.sources.deliveries import FileStore, folder_delivery
 from lotlens.sources.stages import add_rows, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 from lotlens.streaming.live import LIVE_JOBS
 from lotlens.workspace import concurrently
 
-# What tells the rows of each input table apart. In a log, only the whole row does.
-_INGEST_KEYS = {
-    "requested_panels": ["material_id"],
-    "lot_products": ["lot_id"],
-    "measurement_files": ["file_path"],
-    "history_workbooks": ["file_path"],
-}
+# What tells the rows of each list apart. In a log, only the whole row does.
+_INGEST_KEYS = {"requested_panels": ["material_id"], "lot_products": ["lot_id"]}
+
+_JOB_SETTINGS = ("limit", "cutoff", "lots", "sheet")
 
 
 def _process_and_value(text: str) -> tuple[str, str]:
@@ -42,15 +39,15 @@ def _process_and_value(text: str) -> tuple[str, str]:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = {}
+    tables, delivery = {}, {}
     if args.requests:
         tables["requested_panels"] = read_list(spark, args.requests, REQUEST_COLUMNS)
     if args.products:
         tables["lot_products"] = read_list(spark, args.products, PRODUCT_COLUMNS)
     if args.gauge_folder:
-        tables["measurement_files"] = read_folder(spark, args.gauge_folder, lot=args.lot)
+        delivery["gauge"] = folder_delivery(spark, args.gauge_folder, args.lot)
     if args.workbook_folder:
-        tables["history_workbooks"] = read_folder(spark, args.workbook_folder, WORKBOOK_PATTERN)
+        delivery["workbook"] = folder_delivery(spark, args.workbook_folder)
     if args.jdbc_url:
         database = Database(args.jdbc_url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
         codes = {process: process for process in PROCESSES} | dict(args.code)
@@ -61,8 +58,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     def store(name: str) -> None:
         add_rows(tables[name], f"{args.data_dir}/{name}.parquet", _INGEST_KEYS.get(name, tables[name].columns))
 
-    concurrently(spark, store, tables)
-    print(f"added what is new to {', '.join(tables) or 'no table'} in {args.data_dir}")
+    for name in concurrently(spark, store, tables):
+        print(f"added what is new to {name} in {args.data_dir}")
+    if delivery:
+        report, groups = FileStore(spark, args.data_dir).deliver(delivery), ["load_no", "source", "outcome"]
+        report.groupBy(groups).count().orderBy(groups).show()
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +113,7 @@ def _show_or_export(table: DataFrame, path: str | None) -> None:
 
 
 def _job_settings(args: argparse.Namespace) -> dict:
-    return {name: value for name in ("limit", "cutoff") if (value := getattr(args, name)) is not None}
+    return {name: value for name in _JOB_SETTINGS if (value := getattr(args, name)) is not None}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -151,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("output_dir", nargs="?")
     run.add_argument("--csv", action="store_true", help="store the result as CSV and not as Parquet")
+    run.add_argument("--lots", nargs="+", metavar="LOT", help="make report packs only for these lots")
+    run.add_argument("--sheet", help="for report packs, read only the sheet of this name in every workbook")
     run.set_defaults(action=_run)
 
     refresh = commands.add_parser("refresh", help="keep a stored panel context current, one numbered load at a time")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotlens.operators.columns import SchemaError, conform, require_columns
 from lotlens.plant import PROCESSES
 from lotlens.sources import filesystem
-from lotlens.workspace import concurrently
+from lotlens.workspace import concurrently, stage
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +47,30 @@ PRODUCT_COLUMNS = {
 }
 REQUEST_COLUMNS = {"material_id": "string", "lot_id": "string"}
 
+# What a delivery stores of a file. ``replaces`` is the ``modified_at`` of the version before.
+VERSION_COLUMNS = {
+    **FILE_COLUMNS,
+    "n_bytes": "bigint",
+    "content_sha256": "string",
+    "first_load": "int",
+    "last_load": "int",
+    "replaces": "timestamp_ntz",
+}
+
+# Marks the folder of a file table in which some file has been replaced.
+HAS_VERSIONS = "_HAS_VERSIONS"
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every version in a file table. Rows that came by other means than a delivery have only the file's own columns."""
+    return spark.read.schema(", ".join(map(" ".join, VERSION_COLUMNS.items()))).parquet(path)
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The ``versions`` that no other replaces. While the list of replaced ones can be broadcast, none is shuffled."""
+    replaced = stage(versions.where("replaces IS NOT NULL").selectExpr("file_path", "replaces AS modified_at"))
+    return versions.join(replaced, ["file_path", "modified_at"], "left_anti")
+
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal files out over all cores if their table has too few splits to keep the cores busy.
@@ -78,11 +102,11 @@ class PlantTables:
 
     def gauge_files(self) -> DataFrame:
         """One row per file under the gauges' root folder, with its bytes."""
-        return spread_files(self._open("measurement_files", FILE_COLUMNS))
+        return self._files("measurement_files")
 
     def workbooks(self) -> DataFrame:
         """One row per exported tracking workbook, with its bytes."""
-        return spread_files(self._open("history_workbooks", FILE_COLUMNS))
+        return self._files("history_workbooks")
 
     def history(self) -> DataFrame:
         """One row per entry in the lots' tracking sheets."""
@@ -111,7 +135,7 @@ class PlantTables:
         return self._follow(f"log_{process}", LOG_COLUMNS)
 
     def arriving_gauge_files(self) -> DataFrame:
-        """:meth:`gauge_files` as a stream."""
+        """:meth:`gauge_files` as a stream, in which a replaced file arrives once per version."""
         return self._follow("measurement_files", FILE_COLUMNS)
 
     def arriving_history(self) -> DataFrame:
@@ -125,6 +149,12 @@ class PlantTables:
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _files(self, name: str) -> DataFrame:
+        files, path = self._open(name, FILE_COLUMNS), self._path(name)
+        if filesystem.is_folder(self.spark, path) and filesystem.exists(self.spark, f"{path}/{HAS_VERSIONS}"):
+            return latest_versions(spread_files(read_versions(self.spark, path))).select(*FILE_COLUMNS)
+        return spread_files(files.select(*FILE_COLUMNS))
+
     def _follow(self, name: str, required: Mapping[str, str]) -> DataFrame:
         if not filesystem.is_folder(self.spark, self._path(name)):
             raise NotADirectoryError(f"to be followed, {self._path(name)} must be a folder that files are added to")

@@ -6,15 +6,38 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from lotlens.models import anomalies, effects, predictions, process_window, regimes, remaining_time
-from lotlens.plans import assemble, capability, context, extract, full_run, history, refresh, runs, waits, widen
-from lotlens.reports import causes, clipping, data_quality, equipment, flow, quality, sensors, traceability, trends
+from lotlens.plans import (
+    assemble,
+    capability,
+    context,
+    extract,
+    full_run,
+    history,
+    packs,
+    refresh,
+    runs,
+    waits,
+    widen,
+)
+from lotlens.reports import (
+    causes,
+    change_points,
+    clipping,
+    data_quality,
+    equipment,
+    flow,
+    quality,
+    sensors,
+    traceability,
+    trends,
+)
 from lotlens.sources import gauge_files, workbooks
 from lotlens.streaming import entries, gauges, logs
 
 _MODULES = (
     *(gauge_files, workbooks),
-    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, refresh),
-    *(quality, trends, clipping, flow, traceability, data_quality, equipment, sensors, causes),
+    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, packs, refresh),
+    *(quality, trends, clipping, flow, traceability, data_quality, equipment, sensors, change_points, causes),
     *(effects, predictions, process_window, regimes, anomalies, remaining_time),
     *(gauges, logs, entries),
 )

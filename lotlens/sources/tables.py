@@ -56,6 +56,7 @@ VERSION_COLUMNS = {
     "last_load": "int",
     "replaces": "timestamp_ntz",
 }
+_VERSION_SCHEMA = ", ".join(map(" ".join, VERSION_COLUMNS.items()))
 
 # Marks the folder of a file table in which some file has been replaced.
 HAS_VERSIONS = "_HAS_VERSIONS"
@@ -63,7 +64,7 @@ HAS_VERSIONS = "_HAS_VERSIONS"
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """Every version in a file table. Rows that came by other means than a delivery have only the file's own columns."""
-    return spark.read.schema(", ".join(map(" ".join, VERSION_COLUMNS.items()))).parquet(path)
+    return spark.read.schema(_VERSION_SCHEMA).parquet(path)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -135,8 +136,9 @@ class PlantTables:
         return self._follow(f"log_{process}", LOG_COLUMNS)
 
     def arriving_gauge_files(self) -> DataFrame:
-        """:meth:`gauge_files` as a stream, in which a replaced file arrives once per version."""
-        return self._follow("measurement_files", FILE_COLUMNS)
+        """:meth:`gauge_files` as a stream. So that none counts twice, a file arrives only in its first version."""
+        versions = self._follow("measurement_files", FILE_COLUMNS, _VERSION_SCHEMA)
+        return versions.where("replaces IS NULL").select(*FILE_COLUMNS)
 
     def arriving_history(self) -> DataFrame:
         """:meth:`history` as a stream."""
@@ -155,10 +157,11 @@ class PlantTables:
             return latest_versions(spread_files(read_versions(self.spark, path))).select(*FILE_COLUMNS)
         return spread_files(files.select(*FILE_COLUMNS))
 
-    def _follow(self, name: str, required: Mapping[str, str]) -> DataFrame:
+    def _follow(self, name: str, required: Mapping[str, str], schema: str | None = None) -> DataFrame:
         if not filesystem.is_folder(self.spark, self._path(name)):
             raise NotADirectoryError(f"to be followed, {self._path(name)} must be a folder that files are added to")
-        reader = self.spark.readStream.schema(self._open(name, required).schema)
+        stored = self._open(name, required)
+        reader = self.spark.readStream.schema(schema or stored.schema)
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self._path(name))
 
     def _open(self, name: str, required: Mapping[str, str]) -> DataFrame:

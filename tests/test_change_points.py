@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lotlens.definitions import sql_definition
 from lotlens.reports.change_points import daily_offsets, segment_starts, sensor_change_points
 from lotlens.sources.tables import PlantTables
 from tests.builders import at, run, write_plant
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 
 def cuttings(n, start=0):
@@ -50,6 +51,11 @@ def test_a_step_is_found_and_a_change_of_recipe_is_not(spark, tmp_path):
     ]
 
 
+def test_offsets_equal_their_definition(spark, awkward_dir):
+    expected = run_sql(sql_definition("daily_offsets"), awkward_dir)
+    assert_same_rows(daily_offsets(PlantTables(spark, awkward_dir).logs()), expected)
+
+
 def test_offsets_weigh_every_distinct_reading_alike(spark, tmp_path):
     counted = [on_day(0, 1), on_day(0, 2), on_day(1, 6), on_day(0, 10, "r2"), on_day(1, 16, "r2")]
     skipped = [on_day(0, 1), on_day(2, float("nan")), on_day(0, 9, None), on_day(0, 9, eqp_id=None)]

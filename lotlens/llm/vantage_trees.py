@@ -170,11 +170,13 @@ def build_index(vectors: DataFrame, shard_rows: int = 16_384, leaf_rows: int = 1
 
 
 def nearest_neighbours(
-    index: VantageIndex, queries: DataFrame, k: int = 20, relax: float = 2.0, block_rows: int = 8_192
+    index: VantageIndex, queries: DataFrame, k: int = 20, relax: float = 1.0, block_rows: int = 8_192
 ) -> DataFrame:
     """Each query's ``k`` matches with the largest inner product, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    With ``relax`` at 1 the search is exact; a larger factor skips more subtrees and may miss matches.
+    With ``relax`` at 1 the search is exact. A larger factor skips more subtrees and suits only vectors
+    of equal norm: one vector with twice the norm of the rest can hide most matches in its shard.
+
     Every block of about ``block_rows`` queries meets every shard. A query matches neither its own
     ``vec_id`` nor vectors of another length, and ties go to the smaller id. Queries are sifted like
     the rows of :func:`build_index`. An empty index or no queries give an empty result.

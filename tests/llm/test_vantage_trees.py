@@ -54,6 +54,16 @@ def test_recall_on_the_sample(spark, large_dir):
     assert recall(rows_of(embedding_neighbours(spark, large_dir), "query_id", "vec_id"), brute_force(vectors)) >= 0.95
 
 
+@pytest.mark.parametrize("stretches", [[2], [3], [3, 5, 10]])
+def test_a_few_long_vectors_hide_no_neighbours_by_default(spark, tmp_path, stretches):
+    vectors = np.random.default_rng(2).normal(size=(2_000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for vec_id, stretch in enumerate(stretches, 1):
+        vectors[vec_id] *= stretch
+    literal_table(spark, enumerate(vectors.tolist()), VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert rows_of(embedding_neighbours(spark, str(tmp_path))) == brute_force(vectors)
+
+
 def test_relaxing_trades_recall_for_fewer_leaves(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(6_000, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

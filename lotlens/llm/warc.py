@@ -32,8 +32,9 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
-# A compressed body that grows beyond this many times its size is taken for an attack.
-_MAX_EXPANSION = 500
+# A body is unpacked in steps of this size, each of which gives about 4 MiB at most.
+_PACKED_STEP_BYTES = 4 << 10
+_GZIP_START = b"\x1f\x8b"
 _GZIP_LEVEL = 6
 
 _TEXT_FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "payload_digest", "problem")
@@ -79,19 +80,33 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def _page_of(payload: bytes, http: dict[str, str]) -> tuple[Page | None, str | None]:
+def _unpacked(body: bytes, max_expansion: int | None) -> tuple[bytes | None, str | None]:
+    """The content of a zlib stream or of all gzip members, or else the reason why there is none."""
+    content, place = io.BytesIO(), 0
+    while not place or body.startswith(_GZIP_START, place):
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        while not unpacker.eof and (step := body[place : place + _PACKED_STEP_BYTES]):
+            try:
+                content.write(unpacker.decompress(step))
+            except zlib.error:
+                return None, "bad_encoding"
+            if max_expansion and content.tell() > max_expansion * len(body):
+                return None, "over_limit"
+            place += len(step) - len(unpacker.unused_data)
+        if not unpacker.eof:
+            return None, "bad_encoding"
+    return content.getvalue(), None
+
+
+def _page_of(payload: bytes, http: dict[str, str], max_expansion: int | None) -> tuple[Page | None, str | None]:
     """A payload as text, or else the reason why it has none."""
     media_type = http.get("content-type", "text/html").partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
         return None, "not_text"
     if http.get("content-encoding", "").lower() not in ("", "identity"):
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        try:
-            payload = unpacker.decompress(payload, _MAX_EXPANSION * len(payload))
-        except zlib.error:
-            return None, "bad_encoding"
-        if not unpacker.eof:
-            return None, "bad_encoding"
+        payload, problem = _unpacked(payload, max_expansion)
+        if problem:
+            return None, problem
     declared = _CHARSET.search(http.get("content-type", "").encode()) or _CHARSET.search(payload, 0, 1024)
     charset = "utf-16" if payload.startswith((b"\xff\xfe", b"\xfe\xff")) else declared and declared[1].decode()
     try:
@@ -102,7 +117,7 @@ def _page_of(payload: bytes, http: dict[str, str]) -> tuple[Page | None, str | N
     return read_page(text) if media_type in _HTML_TYPES else Page(text), None
 
 
-def _derive(record: bytes | None) -> list[dict]:
+def _derive(record: bytes | None, max_expansion: int | None) -> list[dict]:
     version, headers, rest = _split_head(record or b"")
     warc = _by_name(headers)
     length, source_id, target = _content_length(warc), warc.get("warc-record-id"), warc.get("warc-target-uri")
@@ -115,13 +130,14 @@ def _derive(record: bytes | None) -> list[dict]:
     status, http_headers, body = _split_head(block) if block.startswith(b"HTTP/") else (None, [], block)
     http = _by_name(http_headers) if status else warc
     payload = _unchunked(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
-    page, problem = _page_of(payload, http)
+    page, problem = _page_of(payload, http, max_expansion)
     stated = warc.get("warc-payload-digest")
     verified = {
         "block": _holds(warc.get("warc-block-digest"), block),
         "payload": _holds(stated, payload) or _holds(stated, body),
     }
-    problem = "cut_off" if len(block) < length else "wrong_digest" if False in verified.values() else problem
+    if problem != "over_limit":
+        problem = "cut_off" if len(block) < length else "wrong_digest" if False in verified.values() else problem
     source = {"refers_to": source_id, "target_uri": target, "payload_digest": stated or _digest(payload)}
     ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, source_id + kind).urn}>" for kind in ("metadata", "conversion")}
 
@@ -154,7 +170,7 @@ def _derive(record: bytes | None) -> list[dict]:
     ]
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_expansion: int | None = None) -> DataFrame:
     """Replace each response in the binary column ``record`` by its metadata and its conversion record.
 
     Each comes with its ``warc_type``, ``record_id``, ``refers_to``, ``target_uri`` and ``block_digest``,
@@ -163,15 +179,24 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     - ``cut_off``, ``wrong_digest``: the response is damaged, and is converted as far as it goes.
     - ``not_text``, ``bad_encoding``: there is only a metadata record.
+    - ``over_limit``: the body unpacks to more than ``max_expansion`` times its size, whether damaged or
+      not. There is only a metadata record, and the response can be converted again without the limit.
     - ``not_a_record``: the bytes are null, empty or no record. The one row has nothing else.
 
+    By default there is no limit: a compressed body is unpacked whole, in the task's memory, where it
+    can take about 1,000 times its size. ``max_expansion`` guards against bodies made to exhaust that memory.
+
     An empty page gives an empty conversion, repeated responses give repeated derivatives, and an
     empty table gives an empty result.
     """
+    if max_expansion is not None and max_expansion < 1:
+        raise ValueError("max_expansion must be at least 1, or None for no limit")
 
     def derive(batch: pa.Array) -> pa.Array:
         chunks = (batch[start:end].to_pylist() for start, end in chunk_bounds(batch))
-        return pa.concat_arrays([pa.array(list(map(_derive, chunk)), _DERIVED) for chunk in chunks])
+        return pa.concat_arrays(
+            [pa.array([_derive(record, max_expansion) for record in chunk], _DERIVED) for chunk in chunks]
+        )
 
     result_type = f"array<struct<{', '.join(f'{name}: string' for name in _TEXT_FIELDS)}, record: binary>>"
     derived = F.inline(F.arrow_udf(derive, result_type)("response"))
@@ -179,15 +204,22 @@ def derive_records(records: DataFrame) -> DataFrame:
     return restore(rows, records, *_TEXT_FIELDS, "record")
 
 
+def _pieces(stream: io.BufferedIOBase, length: int) -> Iterator[bytes]:
+    """The next ``length`` bytes, or all that are left. One read would reserve memory for a false length too."""
+    while piece := stream.read(min(length, CHUNK_BYTES)):
+        length -= len(piece)
+        yield piece
+
+
 def _records_in(content: bytes) -> Iterator[bytes | None]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(_GZIP_START) else io.BytesIO(content)
     head, is_lost = [], False
     try:
         for line in stream:
             if head and not line.strip():
                 head.append(line)
                 length = _content_length(_by_name(_split_head(b"".join(head))[1])) or 0
-                yield b"".join([*head, stream.read(min(length, _MAX_EXPANSION * len(content))), b"\r\n\r\n"])
+                yield b"".join([*head, *_pieces(stream, length), b"\r\n\r\n"])
                 head, is_lost = [], False
             elif head or line.startswith(b"WARC/"):
                 head.append(line)
@@ -203,8 +235,8 @@ def _records_in(content: bytes) -> Iterator[bytes | None]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the plain or gzipped WARC files at ``path``, with its ``file_path``.
 
-    A task holds one file as stored and unpacks it record by record. A stretch that is no record,
-    or the point where a file breaks off, gives one null record.
+    A task holds one file as stored and unpacks it record by record, each whole. A stretch that is
+    no record, or the point where a file breaks off, gives one null record.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

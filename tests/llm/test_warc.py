@@ -85,6 +85,36 @@ def test_encodings_damage_and_odd_records(spark):
     assert derive(spark, []).collect() == []
 
 
+def test_a_compressed_body_is_converted_whole(spark):
+    text = "a" * 3_000_000 + " end"
+    packed = gzip.compress(text.encode())
+    assert len(text) > 900 * len(packed)
+    bodies = [packed, zlib.compress(text.encode()), packed + b"\r\n", packed + gzip.compress(b" and more")]
+    rows = derive(spark, [response(body, "Content-Encoding: gzip") for body in bodies]).collect()
+    assert [row.problem for row in rows] == [None] * 8
+    assert [parsed(row.record)[1] for row in rows[1::2]] == [text, text, text, text + " and more"]
+
+
+def test_bodies_over_a_chosen_limit_are_told_from_corrupt_ones(spark):
+    packed = gzip.compress(b"a" * 1_000)
+    cases = [
+        (packed.ljust(100), None, None, ["metadata", "conversion"]),
+        (packed.ljust(99), None, "over_limit", ["metadata"]),
+        (packed, sha1(b"other"), "over_limit", ["metadata"]),
+        (gzip.compress(b"abc")[:-4], None, "bad_encoding", ["metadata"]),
+        (b"", None, "bad_encoding", ["metadata"]),
+    ]
+    responses = [response(body, "Content-Encoding: gzip", digest=digest) for body, digest, *_ in cases]
+    records = literal_table(spark, enumerate(responses), "number int, record binary")
+    found = [(row.number, row.problem, row.warc_type) for row in derive_records(records, max_expansion=10).collect()]
+    assert found == [(number, case[2], kind) for number, case in enumerate(cases) for kind in case[3]]
+    again = derive_records(records.where("number IN (1, 2)")).where("warc_type = 'conversion'").collect()
+    assert [row.problem for row in again] == [None, "wrong_digest"]
+    assert {parsed(row.record)[1] for row in again} == {"a" * 1_000}
+    with pytest.raises(ValueError, match="at least 1"):
+        derive_records(records, max_expansion=0)
+
+
 @pytest.mark.parametrize("unit", ["<!--", "<script>", '<a b="', "<a ", "<", "&#1"])
 def test_markup_that_never_closes_takes_linear_time(unit):
     assert read_page(f"seen<p>{unit * 100_000}").text.startswith("seen")
@@ -100,6 +130,21 @@ def test_archives_read_back_byte_for_byte(spark, tmp_path, compression):
     assert found == [*zip(sorted([*records, records[0]])), (None,)]
 
 
+def test_a_very_repetitive_record_is_read_whole(spark, tmp_path):
+    records = [response(b"a" * 5_000_000), response(b"next")]
+    archive = b"".join(map(gzip.compress, records))
+    assert len(records[0]) > 800 * len(archive)
+    (tmp_path / "dense.warc.gz").write_bytes(archive)
+    found = [row.record for row in read_archives(spark, str(tmp_path)).collect()]
+    assert [sha1(record or b"") for record in found] == [*map(sha1, records)]
+
+
+def test_a_length_beyond_the_end_of_the_archive_gives_what_is_there(spark, tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: " + b"9" * 18 + b"\r\n\r\nshort"
+    (tmp_path / "short.warc.gz").write_bytes(gzip.compress(record))
+    assert rows_of(read_archives(spark, str(tmp_path)), "record") == [(record + b"\r\n\r\n",)]
+
+
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     sizes = [1, 300, 17 << 20, 2]
     records = literal_table(spark, zip(sizes), "size int").selectExpr("binary(repeat('x', size)) AS record")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.llm.approximation_files import build_approximation_file, top_matches
 from lotlens.llm.frames import read_table
 from lotlens.llm.host_rules import apply_verdicts, check_rules, judge_hosts
 from lotlens.llm.jaccard_join import near_duplicate_groups
@@ -57,6 +58,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def exact_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five highest integer inner products of every embedding whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_matches(build_approximation_file(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id among its exact and near copies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -16,7 +16,7 @@ _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zé".spl
 # Names that the operators use for their results or for columns of their own.
 _CLASHING = """_input_0 _key _key_hash _salt _range _origin _block key content shard SLOT score predicted words n_words
     label host kept failed_rules spans derived problem draw epoch weight position rank size node component component_id
-    digest_1 place start length ids segment turns dimension block""".split()
+    digest_1 place start length ids segment turns dimension block query_id anchor_id window word n form root""".split()
 
 
 def prose(seed, n_words: int = 120) -> str:
@@ -59,7 +59,7 @@ def odd_rows() -> list[tuple]:
 
 def with_clashes(frame: DataFrame) -> DataFrame:
     """``frame`` with further columns whose names invite confusion."""
-    return frame.withColumns({name: F.lit("mine") for name in (*_CLASHING, "a.b`c")})
+    return frame.withColumns({name: F.lit("mine") for name in (*_CLASHING, "a.b`c") if name not in frame.columns})
 
 
 def write_tables(folder, **tables: DataFrame | pa.Table) -> str:

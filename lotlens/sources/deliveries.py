@@ -16,7 +16,7 @@ from lotlens.sources import filesystem
 from lotlens.sources.folders import read_folder
 from lotlens.sources.stages import is_finished, require_replaceable, write_table
 from lotlens.sources.tables import FILE_COLUMNS, HAS_VERSIONS, VERSION_COLUMNS, latest_versions, read_versions
-from lotlens.workspace import concurrently, scratch, stage
+from lotlens.workspace import concurrently, stage, staging_scope
 
 # The input table that takes each source's files.
 SOURCE_TABLES = {"gauge": "measurement_files", "workbook": "history_workbooks"}
@@ -84,8 +84,9 @@ class FileStore:
             require_columns(files, FILE_COLUMNS, f"the {source} delivery")
             require_replaceable(self.spark, self._table(source))
         load_no = self._next_load() if load_no is None else load_no
-        reports = concurrently(self.spark, lambda source: self._apply(source, delivery[source], load_no), delivery)
-        return write_table(stack_tables(reports, "source"), f"{self.data_dir}/deliveries/{load_no}")
+        with staging_scope(self.spark):
+            reports = concurrently(self.spark, lambda source: self._apply(source, delivery[source], load_no), delivery)
+            return write_table(stack_tables(reports, "source"), f"{self.data_dir}/deliveries/{load_no}")
 
     def inventory(self) -> DataFrame:
         """Each stored file's time, size and digest, and the loads that added and last changed it. No bytes are read."""
@@ -93,9 +94,8 @@ class FileStore:
         return stack_tables(listed, "source").drop("replaces")
 
     def _apply(self, source: str, files: DataFrame, load_no: int) -> DataFrame:
-        with scratch(self.spark) as store:
-            offers = store(files.select("file_path", "modified_at"))
-            judged = stage(judge_offers(offers, self._versions(source), load_no))
+        offers = stage(files.select("file_path", "modified_at"))
+        judged = stage(judge_offers(offers, self._versions(source), load_no))
         conditions = ("file_path IS NULL OR offered_at IS NULL", "is_due", "outcome = 'replaced'")
         n_unknown, n_due, n_replaced = judged.selectExpr(*[f"count_if({each})" for each in conditions]).first()
         if n_unknown:

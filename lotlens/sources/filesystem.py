@@ -83,3 +83,12 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield folder
     finally:
         system.delete(location, True)
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """A new folder in ``parent``, which is removed with all that it holds when the application's JVM ends."""
+    folder = f"{parent}/staged-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

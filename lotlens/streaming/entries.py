@@ -19,7 +19,7 @@ from lotlens.plans.waits import waits_between
 from lotlens.plant import COMPLETION, LAST_OPERATION, START
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
-from lotlens.streaming.jobs import StreamJob
+from lotlens.streaming.jobs import StreamJob, each_batch
 from lotlens.streaming.replay import Feed, replay
 from lotlens.workspace import new_folder, stage, together
 
@@ -111,7 +111,7 @@ def watch_for_stalls(
             lambda: clocks.write(batch_id, literal_table(spark, [(clock,)], _CLOCK)),
         )
 
-    writer = events(history).select(event.names).writeStream.foreachBatch(update)
+    writer = each_batch(events(history).select(event.names), update)
     return StreamJob(writer, folder, lambda: alerts.read(alert))
 
 

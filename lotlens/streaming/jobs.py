@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotlens.sources.versioned import VersionedTable
+from lotlens.workspace import staging_scope
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,20 @@ class StreamJob:
         return self.writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
 
+def each_batch(rows: DataFrame, update: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """A writer that gives every batch and its number to ``update``. What that stages goes when the batch ends."""
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope(rows.sparkSession):
+            update(batch, batch_id)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(scoped)
+
+
 def upserting(
     aggregate: DataFrame, keys: Sequence[str], folder: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> StreamJob:
     """A job that stores the groups of a streaming ``aggregate`` that each batch changed, after ``finish``."""
     table = VersionedTable(aggregate.sparkSession, f"{folder}/table", keys)
-    writer = aggregate.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changed, batch_id: table.write(batch_id, finish(changed)))
+    writer = each_batch(aggregate, lambda changed, batch_id: table.write(batch_id, finish(changed)), "update")
     return StreamJob(writer, folder, lambda: table.read(finish(aggregate).schema))

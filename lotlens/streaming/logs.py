@@ -13,7 +13,7 @@ from lotlens.plans.extract import of_requested_panels, tidy
 from lotlens.plans.runs import finite_readings, first_runs
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
-from lotlens.streaming.jobs import StreamJob, upserting
+from lotlens.streaming.jobs import StreamJob, each_batch, upserting
 from lotlens.streaming.replay import Feed, replay
 from lotlens.workspace import cached, new_folder, stage
 
@@ -129,7 +129,7 @@ def track_sessions(
         f"{quoted(sensor)} AS total",
         "true AS is_new",
     )
-    return StreamJob(runs.writeStream.foreachBatch(update), folder, result)
+    return StreamJob(each_batch(runs, update), folder, result)
 
 
 def _log_feed(spark: SparkSession, data_dir: str, process: str) -> Feed:

@@ -1,4 +1,8 @@
-"""Where jobs keep intermediate results, and how they run independent Spark actions side by side."""
+"""Where jobs keep intermediate results and for how long, and how they run independent Spark actions side by side.
+
+Every staged table has an owner that removes it: the innermost :func:`staging_scope` around the call, such
+as a stream's batch or an incremental load, and otherwise the application when it ends.
+"""
 
 import tempfile
 import threading
@@ -6,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +25,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 _choosing_folder = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,16 +58,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    with _choosing_folder:
+        if owner not in _application_folders:
+            _application_folders[owner] = filesystem.folder_until_exit(spark, owner[1])
+    return _application_folders[owner]
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Own all that is staged during the block, however deep in the calls, and remove it when the block ends.
+
+    Actions started with :func:`concurrently` belong to the scope; other threads do not. Nothing that
+    reads such a table may outlive the block, so results have to be written to places of their own.
+    """
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, which the optimizer knows by its true size.
 
     A checkpoint keeps the optimizer's guess. That hides a small result from being broadcast, and
     in a loop the joins multiply it from step to step.
     """
-    return _stored(frame, new_folder(frame.sparkSession, "step"))
+    return _stored(frame, _scope_folder.get() or _application_folder(frame.sparkSession))
 
 
-def _stored(frame: DataFrame, path: str) -> DataFrame:
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/step-{uuid.uuid4().hex[:12]}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -69,7 +100,7 @@ def _stored(frame: DataFrame, path: str) -> DataFrame:
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a :func:`stage` whose tables are removed at the end of the block, for steps that no result reads."""
     with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda frame: _stored(frame, f"{folder}/{uuid.uuid4().hex[:12]}")
+        yield lambda frame: _stored(frame, folder)
 
 
 @contextmanager
@@ -99,7 +130,7 @@ def cached(frame: DataFrame) -> Iterator[None]:
 def concurrently(spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run ``action`` for every key at the same time, so that small tables do not leave cores idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        pending = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        pending = {key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), key) for key in keys}
         return {key: future.result() for key, future in pending.items()}
 
 

@@ -1,6 +1,10 @@
 """Stage folders, CSV exports, versioned tables and the shared folder."""
 
 import random
+import subprocess
+import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,7 +26,7 @@ from lotlens.sources.stages import (
 )
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
-from lotlens.workspace import materialize, new_folder, scratch, shared_folder
+from lotlens.workspace import materialize, new_folder, scratch, shared_folder, stage, staging_scope, together
 from tests.builders import at
 from tests.compare import rows_of
 
@@ -152,6 +156,36 @@ def test_scratch_tables_go_at_the_end_of_their_block(spark):
     assert not Path(file.removeprefix("file://")).exists() and Path(shared_folder(spark)).exists()
 
 
+def staged_file(spark):
+    [file] = stage(spark.range(0, 3, 1, 1)).inputFiles()
+    return Path(file.removeprefix("file://"))
+
+
+def test_a_scope_removes_its_own_tables_and_no_others_even_if_it_fails(spark):
+    before = staged_file(spark)
+    with pytest.raises(InterruptedError), staging_scope(spark), ThreadPoolExecutor() as other_job:
+        own = [staged_file(spark), *together(spark, lambda: staged_file(spark))]
+        foreign = other_job.submit(staged_file, spark).result()
+        with staging_scope(spark):
+            inner = staged_file(spark)
+        assert all(file.exists() for file in own) and not inner.exists()
+        raise InterruptedError
+    assert before.exists() and foreign.exists() and not any(file.exists() for file in own)
+
+
+def test_tables_outside_any_scope_go_with_the_application(tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    program = f"""if True:
+        from lotlens.session import build_session
+        from lotlens.workspace import stage
+        print(stage(build_session("local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}}).range(1)).inputFiles()[0])"""
+    ran = subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], capture_output=True, text=True)
+    file, deadline = Path(ran.stdout.split()[-1].removeprefix("file://")), time.monotonic() + 20
+    while file.exists() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert file.is_relative_to(tmp_path) and not file.exists() and (tmp_path / "notes.txt").exists()
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(folder).glob("*/rdd-*"))

@@ -210,6 +210,14 @@ def test_a_batch_of_one_panel_reads_one_bucket_of_pressings(inbox, folder, opene
     assert len(opened_buckets[-1]) == 1
 
 
+def test_batches_leave_no_staged_tables_behind(spark, inbox, folder):
+    log, shared = inbox("log_circuit"), Path(spark.conf.get("spark.checkpoint.dir"))
+    job, before = track_sessions(log.stream, "scale_ppm", folder), set(shared.rglob("step-*"))
+    for n_runs, clock in enumerate(["08:00", "08:10", "08:20"], start=1):
+        assert log.feed(job, [run("P1", "A", clock)], "n_runs") == [(n_runs,)]
+    assert set(shared.rglob("step-*")) == before
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, folder):
     for clock, temperature in [("09:00", 1), ("08:00", 2), ("10:00", 3)]:
         log = frame(spark, "log_desmear", [run("P1", "ETCH", clock, temp_c=temperature)])

@@ -1,5 +1,7 @@
 """Text clean-up, number parsing, and quoting for names that come from the data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,12 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def is_one_of(name: str, texts: Iterable[str]) -> Column:
+    """Whether the column ``name`` holds one of ``texts``. Unlike ``isin``, a long list reaches the JVM in one call."""
+    listed = ", ".join(map(sql_string, texts))
+    return F.expr(f"{quoted(name)} IN ({listed})" if listed else "false")
+
+
 def stripped(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. ``trim`` is quick with the usual padding, but takes only that."""
     return F.btrim(F.trim(text), F.lit(WHITE_SPACE))

@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotlens.operators.columns import SchemaError, literal_table
+from lotlens.sources import versioned
 from lotlens.sources.csv_files import read_csv, write_csv
 from lotlens.sources.stages import (
     OccupiedPathError,
@@ -149,6 +150,18 @@ def test_reading_for_one_key_opens_only_its_bucket(spark, tmp_path):
     assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
 
 
+@pytest.mark.parametrize("most_listed", [1, 100])
+def test_wanted_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkeypatch, capsys, most_listed):
+    monkeypatch.setattr(versioned, "_MAX_LISTED_KEYS", most_listed)
+    table, odd = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key"), "it's ${x} \\"
+    table.write(0, pairs(spark, ("a", 0), (odd, 0), ("c", 0), (None, 0)))
+    table.write(1, pairs(spark, ("a", 1), ("c", 1)))
+    found = table.read_for(pairs(spark, ("a", 7), (odd, 7), (None, 7)), table.schema(0))
+    found.explain("formatted")
+    assert ("In(key, [" in capsys.readouterr().out) == (most_listed > 1)
+    assert rows_of(found) == [("a", 1), (odd, 0)] and table.last_version() == 1
+
+
 def test_scratch_tables_go_at_the_end_of_their_block(spark):
     with scratch(spark) as store:
         [file] = store(spark.range(0, 3, 1, 1)).inputFiles()

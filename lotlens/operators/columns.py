@@ -48,12 +48,6 @@ def lead_with(frame: DataFrame, leading: Sequence[str]) -> DataFrame:
     return frame.selectExpr(*map(quoted, [*leading, *others]))
 
 
-def empty_columns(frame: DataFrame, candidates: Sequence[str]) -> list[str]:
-    """Those of ``candidates`` that are null in every row."""
-    counts = frame.selectExpr(*[f"count({quoted(name)})" for name in candidates]).first() if candidates else ()
-    return [name for name, count in zip(candidates, counts) if not count]
-
-
 def count_filled(names: Iterable[str]) -> Column:
     """How many of the named columns are not null in a row."""
     flags = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
-from lotlens.operators.columns import SchemaError, empty_columns, lead_with, literal_table, rename, stack_tables
+from lotlens.operators.columns import SchemaError, lead_with, literal_table, rename, stack_tables
 from lotlens.operators.joins import asof_join, join_side_by_side, keep_keys, key_filter, left_join_suffixed, lookup
 from lotlens.operators.linear import NotConvergedError, solve
 from lotlens.operators.ranks import exact_quantiles, value_counts, with_mean_rank
@@ -168,7 +168,6 @@ def test_too_many_headings_are_an_error_and_not_a_cut(spark, configure):
 
 def test_column_helpers(spark):
     table = literal_table(spark, [(1, None, "")], "a int, `b.c` int, d string")
-    assert empty_columns(table, table.columns) == ["b.c"]
     assert lead_with(table, ["d"]).columns == ["d", "a", "b.c"]
     assert rename(table, {"a": "d", "d": "a"}).columns == ["d", "b.c", "a"]
     assert rows_of(stack_tables({"p": table.select("a"), "q": table.select("d")})) == [("p", 1, None), ("q", None, "")]

@@ -1,13 +1,19 @@
 """The plant's input tables, each stored as ``<folder>/<name>.parquet``."""
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lotlens.functions.text import is_one_of
+from lotlens.functions.times import instant
 from lotlens.operators.columns import SchemaError, conform, require_columns
-from lotlens.plant import PROCESSES
+from lotlens.operators.joins import key_filter
+from lotlens.plant import PROCESSES, PRODUCT_ATTRIBUTES
 from lotlens.sources import filesystem
 from lotlens.workspace import concurrently, stage
 
@@ -57,8 +63,9 @@ VERSION_COLUMNS = {
     "replaces": "timestamp_ntz",
 }
 _VERSION_SCHEMA = ", ".join(map(" ".join, VERSION_COLUMNS.items()))
+_REVISION_SCHEMA = ", ".join([*map(" ".join, PRODUCT_COLUMNS.items()), "revision int"])
 
-# Marks the folder of a file table in which some file has been replaced.
+# Marks the folder of a table in which some file or product row has been replaced.
 HAS_VERSIONS = "_HAS_VERSIONS"
 
 
@@ -69,8 +76,48 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The ``versions`` that no other replaces. While the list of replaced ones can be broadcast, none is shuffled."""
-    replaced = stage(versions.where("replaces IS NOT NULL").selectExpr("file_path", "replaces AS modified_at"))
-    return versions.join(replaced, ["file_path", "modified_at"], "left_anti")
+    replaced = stage(versions.where("replaces IS NOT NULL").selectExpr("file_path AS path", "replaces AS time"))
+    # A join by column names would hide where the rows are stored from :func:`with_data_file`.
+    return versions.join(replaced, F.expr("file_path = path AND modified_at = time"), "left_anti")
+
+
+def with_data_file(files: DataFrame) -> DataFrame:
+    """Add the ``data_file`` of the table in which each row lies, and a ``data_stamp`` that changes if it is rewritten.
+
+    Rows that come from no table could change at any time, so they get an empty name and a stamp that is always new.
+    """
+    try:
+        source = files.metadataColumn("_metadata")
+    except AnalysisException:
+        return files.withColumns({"data_file": F.lit(""), "data_stamp": F.xxhash64(F.lit(uuid.uuid4().hex))})
+    stamp = F.xxhash64(source["file_name"], source["file_size"], source["file_modification_time"])
+    return files.withColumns({"data_file": source["file_path"], "data_stamp": stamp})
+
+
+def narrowed_to(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Of ``files`` :func:`with_data_file`, those that ``wanted`` lists by path, time and data file, and a few others.
+
+    No bytes enter a join. Spark opens only the data files that hold a wanted row, whose names it has
+    listed anyway, and in them skips the row groups that are all older. An exact join has to follow.
+    """
+    holders = wanted.groupBy("data_file").agg(F.min("modified_at").alias("earliest")).collect()
+    earliest = instant(min(filter(None, (holder.earliest for holder in holders)), default=None))
+    return (
+        files.where(is_one_of("data_file", [holder.data_file for holder in holders]))
+        .where((F.col("modified_at") >= earliest) | F.isnull("modified_at"))
+        .where(key_filter(wanted.select("file_path"))(F.col("file_path")))
+    )
+
+
+def read_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``revision`` of each lot in a product table. Rows that came by other means are revision 0."""
+    return spark.read.schema(_REVISION_SCHEMA).parquet(path).fillna({"revision": 0})
+
+
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """Each lot's attributes in its highest revision, which counts whole: its nulls are not filled from others."""
+    latest = F.max_by(F.struct(*PRODUCT_ATTRIBUTES), "revision").alias("attributes")
+    return revisions.groupBy("lot_id").agg(latest).select("lot_id", "attributes.*")
 
 
 def spread_files(files: DataFrame) -> DataFrame:
@@ -87,11 +134,13 @@ class PlantTables:
     """Opens the input tables under one folder, checking each one's schema as it does.
 
     A stream works off a backlog in batches of about ``batch_bytes``, so that a failure costs only one of them.
+    With ``logs_folder``, the equipment logs come from there, for instance after a repair.
     """
 
     spark: SparkSession
     folder: str
     batch_bytes: int = 8 << 30
+    logs_folder: str | None = None
 
     def log(self, process: str) -> DataFrame:
         """One row per run of a panel through a unit of one of the process's machines."""
@@ -124,8 +173,10 @@ class PlantTables:
         return self.history(), self.workbooks()
 
     def products(self) -> DataFrame:
-        """One row per lot, with its product attributes."""
-        return self._open("lot_products", PRODUCT_COLUMNS)
+        """One row per lot, with its current product attributes."""
+        if self._has_versions("lot_products"):
+            return latest_revisions(read_revisions(self.spark, self._path("lot_products")))
+        return self._open("lot_products", PRODUCT_COLUMNS).drop("revision")
 
     def requests(self) -> DataFrame:
         """The panels whose logs are to be extracted, with their lots."""
@@ -136,9 +187,8 @@ class PlantTables:
         return self._follow(f"log_{process}", LOG_COLUMNS)
 
     def arriving_gauge_files(self) -> DataFrame:
-        """:meth:`gauge_files` as a stream. So that none counts twice, a file arrives only in its first version."""
-        versions = self._follow("measurement_files", FILE_COLUMNS, _VERSION_SCHEMA)
-        return versions.where("replaces IS NULL").select(*FILE_COLUMNS)
+        """:meth:`gauge_files` as a stream, in which a file arrives again whenever it is replaced."""
+        return self._follow("measurement_files", FILE_COLUMNS).select(*FILE_COLUMNS)
 
     def arriving_history(self) -> DataFrame:
         """:meth:`history` as a stream."""
@@ -146,22 +196,27 @@ class PlantTables:
 
     def fingerprint(self) -> list[tuple]:
         """A value that changes whenever a table in the folder is replaced or added to."""
-        return filesystem.describe_entries(self.spark, self.folder, ".parquet")
+        folders = filter(None, (self.folder, self.logs_folder))
+        return [entry for folder in folders for entry in filesystem.describe_entries(self.spark, folder, ".parquet")]
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        folder = self.logs_folder if self.logs_folder and name.startswith("log_") else self.folder
+        return f"{folder}/{name}.parquet"
+
+    def _has_versions(self, name: str) -> bool:
+        path = self._path(name)
+        return filesystem.is_folder(self.spark, path) and filesystem.exists(self.spark, f"{path}/{HAS_VERSIONS}")
 
     def _files(self, name: str) -> DataFrame:
-        files, path = self._open(name, FILE_COLUMNS), self._path(name)
-        if filesystem.is_folder(self.spark, path) and filesystem.exists(self.spark, f"{path}/{HAS_VERSIONS}"):
-            return latest_versions(spread_files(read_versions(self.spark, path))).select(*FILE_COLUMNS)
+        files = self._open(name, FILE_COLUMNS)
+        if self._has_versions(name):
+            return latest_versions(spread_files(read_versions(self.spark, self._path(name)))).select(*FILE_COLUMNS)
         return spread_files(files.select(*FILE_COLUMNS))
 
-    def _follow(self, name: str, required: Mapping[str, str], schema: str | None = None) -> DataFrame:
+    def _follow(self, name: str, required: Mapping[str, str]) -> DataFrame:
         if not filesystem.is_folder(self.spark, self._path(name)):
             raise NotADirectoryError(f"to be followed, {self._path(name)} must be a folder that files are added to")
-        stored = self._open(name, required)
-        reader = self.spark.readStream.schema(schema or stored.schema)
+        reader = self.spark.readStream.schema(self._open(name, required).schema)
         return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self._path(name))
 
     def _open(self, name: str, required: Mapping[str, str]) -> DataFrame:

@@ -6,13 +6,12 @@ import pytest
 
 from lotlens.catalog import JOBS
 from lotlens.operators.joins import join_side_by_side, lookup
-from lotlens.plans import context, widen
+from lotlens.plans import refresh, widen
 from lotlens.plans.capability import summarise_files
 from lotlens.plans.refresh import ContextStore
 from lotlens.plans.widen import widen_to_units, write_wide_tables
 from lotlens.reports.quality import percentile_capability, product_points
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize
 
 
 @pytest.fixture
@@ -31,9 +30,9 @@ def plan_of(capsys, configure):
 def stored_steps(monkeypatch):
     """Gives a list that fills with the frames that a module materialises, whose plans no result shows."""
 
-    def watch(module):
-        frames = []
-        monkeypatch.setattr(module, "materialize", lambda step: frames.append(step.select("*")) or materialize(step))
+    def watch(module, name="materialize"):
+        frames, store = [], getattr(module, name)
+        monkeypatch.setattr(module, name, lambda step: frames.append(step.select("*")) or store(step))
         return frames
 
     return watch
@@ -88,7 +87,7 @@ def test_a_log_is_thinned_out_and_cut_to_first_runs_before_its_only_shuffle(
 
 
 def test_a_refresh_shuffles_no_file_bytes(spark, small_dir, tmp_path, plan_of, stored_steps):
-    plant, steps = PlantTables(spark, small_dir), stored_steps(context)
+    plant, steps = PlantTables(spark, small_dir), stored_steps(refresh, "stage")
     files = spark.read.parquet(f"{small_dir}/measurement_files.parquet")
     ContextStore(spark, str(tmp_path)).load(1, files, plant.history(), plant.products())
     [plan] = [plan for plan in map(plan_of, steps) if "file_bytes" in plan]

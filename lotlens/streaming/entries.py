@@ -2,7 +2,8 @@
 
 A late entry can change a result of any age, so a lot's events must all be kept. They go to a table
 and not into per-lot state, where the monitor lot would outgrow one task. Each batch reruns the
-batch logic for the lots that it affects, and only from its own earliest event on.
+batch logic for the lots that it affects, on its own events and on what the stored results say about
+the earlier ones. Old events are read again only for entries that arrive late.
 """
 
 from datetime import datetime, timedelta
@@ -27,36 +28,62 @@ STALL_PATIENCE = timedelta(hours=24)
 
 _EVENT = "lot_id string, kind string, op_no int, event_time timestamp_ntz"
 _WAIT = "lot_id string, op_no int, start_time timestamp_ntz, comp_time timestamp_ntz, wait_seconds bigint"
+_WAIT_EVENTS = f"stack(2, '{START}', start_time, '{COMPLETION}', comp_time) AS (kind, event_time)"
 _CLOCK = "clock timestamp_ntz"
 _ALERT = "lot_id string, op_no int, comp_time timestamp_ntz, resumed_at timestamp_ntz"
 
 
-def track_waits(history: DataFrame, folder: str, n_buckets: int = 16) -> StreamJob:
+def _snapshot(lot_events: DataFrame) -> DataFrame:
+    """The lots' waits, and for each lot one row without an operation whose ``comp_time`` is its latest completion."""
+    latest = lot_events.where(is_completion()).groupBy("lot_id").agg(F.max("event_time").alias("comp_time"))
+    return waits_between(lot_events).unionByName(latest, allowMissingColumns=True)
+
+
+def _late_starts(revised: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``revised`` waits with a new start that is not after the latest completion in the ``stored`` snapshot.
+
+    Only these can follow a completion that the snapshot has forgotten, one between the wait's two times.
+    """
+    latest = stored.where("op_no IS NULL").selectExpr("lot_id", "comp_time AS latest")
+    restarted = revised.join(stored, ["lot_id", "op_no", "start_time"], "left_anti")
+    return restarted.join(latest, "lot_id").where("start_time <= latest")
+
+
+def track_waits(history: DataFrame, folder: str) -> StreamJob:
     """Keep every lot's waits current, and append entries without a usable time to a table of rejects.
 
-    Events are stored in ``n_buckets`` by lot, and a batch reads only those of its own lots. The
-    number must stay the same for the life of ``folder``.
+    The job keeps a snapshot of each lot: its waits and its latest completion. That is all that entries
+    in time order need, and all that a late completion needs too. Only a late start sends a batch back
+    to the old events, for that lot and the stretch of time just before the start.
     """
-    spark, event = history.sparkSession, StructType.fromDDL(_EVENT)
-    seen = VersionedTable(spark, f"{folder}/events", bucket_by="lot_id", n_buckets=n_buckets)
+    spark, event, wait = history.sparkSession, StructType.fromDDL(_EVENT), StructType.fromDDL(_WAIT)
+    seen = VersionedTable(spark, f"{folder}/completions", cluster_by="lot_id")
+    snapshot = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no"], cluster_by="lot_id")
     rejects = VersionedTable(spark, f"{folder}/rejected_entries")
-    waits = VersionedTable(spark, f"{folder}/table", ["lot_id", "op_no"])
-
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        seen.write(batch_id, events(batch).select(event.names))
-        new = seen.changes(batch_id, event)
-        is_recent = F.col("event_time") >= instant(new.agg(F.min("event_time")).first()[0])
-        known = seen.read_for(new, event)
-        # Of what lies before the batch, only each lot's latest completion can be part of a revised wait.
-        earlier = known.where(~is_recent & is_completion()).groupBy("lot_id", "kind")
-        latest = earlier.agg(F.max("event_time").alias("event_time"))
-        relevant = known.where(is_recent).unionByName(latest, allowMissingColumns=True)
-        waits.write(batch_id, waits_between(relevant))
+
+    def revise(new: DataFrame, batch_id: int) -> None:
+        stored = stage(snapshot.read_for(new, wait, before=batch_id))
+        known = new.unionByName(stored.selectExpr("lot_id", "op_no", _WAIT_EVENTS).dropna(subset="event_time"))
+        revised = stage(_snapshot(known))
+        late = _late_starts(revised, stored)
+        span = ("if(every(comp_time IS NOT NULL), min(comp_time), NULL)", "max(start_time)")
+        since, until = late.selectExpr(*span).first()
+        if until is not None:
+            old = seen.read_for(late, event, before=batch_id).where(F.col("event_time") < instant(until))
+            old = old if since is None else old.where(F.col("event_time") > instant(since))
+            revised = _snapshot(known.union(old))
+        snapshot.write(batch_id, revised.subtract(stored))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        together(spark, lambda: revise(batch, batch_id), lambda: rejects.write(batch_id, untimed_entries(batch)))
+        new = stage(events(batch).select(event.names))
+        together(
+            spark,
+            lambda: revise(new, batch_id),
+            lambda: seen.write(batch_id, new.where(is_completion())),
+            lambda: rejects.write(batch_id, untimed_entries(batch)),
+        )
 
-    return StreamJob(history.writeStream.foreachBatch(update), folder, lambda: waits.read(StructType.fromDDL(_WAIT)))
+    return StreamJob(each_batch(history, update), folder, lambda: snapshot.read(wait).where("op_no IS NOT NULL"))
 
 
 def stalls(lot_events: DataFrame, clock: datetime | None, patience: timedelta = STALL_PATIENCE) -> DataFrame:

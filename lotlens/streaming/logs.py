@@ -56,7 +56,7 @@ def clean_arriving_runs(log: DataFrame, requests: DataFrame, folder: str) -> Str
         with cached(batch):
             table.write(batch_id, tidy(of_requested_panels(batch, requests)))
 
-    return StreamJob(drop_resent(log).writeStream.foreachBatch(append), folder, lambda: table.read(tidy(log).schema))
+    return StreamJob(each_batch(drop_resent(log), append), folder, lambda: table.read(tidy(log).schema))
 
 
 def track_first_runs(log: DataFrame, folder: str) -> StreamJob:

@@ -1,39 +1,23 @@
 """What the streaming tables hold after each batch, with late rows, resent rows and replayed batches."""
 
+import random
 from datetime import timedelta
-from itertools import count
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lotlens.definitions import sql_definition
+from lotlens.plans.waits import operation_waits
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.entries import track_waits, watch_for_stalls
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
 from lotlens.streaming.logs import clean_arriving_runs, track_first_runs, track_plating_hours, track_sessions
 from lotlens.streaming.replay import Feed, replay
-from tests.builders import SCHEMAS, at, ddl, entries, frame, gauge_file, gauge_text, run
+from tests.builders import at, entries, frame, gauge_file, gauge_text, run
 from tests.compare import assert_same_rows, rows_of, run_sql
-
-
-class Inbox:
-    def __init__(self, spark, folder, table):
-        self.folder, self.schema, self.numbers = folder / table, SCHEMAS[table], count()
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(ddl(table)).parquet(str(self.folder))
-
-    def deliver(self, rows):
-        pq.write_table(pa.Table.from_pylist(rows, self.schema), self.folder / f"{next(self.numbers)}.parquet")
-
-    def feed(self, job, rows, *columns):
-        """Deliver ``rows``, let ``job`` run and stop, and return its table."""
-        self.deliver(rows)
-        job.catch_up()
-        return rows_of(job.result(), *columns)
+from tests.streams import Inbox, crash_before_commit
 
 
 @pytest.fixture
@@ -46,14 +30,6 @@ def folder(tmp_path):
     return str(tmp_path / "job")
 
 
-def crash_before_commit(job):
-    """Leave the checkpoint as if the job had died after writing its last batch, so that it is replayed."""
-    commits = Path(job.folder, "checkpoint", "commits")
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 def test_files_are_scored_or_rejected_once(spark, inbox, folder):
     files = inbox("measurement_files")
     job = score_arriving_files(files.stream, folder)
@@ -143,6 +119,33 @@ def test_waits_are_revised_for_late_completions_and_rework(spark, inbox, folder)
     assert rows_of(VersionedTable(spark, f"{folder}/rejected_entries").read(), "status") == [("bad_time",)]
 
 
+def test_entries_on_time_and_late_completions_read_no_old_events(inbox, folder, monkeypatch):
+    history, opened, read_for = inbox("operation_history"), [], VersionedTable.read_for
+    monkeypatch.setattr(VersionedTable, "read_for", lambda *a, **how: opened.append(a[0]) or read_for(*a, **how))
+    job = track_waits(history.stream, folder)
+
+    def waits_after(*events, lots=range(200)):
+        rows = entries(*[(f"L{lot}", kind, op_no, at(clock)) for lot in lots for kind, op_no, clock in events])
+        found = history.feed(job, rows, "lot_id", "op_no", "wait_seconds")
+        return [wait[1:] for wait in found if wait[0] == "L0"], {Path(table.path).name for table in opened}
+
+    assert waits_after(*[("COMP", 10, clock) for clock in ("01:00", "02:00", "03:00")]) == ([], {"table"})
+    assert waits_after(("OPST", 20, "04:00"), ("COMP", 20, "05:00")) == ([(20, 3600)], {"table"})
+    assert waits_after(("COMP", 10, "03:59")) == ([(20, 60)], {"table"})
+    assert waits_after(("OPST", 15, "02:10"), lots=[0]) == ([(15, 600), (20, 60)], {"table", "completions"})
+
+
+def test_waits_are_right_after_every_batch_of_shuffled_entries(spark, inbox, folder):
+    chance, history = random.Random(0), inbox("operation_history")
+    kinds, job = ["OPST", "COMP", "COMP"], track_waits(history.stream, folder)
+    times = [at(f"0{hour}:00") for hour in range(9)]
+    events = [(f"L{n % 40}", chance.choice(kinds), chance.randrange(4), chance.choice(times)) for n in range(480)]
+    rows = entries(*chance.sample(events, len(events)))
+    for end in (160, 320, 480):
+        expected = operation_waits(frame(spark, "operation_history", rows[:end]))
+        assert history.feed(job, rows[end - 160 : end]) == rows_of(expected)
+
+
 def test_alerts_are_raised_for_silent_lots_and_then_updated_or_withdrawn(inbox, folder):
     history = inbox("operation_history")
     job, columns = watch_for_stalls(history.stream, folder), ("lot_id", "resumed_at")

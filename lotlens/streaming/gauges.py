@@ -1,24 +1,28 @@
-"""Gauge files as they arrive: each file's figures, each lot's running capability, and the pressing before."""
+"""Gauge files as they arrive: each file's figures, each lot's running capability, and the pressing before.
+
+All three take a stream of changes as :mod:`lotlens.streaming.saves` describes it, so a file that is saved
+again or deleted no longer counts in its old version.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import capability
 from lotlens.functions.times import epoch_micros, instant, interval
 from lotlens.operators.joins import asof_join
 from lotlens.operators.reshape import first_rows
-from lotlens.plans.capability import file_capability, pool, summarise_files
+from lotlens.plans.capability import file_capability
 from lotlens.plans.context import with_product
 from lotlens.plans.runs import finite_readings, panel_runs
 from lotlens.plant import UPPER_LIMIT
-from lotlens.sources.gauge_files import rejected_files
 from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
-from lotlens.streaming.jobs import StreamJob, upserting
+from lotlens.streaming.jobs import StreamJob, each_batch
 from lotlens.streaming.replay import Feed, replay
-from lotlens.workspace import cached, new_folder, together
+from lotlens.streaming.saves import PanelDays, latest_changes, pool_items, record_rejects, summarise_changes
+from lotlens.workspace import new_folder, stage, together
 
 PRESS_UNIT = "PRESS"
 PRESSING_REACH = timedelta(days=30)
@@ -27,38 +31,39 @@ _PRESSING = ("st_time", "eqp_id", "press_mpa")
 
 
 def score_arriving_files(files: DataFrame, folder: str, limit: float = UPPER_LIMIT) -> StreamJob:
-    """Append each usable file's figures to one table, and each other file with its reason to another."""
-    spark = files.sparkSession
-    scores, rejects = VersionedTable(spark, f"{folder}/table"), VersionedTable(spark, f"{folder}/rejected_files")
+    """Add each usable file's figures to one table, and each other file with its reason to another."""
+    spark, latest = files.sparkSession, latest_changes(files, limit)
+    scores = VersionedTable(spark, f"{folder}/table", ["file_path"])
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            together(
-                spark,
-                lambda: scores.write(batch_id, file_capability(batch, limit)),
-                lambda: rejects.write(batch_id, rejected_files(batch)),
-            )
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = stage(batch)
+        withdrawn = changed.where("has_versions AND status != 'ok'")
+        together(
+            spark,
+            lambda: scores.write(batch_id, file_capability(changed, limit), removed=withdrawn),
+            lambda: record_rejects(changed, folder, batch_id),
+        )
 
-    summaries = summarise_files(files, limit)
-    schema = file_capability(summaries).schema
-    return StreamJob(summaries.writeStream.foreachBatch(append), folder, lambda: scores.read(schema))
+    return StreamJob(each_batch(latest, update, "update"), folder, lambda: scores.read(file_capability(latest).schema))
 
 
 def track_lot_capability(files: DataFrame, products: DataFrame, folder: str, limit: float = UPPER_LIMIT) -> StreamJob:
-    """Keep every lot's figures current. The state is one summary per lot, so no file is read twice."""
-    lots = pool(
-        summarise_files(files, limit),
-        ["lot_id"],
-        F.expr("count_if(n > 0) AS n_files"),
-        F.expr("max(if(n > 0, modified_at, NULL)) AS last_modified_at"),
-    )
+    """Keep every lot's figures current. They are merged from stored summaries, so no file is read twice."""
+    spark, panel_days = files.sparkSession, PanelDays(files.sparkSession, folder)
+    table = VersionedTable(spark, f"{folder}/table", ["lot_id"])
 
-    def report(changed: DataFrame) -> DataFrame:
-        return with_product(changed, products).select(
+    def report(days: DataFrame) -> DataFrame:
+        return with_product(pool_items(days, ["lot_id"]), products).select(
             "lot_id", "product_size", "n_files", "last_modified_at", "n", "n_over", *capability(limit)
         )
 
-    return upserting(lots, ["lot_id"], folder, report)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changed = stage(batch)
+        withdrawn = changed.where("has_versions").select("lot_id").distinct()
+        table.write(batch_id, report(panel_days.update(changed, batch_id)), removed=withdrawn)
+
+    writer = each_batch(latest_changes(files, limit), update, "update")
+    return StreamJob(writer, folder, lambda: table.read(report(panel_days.empty()).schema))
 
 
 def latest_pressings(scores: DataFrame, pressings: DataFrame, reach: timedelta = PRESSING_REACH) -> DataFrame:
@@ -81,17 +86,18 @@ def pair_files_with_pressings(
     Arrivals are stored in a fixed ``n_buckets`` by panel, and a batch reads only those of its own panels.
     """
     spark = files.sparkSession
-    scores = file_capability(summarise_files(files, limit), limit)
-    scores = scores.select("file_path", "material_id", "modified_at", "mean", "cpk")
+    changes = summarise_changes(files, limit)
     pressings = panel_runs(finite_readings(lamination.where(F.col("unit_name") == PRESS_UNIT)))
     pressings = pressings.dropna(subset=["st_time", "press_mpa"]).select("material_id", *_PRESSING)
-    arrivals = scores.unionByName(pressings, allowMissingColumns=True)
+    arrivals = changes.unionByName(pressings, allowMissingColumns=True)
     seen = VersionedTable(spark, f"{folder}/arrivals", bucket_by="material_id", n_buckets=n_buckets)
     joined = VersionedTable(spark, f"{folder}/table", ["file_path"])
 
     def match(rows: DataFrame) -> DataFrame:
-        file_rows = rows.where("file_path IS NOT NULL").select(scores.columns)
-        return latest_pressings(file_rows, rows.where("file_path IS NULL").select(pressings.columns))
+        age = F.row_number().over(Window.partitionBy("file_path").orderBy(F.desc("precedence")))
+        current = rows.where("file_path IS NOT NULL").withColumn("age", age).where("age = 1")
+        scores = file_capability(current, limit).select("file_path", "material_id", "modified_at", "mean", "cpk")
+        return latest_pressings(scores, rows.where("file_path IS NULL").select(pressings.columns))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.write(batch_id, batch)
@@ -99,10 +105,11 @@ def pair_files_with_pressings(
         # Files saved before the batch's earliest row keep their match, so the scan skips the distant past.
         since = instant(new.selectExpr("min(coalesce(modified_at, st_time))").first()[0])
         is_relevant = (F.col("modified_at") >= since) | (F.col("st_time") >= since - interval(PRESSING_REACH))
-        joined.write(batch_id, match(seen.read_for(new, arrivals.schema).where(is_relevant)))
+        matched = match(seen.read_for(new, arrivals.schema).where(is_relevant))
+        joined.write(batch_id, matched, removed=new.where("status != 'ok'"))
 
     schema = match(seen.read(arrivals.schema, before=0)).schema
-    return StreamJob(arrivals.writeStream.foreachBatch(update), folder, lambda: joined.read(schema))
+    return StreamJob(each_batch(arrivals, update), folder, lambda: joined.read(schema))
 
 
 def _file_feed(plant: PlantTables) -> Feed:

@@ -7,6 +7,7 @@ from lotlens.streaming.entries import track_waits, watch_for_stalls
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
 from lotlens.streaming.jobs import StreamJob
 from lotlens.streaming.logs import clean_arriving_runs, track_first_runs, track_plating_hours, track_sessions
+from lotlens.streaming.saves import track_capability
 
 # Each takes the plant and the folder for the job's checkpoint and tables.
 LIVE_JOBS: dict[str, Callable[[PlantTables, str], StreamJob]] = {
@@ -14,6 +15,7 @@ LIVE_JOBS: dict[str, Callable[[PlantTables, str], StreamJob]] = {
     "lot_capability": lambda plant, folder: track_lot_capability(
         plant.arriving_gauge_files(), plant.products(), folder
     ),
+    "capability_levels": lambda plant, folder: track_capability(plant.arriving_gauge_files(), folder),
     "run_quality_join": lambda plant, folder: pair_files_with_pressings(
         plant.arriving_gauge_files(), plant.arriving_log("lamination"), folder
     ),

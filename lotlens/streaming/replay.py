@@ -1,6 +1,6 @@
 """Replaying stored tables through a streaming job, to backfill its tables or to rehearse a restart."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,13 +16,17 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Feed:
-    """A table's rows, unchanged, cut into instalments by the number ``arrival`` and delivered as files."""
+    """A table's rows, unchanged, cut into instalments by the number ``arrival`` and delivered as files.
 
-    def __init__(self, table: DataFrame, arrival: Column, instalments: int = INSTALMENTS):
-        self.spark, self.schema, self.instalments = table.sparkSession, table.schema, instalments
+    Each of ``cuts`` is the last arrival of an instalment. By default the instalments are of equal size.
+    """
+
+    def __init__(self, table: DataFrame, arrival: Column, instalments: int = INSTALMENTS, cuts: Sequence[float] = ()):
+        self.spark, self.schema = table.sparkSession, table.schema
+        self.instalments = len(cuts) + 1 if cuts else instalments
         self.folder, self.n_splits = new_folder(self.spark, "feed"), table.rdd.getNumPartitions()
         shares = [number / instalments for number in range(1, instalments)]
-        cuts = table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+        cuts = cuts or table.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
         instalment = sum((F.when(arrival <= cut, 0).otherwise(1) for cut in cuts), F.lit(0))
         table.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(f"{self.folder}/pending")
         filesystem.touch(self.spark, f"{self.folder}/inbox/_OPEN")

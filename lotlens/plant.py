@@ -25,6 +25,9 @@ LOT_ID_LENGTH = 10
 PANEL_SERIAL_LENGTH = 4
 MONITOR_PANEL = "MN000000000001"
 
+# What a machine logs in place of an id that it could not read.
+FAILED_READ = "NOREAD"
+
 # Log columns that open every extracted table, and the bookkeeping columns that it leaves out.
 LEADING_COLUMNS = ("material_id", "unit_name", "measured_dt", "st_time", "end_time", "eqp_id")
 BOOKKEEPING_COLUMNS = ("unit_num", "parts_num", "recipe_code", "pn", "jn", "openo", "lotno", "lot_num")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lotlens.models import anomalies, effects, predictions, process_window, regimes, remaining_time
+from lotlens.models import anomalies, effects, imputation, predictions, process_window, regimes, remaining_time
 from lotlens.plans import (
     assemble,
     capability,
@@ -14,6 +14,7 @@ from lotlens.plans import (
     full_run,
     history,
     packs,
+    recovery,
     refresh,
     runs,
     waits,
@@ -36,9 +37,9 @@ from lotlens.streaming import entries, gauges, logs
 
 _MODULES = (
     *(gauge_files, workbooks),
-    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, packs, refresh),
+    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, packs, refresh, recovery),
     *(quality, trends, clipping, flow, traceability, data_quality, equipment, sensors, change_points, causes),
-    *(effects, predictions, process_window, regimes, anomalies, remaining_time),
+    *(effects, predictions, process_window, regimes, anomalies, remaining_time, imputation),
     *(gauges, logs, entries),
 )
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlens.catalog import JOBS
 from lotlens.plans.assemble import export_csv
+from lotlens.plans.corrections import ResultStore
 from lotlens.plans.full_run import STAGES, AnalysisRun, table_sizes
 from lotlens.plans.refresh import ContextStore, LoadOrderError
 from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
@@ -20,15 +22,18 @@ from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
 from lotlens.sources.database import Database, KeysVia, read_keyed_tables
 from lotlens.sources.deliveries import FileStore, folder_delivery
+from lotlens.sources.journal import FolderJournal
+from lotlens.sources.products import ProductStore, RevisionConflictError
 from lotlens.sources.stages import add_rows, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 from lotlens.streaming.live import LIVE_JOBS
+from lotlens.streaming.saves import track_capability
 from lotlens.workspace import concurrently
 
-# What tells the rows of each list apart. In a log, only the whole row does.
-_INGEST_KEYS = {"requested_panels": ["material_id"], "lot_products": ["lot_id"]}
+# What tells the rows of a list apart. In a log, only the whole row does.
+_INGEST_KEYS = {"requested_panels": ["material_id"]}
 
-_JOB_SETTINGS = ("limit", "cutoff", "lots", "sheet")
+_JOB_SETTINGS = ("limit", "cutoff", "lots", "sheet", "hide")
 
 
 def _process_and_value(text: str) -> tuple[str, str]:
@@ -38,12 +43,21 @@ def _process_and_value(text: str) -> tuple[str, str]:
     return process, value
 
 
+def _revise_products(spark: SparkSession, args: argparse.Namespace) -> None:
+    products = read_list(spark, args.products, PRODUCT_COLUMNS)
+    try:
+        n_lots = ProductStore(spark, args.data_dir).revise(products, args.revision)
+    except RevisionConflictError as error:
+        raise SystemExit(str(error)) from error
+    print(f"stored the product attributes of {n_lots} lot(s) in {args.data_dir}")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     tables, delivery = {}, {}
     if args.requests:
         tables["requested_panels"] = read_list(spark, args.requests, REQUEST_COLUMNS)
     if args.products:
-        tables["lot_products"] = read_list(spark, args.products, PRODUCT_COLUMNS)
+        _revise_products(spark, args)
     if args.gauge_folder:
         delivery["gauge"] = folder_delivery(spark, args.gauge_folder, args.lot)
     if args.workbook_folder:
@@ -66,7 +80,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
-    plant, labels = PlantTables(spark, args.data_dir), dict(args.label)
+    plant, labels = PlantTables(spark, args.data_dir, logs_folder=args.logs), dict(args.label)
     run = AnalysisRun(plant, args.output_dir, args.limit, args.cutoff, labels, args.traditional, args.sheet)
     tables = run.run(args.stop_after)
     if args.csv:
@@ -96,6 +110,31 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_or_export(store.read(), args.export)
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.products:
+        _revise_products(spark, args)
+    plant, results = PlantTables(spark, args.data_dir), ResultStore(spark, f"{args.output_dir}/results")
+    if results.exists():
+        print(f"corrected {results.correct(plant.products())} lot(s) in {results.folder}")
+    else:
+        results.build(plant, plant.products(), args.limit, args.cutoff)
+    if args.export:
+        tables = results.read()
+        concurrently(spark, lambda name: write_table(tables[name], f"{args.export}/{name}"), tables)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    journal = FolderJournal(spark, args.gauge_folder, f"{args.output_dir}/watch/journal")
+    job = track_capability(journal.changes(), f"{args.output_dir}/watch/capability", args.limit)
+    while True:
+        journal.poll()
+        job.catch_up()
+        if args.every is None:
+            break
+        time.sleep(args.every)
+    _show_or_export(job.result(), args.export)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     job = LIVE_JOBS[args.job](PlantTables(spark, args.data_dir), f"{args.output_dir}/live/{args.job}")
     if args.every:
@@ -126,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="turn lists, folders and database tables into the input tables")
     ingest.add_argument("data_dir")
     ingest.add_argument("--requests", help="a CSV list of the panels whose logs are wanted")
-    ingest.add_argument("--products", help="a CSV list of the lots' product attributes")
     ingest.add_argument("--gauge-folder", help="the root of the gauge files, with a top folder per lot")
     ingest.add_argument("--lot", help="the lot of all gauge files, if they have no top folder per lot")
     ingest.add_argument("--workbook-folder", help="the root of the tracking workbooks")
@@ -143,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--csv", action="store_true", help="export all tables as CSV too")
     analyse.add_argument("--traditional", action="store_true", help="bare first-unit names, waits in sheet order")
     analyse.add_argument("--sheet", help="read only the sheet of this name in every workbook")
+    analyse.add_argument("--logs", metavar="FOLDER", help="take the equipment logs from there, such as repaired ones")
     analyse.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     analyse.add_argument("--label", type=_process_and_value, action="append", default=[], metavar="PROCESS=LABEL")
 
@@ -160,6 +199,16 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("output_dir")
     refresh.add_argument("--load", type=int, default=1, help="the load's number; a later one takes the changed lots")
 
+    correct = commands.add_parser("correct", help="store the result tables, and carry corrected attributes into them")
+    correct.add_argument("data_dir")
+    correct.add_argument("output_dir")
+
+    watch = commands.add_parser("watch", help="keep file, panel and lot capability true to a gauge folder")
+    watch.add_argument("gauge_folder")
+    watch.add_argument("output_dir")
+    watching = watch.add_mutually_exclusive_group()
+    watching.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with this pause between looks")
+
     follow = commands.add_parser("follow", help="run a streaming job on the files that were added to the tables")
     follow.add_argument("job", choices=LIVE_JOBS)
     follow.add_argument("data_dir")
@@ -168,13 +217,19 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", help="keep running, and look for new files this often, such as '1 minute'")
     follow.set_defaults(action=_follow)
 
-    for command in (refresh, ending):
-        command.add_argument("--export", metavar="PATH", help="write the current table there as plain Parquet")
-    for command in (analyse, run, refresh):
+    for command in (ingest, correct):
+        command.add_argument("--products", help="a CSV list of lots with their new or corrected product attributes")
+        command.add_argument("--revision", type=int, help="that list's number, if lists may come out of order")
+    for command in (refresh, correct, watching, ending):
+        command.add_argument("--export", metavar="PATH", help="write the current result there as plain Parquet")
+    for command in (analyse, run, refresh, correct, watch):
         command.add_argument("--limit", type=float, help="the upper specification limit, in micrometres")
+    for command in (analyse, run, refresh, correct):
         command.add_argument("--cutoff", type=date.fromisoformat, help="the last day of history that counts")
     analyse.set_defaults(action=_analyse, limit=UPPER_LIMIT, cutoff=HISTORY_CUTOFF)
     refresh.set_defaults(action=_refresh, limit=UPPER_LIMIT)
+    correct.set_defaults(action=_correct, limit=UPPER_LIMIT, cutoff=HISTORY_CUTOFF)
+    watch.set_defaults(action=_watch, limit=UPPER_LIMIT)
     return parser
 
 

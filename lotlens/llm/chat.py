@@ -14,6 +14,7 @@ from lotlens.llm.frames import number_rows
 from lotlens.operators.joins import lookup
 from lotlens.workspace import stage
 
+_ORDER = ["unnumbered", "turn", "role", "text"]
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _CURSOR = "struct<at: int, spans: array<struct<start: int, length: int>>>"
 
@@ -62,17 +63,24 @@ class ChatTemplate:
 
 
 def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``segment`` and its conversation's ``n_segments``. Only overlong conversations are ranked."""
+    """Add each turn's ``segment`` and its conversation's ``n_segments``. Only overlong conversations are ranked.
+
+    A segment's last turn also leads into the next one, without its text and not as that segment's ``own``.
+    """
     counts = rows.groupBy("conv_id").agg(F.ceil(F.count("*") / max_turns).alias("n_segments"))
     overlong = stage(counts.where("n_segments > 1"))
-    whole = {"n_segments": F.lit(1).cast("bigint"), "segment": F.lit(0).cast("bigint")}
+    whole = {"n_segments": F.lit(1).cast("bigint"), "segment": F.lit(0).cast("bigint"), "own": F.lit(True)}
     if overlong.isEmpty():
         return rows.withColumns(whole)
     tagged = lookup(rows, overlong, ["conv_id"])
-    order = ["unnumbered", "turn", "role", "text"]
-    ranked = number_rows(tagged.where("n_segments IS NOT NULL"), ["conv_id"], order, "segment")
-    cut = ranked.withColumn("segment", F.expr(f"segment div {max_turns}"))
-    return tagged.where("n_segments IS NULL").withColumns(whole).unionByName(cut)
+    ranked = number_rows(tagged.where("n_segments IS NOT NULL"), ["conv_id"], _ORDER, "place")
+    segments = f"sequence(place div {max_turns}, least((place + 1) div {max_turns}, n_segments - 1))"
+    cut = (
+        ranked.selectExpr("*", f"explode({segments}) AS segment")
+        .withColumn("own", F.expr(f"segment = place div {max_turns}"))
+        .withColumn("text", F.expr("if(own, text, '')"))
+    )
+    return tagged.where("n_segments IS NULL").withColumns(whole).unionByName(cut.drop("place"))
 
 
 def _merged(turns: Column) -> Column:
@@ -125,7 +133,9 @@ def format_conversations(
 
     A span is the ``start``, from 0, and ``length`` in code points of one text of ``trained_role``.
     A conversation is one row. One of more than ``max_turns`` turns goes on in further rows, numbered
-    by ``segment`` up to ``n_segments``, so that no task has to hold it whole.
+    by ``segment`` up to ``n_segments``, so that no task has to hold it whole. That is storage only: joined,
+    the segments are the text that one row would have had. A later segment begins inside the last message
+    of the one before, whose role is its ``open_role``, and ``n_messages`` counts those that it opens itself.
 
     A null role or text is empty, and rows without a ``conv_id`` form one conversation. Rows without
     a ``turn`` come last. Ties are ordered by role and text, and repeated rows all stay. Other
@@ -138,23 +148,35 @@ def format_conversations(
         *[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")],
     )
     keys = ["conv_id", "segment", "n_segments"]
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    in_order = F.sort_array(F.collect_list(F.struct("own", *_ORDER)))
     collected = _in_segments(rows, max_turns).groupBy(*keys).agg(in_order.alias("turns"))
 
     def escaped(turn: Column) -> Column:
         return F.struct(*[template.escape(turn[name]).alias(name) for name in ("role", "text")])
 
-    messages = F.col("messages")
-    return collected.select(*keys, _merged(F.transform("turns", escaped)).alias("messages")).select(
+    # A segment is formatted like a conversation, and then loses the markers that its neighbours have.
+    messages, is_later = F.col("messages"), F.col("segment") > 0
+    open_role = F.when(is_later, messages[0]["role"])
+    head = F.zeroifnull(len(template.begin + template.role + template.text) + F.length(open_role))
+    tail = F.when(F.col("segment") < F.col("n_segments") - 1, len(template.end + template.finish)).otherwise(0)
+    rendered = collected.select(*keys, _merged(F.transform("turns", escaped)).alias("messages")).withColumns(
+        {"whole": _rendered(messages, template), "spans": _loss_spans(messages, template, trained_role), "head": head}
+    )
+    own_spans = "filter(spans, span -> span.start > head)"
+    return rendered.select(
         *keys,
-        F.array_size(messages).alias("n_messages"),
-        _rendered(messages, template).alias("formatted"),
-        _loss_spans(messages, template, trained_role).alias("loss_spans"),
+        template.unescape(open_role).alias("open_role"),
+        (F.array_size(messages) - is_later.cast("int")).alias("n_messages"),
+        F.substr("whole", F.col("head") + 1, F.length("whole") - F.col("head") - tail).alias("formatted"),
+        F.expr(f"transform({own_spans}, span -> struct(span.start - head AS start, span.length)) AS loss_spans"),
     )
 
 
-def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns in ``formatted`` text, as an array of their original ``role`` and ``text``."""
+def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None) -> Column:
+    """The turns in ``formatted`` text, as an array of their original ``role`` and ``text``.
+
+    To read the segments of a conversation one by one, pass their ``open_role``.
+    """
 
     def turns_of(chunk: Column) -> Column:
         role = template.unescape(F.substring_index(chunk, template.text, 1))
@@ -162,8 +184,10 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
         texts = F.split(body, _literal(template.part))
         return F.transform(texts, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")))
 
-    chunks = F.filter(F.split(formatted, _literal(template.role)), lambda _, place: place > 0)
-    return F.flatten(F.transform(chunks, turns_of))
+    open_role = F.lit(open_role).cast("string")
+    opening = F.concat(F.lit(template.role), template.escape(open_role), F.lit(template.text))
+    chunks = F.filter(F.split(F.concat_ws("", opening, formatted), _literal(template.role)), lambda _, place: place > 0)
+    return F.filter(F.flatten(F.transform(chunks, turns_of)), lambda _, place: (place > 0) | open_role.isNull())
 
 
 def read_trained_text(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:

@@ -1,6 +1,7 @@
 """Formatting conversations, and reading them back. All turns here are made up for the tests."""
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def read_back(spark, rows, **options):
     formatted = format_conversations(with_clashes(literal_table(spark, rows, TURNS)), **options)
     trained = read_trained_text(F.col("formatted"), F.col("loss_spans"))
-    read = formatted.withColumns({"turns": read_turns(F.col("formatted")), "trained": trained})
+    turns = read_turns(F.col("formatted"), open_role=F.col("open_role"))
+    read = formatted.withColumns({"turns": turns, "trained": trained})
     return read.orderBy("conv_id", "segment").collect()
 
 
@@ -43,7 +45,23 @@ def test_no_text_or_role_can_forge_a_marker_and_long_conversations_are_cut(spark
     assert [(row.conv_id, *turn) for row in found for turn in row.turns] == [(row[0], *row[2:]) for row in rows]
     assert "".join(row.trained for row in found) == "".join(row[3] for row in rows if row[2] == "assistant")
     assert [(row.segment, row.n_segments, len(row.turns)) for row in found[-3:]] == [(0, 3, 25), (1, 3, 25), (2, 3, 10)]
-    assert all(row.formatted.count("</s>") == 1 and "[INST]" not in row.formatted for row in found)
+    assert all(row.formatted.count("</s>") == (row.segment == row.n_segments - 1) for row in found)
+    assert not any("[INST]" in row.formatted for row in found)
+
+
+@pytest.mark.parametrize("max_turns", [1, 25, 1_024])
+def test_segments_join_to_the_text_of_a_formatter_that_has_none(spark, max_turns):
+    roles = ["user", *["assistant"] * 1_030, *random.Random(0).choices(["user", "assistant", ""], k=69)]
+    turns = [(role, "é" * (place % 3)) for place, role in enumerate(roles)]
+    messages = [(role, "<|part|>".join(text for _, text in run)) for role, run in groupby(turns, lambda turn: turn[0])]
+    expected = "".join(f"<|role|>{role}<|text|>{body}<|end|>" for role, body in messages)
+
+    found = read_back(spark, [(1, place, *turn) for place, turn in enumerate(turns)], max_turns=max_turns)
+    assert "".join(row.formatted for row in found) == f"<s>{expected}</s>"
+    trained = [row.formatted[start : start + length] for row in found for start, length in row.loss_spans]
+    assert trained == [text for role, text in turns if role == "assistant"]
+    assert [tuple(turn) for row in found for turn in row.turns] == turns
+    assert sum(row.n_messages for row in found) == len(messages)
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):

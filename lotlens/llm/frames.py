@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored_place(table: DataFrame) -> Column:
+    """A number that ascends in the order in which Spark wrote a Parquet ``table``, by 1 within each file.
+
+    Spark reads files back by their size, so the order comes from their names and the rows' indexes.
+    Rows that come from no such table are numbered in the order of their partitions.
+    """
+    try:
+        source = table.metadataColumn("_metadata")
+        table.select(source["row_index"])
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, file = (
+        F.zeroifnull(F.regexp_extract(source["file_name"], pattern, 1).try_cast("bigint"))
+        for pattern in (r"^part-(\d+)", r"-c(\d+)\.")
+    )
+    return F.shiftleft(task, 40) + F.shiftleft(file, 30) + source["row_index"]
+
+
 def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
     """The ``working`` columns, beside all columns of ``frame`` under numbered names that clash with nothing."""
     carried = [F.col(quoted(name)).alias(f"_input_{number}") for number, name in enumerate(frame.columns)]

@@ -4,35 +4,41 @@ A task tokenises its documents and packs them in pools of bounded size. A docume
 shortest tier of context sizes that holds it. Tiers are packed from the longest down, and the gap in
 a window is filled from the shorter ones. The windows of each tier are then dealt into step groups
 with the same number of tokens and about the same attention cost. What fills no whole step joins the
-next pool. Only what is left at the end of a task is shuffled, to be packed with that of others.
+next pool.
+
+A pool never reaches beyond a *run*, a stretch of documents that follow each other in the training order,
+and steps are numbered run by run in that order. Only what is left at the end of a run is shuffled, to be
+packed with that of its neighbours.
 """
 
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm.batches import SMALL_BATCHES, chunk_bounds, offsets_of, whole_text
 from lotlens.llm.tokens import Encoder, shared_encoder
+from lotlens.operators.joins import lookup
 from lotlens.workspace import session_settings, stage
 
-_FRAGMENT = ["doc_id", "doc_no", "doc_tokens", "start", "length", "ids"]
+_FRAGMENT = ["run", "doc_id", "doc_no", "doc_tokens", "start", "length", "ids", "full_window"]
 _PIECE = (
-    "doc_id bigint, doc_no bigint, doc_tokens bigint, start bigint, length bigint, ids binary, "
-    "sequence_id bigint, offset bigint, tier bigint, step bigint, step_group bigint"
+    "run bigint, doc_id bigint, doc_no bigint, doc_tokens bigint, start bigint, length bigint, ids binary, "
+    "full_window bigint, sequence_id bigint, offset bigint, tier bigint, step bigint, step_group bigint"
 )
-_TASKS_PER_REPACK = 32
+_TASKS_PER_REPACK = 8
 # A task numbers its documents, sequences and steps from its own number times 2**32.
 _TASK_SHIFT = 32
 _FIRST_REPACKED_ID = 1 << 62
-_NO_STEP = -1
+_NO_STEP = _NO_WINDOW = -1
 
 
 @dataclass(frozen=True)
@@ -77,31 +83,32 @@ class Window(NamedTuple):
         return sum(piece.length**2 for piece in self.pieces)
 
 
-def pack_pool(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[Window]:
-    """The windows for items of ``lengths``. All but the last are exactly full.
+def pack_pool(lengths: Sequence[int], tiers: Sequence[int], already_cut: Container[int] = ()) -> Iterator[Window]:
+    """The windows for items of ``lengths``. All but the last are exactly full, unless several are ``already_cut``.
 
-    An item longer than every tier first gives whole windows. The longest waiting item then opens a
-    window of its tier. The longest items that still fit fill the gap, and what is left of it is
-    closed with the head of the shortest item, whose rest waits again.
+    An item longer than every tier first gives whole windows. The longest waiting item then sets the
+    next window's tier, and the longest items that still fit fill it. What is left of the gap is closed
+    with the head of the shortest item. Its rest goes first into the next window, so it is not cut again.
     """
-    longest, waiting = tiers[-1], []
+    longest, waiting, rests = tiers[-1], [], []
     for item, length in enumerate(lengths):
         rest = length % longest
         yield from (Window(longest, [Piece(longest, item, start)]) for start in range(0, length - rest, longest))
         if rest:
-            waiting.append(Piece(rest, item, length - rest))
+            (rests if item in already_cut else waiting).append(Piece(rest, item, length - rest))
     waiting.sort()
-    while waiting:
-        pieces = [waiting.pop()]
-        tier = tiers[bisect_left(tiers, pieces[0].length)]
-        gap = tier - pieces[0].length
-        while gap and waiting:
-            piece = waiting.pop(max(bisect_left(waiting, (gap + 1,)) - 1, 0))
-            if piece.length > gap:
-                insort(waiting, Piece(piece.length - gap, piece.item, piece.start + gap))
-                piece = piece._replace(length=gap)
-            pieces.append(piece)
-            gap -= piece.length
+    rests.sort()
+    while waiting or rests:
+        pieces, tier = [], tiers[bisect_left(tiers, max(waiting[-1:] + rests[-1:]).length)]
+        gap = tier
+        for queue in (rests, waiting):
+            while n_fitting := bisect_left(queue, (gap + 1,)):
+                pieces.append(queue.pop(n_fitting - 1))
+                gap -= pieces[-1].length
+        if gap and waiting:
+            piece = waiting.pop(0)
+            pieces.append(piece._replace(length=gap))
+            insort(rests, Piece(piece.length - gap, piece.item, piece.start + gap))
         yield Window(tier, pieces)
 
 
@@ -124,79 +131,128 @@ def balance_steps(
         yield from ((window, _NO_STEP, _NO_STEP) for window in own[n_steps * per_step :])
 
 
-def _pack_task(fragments: Iterable[pa.RecordBatch], layout: Layout, is_repack: bool) -> Iterator[pa.RecordBatch]:
+def _windows_of(pool: pa.RecordBatch, tiers: Sequence[int]) -> list[Window]:
+    """The full windows that come from earlier pools, as they are, and new ones for everything else."""
+    lengths, doc_tokens, homes = (pool[name].to_numpy() for name in ("length", "doc_tokens", "full_window"))
+    kept, is_loose = defaultdict(list), homes == _NO_WINDOW
+    for item in np.flatnonzero(~is_loose).tolist():
+        kept[homes[item]].append(Piece(int(lengths[item]), item, 0))
+    already_cut = set(np.flatnonzero((lengths < doc_tokens) & (doc_tokens <= tiers[-1])).tolist())
+    new = pack_pool((lengths * is_loose).tolist(), tiers, already_cut)
+    return [*(Window(sum(piece.length for piece in pieces), pieces) for pieces in kept.values()), *new]
+
+
+def _pack_task(runs: Iterable[Iterable[pa.RecordBatch]], layout: Layout, is_repack: bool) -> Iterator[pa.RecordBatch]:
     first_id = is_repack * _FIRST_REPACKED_ID + (TaskContext.get().partitionId() << _TASK_SHIFT)
     sequence_ids, step_ids = count(first_id), count(first_id)
 
     def pack(pool: pa.RecordBatch, finish: bool) -> pa.RecordBatch:
-        windows, placed = list(pack_pool(pool["length"].to_pylist(), layout.tiers)), []
-        for window, step, group in balance_steps(windows, layout, step_ids, finish):
+        placed = []
+        for window, step, group in balance_steps(_windows_of(pool, layout.tiers), layout, step_ids, finish):
             sequence_id, offset = next(sequence_ids), 0
+            home = sequence_id if window.is_full() else _NO_WINDOW
             for piece in window.pieces:
-                placed.append((*piece, sequence_id, offset, window.tier, step, group))
+                placed.append((*piece, home, sequence_id, offset, window.tier, step, group))
                 offset += piece.length
         contents = pool["ids"].to_pylist()
         ids = pa.array([contents[item][4 * start : 4 * (start + length)] for length, item, start, *_ in placed])
         lengths, items, starts, *places = np.array(placed, np.int64).T
-        *document, item_starts = pool.select(_FRAGMENT[:4]).take(items).columns
+        *document, item_starts = pool.select(_FRAGMENT[:5]).take(items).columns
         columns = [*document, item_starts.to_numpy() + starts, lengths, ids, *places]
         return pa.record_batch(columns, [field.split()[0] for field in _PIECE.split(", ")])
 
-    held = []
-    for batch in fragments:
-        if sum(part["length"].to_numpy().sum() for part in held) >= layout.pool_tokens:
-            pieces = pack(pa.concat_batches(held), finish=False)
-            waits = pieces["step"].to_numpy() == _NO_STEP
-            held = [pieces.filter(waits).select(_FRAGMENT).cast(batch.schema)]
-            yield pieces.filter(~waits)
-        held.append(batch)
-    if held:
-        yield pack(pa.concat_batches(held), finish=is_repack)
+    for fragments in runs:
+        held, n_new = [], 0
+        for batch in fragments:
+            if n_new >= layout.pool_tokens:
+                pieces = pack(pa.concat_batches(held), finish=False)
+                waits = pieces["step"].to_numpy() == _NO_STEP
+                held, n_new = [pieces.filter(waits).select(_FRAGMENT).cast(batch.schema)], 0
+                yield pieces.filter(~waits)
+            held.append(batch)
+            n_new += batch["length"].to_numpy().sum()
+        if held:
+            yield pack(pa.concat_batches(held), finish=is_repack)
+
+
+def _stretches(docs: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """``docs`` in chunks that each lie within one run, with the ``place`` at which that run starts."""
+    run = next_place = None
+    for batch in docs:
+        places = batch["place"].to_numpy()
+        cuts = {0, *(end for _, end in chunk_bounds(batch["text"])), *(np.flatnonzero(np.diff(places) != 1) + 1)}
+        for first, last in pairwise(sorted(cuts)):
+            run, next_place = run if places[first] == next_place else places[first], places[last - 1] + 1
+            yield run, batch[first:last]
 
 
 def _tokenised(docs: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
     doc_no = TaskContext.get().partitionId() << _TASK_SHIFT
-    for batch in docs:
-        for first, last in chunk_bounds(batch["text"]):
-            ids, offsets = encoder.encode(batch["text"][first:last])
-            lengths, ended = np.diff(offsets) + 1, np.insert(ids.astype("<u4"), offsets[1:], end_id)
-            buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ended)]
-            contents = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-            numbers, doc_no = doc_no + np.arange(len(lengths)), doc_no + len(lengths)
-            columns = [batch["doc_id"][first:last], numbers, lengths, np.zeros_like(lengths), lengths, contents]
-            yield pa.record_batch(columns, _FRAGMENT)
+    for run, batch in _stretches(docs):
+        ids, offsets = encoder.encode(batch["text"])
+        lengths, ended = np.diff(offsets) + 1, np.insert(ids.astype("<u4"), offsets[1:], end_id)
+        buffers = [None, pa.py_buffer(4 * offsets_of(lengths)), pa.py_buffer(ended)]
+        contents = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+        numbers, doc_no = doc_no + np.arange(len(lengths)), doc_no + len(lengths)
+        runs, starts, homes = (np.full(len(lengths), value, np.int64) for value in (run, 0, _NO_WINDOW))
+        yield pa.record_batch([runs, batch["doc_id"], numbers, lengths, starts, lengths, contents, homes], _FRAGMENT)
+
+
+def _with_ordered_steps(pieces: DataFrame) -> DataFrame:
+    """Number the steps of all tasks from 0: run by run, and those of a repack after the last of its runs."""
+    own_run = f"if(step < {_FIRST_REPACKED_ID}, run, NULL) AS own_run"
+    labelled = pieces.selectExpr("*", f"shiftright(step, {_TASK_SHIFT}) AS task", own_run)
+    totals = ("max(run) AS run", "min(step) AS first", "max(step) - min(step) + 1 AS n_steps")
+    # There is one row per split of the input, so a single task can add them up.
+    shifts = labelled.groupBy("task", "own_run").agg(*map(F.expr, totals)).selectExpr(
+        "task", "own_run", "sum(n_steps) OVER (ORDER BY run, task) - n_steps - first AS shift"
+    )
+    shifted = lookup(labelled, stage(shifts), ["task", "own_run"], "inner", salt=False)
+    return shifted.withColumn("step", F.expr("step + shift")).select(pieces.columns)
 
 
 def pack_documents(
-    docs: DataFrame, layout: Layout = Layout(), end_id: int = 1, tokenizer_path: str | None = None
+    docs: DataFrame,
+    layout: Layout = Layout(),
+    end_id: int = 1,
+    tokenizer_path: str | None = None,
+    place: Column | None = None,
 ) -> DataFrame:
     """Pack the ids of every ``text``, followed by ``end_id``, and return one row per piece.
 
     A piece holds the ``length`` ids of its document from ``start`` on, as little-endian 32-bit
     integers in ``ids``. It lies at ``offset`` in a sequence, which has a ``tier``, a ``step`` and a
-    ``step_group``; sequences and steps are numbered with gaps. Each id is in exactly one piece, and
-    at most one sequence per 32 input partitions is not full.
+    ``step_group``. Each id is in exactly one piece, a document that fits the longest tier lies in one
+    or two pieces, and at most one sequence per run is not full.
+
+    ``place`` numbers the rows in training order, with a step of 1 between rows that are stored side by
+    side; see :func:`lotlens.llm.frames.stored_place`. By default that is the order of the partitions.
+    Steps count from 0 and follow it to within a pool. Less than one step per tier is held back at any
+    time, at the longest until the end of the runs of about eight tasks.
 
     A null or empty text is ``end_id`` alone. Rows with a null or repeated ``doc_id`` are packed like
-    any other, and ``doc_no`` tells them apart. Other columns are not read. Pools follow the order and
-    partitions of ``docs``, which also settle ties in length. An empty table gives no pieces.
+    any other, and ``doc_no`` tells them apart. Other columns are not read. The order also settles ties
+    in length, and a null place is 0. An empty table gives no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    place = F.monotonically_increasing_id() if place is None else F.zeroifnull(place.cast("bigint"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(), place).toDF("doc_id", "text", "place")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_task(_tokenised(batches, encoder(), end_id), layout, is_repack=False)
+        runs = groupby(_tokenised(batches, encoder(), end_id), lambda fragments: fragments["run"][0])
+        return _pack_task((fragments for _, fragments in runs), layout, is_repack=False)
 
     with session_settings(docs.sparkSession, SMALL_BATCHES):
         packed = stage(texts.mapInArrow(pack, _PIECE))
-    repacked = stage(
-        packed.where(F.col("step") == _NO_STEP)
-        .repartition(F.expr(f"shiftright(sequence_id, {_TASK_SHIFT}) div {_TASKS_PER_REPACK}"))
-        .sortWithinPartitions("sequence_id", "offset")
-        .select(*_FRAGMENT)
-        .mapInArrow(lambda rows: _pack_task(rows, layout, is_repack=True), _PIECE)
-    )
-    return packed.where(F.col("step") != _NO_STEP).union(repacked)
+        left_over = packed.where(F.col("step") == _NO_STEP)
+        n_tasks = left_over.select(F.shiftright("sequence_id", _TASK_SHIFT)).distinct().count()
+        repacked = stage(
+            left_over.repartitionByRange(max(-(-n_tasks // _TASKS_PER_REPACK), 1), "run")
+            .sortWithinPartitions("run", "sequence_id", "offset")
+            .select(*_FRAGMENT)
+            .mapInArrow(lambda rows: _pack_task([rows], layout, is_repack=True), _PIECE)
+        )
+    return _with_ordered_steps(packed.where(F.col("step") != _NO_STEP).union(repacked)).drop("run", "full_window")
 
 
 def training_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:

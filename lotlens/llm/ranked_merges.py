@@ -8,10 +8,11 @@ about as they would have alone, so if they spell a token, they are its listed pa
 
 from collections.abc import Callable
 from functools import partial
+from importlib import import_module
+from importlib.util import find_spec
 from itertools import pairwise
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 
 # How byte-level tokenizers split a text before they merge.
@@ -22,8 +23,13 @@ _BYTE_OF_CHARACTER = dict(enumerate(_UNPRINTABLE, start=0x100))
 
 
 def ranked_merger(definition: dict, tokenizer: Tokenizer) -> Callable[[str], np.ndarray] | None:
-    """What encodes texts without added tokens as the byte-level ``tokenizer`` does; None if that is not certain."""
-    model = definition["model"]
+    """What encodes texts without added tokens as the byte-level ``tokenizer`` does.
+
+    None if that is not certain, or if ``tiktoken``, which is optional, is not installed.
+    """
+    if find_spec("tiktoken") is None:
+        return None
+    tiktoken, model = import_module("tiktoken"), definition["model"]
     if model["type"] != "BPE" or model.get("dropout") or model.get("continuing_subword_prefix"):
         return None
     vocabulary = model["vocab"]

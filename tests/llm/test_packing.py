@@ -2,17 +2,19 @@
 
 import json
 import os
+import sys
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lotlens.llm.frames import read_table
+from lotlens.llm.frames import read_table, stored_place
 from lotlens.llm.packing import Layout, pack_documents, pack_pool, training_sequences
 from lotlens.llm.queries import packed_pieces
 from lotlens.llm.ranked_merges import ranked_merger
@@ -67,6 +69,11 @@ def test_merging_by_id_is_used_only_where_it_cannot_differ(merges, tokens, is_sa
     assert (merger and merger("abc").tolist()) == ([258] if is_safe else None)
 
 
+def test_the_ids_are_the_same_without_the_faster_library(monkeypatch, ids_of):
+    monkeypatch.setitem(sys.modules, "tiktoken", None)
+    assert Encoder(read_tokenizer()).encode(pa.array([prose(0)]))[0].tolist() == ids_of(prose(0))
+
+
 @given(st.lists(st.integers(1, 80), max_size=40))
 @settings(database=None)
 def test_a_pool_fills_all_windows_but_the_last(lengths):
@@ -74,6 +81,8 @@ def test_a_pool_fills_all_windows_but_the_last(lengths):
     assert all(sum(piece.length for piece in window) == tier for tier, window in windows[:-1])
     places = sorted((p.item, p.start + shift) for _, window in windows for p in window for shift in range(p.length))
     assert places == [(item, place) for item, length in enumerate(lengths) for place in range(length)]
+    n_pieces = Counter(piece.item for _, window in windows for piece in window)
+    assert all(n_pieces[item] <= length // 32 + 2 for item, length in enumerate(lengths))
 
 
 def test_documents_go_to_their_tier_and_gaps_are_filled_from_below():
@@ -98,6 +107,7 @@ def test_odd_rows_come_back_from_their_sequences_in_balanced_steps(spark, ids_of
     assert Counter((doc_id, *ids) for (doc_id, _), ids in rebuilt.items()) == expected
     assert all(len(row.ids) == 4 * row.tier for row in sequences.values())
     assert sum(sum(row.piece_lengths) < row.tier for row in sequences.values()) <= 1
+    assert pieces.where("doc_tokens <= 256").groupBy("doc_no").count().where("count > 2").isEmpty()
 
     schedule = pieces.selectExpr("step", "step_group", "tier", "length", "length * length AS cost").toPandas()
     groups = schedule.groupby(["step", "step_group"]).sum()
@@ -106,6 +116,24 @@ def test_odd_rows_come_back_from_their_sequences_in_balanced_steps(spark, ids_of
     assert 2 * groups.cost.groupby("step").max().sum() < 1.02 * groups.cost.sum()
 
 
+def test_steps_follow_the_order_in_which_files_of_unequal_size_were_written(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    bounds = np.cumsum([0, 900, 500, 1_300, 700, 1_100, 600, 800, 1_500]).tolist()
+    for number, (first, last) in enumerate(zip(bounds, bounds[1:])):
+        rows = [{"doc_id": n, "text": prose(n, 5 + n % 20)} for n in range(first, last)]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"part-{number:05d}-c000.parquet")
+    docs = spark.read.parquet(str(tmp_path))
+    assert docs.first().doc_id != 0
+
+    layout = Layout(tiers=(64, 128), group_tokens=256, groups_per_step=2, pool_tokens=4_000)
+    pieces = pack_documents(docs, layout, place=stored_place(docs)).drop("ids").toPandas()
+    assert sorted(set(pieces.step)) == list(range(pieces.step.nunique()))
+    due_at, trained_at = (pieces[key].map(pieces.groupby(key).length.sum().cumsum()) for key in ("doc_id", "step"))
+    held_back = 8 * len(layout.tiers) * layout.group_tokens * layout.groups_per_step
+    assert (due_at - trained_at).max() < 2 * layout.pool_tokens + held_back
+    assert pieces.length[trained_at - due_at > 2 * layout.pool_tokens].sum() < 0.05 * pieces.length.sum()
+
+
 def test_pieces_of_the_sample_have_their_checksums(spark, small_dir, ids_of):
     ids = {row.doc_id: [*ids_of(row.text), 1] for row in read_table(spark, small_dir, "documents").collect()}
     pieces = packed_pieces(spark, small_dir).toPandas().sort_values(["sequence_id", "offset"])

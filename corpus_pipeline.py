@@ -2,12 +2,15 @@
 
 Every stage is written as Parquet and read again by the next, so a lost executor costs only the
 tasks of the stage that is running.
+
+Every stage takes texts whole however long they are, leaves out any columns beyond those of the
+documents whatever their names, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlens.llm.frames import read_table
+from lotlens.llm.frames import read_table, stored_place
 from lotlens.llm.jaccard_join import drop_near_duplicates
 from lotlens.llm.mixing import document_draw, plan_mix, realise_mix
 from lotlens.llm.packing import pack_documents
@@ -21,18 +24,30 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rule ensemble rejects. Null texts count as empty; without labels, all stay."""
+    """Drop the documents that the rule ensemble rejects; without labels, all stay.
+
+    A null text counts as empty and a very long one is scored whole. Equal texts and repeated rows share
+    their verdict, and a score at the threshold stays. Extra columns go, and an empty table stays empty.
+    """
     model = fit_rule_ensemble(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return score_quality(docs, model).where("predicted = 1").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, repeated rows included, keep the first by id. Texts without words all stay."""
+    """Of exact and near copies, repeated rows included, keep the first by id; a null id comes last.
+
+    A hash of the rows settles ties. Null and empty texts all stay, and very long ones are compared whole.
+    Extra columns go, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and correct ``n_chars`` where a text changes. Every other row stays as it is."""
+    """Mask personal data in whole texts of any length, and correct ``n_chars`` where a text changes.
+
+    Every other row stays as it is, with its nulls, empty text or repeats. Overlapping spans become one
+    mark. Extra columns go, and an empty table stays empty.
+    """
     masked = mask_personal_data(docs, fit_span_classifier(docs))
     return masked.withColumn("n_chars", F.expr("if(masked, length(text), n_chars)")).select(*DOCUMENT_COLUMNS)
 
@@ -40,7 +55,9 @@ def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources, null being one, and order the documents for training.
 
-    A document that is used twice appears twice under its id. Sources without any token go.
+    A document that is used twice appears twice under its id. Null and empty texts have no tokens, very long
+    ones count whole, and sources without any token go. Repeated rows are used equally often, and a hash
+    orders documents at one position. Extra columns go, and an empty table stays empty.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     mixed = realise_mix(docs, document_draw(), plan_mix(docs, token_count(spark), document_draw()))
@@ -50,8 +67,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every row's token ids in pieces, each with its sequence and step. An empty text is one end token."""
-    return pack_documents(docs)
+    """Return every row's token ids in pieces, in steps that follow the order in which ``docs`` were written.
+
+    A null or empty text is one end token, and a very long one fills several sequences. Repeated rows and
+    rows without an id are packed like any other, and the order settles ties in length. Extra columns are
+    not read, and an empty table gives no pieces.
+    """
+    return pack_documents(docs, place=stored_place(docs))
 
 
 STAGES = [

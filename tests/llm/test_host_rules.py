@@ -58,6 +58,21 @@ def test_a_junk_host_goes_whole_but_one_bad_page_condemns_no_host(spark):
     assert len(judged) == len(rows) + 1 and {row.host for row in judged} == {"mine"}
 
 
+def test_verdicts_with_a_junk_source_equal_a_plain_calculation(spark, tmp_path):
+    sources = {f"site{n}": (10 + n, n % 3) for n in range(12)} | {"junk": (30, 26), "small": (3, 2)}
+    sizes, n_failed = np.array([*sources.values()]).T
+    mean, noise = np.mean(n_failed / sizes), np.mean(1 / sizes)
+    strength = max((1 - noise) / (np.var(n_failed / sizes, ddof=1) / (mean * (1 - mean)) - noise) - 1, 2)
+    rates = dict(zip(sources, (n_failed + mean * strength) / (sizes + strength)))
+    assert rates["junk"] > 0.5 > rates["small"]
+
+    pages = [(page < n_bad, source) for source, (n_pages, n_bad) in sources.items() for page in range(n_pages)]
+    rows = [(n, "too short" if is_bad else prose(n), source) for n, (is_bad, source) in enumerate(pages)]
+    found = host_rule_verdicts(spark, write_tables(tmp_path, documents=documents(spark, rows)))
+    expected = [(n, not bad and rates[s] <= 0.5, pytest.approx(rates[s])) for n, (bad, s) in enumerate(pages)]
+    assert rows_of(found, "doc_id", "kept", "host_failure_rate") == expected
+
+
 def test_prior_recovers_the_distribution_of_the_hosts(spark):
     chance = np.random.default_rng(0)
     sizes = chance.integers(1, 200, 4_000)

@@ -55,6 +55,23 @@ def test_sources_fill_their_budgets_in_permuted_blocks(spark):
     assert sorted(block_orders[0]) == sorted(block_orders[1]) and list(block_orders[0]) != list(block_orders[1])
 
 
+def test_the_uses_equal_drawing_documents_one_by_one_until_the_budget_is_met(spark):
+    docs = documents(spark, [(n, "x" * (1 + n % 17), "rare" if n % 8 == 0 else "web") for n in range(400)])
+    plan = plan_mix(docs, F.col("n_chars"), document_draw(), block_tokens=40)
+    # Only the random numbers come from Spark: each document's draw, and its block's rank in each epoch.
+    drawn = docs.join(plan.sources.select("source", "n_blocks"), "source").withColumn("draw", document_draw())
+    epochs = drawn.selectExpr("*", "explode(sequence(0L, 4L)) AS epoch")
+    ranked = epochs.withColumn("rank", F.xxhash64("source", "epoch", F.pmod("draw", "n_blocks")))
+
+    totals = docs.toPandas().groupby("source").n_chars.sum()
+    left, expected = (totals.sum() * totals**plan.exponent / (totals**plan.exponent).sum()).round(), []
+    for epoch, _, _, doc_id, source, n_chars in rows_of(ranked, "epoch", "rank", "draw", "doc_id", "source", "n_chars"):
+        if n_chars / 2 < left[source]:
+            expected.append((doc_id, epoch))
+        left[source] -= n_chars
+    assert rows_of(realise_mix(docs, document_draw(), plan), "doc_id", "epoch") == sorted(expected)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_small_sources_are_repeated_up_to_the_limit(spark, tmp_path, rows):
     uses = source_mix(spark, write_tables(tmp_path, documents=documents(spark, rows))).collect()

@@ -1,13 +1,16 @@
 """The rule ensemble on held-out labels, and its lasso fit."""
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lotlens.llm.frames import read_table
 from lotlens.llm.logistic import fit_logistic, sigmoid
 from lotlens.llm.queries import is_held_out, quality_scores
-from lotlens.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, score_quality
+from lotlens.llm.rule_ensemble import FEATURES, RuleEnsemble, fit_rule_ensemble, score_quality
+from lotlens.llm.text_statistics import measure_texts
 from lotlens.operators.columns import literal_table
 from tests.compare import rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes, write_tables
@@ -25,6 +28,18 @@ def test_lasso_fit_meets_the_conditions_for_an_optimum():
     assert slopes[:2] == pytest.approx([-0.01, 0.01], abs=1e-4) and np.abs(slopes[2:]).max() < 0.01
 
 
+def test_the_compiled_score_equals_the_rules_applied_one_by_one(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    model = fit_rule_ensemble(docs, read_table(spark, medium_dir, "labels"))
+    scored = score_quality(docs, model).toPandas()
+    statistics = duckdb.from_arrow(pa.Table.from_struct_array(measure_texts(pa.array(scored.text.fillna("")))))
+    features = statistics.project(", ".join(f"{formula} AS {name}" for name, formula in FEATURES.items())).df()
+    logits = np.full(len(scored), model.intercept)
+    for rule, weight in model.rules:
+        logits += weight * np.all([(features[name] > threshold) == above for name, above, threshold in rule], axis=0)
+    assert len(model.rules) > 1 and scored.score.to_numpy() == pytest.approx(sigmoid(logits))
+
+
 def test_held_out_documents_are_classified_well_without_their_labels(spark, medium_dir, tmp_path):
     docs, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
     scores = quality_scores(spark, medium_dir)

@@ -7,7 +7,8 @@ One tree over a whole corpus would prune nothing, as its upper bitmaps would be
 2. The rest order their shingles from rare to common. Two linked texts share one of their first few
    (the prefix filter), and meet in the group of that shingle's *hub*, the first text that has it.
 3. Each group is a signature tree. Spark walks the levels above its blocks of bounded size, and tasks
-   walk those below. What the trees cannot rule out is compared exactly.
+   walk those below. Two different blocks exchange only bitmaps. What the trees cannot rule out then
+   fetches its shingles and is compared exactly.
 
 For components, a cheap first pass joins the obvious families. The exhaustive pass then skips every
 pair of nodes within one component, so copies are never expanded into all pairs. Shingles are compared
@@ -42,6 +43,7 @@ _SCREEN_MARGIN = 1.45
 _SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", **SMALL_BATCHES}
 
 _DIGEST = ["digest_1", "digest_2"]
+_TASK = "task bigint, side int, node bigint, component bigint, reach bigint"
 _BLOCK = "hub bigint, id bigint, bitmap binary, smallest bigint, largest bigint, reach bigint, slack bigint"
 
 
@@ -99,7 +101,7 @@ def _shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """The texts that share enough ``shingles`` to link, with their ``groups`` and the ``main_hub`` of most shingles.
 
     A pair is sought in the group of its rarest common shingle. A text's ``reach`` there is therefore
@@ -107,8 +109,9 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """
     postings = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
     shared = postings.groupBy("shingle").agg(F.count("*").alias("n_texts"), F.min("node").alias("hub"))
+    # Once the counts are stored, the join shares no shuffle with them, and adaptive execution can split a hot shingle.
     by_rarity = (
-        postings.join(shared.where("n_texts > 1"), "shingle")
+        postings.join(store(shared.where("n_texts > 1")), "shingle")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n_texts", "shingle", "hub"))).alias("shared"))
         .selectExpr("node", "size", "shared.shingle AS shingles", "shared.hub AS hubs")
@@ -203,16 +206,23 @@ def _all_tasks(candidates: DataFrame, percent: int, block_shingles: int, store:
     members = store(_blocks(candidates, block_shingles, store))
     tasks = members.selectExpr("xxhash64(hub, id, id) AS task", "0 AS side", "node", "component", "reach")
     if last_block := members.agg(F.max("id")).first()[0]:
-        with_sets = members.where("is_split").join(candidates.select("node", "size", "shingles"), "node")
+        split = members.where("is_split")
+        texts = candidates.join(split, "node", "left_semi").select("node", "size", "n_shared", "shingles")
+        texts = store(texts.withColumn("bitmap", F.arrow_udf(trees.own_bitmaps, "binary")("shingles")))
+        with_sets = split.join(texts.select("node", "size", "shingles"), "node")
         sides = _block_pairs(with_sets, last_block, percent, store).selectExpr(
             "hub", "xxhash64(hub, left, right) AS task", "stack(2, 1, left, 2, right) AS (side, id)"
         )
-        tasks = tasks.union(sides.join(members, ["hub", "id"]).select(*tasks.columns))
+        pair_tasks = sides.join(split, ["hub", "id"]).select(*tasks.columns)
+        tasks = tasks.union(_run_tasks(pair_tasks, texts, trees.with_partners, percent, _TASK, "bitmap"))
     return tasks
 
 
-def _run_tasks(tasks: DataFrame, candidates: DataFrame, work: Callable, percent: int, schema: str) -> DataFrame:
-    members = tasks.join(candidates.select("node", "size", "shingles"), "node")
+def _run_tasks(
+    tasks: DataFrame, texts: DataFrame, work: Callable, percent: int, schema: str, content: str = "shingles"
+) -> DataFrame:
+    added = ["size", "n_shared", content]
+    members = tasks.join(texts.select("node", *added), "node").select(*tasks.columns, *added)
     ordered = members.repartition("task").sortWithinPartitions("task", "side", "size", "component", "node")
     return ordered.mapInArrow(lambda batches: (work(rows, percent) for rows in trees.whole_tasks(batches)), schema)
 
@@ -227,7 +237,7 @@ def _text_groups(docs: DataFrame, width: int, percent: int, block_shingles: int)
     """Per distinct text, its ``n_shingles``, its ``component_id``, and whether it ``leads`` its component."""
     with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _SETTINGS):
         sets = store(_shingle_sets(docs, width, percent))
-        candidates = store(_candidates(sets, percent)).withColumn("component", F.col("node"))
+        candidates = store(_candidates(sets, percent, store)).withColumn("component", F.col("node"))
 
         def merge(tasks: DataFrame) -> DataFrame:
             links = _run_tasks(tasks, candidates, trees.merge_components, percent, "component bigint, reaches bigint")
@@ -291,7 +301,7 @@ def similar_pairs(
     """
     with scratch(docs.sparkSession) as store, session_settings(docs.sparkSession, _SETTINGS):
         sets = store(_shingle_sets(docs, width, percent))
-        candidates = store(_candidates(sets, percent)).withColumn("component", F.col("node"))
+        candidates = store(_candidates(sets, percent, store)).withColumn("component", F.col("node"))
         tasks = _all_tasks(candidates, percent, block_shingles, store)
         links = _run_tasks(tasks, candidates, trees.list_links, percent, "one bigint, other bigint, jaccard double")
         links = links.distinct()

@@ -4,7 +4,7 @@ A node holds the OR of its sets' bitmaps and the range of their sizes. That boun
 any set below one node with any set below another, so whole pairs of nodes can be skipped.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -55,6 +55,38 @@ def leaf_signatures(members: pa.RecordBatch, n_bits: int = BITMAP_BITS) -> Signa
     return Signatures(bitmap, sizes, sizes, members["reach"].to_numpy(), slack)
 
 
+def _width_for(n_shingles: float) -> int:
+    return min(1 << max(int(_BITS_PER_SHINGLE * n_shingles).bit_length(), 6), BITMAP_BITS)
+
+
+def own_bitmaps(sets: pa.Array) -> pa.Array:
+    """Each set's bitmap at a width that suits its size, which takes about a seventh of the set's bytes."""
+
+    def bitmap(shingles: np.ndarray) -> bytes:
+        bits = np.zeros(_width_for(len(shingles)), bool)
+        bits[shingles % len(bits)] = True
+        return np.packbits(bits, bitorder="little").tobytes()
+
+    return pa.array(map(bitmap, sets.to_numpy(zero_copy_only=False)), pa.binary())
+
+
+def _at_one_width(bitmaps: Sequence[bytes], n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """``bitmaps`` folded or repeated to ``n_words``, and how many bits each has set without the repeats."""
+    words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
+    folded = [np.bitwise_or.reduce(own.reshape(-1, min(len(own), n_words))) for own in words]
+    n_set = np.array([np.bitwise_count(own).sum() for own in folded], np.int64)
+    return np.array([np.tile(own, n_words // len(own)) for own in folded]), n_set
+
+
+def _leaves(members: pa.RecordBatch) -> Signatures:
+    """A node for each row, from its ``shingles`` or else from its :func:`own_bitmaps` ``bitmap`` and ``n_shared``."""
+    if "shingles" in members.schema.names:
+        return leaf_signatures(members, _width_for(members["shingles"].value_lengths().to_numpy().mean()))
+    lengths, sizes, reaches = (members[name].to_numpy() for name in ("n_shared", "size", "reach"))
+    bitmaps, n_set = _at_one_width(members["bitmap"].to_pylist(), _width_for(lengths.mean()) // 64)
+    return Signatures(bitmaps, sizes, sizes, reaches, lengths - n_set)
+
+
 def may_link(left: Signatures, right: Signatures, percent: int) -> np.ndarray:
     """Whether the largest possible overlap of each pair of nodes allows a Jaccard similarity of ``percent``."""
     common_bits = np.bitwise_count(left.bitmap & right.bitmap).sum(axis=1, dtype=np.int64)
@@ -88,9 +120,8 @@ def traverse(members: pa.RecordBatch, percent: int, components: np.ndarray) -> I
     depth = int(ranks.max()).bit_length()
     paths = (trees << depth) + ranks
 
-    wanted_bits = int(_BITS_PER_SHINGLE * members["shingles"].value_lengths().to_numpy().mean())
     first_rows = [np.unique(paths >> level, return_index=True)[1] for level in range(depth + 1)]
-    levels, children = [leaf_signatures(members, min(1 << max(wanted_bits.bit_length(), 6), BITMAP_BITS))], [None]
+    levels, children = [_leaves(members)], [None]
     for below, above in zip(first_rows, first_rows[1:]):
         children.append(np.append(np.searchsorted(below, above), len(below)))
         levels.append(levels[-1].parents(children[-1][:-1]))
@@ -113,13 +144,21 @@ def whole_tasks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.concat_batches([*held, batch]) if held else batch
         task_starts = np.unique(rows["task"].to_numpy(), return_index=True)[1]
-        runs = offsets_of(rows["shingles"].value_lengths().to_numpy())[task_starts] // _SHINGLES_AT_ONCE
+        runs = offsets_of(rows["n_shared"].to_numpy())[task_starts] // _SHINGLES_AT_ONCE
         cuts = task_starts[np.unique(runs, return_index=True)[1]].tolist()
         yield from (rows[start:end] for start, end in pairwise(cuts))
         held = [rows[cuts[-1] :]]
     yield from held
 
 
+def with_partners(members: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Those of ``members`` for which the bitmaps leave some partner. Two that have one are not compared."""
+    components = np.unique(members["component"].to_numpy(), return_inverse=True)[1]
+    for pairs in traverse(members, percent, components):
+        components[pairs] = -1
+    return members.filter(components == -1).drop_columns(["size", "n_shared", "bitmap"])
+
+
 def _exact_check(members: pa.RecordBatch, percent: int):
     """A function that gives the Jaccard similarity of two rows, or None if it is below ``percent``."""
     sets, sizes = members["shingles"].to_numpy(zero_copy_only=False), members["size"].to_pylist()

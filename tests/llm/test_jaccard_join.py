@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 
 from lotlens.definitions import sql_definition
-from lotlens.llm import signature_trees
+from lotlens.llm import jaccard_join, signature_trees
 from lotlens.llm.components import connected_components
 from lotlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from lotlens.llm.queries import duplicate_components
 from lotlens.operators.columns import literal_table
+from lotlens.workspace import stage
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 
@@ -50,6 +51,30 @@ def texts():
     ]
 
 
+def test_a_shingle_in_every_text_is_split_over_tasks(spark, configure, capsys):
+    skew = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "skewJoin.skewedPartitionFactor": "2"}
+    configure({f"spark.sql.adaptive.{name}": x for name, x in (skew | {"advisoryPartitionSizeInBytes": "1k"}).items()})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sets = spark.range(5_000).selectExpr("id AS node", "1L AS size", "array(7L) AS shingles")
+    candidates = jaccard_join._candidates(stage(sets), 80, stage)
+    assert len(candidates.collect()) == 5_000
+    candidates.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_blocks_of_pages_on_one_template_exchange_bitmaps_and_hardly_any_shingles(spark, monkeypatch):
+    sent, run_tasks = Counter(), jaccard_join._run_tasks
+
+    def counted(tasks, texts, work, percent, schema, content="shingles"):
+        sent[content] += tasks.where("side > 0").count()
+        return run_tasks(tasks, texts, work, percent, schema, content)
+
+    monkeypatch.setattr(jaccard_join, "_run_tasks", counted)
+    pages = [f"{prose(n % 12, 40)} {prose('template', 130)} {prose(100 + n // 12, 40)}" for n in range(144)]
+    assert similar_pairs(documents(spark, enumerate(pages)), block_shingles=1_500).isEmpty()
+    assert sent["bitmap"] > 144 and sent["shingles"] < sent["bitmap"] / 20
+
+
 def test_every_link_is_found_across_blocks(spark, texts):
     found = similar_pairs(documents(spark, enumerate(texts)), block_shingles=1_500)
     assert {(one, other): jaccard for one, other, jaccard in found.collect()} == all_links(list(map(shingles, texts)))
@@ -101,6 +126,17 @@ def test_trees_rule_out_unlike_sets_but_lose_no_link_when_bits_collide():
     assert {(link["one"], link["other"]): link["jaccard"] for link in found} == all_links(list(colliding))
 
 
+def test_bitmaps_of_different_widths_lose_no_partner():
+    chance = random.Random(0)
+    pools = [chance.sample(range(10**9), size) for size in range(8, 200, 3)]
+    sets = sorted((set(pool[: len(pool) * share // 100]) for pool in pools for share in (100, 82, 40)), key=len)
+    task = one_task(sets)
+    bitmaps = task.drop_columns("shingles").append_column("n_shared", task["size"])
+    kept = signature_trees.with_partners(bitmaps.append_column("bitmap", signature_trees.own_bitmaps(task[-1])), 80)
+    assert {row for pair in all_links(sets) for row in pair} <= set(kept["component"].to_pylist())
+    assert len(kept) < 0.75 * len(sets)
+
+
 def test_components_of_a_path_and_a_star(spark):
     path = random.Random(0).sample(range(20), 20)
     links = [*zip(path, path[1:]), *[(59, leaf) for leaf in range(20, 60)]]

@@ -2,13 +2,14 @@
 
 Regex, gazetteer and context labelers vote on every candidate span. Spark counts the patterns of
 evidence over the whole corpus. From those counts, expectation-maximisation estimates how reliable
-each labeler is, and its soft labels train the logistic classifier that decides on a span. Neither
-pass shuffles any text.
+each labeler is on each kind of span, apart for personal and harmless ones. Its soft labels train
+the logistic classifier that decides on a span. Neither pass shuffles any text.
 """
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,24 @@ from lotlens.llm.pii_labelers import LABELERS, Evidence, gather_evidence
 from lotlens.llm.pii_spans import KINDS, Span, propose_spans
 from lotlens.workspace import session_settings
 
-# Before it has seen a corpus, the model takes each labeler to be right this often, and each kind of
-# candidate to be personal half of the time. Both beliefs weigh as much as this many spans.
-_PRIOR_RELIABILITY = 0.8
+# How a labeler is taken to vote before any corpus is seen: against, not at all and for, first on harmless
+# spans and then on personal ones. A real number hardly ever fails its checksum, but one in ten others passes.
+_PRIOR_VOTES = {
+    "form": [[0.6, 0.2, 0.2], [0.02, 0.2, 0.78]],
+    "checksum": [[0.45, 0.5, 0.05], [0.0005, 0.5, 0.4995]],
+    "gazetteer": [[0.33, 0.6, 0.07], [0.01, 0.6, 0.39]],
+    "cue": [[0.36, 0.6, 0.04], [0.02, 0.6, 0.38]],
+    "setting": [[0.12, 0.8, 0.08], [0.02, 0.8, 0.18]],
+}
+_PRIOR_RATES = np.array([_PRIOR_VOTES[name] for name in LABELERS])
+_PRIOR_SHARE = 0.35
+# Those beliefs weigh as much as this many spans. That about checksums rests on arithmetic, and weighs more.
 _PRIOR_SPANS = 20
-# A labeler is never taken to be worse than chance or beyond doubt, and no kind decides a span alone.
-_RELIABILITIES = (0.55, 0.98)
+_PRIOR_TALLIES = _PRIOR_RATES * [[[300 if name == "checksum" else _PRIOR_SPANS]] for name in LABELERS]
+# The share of personal spans is kept within these, so that no kind decides a span alone.
 _KIND_SHARES = (0.2, 0.8)
 _EM_ROUNDS = 200
-# The share of a span's weight that goes to copies of it with one vote hidden.
-_DROPOUT = 0.2
+_RIDGE = 1e-3
 
 _EVIDENCE = pa.list_(pa.struct({"kind": pa.string(), "votes": pa.list_(pa.int32()), "traits": pa.list_(pa.string())}))
 _SPANS = pa.list_(
@@ -41,16 +50,19 @@ _SPANS = pa.list_(
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated ``reliabilities``, and the logistic ``weights`` of votes, kinds and traits."""
+    """The labelers' estimated ``reliabilities``, and the logistic ``weights`` of each kind, its votes and its traits.
 
-    reliabilities: Mapping[str, float]
+    A reliability, by kind and labeler, is how often a vote is right on harmless spans and on personal ones.
+    """
+
+    reliabilities: Mapping[str, Mapping[str, Sequence[float]]]
     weights: Mapping[str, float]
-    intercept: float = 0.0
 
     def score(self, evidence: Evidence) -> float:
-        """The probability that a span with ``evidence`` is personal data."""
-        logit = sum(self.weights.get(name, 0.0) * value for name, value in _features(evidence).items())
-        return float(sigmoid(self.intercept + logit))
+        """The probability that a span with ``evidence`` is personal data; 0 if no labeler has voted."""
+        if not any(evidence.votes):
+            return 0.0
+        return float(sigmoid(sum(self.weights.get(name, 0.0) for name in (evidence.kind, *_features(evidence)))))
 
     def accept(self, text: str, threshold: float) -> dict[Span, float]:
         """The base spans of ``text`` and the candidates that reach ``threshold``, with their scores."""
@@ -68,64 +80,83 @@ class SpanClassifier:
         return cls(**json.loads(text))
 
 
-def _features(evidence: Evidence) -> dict[str, int]:
-    return dict(zip(LABELERS, evidence.votes)) | dict.fromkeys([evidence.kind, *evidence.traits], 1)
+def _features(evidence: Evidence) -> list[str]:
+    cast = [f"{evidence.kind}: {labeler} {vote:+}" for labeler, vote in zip(LABELERS, evidence.votes) if vote]
+    return [*cast, *evidence.traits]
 
 
-def _logit(probability: np.ndarray) -> np.ndarray:
-    return np.log(probability / (1 - probability))
+def _posterior(votes: np.ndarray, rates: np.ndarray, share: float) -> np.ndarray:
+    """How likely each pattern of ``votes`` is personal. One without any vote is not."""
+    harmless, personal = rates[np.arange(len(rates)), :, votes + 1].prod(axis=1).T
+    return votes.any(axis=1) * share * personal / (share * personal + (1 - share) * harmless)
 
 
-def estimate_reliabilities(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each labeler is right when it votes, and the probability that each pattern of votes is personal."""
-    reliabilities, shares = np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(len(KINDS), 0.5)
-    n_votes, n_of_kind = counts @ (votes != 0), np.bincount(kinds, counts, len(KINDS))
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From the patterns of ``votes`` on one kind: each labeler's two reliabilities, and each pattern's probability.
+
+    The classes are estimated apart, so a vote against can be decisive where a vote for says little.
+    Labelers are taken to be better than chance: where all that vote agree, the silence of the others
+    does not make a span more doubtful than the prior has it.
+    """
+    rates, share, outcomes = _PRIOR_RATES, _PRIOR_SHARE, np.eye(3)[votes + 1]
     for _ in range(_EM_ROUNDS):
-        personal = sigmoid(_logit(shares)[kinds] + votes @ _logit(reliabilities))
-        n_right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        n_personal = np.bincount(kinds, counts * personal, len(KINDS))
-        reliabilities = ((n_right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (n_votes + _PRIOR_SPANS)).clip(*_RELIABILITIES)
-        shares = ((n_personal + _PRIOR_SPANS / 2) / (n_of_kind + _PRIOR_SPANS)).clip(*_KIND_SHARES)
-    return reliabilities, personal
-
-
-def _train(patterns: Sequence[Evidence], counts: np.ndarray) -> SpanClassifier:
-    kinds = np.array([KINDS.index(pattern.kind) for pattern in patterns], int)
-    votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(LABELERS))
-    reliabilities, personal = estimate_reliabilities(kinds, votes, counts)
-
-    rows = list(map(_features, patterns))
-    names = [*LABELERS, *sorted(set().union(*rows) - set(LABELERS))]
-    seen = np.array([[row.get(name, 0) for name in names] for row in rows]).reshape(-1, len(names))
-    # With one vote hidden, the classifier has to learn what the traits say where a labeler abstains.
-    # Each vote also occurs alone, so that a labeler that was silent on this corpus keeps its say.
-    alone = np.eye(len(LABELERS), len(names))
-    examples = [
-        (seen, personal, counts * (1 - _DROPOUT)),
-        *[(seen * (1 - hidden), personal, counts * _DROPOUT / len(LABELERS)) for hidden in alone],
-        (alone, reliabilities, np.full(len(LABELERS), _PRIOR_SPANS)),
-        (-alone, 1 - reliabilities, np.full(len(LABELERS), _PRIOR_SPANS)),
-    ]
-    features, targets, weights = map(np.concatenate, zip(*examples))
-    intercept, fitted = fit_logistic(features, targets, weights, ridge=0.1 / weights.sum())
-    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), dict(zip(names, fitted.tolist())), intercept)
+        personal = _posterior(votes, rates, share)
+        tallies = np.einsum("cp,plv->lcv", counts * [1 - personal, personal], outcomes) + _PRIOR_TALLIES
+        rates = tallies / tallies.sum(axis=2, keepdims=True)
+        share = ((counts @ personal + _PRIOR_SPANS * _PRIOR_SHARE) / (counts.sum() + _PRIOR_SPANS)).clip(*_KIND_SHARES)
+    right = np.column_stack([rates[:, 0, 0], rates[:, 1, 2]])
+    prior = _posterior(votes, _PRIOR_RATES, _PRIOR_SHARE)
+    least, most = np.where((votes >= 0).all(axis=1), prior, 0), np.where((votes <= 0).all(axis=1), prior, 1)
+    return right / (rates[:, :, 0] + rates[:, :, 2]), personal.clip(least, most)
+
+
+def _fit_kind(kind: str, patterns: Sequence[Evidence], counts: np.ndarray) -> tuple[dict, dict]:
+    """The reliabilities and the weights for one kind of span."""
+    votes = np.array([pattern.votes for pattern in patterns], int).reshape(-1, len(LABELERS))
+    reliabilities, personal = estimate_reliabilities(votes, counts)
+    # Every possible vote also occurs with all traits, as the prior sees it, so a labeler that was silent keeps its say.
+    # The corpus's own patterns count by their order of magnitude, or the common ones would drown out all others.
+    all_traits = sorted({(), *(pattern.traits for pattern in patterns)})
+    all_votes = filter(any, product((-1, 0, 1), repeat=len(LABELERS)))
+    possible = [Evidence(kind, *evidence) for evidence in product(all_votes, all_traits)]
+    believed = _posterior(np.array([each.votes for each in possible]), _PRIOR_RATES, _PRIOR_SHARE)
+    rows, targets = [_features(each) for each in (*patterns, *possible)], np.concatenate([personal, believed])
+    prior_weights = np.full(len(possible), np.log1p(_PRIOR_SPANS) / len(possible))
+    names, weights = sorted(set().union(*rows)), np.concatenate([np.log1p(counts) * votes.any(axis=1), prior_weights])
+    features = np.array([[name in row for name in names] for row in rows])
+    intercept, fitted = fit_logistic(features, targets, weights, ridge=_RIDGE / weights.sum())
+    return dict(zip(LABELERS, reliabilities.tolist())), {kind: intercept, **dict(zip(names, fitted.tolist()))}
+
+
+def train_classifier(counts: Mapping[Evidence, int]) -> SpanClassifier:
+    """The classifier for a corpus with these ``counts`` of patterns."""
+    reliabilities, weights = {}, {}
+    for kind in KINDS:
+        patterns = sorted(pattern for pattern in counts if pattern.kind == kind)
+        reliabilities[kind], own = _fit_kind(kind, patterns, np.array([counts[each] for each in patterns], float))
+        weights |= own
+    return SpanClassifier(reliabilities, weights)
+
+
+def patterns_in(text: str) -> set[Evidence]:
+    """The different patterns of evidence on the candidates in ``text``."""
+    return {gather_evidence(text, span) for span in propose_spans(text)}
 
 
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
-    """Learn from the ``text`` of all ``docs``, without labels. An empty table leaves the labelers equal.
+    """Learn from the ``text`` of all ``docs``, without labels. An empty table leaves the prior beliefs.
 
     A pattern of evidence counts once per document. Only the patterns' counts leave the executors,
     and the labelers allow fewer than 50,000 different ones.
     """
 
     def patterns_of(texts: pa.Array) -> pa.Array:
-        found = [{gather_evidence(text, span) for span in propose_spans(text)} for text in texts.to_pylist()]
-        return pa.array([[evidence for evidence in patterns if any(evidence.votes)] for patterns in found], _EVIDENCE)
+        return pa.array([list(patterns_in(text)) for text in texts.to_pylist()], _EVIDENCE)
 
     evidence = on_texts(patterns_of, "array<struct<kind: string, votes: array<int>, traits: array<string>>>")
     with session_settings(docs.sparkSession, SMALL_BATCHES):
-        counted = sorted(docs.select(F.inline(evidence)).groupBy(*Evidence._fields).count().collect())
-    return _train([Evidence(*row[:-1]) for row in counted], np.array([row[-1] for row in counted], float))
+        counted = docs.select(F.inline(evidence)).groupBy(*Evidence._fields).count().collect()
+    return train_classifier({Evidence(kind, tuple(votes), tuple(traits)): n for kind, votes, traits, n in counted})
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6) -> DataFrame:

@@ -62,6 +62,8 @@ _CUES = {
 _HARMLESS_CUES = frozenset(
     "build checksum commit doi ean hash invoice isbn issn md order release revision serial sha sku version".split()
 )
+# What may stand between a name and the word that announces it.
+_LINKING_WORDS = ("by", "is", "was")
 _UNITS = re.compile(r"(?i) ?(?:[€£%](?![€£%])|(?:bytes|dollars|eur|euros|gb|kg|km|mb|ms|people|seconds|usd)\b)")
 
 
@@ -109,7 +111,8 @@ def gazetteer_vote(candidate: Candidate) -> int:
     """Gazetteer: does it have a known issuer, country, domain or given name, or does it belong to nobody?"""
     words = _words(candidate.value)
     if candidate.kind == "name":
-        return 1 if words[0] in _GIVEN_NAMES and words[-1] not in _PLACE_WORDS else -1
+        # Most of the world's names are on no list, so an unknown one is no reason to vote against.
+        return -1 if words[0] in _CUES["name"].split() or words[-1] in _PLACE_WORDS else int(words[0] in _GIVEN_NAMES)
     if _NOBODY.fullmatch(candidate.value):
         return -1
     if candidate.kind == "email":
@@ -118,8 +121,11 @@ def gazetteer_vote(candidate: Candidate) -> int:
 
 
 def cue_vote(candidate: Candidate) -> int:
-    """Context: what does the nearest telling word before it announce?"""
-    for word in reversed(_words(candidate.before)[-_CUE_WORDS:]):
+    """Context: what does the nearest telling word before it announce? A name has to follow its cue directly."""
+    words = _words(candidate.before)[-_CUE_WORDS:]
+    if candidate.kind == "name":
+        words = [word for word in words if word not in _LINKING_WORDS][-1:]
+    for word in reversed(words):
         if word in _HARMLESS_CUES:
             return -1
         if word in _CUES[candidate.kind].split():
@@ -131,7 +137,7 @@ def setting_vote(candidate: Candidate) -> int:
     """Context: is it the value of a field, or rather part of a path or a quantity?"""
     if candidate.before.endswith("/") or _UNITS.match(candidate.after):
         return -1
-    return int(candidate.before.rstrip(" \"'<").endswith((":", "=")))
+    return int(candidate.kind != "name" and candidate.before.rstrip(" \"'<").endswith((":", "=")))
 
 
 LABELERS = {

@@ -14,19 +14,24 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from lotlens.llm.batches import CHUNK_BYTES, SMALL_BATCHES, chunk_bounds
+from lotlens.llm.batches import CHUNK_BYTES, SMALL_BATCHES
 from lotlens.llm.frames import restore, set_aside
 from lotlens.llm.html_text import Page, read_page
 from lotlens.sources import filesystem
-from lotlens.workspace import session_settings
+from lotlens.sources.folders import arrow_reaches, open_root
+from lotlens.workspace import concurrently, session_settings
 
 Headers = Sequence[tuple[str, str]]
+Item = TypeVar("Item")
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*+([0-9a-fA-F]++)[^\n]*+\n")
@@ -38,7 +43,7 @@ _GZIP_START = b"\x1f\x8b"
 _GZIP_LEVEL = 6
 
 _TEXT_FIELDS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "payload_digest", "problem")
-_DERIVED = pa.list_(pa.struct({**dict.fromkeys(_TEXT_FIELDS, pa.string()), "record": pa.binary()}))
+_DERIVED = pa.schema({**dict.fromkeys(_TEXT_FIELDS, pa.string()), "record": pa.binary()})
 
 
 def _split_head(message: bytes) -> tuple[str, Headers, bytes]:
@@ -184,7 +189,8 @@ def derive_records(records: DataFrame, max_expansion: int | None = None) -> Data
     - ``not_a_record``: the bytes are null, empty or no record. The one row has nothing else.
 
     By default there is no limit: a compressed body is unpacked whole, in the task's memory, where it
-    can take about 1,000 times its size. ``max_expansion`` guards against bodies made to exhaust that memory.
+    can take about 1,000 times its size. Results are handed on every few megabytes, so a task holds only
+    one large body at a time. ``max_expansion`` guards against a body made to exhaust that memory alone.
 
     An empty page gives an empty conversion, repeated responses give repeated derivatives, and an
     empty table gives an empty result.
@@ -192,16 +198,33 @@ def derive_records(records: DataFrame, max_expansion: int | None = None) -> Data
     if max_expansion is not None and max_expansion < 1:
         raise ValueError("max_expansion must be at least 1, or None for no limit")
 
-    def derive(batch: pa.Array) -> pa.Array:
-        chunks = (batch[start:end].to_pylist() for start, end in chunk_bounds(batch))
-        return pa.concat_arrays(
-            [pa.array([_derive(record, max_expansion) for record in chunk], _DERIVED) for chunk in chunks]
-        )
-
-    result_type = f"array<struct<{', '.join(f'{name}: string' for name in _TEXT_FIELDS)}, record: binary>>"
-    derived = F.inline(F.arrow_udf(derive, result_type)("response"))
-    rows = set_aside(records, response=F.coalesce("record", F.lit(b""))).select("*", derived)
-    return restore(rows, records, *_TEXT_FIELDS, "record")
+    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            responses = enumerate(response.as_py() for response in batch["response"])
+            derived = ((row, fields) for row, response in responses for fields in _derive(response, max_expansion))
+            for portion in _portions(derived, lambda pair: pair[1].get("record")):
+                origins, fields = zip(*portion)
+                carried = batch.drop_columns("response").take(list(origins))
+                own = pa.RecordBatch.from_pylist(list(fields), _DERIVED)
+                yield pa.record_batch(carried.columns + own.columns, carried.schema.names + _DERIVED.names)
+
+    place = [name.lower() for name in records.columns].index("record")
+    rows = set_aside(records, response=F.col("record").cast("binary")).drop(f"_input_{place}")
+    schema = StructType([*rows.drop("response").schema, *from_arrow_schema(_DERIVED)])
+    return restore(rows.mapInArrow(derive, schema), records, *_DERIVED.names)
+
+
+def _portions(items: Iterable[Item], content: Callable[[Item], bytes | None]) -> Iterator[list[Item]]:
+    """``items`` in lists that are handed on as soon as their ``content`` reaches ``CHUNK_BYTES``."""
+    held, n_bytes = [], 0
+    for item in items:
+        held.append(item)
+        n_bytes += len(content(item) or b"")
+        if n_bytes >= CHUNK_BYTES:
+            yield held
+            held, n_bytes = [], 0
+    if held:
+        yield held
 
 
 def _pieces(stream: io.BufferedIOBase, length: int) -> Iterator[bytes]:
@@ -211,8 +234,8 @@ def _pieces(stream: io.BufferedIOBase, length: int) -> Iterator[bytes]:
         yield piece
 
 
-def _records_in(content: bytes) -> Iterator[bytes | None]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(_GZIP_START) else io.BytesIO(content)
+def _records_in(stored: io.BufferedReader) -> Iterator[bytes | None]:
+    stream = gzip.GzipFile(fileobj=stored) if stored.peek(len(_GZIP_START)).startswith(_GZIP_START) else stored
     head, is_lost = [], False
     try:
         for line in stream:
@@ -226,7 +249,7 @@ def _records_in(content: bytes) -> Iterator[bytes | None]:
             elif line.strip() and not is_lost:
                 is_lost = True
                 yield None
-    except (EOFError, OSError, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
     else:
         yield from [None] * bool(head)
@@ -235,26 +258,27 @@ def _records_in(content: bytes) -> Iterator[bytes | None]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the plain or gzipped WARC files at ``path``, with its ``file_path``.
 
-    A task holds one file as stored and unpacks it record by record, each whole. A stretch that is
-    no record, or the point where a file breaks off, gives one null record.
+    A task reads a file as a stream and holds a few records at a time, each whole. Only on a file system
+    that Arrow cannot open does Spark hand it the file in one piece, which must then be under 2 GB.
+    A stretch that is no record, or the point where a file breaks off, gives one null record.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(file_path: str, records: list) -> pa.RecordBatch:
-            paths = pa.array([file_path] * len(records), pa.string())
-            return pa.record_batch({"file_path": paths, "record": pa.array(records, pa.binary())})
+    def opened(path: str, content: bytes | None = None) -> io.BufferedReader:
+        if content is not None:
+            return io.BufferedReader(io.BytesIO(content))
+        system, inner = open_root(path)
+        return io.BufferedReader(system.open_input_stream(inner, compression=None), CHUNK_BYTES)
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (row for batch in batches for row in batch.to_pylist()):
-            held, n_bytes = [], 0
-            for record in _records_in(file["content"]):
-                held.append(record)
-                n_bytes += len(record or b"")
-                if n_bytes >= CHUNK_BYTES:
-                    yield rows(file["path"], held)
-                    held, n_bytes = [], 0
-            yield rows(file["path"], held)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+            with opened(**file) as stored:
+                for records in _portions(_records_in(stored), lambda record: record):
+                    paths = [file["path"]] * len(records)
+                    yield pa.record_batch({"file_path": paths, "record": pa.array(records, pa.binary())})
+
+    files = spark.read.format("binaryFile").load(path)
+    can_stream = all(arrow_reaches(file.path) for file in files.select("path").take(1))
+    files = files.select("path") if can_stream else files.select("path", "content")
     return files.mapInArrow(split, "file_path string, record binary")
 
 
@@ -284,5 +308,5 @@ def write_archives(records: DataFrame, path: str, compression: str = "gzip") ->
     spark = records.sparkSession
     with session_settings(spark, SMALL_BATCHES):
         contents.selectExpr("string(substring(record, 1, length(record) - 1))").write.text(path, lineSep=last_byte)
-    for written, *_ in filesystem.describe_entries(spark, path, ".txt"):
-        filesystem.move(spark, written, written.removesuffix(".txt") + suffix)
+    written = [name for name, *_ in filesystem.describe_entries(spark, path, ".txt")]
+    concurrently(spark, lambda name: filesystem.move(spark, name, name.removesuffix(".txt") + suffix), written)

@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 
@@ -139,6 +141,46 @@ def test_a_very_repetitive_record_is_read_whole(spark, tmp_path):
     assert [sha1(record or b"") for record in found] == [*map(sha1, records)]
 
 
+def test_an_archive_is_streamed_where_it_can_be_and_still_read_elsewhere(spark, tmp_path, configure):
+    (tmp_path / "a 50%.warc").write_bytes(response(b"one") + response(b"two"))
+    expected = sorted(zip([response(b"one"), response(b"two")]))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./mount", tmp_path.as_uri())
+    assert rows_of(read_archives(spark, "viewfs://archives/mount"), "record") == expected
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    assert rows_of(read_archives(spark, str(tmp_path)), "record") == expected
+
+
+def test_many_dense_bodies_in_one_batch_are_converted_whole_and_keep_their_rows(spark):
+    headers = ("Content-Type: text/plain", "Content-Encoding: gzip")
+    rows = [(size, response(gzip.compress(b"a" * size), *headers)) for size in range(1_000_000, 3_000_000, 50_000)]
+    derived = derive_records(literal_table(spark, rows, "size int, record binary").coalesce(1))
+    found = rows_of(derived.where("warc_type = 'conversion'").select("size", "block_digest"))
+    assert found == [(size, sha1(b"a" * size)) for size, _ in rows]
+
+
+def test_random_pages_give_the_words_that_the_standard_parser_finds(spark):
+    class Words(HTMLParser):
+        def __init__(self, page):
+            super().__init__()
+            self.words = []
+            self.feed(page)
+
+        def handle_data(self, data):
+            self.words += [] if self.cdata_elem else data.split()
+
+    chance = random.Random(0)
+    frames = ["<p>{}</p>", "<script>{}<p></script>", "<!-- {} -->", '<a title="a>b">{} &lt; &#233;</a>', "<li>{}<br>"]
+    pages = [" ".join(frame.format(prose(n, 5)) for frame in chance.choices(frames, k=n % 9)) for n in range(100)]
+    records = literal_table(spark, [(page, response(page.encode())) for page in pages], "page string, record binary")
+    derived = derive_records(records).collect()
+    assert len(derived) == 2 * len(pages)
+    for row in derived:
+        headers, content = parsed(row.record)
+        assert headers["WARC-Refers-To"].encode() in response(row.page.encode())
+        assert row.payload_digest == sha1(row.page.encode())
+        assert row.warc_type == "metadata" or content.split() == Words(row.page).words
+
+
 def test_a_length_beyond_the_end_of_the_archive_gives_what_is_there(spark, tmp_path):
     record = b"WARC/1.1\r\nContent-Length: " + b"9" * 18 + b"\r\n\r\nshort"
     (tmp_path / "short.warc.gz").write_bytes(gzip.compress(record))

@@ -4,16 +4,24 @@ An inner product is no distance, so a shard's vectors are scaled into the unit b
 a sphere by one more coordinate (Bachrach et al., 2014). There the largest product is the smallest
 distance, and the triangle inequality tells which subtrees cannot hold a better neighbour. Scores
 always come from the original vectors.
+
+A shard holds vectors of similar direction and norm. A query first searches its home shard, and then
+only those whose cells can still match its kth score there.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.llm import vector_shards as shards
+from lotlens.llm.pivot_cells import Router, directions, lay_out
+from lotlens.llm.vector_shards import Page
 from lotlens.operators.reshape import first_rows
 from lotlens.workspace import stage
 
@@ -25,20 +33,20 @@ _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.
 
 
 class VantageIndex(NamedTuple):
-    """One row of ``trees`` per ``shard`` below ``n_shards`` and vector ``dimension``."""
+    """One row of ``trees`` per ``shard``, norm band and vector length, and the ``router`` that knows the shards."""
 
     trees: DataFrame
-    n_shards: int
+    router: Router
 
     def write(self, path: str) -> None:
-        """Store the trees at the unused ``path``, so that later searches need not grow them again."""
-        self.trees.write.parquet(path)
+        """Store the index at the unused ``path``, so that later searches need not grow the trees again."""
+        self.trees.write.parquet(f"{path}/trees")
+        self.router.write(self.trees.sparkSession, f"{path}/router")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "VantageIndex":
         """The index that :meth:`write` stored at ``path``."""
-        trees = spark.read.parquet(path)
-        return cls(trees, trees.agg(F.zeroifnull(F.max("shard")) + 1).first()[0])
+        return cls(spark.read.parquet(f"{path}/trees"), Router.read(spark, f"{path}/router"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -48,24 +56,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return distinct.withColumn("dimension", F.array_size("embedding"))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-
-
-def _lengths(vectors: np.ndarray) -> np.ndarray:
-    peaks = np.abs(vectors).max(axis=1)
-    return peaks * np.linalg.norm(vectors / peaks[:, None], axis=1)
-
-
 def _distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (points @ vantage), 0))
 
 
-def _grow_tree(rows: pa.Table, leaf_rows: int) -> pa.Table:
+def _grow_tree(rows: pa.Table, leaf_rows: int) -> Page:
     """A balanced tree in heap order: node k gives the nearer half of its run to 2k and the farther to 2k + 1."""
     rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows)
-    lengths = _lengths(vectors.astype(float))
+    vectors = shards.as_matrix(rows["embedding"], len(rows["embedding"][0]))
+    _, lengths = directions(rows["embedding"], vectors.shape[1])
     points = np.column_stack([vectors / lengths.max(), np.sqrt(1 - (lengths / lengths.max()) ** 2)])
 
     n_leaves = 1 << ((len(rows) - 1) // leaf_rows).bit_length()
@@ -81,27 +80,23 @@ def _grow_tree(rows: pa.Table, leaf_rows: int) -> pa.Table:
         runs[2 * node : 2 * node + 2] = [[start, start + half], [start + half, end]]
         shells[2 * node : 2 * node + 2] = np.sort(distances)[[[0, half - 1], [half, -1]]]
 
-    arrays = {"vec_ids": rows["vec_id"].to_numpy()[order], "vectors": vectors[order]}
-    arrays |= {"vantages": vantages, "shells": shells, "runs": runs}
-    lists = {name: pa.ListArray.from_arrays([0, values.size], values.ravel()) for name, values in arrays.items()}
-    return pa.table({"shard": rows["shard"][:1], "dimension": rows["dimension"][:1], "scale": [lengths.max()], **lists})
+    stored = {"vec_ids": rows["vec_id"].to_numpy()[order], "vectors": vectors[order], "scale": lengths.max()}
+    return stored | {"vantages": vantages, "shells": shells, "runs": runs}
 
 
 class _Search:
     """One block of queries on its way through one tree, with each query's best ``k`` matches so far."""
 
-    def __init__(self, tree: pa.Table, queries: pa.Table, k: int):
-        def stored(name: str, width: int) -> np.ndarray:
-            return tree[name][0].values.to_numpy().reshape(-1, width)
-
-        self.query_ids, self.queries = queries["vec_id"].to_numpy(), _matrix(queries).astype(float)
-        dimension, lengths = self.queries.shape[1], _lengths(self.queries)
-        self.vec_ids, self.vectors = stored("vec_ids", 1).ravel(), stored("vectors", dimension).astype(float)
-        self.vantages = stored("vantages", dimension + 1)
-        self.shells, self.runs = stored("shells", 2), stored("runs", 2)
-        self.points = np.column_stack([self.queries / lengths[:, None], np.zeros(len(lengths))])
-        self.best_possible = lengths * tree["scale"][0].as_py()
-        self.scores, self.matches = np.full((len(lengths), k), -np.inf), np.zeros((len(lengths), k), np.int64)
+    def __init__(self, tree: Page, queries: pa.RecordBatch, k: int):
+        self.vec_ids, self.vectors = tree["vec_ids"], tree["vectors"].astype(float)
+        self.vantages, self.shells, self.runs = tree["vantages"], tree["shells"], tree["runs"]
+        self.query_ids = queries["vec_id"].to_numpy()
+        self.queries = shards.as_matrix(queries["embedding"], self.vectors.shape[1]).astype(float)
+        points, lengths = directions(queries["embedding"], self.vectors.shape[1])
+        self.points, self.best_possible = np.column_stack([points, np.zeros(len(lengths))]), lengths * tree["scale"]
+        # Places that no match has taken yet hold the highest score that is of no use to their query.
+        self.useless = np.nextafter(queries["bar"].to_numpy(), -np.inf)[:, None]
+        self.scores, self.matches = self.useless.repeat(k, axis=1), np.zeros((len(lengths), k), np.int64)
 
     def _scan(self, leaf: int, rows: np.ndarray) -> None:
         (start, end), k = self.runs[leaf], self.scores.shape[1]
@@ -142,31 +137,42 @@ class _Search:
         self.visit(near, rows[~is_near & reaches(near)], relax)
 
 
-def _search_tree(tree: pa.Table, queries: pa.Table, k: int, relax: float) -> pa.Table:
-    if not len(tree) or not len(queries):
-        return _MATCHES.empty_table()
+def _search_tree(tree: Page, queries: pa.RecordBatch, k: int, relax: float) -> pa.RecordBatch:
     search = _Search(tree, queries, k)
     search.visit(1, np.arange(len(queries)), relax)
-    found = np.nonzero(search.scores > -np.inf)
-    return pa.table([search.query_ids[found[0]], search.matches[found], search.scores[found]], schema=_MATCHES)
+    found = np.nonzero(search.scores > search.useless)
+    return pa.record_batch([search.query_ids[found[0]], search.matches[found], search.scores[found]], schema=_MATCHES)
+
 
+def _searcher(k: int, relax: float, block_rows: int, tree: Page) -> shards.Search:
+    def search(queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        queries = queries.filter(pc.equal(queries["dimension"], tree["vectors"].shape[1]))
+        for start in range(0, len(queries), block_rows):
+            yield _search_tree(tree, queries.slice(start, block_rows), k, relax)
 
-def build_index(vectors: DataFrame, shard_rows: int = 16_384, leaf_rows: int = 128) -> VantageIndex:
-    """Index the ``embedding`` of every ``vec_id``, in shards of about ``shard_rows`` by a hash of the id.
+    return search
+
+
+def build_index(
+    vectors: DataFrame, shard_rows: int = 16_384, leaf_rows: int = 128, max_pivots: int = 1_024
+) -> VantageIndex:
+    """Index the ``embedding`` of every ``vec_id``, in shards of about ``shard_rows`` similar vectors.
+
+    The pivots that group them are fitted on a sample of at most 16 rows for each of ``max_pivots``. They
+    decide only how many shards a search has to meet, and never what it finds.
 
     Rows take no part if the id or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. An id names one vector; of several, the first in array order counts.
     """
     if leaf_rows < 2:
         raise ValueError("a leaf must hold two rows or more")
-    n_shards = vectors.count() // shard_rows + 1
-    sharded = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    schema = (
-        "shard bigint, dimension int, scale double, vec_ids array<bigint>, "
-        f"vectors {dict(sharded.dtypes)['embedding']}, vantages array<double>, shells array<double>, runs array<bigint>"
-    )
-    trees = sharded.groupBy("shard", "dimension").applyInArrow(lambda rows: _grow_tree(rows, leaf_rows), schema)
-    return VantageIndex(trees, n_shards)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        return pa.table({"shard": rows["shard"][:1], "tree": shards.packed(**_grow_tree(rows, leaf_rows))})
+
+    sharded, router = lay_out(stage(_usable(vectors)), shard_rows, max_pivots)
+    groups = sharded.repartitionById(router.n_shards, "shard").groupBy("shard", "band", "dimension")
+    return VantageIndex(stage(groups.applyInArrow(grow, "shard int, tree binary")), router)
 
 
 def nearest_neighbours(
@@ -174,24 +180,24 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` matches with the largest inner product, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    With ``relax`` at 1 the search is exact. A larger factor skips more subtrees and suits only vectors
-    of equal norm: one vector with twice the norm of the rest can hide most matches in its shard.
+    With ``relax`` at 1 the search is exact. A larger factor skips more subtrees and may miss matches,
+    the more so the more the norms within a tree differ.
 
-    Every block of about ``block_rows`` queries meets every shard. A query matches neither its own
+    Queries go through a tree in blocks of at most ``block_rows``. A query matches neither its own
     ``vec_id`` nor vectors of another length, and ties go to the smaller id. Queries are sifted like
     the rows of :func:`build_index`. An empty index or no queries give an empty result.
     """
     if k < 1 or relax < 1:
         raise ValueError("k and relax must be at least 1")
-    queries = stage(_usable(queries))
-    n_blocks, cell = queries.count() // block_rows + 1, ("shard", "block", "dimension")
-    trees = index.trees.selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
-    blocks = queries.selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {n_blocks}) AS block", f"explode(sequence(0L, {index.n_shards - 1})) AS shard"
-    )
-    cells = trees.groupBy(*cell).cogroup(blocks.groupBy(*cell))
-    matches = cells.applyInArrow(
-        lambda tree, block: _search_tree(tree, block, k, relax), "query_id bigint, vec_id bigint, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def search(visitors: DataFrame) -> DataFrame:
+        open_tree, schema = partial(_searcher, k, relax, block_rows), "query_id bigint, vec_id bigint, score double"
+        return shards.visit_shards(index.trees, visitors, index.router.n_shards, open_tree, schema)
+
+    queries = stage(_usable(queries).withColumn("shard", index.router.home_shard()))
+    at_home = stage(shards.best_matches(search(queries.withColumn("bar", F.lit(-np.inf))), ["query_id"], k))
+    bars = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+    travellers = queries.join(bars, "vec_id", "left").fillna({"bar": -np.inf})
+    elsewhere = F.array_remove(index.router.promising_shards(), F.col("shard"))
+    matches = at_home.drop("rank").union(search(travellers.withColumn("shard", F.explode(elsewhere))))
+    return shards.best_matches(matches, ["query_id"], k)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotlens.llm import vantage_trees
+from lotlens.llm import vantage_trees, vector_shards
 from lotlens.llm.frames import read_table
 from lotlens.llm.queries import embedding_neighbours
 from lotlens.llm.vantage_trees import VantageIndex, build_index, nearest_neighbours
@@ -64,11 +64,22 @@ def test_a_few_long_vectors_hide_no_neighbours_by_default(spark, tmp_path, stret
     assert rows_of(embedding_neighbours(spark, str(tmp_path))) == brute_force(vectors)
 
 
+def test_on_clustered_vectors_a_query_meets_few_shards_even_beside_a_long_vector(spark, monkeypatch):
+    chance, n_visits, visit = np.random.default_rng(3), [], vector_shards.visit_shards
+    vectors = chance.normal(size=(50, 64))[chance.integers(50, size=6_000)] + chance.normal(0, 0.2, (6_000, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    vectors[1] *= 3
+    table = literal_table(spark, enumerate(vectors.tolist()), VECTORS)
+    monkeypatch.setattr(vector_shards, "visit_shards", lambda *call: n_visits.append(call[1].count()) or visit(*call))
+    index = build_index(table, shard_rows=300)
+    assert rows_of(nearest_neighbours(index, table.where("vec_id % 20 = 0"))) == brute_force(vectors)
+    assert index.router.n_shards == 20 and sum(n_visits) < 300 * 20 / 8
+
+
 def test_relaxing_trades_recall_for_fewer_leaves(monkeypatch):
     vectors = np.random.default_rng(0).normal(size=(6_000, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    same = [0] * len(vectors)
-    rows = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "shard": same, "dimension": same})
+    rows = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors), "bar": [-np.inf] * len(vectors)})
     tree, scan, visits, outcomes = vantage_trees._grow_tree(rows, 32), vantage_trees._Search._scan, [], {}
     monkeypatch.setattr(vantage_trees._Search, "_scan", lambda *call: visits.append(len(call[2])) or scan(*call))
     for relax in (1, 2):

@@ -80,8 +80,8 @@ def test_a_log_is_thinned_out_and_cut_to_first_runs_before_its_only_shuffle(
     plant, steps = PlantTables(spark, small_dir), stored_steps(widen)
     write_wide_tables({"plating": plant.log("plating")}, plant.requests(), plant.requests(), str(tmp_path))
     [plan] = map(plan_of, steps)
-    # The other two shuffles are those of the spine and the requests.
-    assert plan.count("Exchange") == 3
+    # The other shuffle is that of the panels' ids.
+    assert plan.count("Exchange") == 2
     before_shuffle = plan.partition("log_plating")[0].rpartition("Exchange")[2]
     assert "partial_min" in before_shuffle and re.search("Filter.*(bit_get|getbit)", before_shuffle, re.DOTALL)
 

@@ -192,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", action="store_true", help="store the result as CSV and not as Parquet")
     run.add_argument("--lots", nargs="+", metavar="LOT", help="make report packs only for these lots")
     run.add_argument("--sheet", help="for report packs, read only the sheet of this name in every workbook")
+    run.add_argument("--hide", action=argparse.BooleanOptionalAction, help="withhold some readings to test estimates")
     run.set_defaults(action=_run)
 
     refresh = commands.add_parser("refresh", help="keep a stored panel context current, one numbered load at a time")

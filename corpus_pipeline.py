@@ -2,9 +2,6 @@
 
 Every stage is written as Parquet and read again by the next, so a lost executor costs only the
 tasks of the stage that is running.
-
-Every stage takes texts whole however long they are, leaves out any columns beyond those of the
-documents whatever their names, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,4 +4,4 @@ The library lines up what the machines logged for every panel, how long its lot
 each operation, what the product is and how far its holes were measured to be off position.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,6 +17,7 @@ from lotlens.plans import (
     recovery,
     refresh,
     runs,
+    updates,
     waits,
     widen,
 )
@@ -37,7 +38,8 @@ from lotlens.streaming import entries, gauges, logs
 
 _MODULES = (
     *(gauge_files, workbooks),
-    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, packs, refresh, recovery),
+    *(extract, runs, capability, widen, history, waits, context, assemble, full_run, packs),
+    *(refresh, updates, recovery),
     *(quality, trends, clipping, flow, traceability, data_quality, equipment, sensors, change_points, causes),
     *(effects, predictions, process_window, regimes, anomalies, remaining_time, imputation),
     *(gauges, logs, entries),

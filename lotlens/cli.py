@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import get_args
@@ -17,6 +17,7 @@ from lotlens.plans.assemble import export_csv
 from lotlens.plans.corrections import ResultStore
 from lotlens.plans.full_run import STAGES, AnalysisRun, table_sizes
 from lotlens.plans.refresh import ContextStore, LoadOrderError
+from lotlens.plans.updates import AnalysisStore
 from lotlens.plant import HISTORY_CUTOFF, PROCESSES, UPPER_LIMIT
 from lotlens.session import build_session
 from lotlens.sources.csv_files import read_list, write_csv
@@ -119,8 +120,16 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         results.build(plant, plant.products(), args.limit, args.cutoff)
     if args.export:
-        tables = results.read()
-        concurrently(spark, lambda name: write_table(tables[name], f"{args.export}/{name}"), tables)
+        _export_all(spark, results.read(), args.export)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    plant = PlantTables(spark, args.data_dir)
+    store = AnalysisStore(spark, f"{args.output_dir}/current", args.limit, args.cutoff)
+    n_rows = store.update(plant.logs(), plant.requests(), plant.gauge_files(), plant.history(), plant.products())
+    print(f"rewrote {n_rows} measurement(s) in {store.folder}")
+    if args.export:
+        _export_all(spark, store.read(), args.export)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,6 +160,10 @@ def _show_or_export(table: DataFrame, path: str | None) -> None:
         write_table(table, path)
 
 
+def _export_all(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
+    concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+
+
 def _job_settings(args: argparse.Namespace) -> dict:
     return {name: value for name in _JOB_SETTINGS if (value := getattr(args, name)) is not None}
 
@@ -204,6 +217,10 @@ def _parser() -> argparse.ArgumentParser:
     correct.add_argument("data_dir")
     correct.add_argument("output_dir")
 
+    update = commands.add_parser("update", help="keep all result tables current with every change of the inputs")
+    update.add_argument("data_dir")
+    update.add_argument("output_dir")
+
     watch = commands.add_parser("watch", help="keep file, panel and lot capability true to a gauge folder")
     watch.add_argument("gauge_folder")
     watch.add_argument("output_dir")
@@ -221,15 +238,16 @@ def _parser() -> argparse.ArgumentParser:
     for command in (ingest, correct):
         command.add_argument("--products", help="a CSV list of lots with their new or corrected product attributes")
         command.add_argument("--revision", type=int, help="that list's number, if lists may come out of order")
-    for command in (refresh, correct, watching, ending):
+    for command in (refresh, correct, update, watching, ending):
         command.add_argument("--export", metavar="PATH", help="write the current result there as plain Parquet")
-    for command in (analyse, run, refresh, correct, watch):
+    for command in (analyse, run, refresh, correct, update, watch):
         command.add_argument("--limit", type=float, help="the upper specification limit, in micrometres")
-    for command in (analyse, run, refresh, correct):
+    for command in (analyse, run, refresh, correct, update):
         command.add_argument("--cutoff", type=date.fromisoformat, help="the last day of history that counts")
     analyse.set_defaults(action=_analyse, limit=UPPER_LIMIT, cutoff=HISTORY_CUTOFF)
     refresh.set_defaults(action=_refresh, limit=UPPER_LIMIT)
     correct.set_defaults(action=_correct, limit=UPPER_LIMIT, cutoff=HISTORY_CUTOFF)
+    update.set_defaults(action=_update, limit=UPPER_LIMIT)
     watch.set_defaults(action=_watch, limit=UPPER_LIMIT)
     return parser
 

@@ -4,8 +4,8 @@ Each dimension of a shard is cut into cells that hold equally many vectors, and
 by the numbers of its cells. The cells' edges bound its score from both sides. With the negated score
 as distance, a score's *ceiling* is the distance's lower bound.
 
-1. The scan reads the approximations alone. Over all shards, a query's kth highest *floor* is a score
-   that its result is certain to reach.
+1. The scan reads the approximations alone. A query's kth highest *floor* is a score that its result is
+   certain to reach. It scans its home shard first, and then the shards that can beat what that assures.
 2. A query then goes only to the shards with a ceiling that high. There exact vectors are read from the
    highest ceiling down, until the next one lies strictly below the kth score.
 """
@@ -16,10 +16,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm import vector_shards as shards
+from lotlens.llm.integer_routes import MAX_PIVOTS, shard_by_direction, with_further_shards, with_home
+from lotlens.llm.pivot_cells import Router
 from lotlens.llm.vector_shards import HIGHEST_SCORE, SHARD_VALUES, Leaders, Page
 from lotlens.workspace import stage
 
@@ -29,22 +31,28 @@ _BOUNDS_AT_ONCE = 1 << 20
 
 
 class ApproximationFile(NamedTuple):
-    """One row of ``pages`` per ``shard`` below ``n_shards`` and dimension, with its ``cells`` and exact ``vectors``."""
+    """One row of ``pages`` per ``shard`` of the ``router`` and dimension, with its ``cells`` and exact ``vectors``."""
 
     pages: DataFrame
-    n_shards: int
+    router: Router
     scale: float
 
+    @property
+    def n_shards(self) -> int:
+        """How many shards the pages lie in."""
+        return self.router.n_shards
+
     def write(self, path: str) -> None:
         """Store the file at the unused ``path``, so that later searches need not build it again."""
-        self.pages.withColumn("scale", F.lit(float(self.scale))).write.parquet(path)
+        self.pages.withColumn("scale", F.lit(float(self.scale))).write.parquet(f"{path}/pages")
+        self.router.write(self.pages.sparkSession, f"{path}/router")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "ApproximationFile":
         """The file that :meth:`write` stored at ``path``."""
-        pages = spark.read.parquet(path)
-        n_shards, scale = pages.selectExpr("zeroifnull(max(shard)) + 1", "zeroifnull(max(scale))").first()
-        return cls(pages.drop("scale"), n_shards, scale)
+        pages = spark.read.parquet(f"{path}/pages")
+        [scale] = pages.selectExpr("zeroifnull(max(scale))").first()
+        return cls(pages.drop("scale"), Router.read(spark, f"{path}/router"), scale)
 
 
 def approximate(vectors: np.ndarray, bits: int) -> Page:
@@ -117,7 +125,8 @@ def _scanner(k: int, page: Page) -> shards.Search:
         for part, _, floors, ceilings in cells.scan(block):
             highest = np.partition(floors, -n_kept, axis=1)[:, -n_kept:]
             found = {"shard": np.full(len(part), page["shard"]), "ceiling": ceilings.max(axis=1), "floors": [*highest]}
-            yield pa.record_batch({"query_id": part["query_id"], **found})
+            contends = found["ceiling"] >= part["bar"].to_numpy()
+            yield pa.record_batch({"query_id": part["query_id"], **found}).filter(contends)
 
     return search
 
@@ -141,36 +150,52 @@ def _reader(k: int, page: Page) -> shards.Search:
 
 
 def build_approximation_file(
-    vectors: DataFrame, scale: float = 256, bits: int = 6, shard_values: int = SHARD_VALUES
+    vectors: DataFrame,
+    scale: float = 256,
+    bits: int = 6,
+    shard_values: int = SHARD_VALUES,
+    max_pivots: int = MAX_PIVOTS,
 ) -> ApproximationFile:
     """Index ``floor(scale * x)`` of the ``embedding`` of every ``vec_id``, with ``bits`` per component.
 
-    Shards hold about ``shard_values`` components and go by a hash of the id, so copies of one vector
-    are spread over all of them. Rows take no part if the id or the vector is null, or a component is
-    null or not finite; zero and empty vectors do. An id names one vector, and of several the first in
-    array order counts. Other columns are not read. An empty table gives a file without pages.
+    Shards hold about ``shard_values`` components of vectors with a similar direction and norm. The pivots
+    that group them are fitted on at most 16 rows for each of ``max_pivots``, and never change a result.
+
+    Rows take no part if the id or the vector is null, or a component is null or not finite; zero and
+    empty vectors do. An id names one vector, and of several the first in array order counts. Other
+    columns are not read. An empty table gives a file without pages.
     """
     if not 1 <= bits <= 8:
         raise ValueError("a cell number has 1 to 8 bits")
-    rows = stage(shards.integer_vectors(vectors, scale))
-    [n_values] = rows.selectExpr("zeroifnull(sum(dimension))").first()
-    n_shards = shards.count_shards(rows.sparkSession, n_values, shard_values)
-    groups = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))).groupBy("shard", "dimension")
+    rows, router = shard_by_direction(shards.integer_vectors(vectors, scale), shard_values, max_pivots)
+    groups = rows.groupBy("shard", "dimension")
     pages = groups.applyInArrow(lambda page: _build_page(page, bits), "shard bigint, cells binary, vectors binary")
-    return ApproximationFile(stage(pages), n_shards, scale)
+    return ApproximationFile(stage(pages), router, scale)
+
+
+def _with_assured(rows: DataFrame, scanned: DataFrame, k: int, name: str) -> DataFrame:
+    """Add as ``name`` the kth highest of each query's ``scanned`` floors, or the lowest score if it has fewer."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(name)))
+    floors = scanned.select("query_id", F.explode("floors").alias(name))
+    kth = floors.withColumn("place", place).where(F.col("place") == k).drop("place")
+    return rows.join(kth, "query_id", "left").withColumn(name, F.greatest(name, F.lit(float(-HIGHEST_SCORE))))
 
 
 def promising_shards(index: ApproximationFile, queries: DataFrame, k: int) -> DataFrame:
     """Scan the cells for each ``query_id``'s ``assured`` score, and for every ``shard`` that may reach it."""
-    visitors = queries.selectExpr("*", f"explode(sequence(0, {index.n_shards - 1})) AS shard")
-    schema = "query_id bigint, shard bigint, ceiling double, floors array<double>"
-    scanned = shards.visit_shards(index.pages.drop("vectors"), visitors, index.n_shards, partial(_scanner, k), schema)
-    bounds = stage(scanned)
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("floor")))
-    kth = bounds.selectExpr("query_id", "explode(floors) AS floor").withColumn("place", place).where(f"place = {k}")
-    assured = F.greatest("floor", F.lit(float(-HIGHEST_SCORE)))
-    reachable = bounds.join(kth, "query_id", "left").where(F.col("ceiling") >= assured)
-    return reachable.select("query_id", "shard", assured.alias("assured")).distinct()
+
+    def scan(visitors: DataFrame, shard: Column) -> DataFrame:
+        visitors = visitors.select("query_id", "embedding", "bar", shard.alias("shard"))
+        schema = "query_id bigint, shard bigint, ceiling double, floors array<double>"
+        cells = index.pages.drop("vectors")
+        return stage(shards.visit_shards(cells, visitors, index.n_shards, partial(_scanner, k), schema))
+
+    queries = stage(with_home(queries.withColumn("vec_id", F.col("query_id")), index.router))
+    at_home = scan(queries.withColumn("bar", F.lit(float(-HIGHEST_SCORE))), F.col("home"))
+    travellers = with_further_shards(_with_assured(queries, at_home, k, "bar"), index.router)
+    scanned = at_home.union(scan(travellers, F.explode("shards")))
+    reachable = _with_assured(scanned, scanned, k, "assured").where("ceiling >= assured")
+    return reachable.select("query_id", "shard", "assured").distinct()
 
 
 def top_matches(index: ApproximationFile, queries: DataFrame, k: int = 5) -> DataFrame:

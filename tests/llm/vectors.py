@@ -3,6 +3,8 @@
 import math
 import random
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from lotlens.operators.columns import literal_table
 from tests.llm.corpus import with_clashes
 
@@ -25,6 +27,32 @@ def odd_embeddings(n_rows=600):
     return [*rows, rows[60], (10, [9.0] * 5, 2), (None, [9.0] * 5, 1), (2_000, [0.1] * 5, None), (2_010, [0.1] * 5, 77)]
 
 
+def clustered_embeddings(n_rows=2_000, n_clusters=40):
+    """Tight clusters with three labels mixed in each, a vector ten times as long as the rest, and a zero one."""
+    chance = random.Random(1)
+    centres = [[chance.gauss(0, 0.2) for _ in range(24)] for _ in range(n_clusters)]
+
+    def near(centre):
+        length = chance.uniform(0.85, 1.15)
+        return [length * (x + chance.gauss(0, 0.01)) for x in centre]
+
+    rows = [(n, near(chance.choice(centres)), chance.randrange(3)) for n in range(n_rows)]
+    return [*rows, (-1, [10 * x for x in centres[0]], 0), (-2, [0.0] * 24, 1)]
+
+
+def record_visits(monkeypatch):
+    """A list that gets the visitors and the number of shards of every pass that a search makes from now on."""
+    passes, deal = [], DataFrame.repartitionById
+
+    def recording(rows, n_shards, shard):
+        if "visitor" in rows.columns:
+            passes.append((rows.where("visitor IS NOT NULL").select("visitor.*"), n_shards))
+        return deal(rows, n_shards, shard)
+
+    monkeypatch.setattr(DataFrame, "repartitionById", recording)
+    return passes
+
+
 def integer_rows(rows):
     """The usable ones of ``rows`` by id, as their components and whatever follows the vector."""
     usable = [row for row in rows if None not in row and None not in row[1] and all(map(math.isfinite, row[1]))]

@@ -5,13 +5,14 @@ side: from the top where its own component is positive, and from the bottom wher
 row that it meets is scored whole. The components at the depth reached give a *threshold* that no unseen
 row can beat, and the reading stops once that lies strictly below the kth score of every window of scores.
 
-Shards hold the labels end to end. The first pass finds an anchor's positives in the shards of its own
-label, and the second seeks the negatives for all of those positives in one reading per shard.
+Shards hold vectors of a similar direction and norm. An anchor reads its home shard first, and the kth
+score there becomes the lower end of each window. With these narrower windows it goes only to the shards
+whose bound reaches one of them. Positives are found this way first, in the shards that hold the anchor's
+label, and then the negatives for all of those positives in one reading per shard.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,43 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlens.llm import vector_shards as shards
-from lotlens.llm.batches import offsets_of
+from lotlens.llm.integer_routes import MAX_PIVOTS, shard_by_direction, with_further_shards, with_home
+from lotlens.llm.pivot_cells import Router
 from lotlens.llm.vector_shards import HIGHEST_SCORE, SHARD_VALUES, Leaders, Page
-from lotlens.operators.columns import literal_array
+from lotlens.operators.joins import lookup
 from lotlens.workspace import stage
 
-# Labels are laid out in this many buckets, so the layout is small however many labels there are.
-_LABEL_BUCKETS = 1 << 12
 _FIRST_DEPTH = 8
 _ANCHORS_AT_ONCE = 256
 
 _MATCHES = "anchor_id bigint, window bigint, vec_id bigint, score bigint"
 
 
-class _Layout(NamedTuple):
-    """For a row of some label, the ``own_shard`` that holds it and the ``label_shards`` that hold its like."""
-
-    n_shards: int
-    own_shard: Column
-    label_shards: Column
-
-
-def _lay_out(rows: DataFrame, shard_values: int) -> _Layout:
-    """Shards of equal size: a large label is dealt over several by a hash of the id, and small ones share one."""
-    bucket = F.pmod(F.xxhash64("label"), F.lit(_LABEL_BUCKETS)).cast("int")
-    found, sizes = rows.groupBy(bucket).agg(F.sum("dimension")).toArrow(), np.zeros(_LABEL_BUCKETS, np.int64)
-    sizes[found[0].to_numpy()] = found[1].to_numpy()
-    offsets = offsets_of(sizes).tolist()
-    n_shards = shards.count_shards(rows.sparkSession, offsets[-1], shard_values)
-
-    def shard_at(place: Column) -> Column:
-        return F.call_function("div", place, F.lit(offsets[-1] // n_shards + 1))
-
-    start, end = (literal_array(offsets, "bigint")[bucket + step] for step in range(2))
-    own_shard = shard_at(start + F.pmod(F.xxhash64("vec_id"), end - start))
-    return _Layout(n_shards, own_shard, F.sequence(shard_at(start), shard_at(end - 1)))
-
-
 def sorted_lists(vectors: np.ndarray) -> np.ndarray:
     """Per dimension, the numbers of the rows in ascending order of that component."""
     return np.argsort(vectors.T, axis=1, kind="stable")
@@ -65,7 +41,7 @@ def _build_page(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     vectors = shards.narrowed(shards.as_matrix(rows["embedding"], rows["dimension"][0].as_py()))
     arrays = shards.packed(vec_ids=rows["vec_id"].to_numpy(), labels=rows["label"].to_numpy(), vectors=vectors)
-    return pa.table({"shard": rows["shard"][:1], "arrays": arrays})
+    return pa.table({"shard": rows["shard"][:1], "labels": [np.unique(rows["label"].to_numpy())], "arrays": arrays})
 
 
 def threshold_search(
@@ -122,6 +98,36 @@ def _window(name: str, low: str, high: str) -> Column:
     return F.expr(f"named_struct('name', bigint({name}), 'low', bigint({low}), 'high', bigint({high}))")
 
 
+def _narrowed(anchors: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Let the ``windows`` begin at the kth score ``found`` in them, and add the lowest beginning as ``bar``."""
+    by_window = F.expr("map_from_entries(collect_list(struct(window, score))) AS kth")
+    full = found.where(F.col("rank") == k).groupBy("anchor_id").agg(by_window)
+
+    def raised(window: Column) -> Column:
+        return window.withField("low", F.greatest(window["low"], F.try_element_at("kth", window["name"])))
+
+    narrowed = anchors.join(full, "anchor_id", "left").withColumn("windows", F.transform("windows", raised))
+    return narrowed.withColumn("bar", F.array_min("windows.low")).drop("kth")
+
+
+def _best_in_windows(pages: DataFrame, router: Router, anchors: DataFrame, same_label: bool, k: int) -> DataFrame:
+    """Per anchor and window, the best ``k`` rows of the anchor's own label or of all others."""
+
+    def read(visitors: DataFrame, shard: Column) -> DataFrame:
+        visitors = visitors.select("anchor_id", "label", "embedding", "windows", shard.alias("shard"))
+        open_page = partial(_searcher, same_label, k)
+        return shards.visit_shards(pages.drop("labels"), visitors, router.n_shards, open_page, _MATCHES)
+
+    at_home = stage(shards.best_matches(read(anchors, F.col("home")), ["anchor_id", "window"], k))
+    travellers, further = _narrowed(anchors, at_home, k), F.col("shards")
+    if same_label:
+        held = pages.selectExpr("explode(labels) AS label", "shard")
+        holders = held.groupBy("label").agg(F.collect_set("shard").alias("holders"))
+        travellers, further = lookup(travellers, holders, ["label"]), F.array_intersect(further, "holders")
+    matches = at_home.drop("rank").union(read(with_further_shards(travellers, router), F.explode(further)))
+    return shards.best_matches(matches, ["anchor_id", "window"], k)
+
+
 def mine_hard_negatives(
     vectors: DataFrame,
     anchors: DataFrame,
@@ -130,6 +136,7 @@ def mine_hard_negatives(
     percents: tuple[int, int] = (30, 90),
     scale: float = 256,
     shard_values: int = SHARD_VALUES,
+    max_pivots: int = MAX_PIVOTS,
 ) -> DataFrame:
     """For each anchor and each of its positives, the rows of other labels that score just below that positive.
 
@@ -143,28 +150,26 @@ def mine_hard_negatives(
     rows with one id, the first by vector and label counts. The shorter of two vectors goes on with zeros,
     and a score beyond the range of a bigint stops at its end. Other columns are not read. An empty table
     gives an empty result.
+
+    Shards hold about ``shard_values`` components. The pivots that group them are fitted on at most 16 rows
+    for each of ``max_pivots``, and never change a result.
     """
     if min(n_positives, n_negatives) < 1 or not 0 <= percents[0] <= percents[1] <= 100:
         raise ValueError("the counts must be at least 1, and the percents must ascend within 0 to 100")
-    rows = stage(shards.integer_vectors(vectors, scale, "label"))
-    layout = _lay_out(rows, shard_values)
-    groups = rows.withColumn("shard", layout.own_shard).groupBy("shard", "dimension")
-    pages = stage(groups.applyInArrow(_build_page, "shard bigint, arrays binary"))
-    anchors = shards.integer_vectors(anchors, scale, "label").selectExpr("vec_id AS anchor_id", "label", "embedding")
-
-    def search(visitors: DataFrame, wanted: Column, same_label: bool, k: int) -> DataFrame:
-        visitors = visitors.withColumn("shard", F.explode(wanted))
-        found = shards.visit_shards(pages, visitors, layout.n_shards, partial(_searcher, same_label, k), _MATCHES)
-        return shards.best_matches(found, ["anchor_id", "window"], k)
+    rows, router = shard_by_direction(shards.integer_vectors(vectors, scale, "label"), shard_values, max_pivots)
+    groups = rows.groupBy("shard", "dimension")
+    pages = stage(groups.applyInArrow(_build_page, "shard int, labels array<bigint>, arrays binary"))
+    anchors = with_home(shards.integer_vectors(anchors, scale, "label"), router)
+    anchors = stage(anchors.selectExpr("vec_id AS anchor_id", "label", "embedding", "home"))
 
     any_score = F.array(_window("0", f"{-HIGHEST_SCORE}", f"{HIGHEST_SCORE}"))
-    positives = search(anchors.withColumn("windows", any_score), layout.label_shards, True, n_positives)
+    positives = _best_in_windows(pages, router, anchors.withColumn("windows", any_score), True, n_positives)
     positives = stage(positives.selectExpr("anchor_id", "vec_id AS positive_id", "score AS positive_score"))
 
     low, high = (f"CAST(positive_score AS decimal(19)) * {percent} / 100" for percent in percents)
-    windows = F.collect_list(_window("positive_id", f"ceil({low})", f"floor({high})")).alias("windows")
-    seekers = anchors.join(positives.groupBy("anchor_id").agg(windows), "anchor_id")
-    negatives = search(seekers, F.sequence(F.lit(0), F.lit(layout.n_shards - 1)), False, n_negatives)
+    wanted = positives.select("anchor_id", _window("positive_id", f"ceil({low})", f"floor({high})").alias("scores"))
+    windows = wanted.where("scores.low <= scores.high").groupBy("anchor_id").agg(F.expr("collect_list(scores) windows"))
+    negatives = _best_in_windows(pages, router, anchors.join(windows, "anchor_id"), False, n_negatives)
     return (
         negatives.withColumnsRenamed({"window": "positive_id", "vec_id": "negative_id", "score": "negative_score"})
         .join(positives, ["anchor_id", "positive_id"])

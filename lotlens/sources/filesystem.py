@@ -73,6 +73,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the finished file ``source`` to ``target``, in place of an earlier version of it."""
+    system, location = _locate(spark, source)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, location, hadoop.Path(target), options)
+
+
+def files_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files at any depth in ``folder``, as the file system lists them."""
+    system, location = _locate(spark, folder)
+    files = system.listFiles(location, True)
+    while files.hasNext():
+        yield files.next().getPath().toString()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder in ``parent``, which is removed with all that it holds at the end of the block."""

@@ -1,7 +1,6 @@
 """Gauge files that are saved again, cut off or deleted. All of them are made up for the tests."""
 
 import os
-import uuid
 
 import pytest
 
@@ -11,7 +10,7 @@ from lotlens.sources.folders import ArrowTree, SparkTree, open_tree, read_folder
 from lotlens.sources.journal import FolderJournal
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
 from lotlens.streaming.saves import current_rejects, latest_changes, track_capability
-from tests.builders import at, frame, gauge_file, gauge_text, run, write_plant
+from tests.builders import at, frame, gauge_file, gauge_text, mounted, run, write_plant
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.streams import Inbox, crash_before_commit
 
@@ -87,13 +86,6 @@ def save(path, distances, second):
     os.utime(path, (1_700_000_000 + second,) * 2)
 
 
-def mounted(spark, folder):
-    """``folder`` under a scheme that only Spark can open."""
-    name = f"plant{uuid.uuid4().hex}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./mount", folder.parent.as_uri())
-    return f"viewfs://{name}/mount/{folder.name}"
-
-
 @pytest.mark.parametrize("kind", [ArrowTree, SparkTree])
 def test_a_journal_records_saves_deletions_and_older_copies_put_back(spark, tmp_path, kind):
     tree, names = tmp_path / "gauges [1]", ["L1/F_0001.csv", "L1/測定 50%/F_0002.csv", "L2/F_0001.csv"]

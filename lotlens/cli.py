@@ -25,6 +25,7 @@ from lotlens.sources.database import Database, KeysVia, read_keyed_tables
 from lotlens.sources.deliveries import FileStore, folder_delivery
 from lotlens.sources.journal import FolderJournal
 from lotlens.sources.products import ProductStore, RevisionConflictError
+from lotlens.sources.sheet_store import whole_history
 from lotlens.sources.stages import add_rows, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
 from lotlens.streaming.live import LIVE_JOBS
@@ -101,11 +102,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         (write_csv if args.csv else write_table)(result, f"{args.output_dir}/{args.job}")
 
 
+def _history(plant: PlantTables, args: argparse.Namespace) -> DataFrame:
+    return whole_history(plant, f"{args.output_dir}/sheets/{args.command}")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     plant = PlantTables(spark, args.data_dir)
     store = ContextStore(spark, f"{args.output_dir}/context_loads", args.limit, args.cutoff)
     try:
-        store.load(args.load, plant.gauge_files(), plant.history(), plant.products())
+        store.load(args.load, plant.gauge_files(), _history(plant, args), plant.products())
     except LoadOrderError as error:
         raise SystemExit(str(error)) from error
     _show_or_export(store.read(), args.export)
@@ -118,7 +123,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     if results.exists():
         print(f"corrected {results.correct(plant.products())} lot(s) in {results.folder}")
     else:
-        results.build(plant, plant.products(), args.limit, args.cutoff)
+        results.build(plant, plant.products(), args.limit, args.cutoff, _history(plant, args))
     if args.export:
         _export_all(spark, results.read(), args.export)
 
@@ -126,7 +131,7 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     plant = PlantTables(spark, args.data_dir)
     store = AnalysisStore(spark, f"{args.output_dir}/current", args.limit, args.cutoff)
-    n_rows = store.update(plant.logs(), plant.requests(), plant.gauge_files(), plant.history(), plant.products())
+    n_rows = store.update(plant.logs(), plant.requests(), plant.gauge_files(), _history(plant, args), plant.products())
     print(f"rewrote {n_rows} measurement(s) in {store.folder}")
     if args.export:
         _export_all(spark, store.read(), args.export)

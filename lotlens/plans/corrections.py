@@ -43,13 +43,21 @@ class ResultStore:
         return self.carried.has(0)
 
     def build(
-        self, plant: PlantTables, products: DataFrame, limit: float = UPPER_LIMIT, cutoff: date = HISTORY_CUTOFF
+        self,
+        plant: PlantTables,
+        products: DataFrame,
+        limit: float = UPPER_LIMIT,
+        cutoff: date = HISTORY_CUTOFF,
+        history: DataFrame | None = None,
     ) -> None:
-        """Compute and store the tables of all lots of ``plant``, with the attributes in ``products``."""
+        """Compute and store the tables of all lots of ``plant``, with the attributes in ``products``.
+
+        The waits come from ``history``, by default the plant's history table.
+        """
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds result tables")
         with staging_scope(self.spark), filesystem.temporary_folder(self.spark, shared_folder(self.spark)) as steps:
-            wide_tables, context = stage_tables(plant, steps, limit, cutoff, products)
+            wide_tables, context = stage_tables(plant, steps, limit, cutoff, products, history)
             hot = hot_hashes(context, ["material_id"])
             tables = {table_path("enriched", name): enrich(wide, context, hot) for name, wide in wide_tables.items()}
             tables = {"combined": combine(wide_tables, context), **tables, "context": context}

@@ -34,7 +34,7 @@ from lotlens.reports import (
     trends,
 )
 from lotlens.sources import gauge_files, workbooks
-from lotlens.streaming import entries, gauges, logs
+from lotlens.streaming import entries, exports, gauges, logs
 
 _MODULES = (
     *(gauge_files, workbooks),
@@ -42,7 +42,7 @@ _MODULES = (
     *(refresh, updates, recovery),
     *(quality, trends, clipping, flow, traceability, data_quality, equipment, sensors, change_points, causes),
     *(effects, predictions, process_window, regimes, anomalies, remaining_time, imputation),
-    *(gauges, logs, entries),
+    *(gauges, logs, entries, exports),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

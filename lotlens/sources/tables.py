@@ -190,6 +190,10 @@ class PlantTables:
         """:meth:`gauge_files` as a stream, in which a file arrives again whenever it is replaced."""
         return self._follow("measurement_files", FILE_COLUMNS).select(*FILE_COLUMNS)
 
+    def arriving_workbooks(self) -> DataFrame:
+        """:meth:`workbooks` as a stream, in which a workbook arrives again whenever it is replaced."""
+        return self._follow("history_workbooks", FILE_COLUMNS).select(*FILE_COLUMNS)
+
     def arriving_history(self) -> DataFrame:
         """:meth:`history` as a stream."""
         return self._follow("operation_history", HISTORY_COLUMNS)

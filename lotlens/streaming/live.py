@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from lotlens.sources.tables import PlantTables
 from lotlens.streaming.entries import track_waits, watch_for_stalls
+from lotlens.streaming.exports import track_workbook_waits
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
 from lotlens.streaming.jobs import StreamJob
 from lotlens.streaming.logs import clean_arriving_runs, track_first_runs, track_plating_hours, track_sessions
@@ -26,5 +27,6 @@ LIVE_JOBS: dict[str, Callable[[PlantTables, str], StreamJob]] = {
     "plating_hourly": lambda plant, folder: track_plating_hours(plant.arriving_log("plating"), folder),
     "machine_sessions": lambda plant, folder: track_sessions(plant.arriving_log("circuit"), "scale_ppm", folder),
     "queue_times": lambda plant, folder: track_waits(plant.arriving_history(), folder),
+    "workbook_queue_times": lambda plant, folder: track_workbook_waits(plant.arriving_workbooks(), folder),
     "stalled_lots": lambda plant, folder: watch_for_stalls(plant.arriving_history(), folder),
 }

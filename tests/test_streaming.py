@@ -13,8 +13,10 @@ from lotlens.sources.tables import PlantTables
 from lotlens.sources.versioned import VersionedTable
 from lotlens.streaming.entries import track_waits, watch_for_stalls
 from lotlens.streaming.gauges import pair_files_with_pressings, score_arriving_files, track_lot_capability
+from lotlens.streaming.jobs import StreamJob, each_batch
 from lotlens.streaming.logs import clean_arriving_runs, track_first_runs, track_plating_hours, track_sessions
 from lotlens.streaming.replay import Feed, replay
+from lotlens.workspace import stage, together
 from tests.builders import at, entries, frame, gauge_file, gauge_text, run
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.streams import Inbox, crash_before_commit
@@ -221,6 +223,22 @@ def test_batches_leave_no_staged_tables_behind(spark, inbox, folder):
     assert set(shared.rglob("step-*")) == before
 
 
+def test_fifty_batches_hold_no_more_staged_tables_than_one(spark, tmp_path, folder):
+    lines, shared = tmp_path / "lines", Path(spark.conf.get("spark.checkpoint.dir"))
+    lines.mkdir()
+    for number in range(50):
+        (lines / f"{number}.txt").write_text("a line")
+    before, n_staged = set(shared.glob("*/step-*")), []
+
+    def update(batch, _):
+        together(spark, lambda: stage(batch))
+        n_staged.append(len(set(shared.glob("*/step-*")) - before))
+
+    arriving = spark.readStream.option("maxFilesPerTrigger", 1).text(str(lines))
+    StreamJob(each_batch(arriving, update), folder, lambda: arriving).catch_up()
+    assert n_staged == [1] * 50 and set(shared.glob("*/step-*")) == before
+
+
 def test_a_backlog_is_worked_off_in_several_batches(spark, tmp_path, folder):
     for clock, temperature in [("09:00", 1), ("08:00", 2), ("10:00", 3)]:
         log = frame(spark, "log_desmear", [run("P1", "ETCH", clock, temp_c=temperature)])

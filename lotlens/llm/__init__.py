@@ -9,5 +9,9 @@ import sys
 
 from pyspark import cloudpickle
 
-# Executors receive the helpers of this package with the task and need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from lotlens import functions, operators
+
+# Executors receive the helpers of this package with the task and need not have it installed. A class or
+# module travels whole, so the general helpers that it mentions have to go along too.
+for _package in (sys.modules[__name__], functions, operators):
+    cloudpickle.register_pickle_by_value(_package)

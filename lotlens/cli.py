@@ -28,6 +28,7 @@ from lotlens.sources.products import ProductStore, RevisionConflictError
 from lotlens.sources.sheet_store import whole_history
 from lotlens.sources.stages import add_rows, write_table
 from lotlens.sources.tables import PRODUCT_COLUMNS, REQUEST_COLUMNS, PlantTables
+from lotlens.streaming.exports import track_workbook_waits
 from lotlens.streaming.live import LIVE_JOBS
 from lotlens.streaming.saves import track_capability
 from lotlens.workspace import concurrently
@@ -138,8 +139,12 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    journal = FolderJournal(spark, args.gauge_folder, f"{args.output_dir}/watch/journal")
-    job = track_capability(journal.changes(), f"{args.output_dir}/watch/capability", args.limit)
+    if args.workbooks:
+        journal = FolderJournal(spark, args.folder, f"{args.output_dir}/watch/workbook_journal")
+        job = track_workbook_waits(journal.changes(), f"{args.output_dir}/watch/waits")
+    else:
+        journal = FolderJournal(spark, args.folder, f"{args.output_dir}/watch/journal")
+        job = track_capability(journal.changes(), f"{args.output_dir}/watch/capability", args.limit)
     while True:
         journal.poll()
         job.catch_up()
@@ -227,8 +232,9 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("output_dir")
 
     watch = commands.add_parser("watch", help="keep file, panel and lot capability true to a gauge folder")
-    watch.add_argument("gauge_folder")
+    watch.add_argument("folder")
     watch.add_argument("output_dir")
+    watch.add_argument("--workbooks", action="store_true", help="the folder holds tracking workbooks; keep the waits")
     watching = watch.add_mutually_exclusive_group()
     watching.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with this pause between looks")
 

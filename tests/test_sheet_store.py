@@ -96,6 +96,20 @@ def test_followed_waits_are_revised_and_withdrawn_with_their_workbooks(tmp_path,
     assert waits_after("c", *first) == {"L1": 5, "L3": 3, "L4": 4}
 
 
+def test_watching_a_real_folder_withdraws_the_waits_of_a_deleted_workbook(spark, tmp_path):
+    def waits():
+        main(["watch", str(exports), f"{tmp_path}/out", "--workbooks", f"--export={tmp_path}/now"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/now"), "lot_id", "wait_seconds")
+
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    for saved in (export("1.xlsx", L1=1), export("2.xlsx", L2=2)):
+        (exports / saved["file_path"]).write_bytes(saved["file_bytes"])
+    assert waits() == [("L1", 3600), ("L2", 7200)]
+    (exports / "1.xlsx").unlink()
+    assert waits() == [("L2", 7200)]
+
+
 def test_the_replayed_sample_equals_the_batch_job(spark, medium_dir):
     expected = queue_times_from_workbooks(spark, medium_dir).toArrow()
     assert expected.num_rows

@@ -162,6 +162,19 @@ def test_wanted_keys_reach_the_scan_while_they_are_few(spark, tmp_path, monkeypa
     assert rows_of(found) == [("a", 1), (odd, 0)] and table.last_version() == 1
 
 
+def test_a_read_shuffles_only_the_rows_that_another_batch_may_replace(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MIN_SIFTED_BYTES", 0)
+    table = VersionedTable(spark, str(tmp_path), ["key"], cluster_by="key")
+    untouched = [(f"k{number:03d}", 0) for number in range(200)]
+    table.write(0, pairs(spark, ("a", 0), ("b", 0), (None, 0), *untouched))
+    table.write(1, pairs(spark, ("a", 1), ("c", 1), (None, 1)), removed=pairs(spark, ("b", 0), ("c", 0), ("d", 0)))
+
+    n_shuffled, latest = [], VersionedTable._latest
+    monkeypatch.setattr(VersionedTable, "_latest", lambda *args: n_shuffled.append(args[1].count()) or latest(*args))
+    assert rows_of(table.read()) == [("a", 1), ("c", 1), *untouched, (None, 1)]
+    assert sum(n_shuffled) < 30
+
+
 def test_scratch_tables_go_at_the_end_of_their_block(spark):
     with scratch(spark) as store:
         [file] = store(spark.range(0, 3, 1, 1)).inputFiles()

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotlens.cli import main
+from lotlens.plans import updates
 from lotlens.plans.assemble import combine, enrich
 from lotlens.plans.context import build_context
 from lotlens.plans.updates import AnalysisStore, FirstRunStore
 from lotlens.plans.widen import widen_log
+from lotlens.sources import versioned
 from tests.builders import SCHEMAS, at, entries, frame, gauge_file, gauge_text, run, write_plant
 from tests.compare import assert_same_rows, rows_of
 
@@ -88,3 +90,29 @@ def test_the_command_exports_all_nine_tables(spark, tmp_path):
     main(["update", data_dir, f"{tmp_path}/out", f"--export={tmp_path}/now"])
     assert len(list((tmp_path / "now").rglob("_SUCCESS"))) == 9
     assert pq.read_table(tmp_path / "now" / "combined")["temp_c_水洗_1_strip"].to_pylist() == [21]
+
+
+def test_a_log_that_is_read_whole_is_compared_only_in_its_changed_lots(spark, tmp_path, monkeypatch):
+    store, panels = FirstRunStore(spark, str(tmp_path)), [f"LT{lot:08d}0001" for lot in range(60)]
+    runs = [run(panel, "A", "09:00", temp_c=1) for panel in panels]
+    store.update(1, frame(spark, "log_circuit", runs))
+
+    n_condensed, condensed = [], updates._condensed
+    monkeypatch.setattr(updates, "_condensed", lambda log: n_condensed.append(log.count()) or condensed(log))
+    # The first lot's value moves to the neighbouring column, and the second lot vanishes.
+    store.update(2, frame(spark, "log_circuit", [run(panels[0], "A", "09:00", dose_mj=1), *runs[2:]]))
+    assert sum(n_condensed) < 10
+    assert rows_of(store.table.touched(2)) == [(panel, "A_1") for panel in panels[:2]]
+    expected = [(panels[0], 1, None), *[(panel, None, 1) for panel in panels[2:]]]
+    assert rows_of(store.table.read(), "material_id", "dose_mj", "temp_c") == expected
+
+
+def test_hot_panels_get_their_runs_and_unrequested_ones_none_however_little_is_thinned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(versioned, "key_filter", lambda _: lambda key: key.isNotNull())
+    copies = [gauge_file(f"L1/{copy}/F_0001.csv", gauge_text([4, 6])) for copy in range(1_100)]
+    runs = [run(panel, "A", "09:00", temp_c=number) for number, panel in enumerate(PANELS)]
+    store = AnalysisStore(spark, str(tmp_path))
+    store.update(*inputs(spark, runs, PANELS[:2], FILES[:3] + copies))
+    counted = store.read()["combined"].groupBy("material_id", "temp_c_A_1_circuit").count()
+    assert rows_of(counted) == [("L10001", 0, 1_101), ("L10002", 1, 1), ("L20001", None, 1)]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.moments import pooled
@@ -12,6 +12,8 @@ from lotlens.operators.running import Running, position, with_running
 
 # A weight this small is far below what a double can add to a weight of one.
 _VANISHING_WEIGHT = 1e-100
+# However long a series is, only this many of its days and one borrowed day have to meet in one task.
+_DAYS_PER_LANE = 8
 
 
 def with_ewma(points: DataFrame, keys: Sequence[str], time: str, value: str, weight: float, name: str) -> DataFrame:
@@ -56,43 +58,79 @@ def _summary(value: str, suffix: str = "", over: str = "") -> list[str]:
     ]
 
 
+def _lane(keys: Sequence[str], day: Column, days: int) -> Column:
+    return F.xxhash64(*keys, F.pmod(day, F.lit(days)), F.floor(day / (_DAYS_PER_LANE * days)))
+
+
+def in_lanes(rows: DataFrame, keys: Sequence[str], time: str, days: int, min_tasks: int = 0) -> DataFrame:
+    """Shuffle ``rows`` by their ``_lane``: a few days of the rows with equal ``keys``, each ``days`` after the last.
+
+    The rows of a lane's last day go to the next lane as well, where they are ``_borrowed``.
+    """
+    day = F.unix_date(day_of(time))
+    is_last = F.pmod(day + days, F.lit(_DAYS_PER_LANE * days)) < days
+    copies = rows.withColumn("_borrowed", F.explode(F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))))
+    laned = copies.withColumn("_lane", _lane(keys, F.when(F.col("_borrowed"), day + days).otherwise(day), days))
+    if min_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return laned.repartition(min_tasks, "_lane")
+    return laned.repartition("_lane")
+
+
 def _whole_days(dated: DataFrame, value: str, days: int) -> DataFrame:
-    """Per series and day, the summary of ``value`` over the ``days`` days before."""
-    daily = dated.groupBy("_series", "_day").agg(*map(F.expr, _summary(value)))
+    """Per series and day on which it has rows, the summary of ``value`` over the ``days`` days before."""
+    daily = dated.groupBy("_lane", "_series", "_day").agg(*map(F.expr, [*_summary(value), "any(_borrowed) AS _copy"]))
     # With the days of a series in one task, its overlapping periods are merged without a further shuffle.
-    handed_on = daily.repartition("_series").withColumn("_day", F.expr(f"explode(sequence(_day + 1, _day + {days}))"))
-    return handed_on.withColumn("n_over", F.lit(0)).groupBy("_series", "_day").agg(*pooled())
+    handed_on = daily.where("NOT _copy").repartition("_series").selectExpr("*", f"explode(sequence(0, {days})) AS _lag")
+    earlier = [f"if(_lag > 0, {name}, NULL) AS {name}" for name in ("n", "mean", "m2", "low", "high")]
+    return (
+        handed_on.selectExpr("_series", "_day + _lag AS _day", "_lag", "0 AS n_over", *earlier)
+        .groupBy("_series", "_day")
+        .agg(F.min("_lag").alias("_lag"), *pooled())
+        .where("_lag = 0")
+    )
 
 
-def with_trailing_summary(rows: DataFrame, keys: Sequence[str], time: str, value: str, days: int) -> DataFrame:
+def with_trailing_summary(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, days: int, laned_by: Sequence[str] | None = None
+) -> DataFrame:
     """Add the summary of ``value`` in each row's series from ``days`` before it up to just before it.
 
     The summary is in ``n``, ``mean``, ``m2``, ``low`` and ``high``. A sliding window would sort a whole
     series in one task and add up its frame anew for every row. Here the period is put together from
     three parts: the rest of its first day, the whole days between, and the row's own day so far. A
-    task sees one day of a series beside that first day, and scans them once in each direction.
+    day shares its lane with that first day, so the rows are shuffled once, and scanned once in each direction.
+
+    Rows that went through :func:`in_lanes` with the same ``days`` and kept its columns are not shuffled
+    again. ``laned_by`` then names those of the ``keys`` that were used there.
     """
     if days < 2:
         raise ValueError("the period must be at least two days long")
+    laned, laned_by = (in_lanes(rows, keys, time, days), keys) if laned_by is None else (rows, laned_by)
     day, clock = F.unix_date(day_of(time)), F.col(time) - midnight(day_of(time))
-    dated = rows.withColumns({"_series": F.struct(*keys), "_day": day, "_clock": clock})
-    twice = dated.drop(*keys).selectExpr("*", "explode(array(false, true)) AS _old")
+    dated = laned.withColumns({"_series": F.struct(*keys), "_day": day, "_clock": clock})
+    twice = dated.drop(*keys).selectExpr("*", "explode(if(_borrowed, array(true), array(false, true))) AS _old")
+    between = (
+        _whole_days(dated, value, days - 1)
+        .withColumn("_for_lane", _lane([f"_series.{name}" for name in laned_by], F.col("_day"), days))
+        .withColumnsRenamed({"_day": "_for_day", "_series": "_for_series"})
+    )
+    # Spark would shuffle the rows anew by any further column that is compared with an equals sign.
+    belongs = "_lane = _for_lane AND _day BETWEEN _for_day AND _for_day AND _series BETWEEN _for_series AND _for_series"
 
-    # The hash comes first in every sort, where it settles most comparisons without looking at the keys.
-    bucket, keyed = ["_bucket", "_day", "_series"], ["*", "xxhash64(_day, _series) AS _bucket"]
-    from_now_on = f"OVER (PARTITION BY {', '.join(bucket)} ORDER BY _clock DESC)"
+    # The hashes come first in every sort, where they settle most comparisons without looking at the keys.
+    from_now_on = "OVER (PARTITION BY _bucket, _lane, _day, _series ORDER BY _clock DESC)"
     until_now = (
-        f"OVER (PARTITION BY {', '.join(bucket)} ORDER BY _clock"
+        "OVER (PARTITION BY _lane, _bucket, _day, _series ORDER BY _clock"
         " RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"
     )
     parts = (
         twice.withColumn("_day", F.expr(f"if(_old, _day + {days}, _day)"))
-        .selectExpr(*keyed)
+        .selectExpr("*", "xxhash64(_day, _series) AS _bucket")
         .selectExpr("*", *_summary(f"if(_old, {value}, NULL)", "_first", from_now_on))
         .where("NOT _old")
         .selectExpr("*", *_summary(value, "_own", until_now))
         # The rows are already partitioned and sorted for a merge join.
-        .join(_whole_days(dated, value, days - 1).selectExpr(*keyed).hint("merge"), bucket, "left")
+        .join(between.hint("merge"), F.expr(belongs), "left")
         .fillna(0, ["n", "mean", "m2"])
     )
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.moments import sample_stddev
 from lotlens.functions.text import quoted, sql_string
-from lotlens.operators.joins import asof_join
-from lotlens.operators.series import with_ewma, with_trailing_summary
-from lotlens.plans.runs import distinct_runs, finite_readings, identified, panel_runs, readings, sensors_of, stack_logs
+from lotlens.operators.columns import stack_tables
+from lotlens.operators.joins import asof_join, estimated_bytes
+from lotlens.operators.series import in_lanes, with_ewma, with_trailing_summary
+from lotlens.plans.runs import distinct_runs, finite_readings, identified, panel_runs, sensors_of, stack_logs
 from lotlens.plant import MONITOR_PANEL
 from lotlens.sources.tables import PlantTables
 from lotlens.workspace import materialize
@@ -19,6 +20,10 @@ RANGE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # A reading exactly at the limit is no excursion, whichever way its score happens to be rounded.
 _SCORE_TOLERANCE = 1e-6
 
+# Taken apart, readings fill dozens of times their stored size. A task can sort this much of a log without spilling.
+_LOG_BYTES_PER_TASK = 8 << 20
+_MAX_TASKS = 20_000
+
 
 def sensor_ranges(logs: Mapping[str, DataFrame], accuracy: int = 4_000) -> DataFrame:
     """Per process, recipe, unit and sensor, exact extremes and quantiles off by at most ``n / accuracy`` places."""
@@ -43,15 +48,32 @@ def sensor_ranges(logs: Mapping[str, DataFrame], accuracy: int = 4_000) -> DataF
 def find_excursions(
     logs: Mapping[str, DataFrame], days: int = 28, sigmas: float = 3.0, min_baseline: int = 10
 ) -> DataFrame:
-    """The readings more than ``sigmas`` from those of the ``days`` before, on the same machine, recipe and unit."""
-
-    def timed_readings(log: DataFrame) -> DataFrame:
-        runs = identified(distinct_runs(log.dropna(subset=["eqp_id", "st_time"])))
-        return readings(runs, sensors_of(log), "eqp_id", "recipe_code", "unit", "material_id", "st_time")
-
-    series = ["process", "eqp_id", "recipe_code", "unit", "sensor"]
+    """The readings more than ``sigmas`` from those of the ``days`` before, on the same machine, recipe and unit.
+
+    The runs go through one shuffle, whole. Repeats are dropped and the readings taken apart after that.
+    """
+    sensors = {process: sensors_of(log) for process, log in logs.items()}
+    slots = [f"_reading_{place}" for place in range(max(map(len, sensors.values())))]
+
+    def timed_runs(number: int, log: DataFrame) -> DataFrame:
+        in_slots = dict(zip(sensors_of(log), slots))
+        others = [quoted(name) for name in log.columns if name not in (*in_slots, "eqp_id", "recipe_code", "st_time")]
+        # The remaining columns only tell repeats from other runs.
+        runs = finite_readings(log.dropna(subset=["eqp_id", "st_time"])).withColumn("_others", F.struct(*others))
+        kept = ["eqp_id", "recipe_code", "unit", "material_id", "st_time", f"_others AS _others_{number}"]
+        return identified(runs).selectExpr(*kept, *[f"{quoted(name)} AS {slot}" for name, slot in in_slots.items()])
+
+    runs = stack_tables({process: timed_runs(number, log) for number, (process, log) in enumerate(logs.items())})
+    stored_bytes = sum(estimated_bytes(log) for log in logs.values() if log.inputFiles())
+    source = ["process", "eqp_id", "recipe_code", "unit"]
+    laned = in_lanes(runs, source, "st_time", days, int(min(stored_bytes / _LOG_BYTES_PER_TASK, _MAX_TASKS))).distinct()
+    values = f"posexplode(CAST(array({', '.join(slots)}) AS array<double>)) AS (slot, reading)"
+    timed = laned.selectExpr("_lane", "_borrowed", *source, "material_id", "st_time", values).dropna(subset="reading")
+
+    names = ", ".join(f"{sql_string(key)}, array({', '.join(map(sql_string, own))})" for key, own in sensors.items())
+    series = [*source, f"string(map({names})[process][slot]) AS sensor"]
     return (
-        with_trailing_summary(stack_logs(logs, timed_readings), series, "st_time", "reading", days)
+        with_trailing_summary(timed, ["slot", *source], "st_time", "reading", days, laned_by=source)
         .withColumn("z_score", F.try_divide(F.col("reading") - F.col("mean"), sample_stddev()))
         .where((F.col("n") >= min_baseline) & (F.abs("z_score") > sigmas + _SCORE_TOLERANCE))
         .selectExpr(*series, "material_id", "st_time", "reading", "n AS baseline_n", "mean AS baseline_mean", "z_score")

@@ -219,6 +219,13 @@ def test_trailing_summary_includes_its_first_instant_and_excludes_its_last(spark
             assert (row.mean, row.stddev) == pytest.approx((np.mean(values), np.std(values, ddof=1)), abs=1e-9)
 
 
+def test_trailing_summary_reaches_across_the_ends_of_lanes(spark):
+    rows = [("a", START + timedelta(hours=7 * step), float(step)) for step in range(200)]
+    table = literal_table(spark, rows, "key string, t timestamp_ntz, x double")
+    found = rows_of(with_trailing_summary(table, ["key"], "t", "x", days=2), "x", "n", "low", "high")
+    assert found == [(0, 0, None, None), *[(x, min(x, 6), max(x - 6, 0), x - 1) for x in range(1, 200)]]
+
+
 def system(spark, matrix, target):
     terms = [(str(i), str(j), float(x)) for (i, j), x in np.ndenumerate(np.array(matrix)) if x]
     return (

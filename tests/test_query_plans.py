@@ -124,3 +124,9 @@ def test_combining_shuffles_each_wide_table_once(spark, small_dir, plan_of):
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, small_dir, plan_of, name, cut):
     assert re.search(cut, plan_of(JOBS[name](spark, small_dir)))
+
+
+def test_readings_are_taken_apart_only_after_the_runs_one_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(JOBS["sensor_excursions"](spark, small_dir))
+    *after_shuffle, before_shuffle = plan.partition("FileScan")[0].split("Exchange")
+    assert [part.count("Generate") for part in after_shuffle] == [2] and "posexplode" not in before_shuffle

@@ -77,7 +77,7 @@ class ResultStore:
 
             def rewrite(name: str) -> None:
                 table = self._table(name)
-                rows = table.read_for(changed, self._schemas[name], before=version)
+                rows = table.read_for(changed, self._schemas[name], before=version, exact=False)
                 corrected = lookup(rows.drop(*PRODUCT_ATTRIBUTES), changed, ["lot_id"], "inner")
                 table.write(version, corrected.selectExpr(*map(quoted, rows.columns)))
 
@@ -104,7 +104,8 @@ class ResultStore:
         return concurrently(self.spark, lambda name: self._table(name).schema(0), names)
 
     def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", ["lot_id", "file_path"], cluster_by="lot_id")
+        path = f"{self.folder}/{name}"
+        return VersionedTable(self.spark, path, ["lot_id", "file_path"], cluster_by="lot_id", rebalance=False)
 
 
 def versions_in_use(versions: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from lotlens.cli import main
 from lotlens.plans.corrections import ResultStore, versions_in_use
 from lotlens.plans.refresh import ContextStore
+from lotlens.sources import versioned
 from lotlens.sources.products import ProductStore, RevisionConflictError
 from lotlens.sources.tables import PRODUCT_COLUMNS, PlantTables
 from lotlens.sources.versioned import VersionedTable
@@ -102,3 +103,22 @@ def test_a_correction_reaches_all_tables_at_once_and_rewrites_only_its_lots(spar
     assert results.correct(store.current()) == 0 and set(folder.rglob("*")) == stored
     in_use = rows_of(versions_in_use(store.versions(), results.read()), "lot_id", "revision", "n_rows")
     assert in_use == [("L1", 1, 18), ("L2", 4, 0), ("L2", 5, 9), ("L9", 5, 0)]
+
+
+def test_a_correction_of_many_lots_joins_their_rows_once_and_stores_them_where_they_are(
+    spark, tmp_path, monkeypatch, capsys
+):
+    results = ResultStore(spark, str(tmp_path))
+    before = films(spark, L1="a", L2="a")
+    for name in ("combined", "enriched/strip", "context"):
+        results._table(name).write(0, before.selectExpr("*", "lot_id AS file_path"))
+    results.carried.write(0, before)
+
+    written, overwrite = {}, versioned.overwrite
+    monkeypatch.setattr(versioned, "_MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(versioned, "overwrite", lambda rows, path: overwrite(written.setdefault(path, rows), path))
+    assert results.correct(films(spark, L1="a", L2="b")) == 1
+    written[f"{tmp_path}/combined/changes-0000000001"].explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Join"), plan.count("Exchange hashpartitioning")) == (1, 0)
+    assert rows_of(results.read()["combined"], "lot_id", "film_material") == [("L1", "a"), ("L2", "b")]

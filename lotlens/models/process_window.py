@@ -3,35 +3,51 @@
 The window starts wide open and is narrowed one rule at a time, in the manner of Friedman and
 Fisher's patient rule induction. Each step is one aggregate over the panels still inside, and cuts
 off the range or recipe whose share of low panels stands out most. Readings are taken unit by unit,
-so every limit belongs to something that can be set.
+so every limit belongs to something that can be set. They are put into slices and shuffled by lot
+once, after which a step exchanges only the sums of each slice.
 """
 
 import json
 import math
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from functools import partial
+from itertools import chain
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted, sql_string
 from lotlens.models.features import Setting, with_lot_inputs, with_settings
 from lotlens.models.predictions import split_by
 from lotlens.operators.columns import literal_table
-from lotlens.operators.joins import lookup
 from lotlens.operators.reshape import collect_headings
 from lotlens.plans.capability import panel_capability
 from lotlens.plans.context import wait_columns
 from lotlens.plant import CAPABLE_CPK, HISTORY_CUTOFF, RECIPE_FACTORS, TEST_PERIOD_START
 from lotlens.sources.tables import PlantTables
-from lotlens.workspace import materialize
+from lotlens.workspace import materialize, session_settings, together
+
+# Executors receive the helpers below with the task and need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Limits are tried at every twentieth of an input's values.
 _CUT_QUANTILES = [step / 20 for step in range(1, 20)]
+_SLICES_PER_INPUT = len(_CUT_QUANTILES) + 1
 # A rule must exclude this share of the train panels, which also bounds the recipes worth fetching.
 _MIN_EXCLUDED_SHARE = 0.02
 
+_LOT_TERMS = ("n", "low", "low_squared", "low_times_n", "n_squared")
+_COUNTS_AT_ONCE = 1 << 20
+# A panel has hundreds of named numbers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+
 _RULES = (
     "rule_no int, input string, process string, unit string, sensor string, recipe string, rule string, "
     "lower_limit double, upper_limit double, avoid string"
@@ -42,6 +58,20 @@ _NO_SETTING = (None,) * len(Setting._fields)
 Cuts = Mapping[str, Sequence[float]]
 
 
+class Slice(NamedTuple):
+    """The panels and low panels between two neighbouring cuts of an input, or on one recipe.
+
+    ``lot_sums`` are the sums over the slice's lots of low², low × panels and panels².
+    """
+
+    input: str | None
+    cuts_below: int | None
+    recipe: str | None
+    n: int
+    n_low: int
+    lot_sums: Sequence[float]
+
+
 class Rule(NamedTuple):
     """A condition that a panel keeps to unless it is known to break it."""
 
@@ -70,31 +100,88 @@ def _inside(rules: Sequence[Rule]) -> str:
     return " AND ".join(["true", *[rule.holds() for rule in rules]])
 
 
-def _count_slices(panels: DataFrame, cuts: Cuts, recipes: Sequence[str], least: float) -> list[Row]:
-    """The panels and low panels overall (null input), between neighbouring cuts, and on each common recipe.
+def _slice_numbers(cuts: Cuts, names: pa.Array, values: pa.Array) -> pa.Array:
+    """From each panel's lists of inputs and their values, the list of the slices that the known ones fall into."""
+    limits = np.full((len(_CUT_QUANTILES), len(cuts)), np.inf)
+    for place, own in enumerate(cuts.values()):
+        limits[: len(own), place] = own
+    is_known = values.flatten().is_valid().to_numpy(zero_copy_only=False)
+    known = values.flatten().drop_null().to_numpy()
+    places = pc.index_in(names.flatten().filter(is_known), pa.array(list(cuts), pa.string())).to_numpy()
+    numbers = places * _SLICES_PER_INPUT + sum(known > limit[places] for limit in limits)
+    offsets = np.r_[0, np.cumsum(is_known)][np.r_[0, np.cumsum(values.value_lengths().fill_null(0).to_numpy())]]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32))
 
-    ``lot_sums`` are the sums over a slice's lots of low², low × panels and panels².
-    """
-    others = ", ".join(["string(NULL), string(NULL)", *[f"{sql_string(name)}, {quoted(name)}" for name in recipes]])
-    long = panels.selectExpr("lot_id", "is_low", "explode(numbers) AS (input, value)").unionByName(
-        panels.selectExpr("lot_id", "is_low", f"stack({len(recipes) + 1}, {others}) AS (input, recipe)"),
-        allowMissingColumns=True,
-    )
-    limits = literal_table(panels.sparkSession, cuts.items(), "input string, limits array<double>")
+
+def _in_slices(panels: DataFrame, cuts: Cuts, recipes: Sequence[str]) -> DataFrame:
+    """The panels stored lot by lot, with the numbered ``slices`` of their ``numbers`` in place of those."""
+    place = F.arrow_udf(lambda names, values: _slice_numbers(cuts, names, values), "array<int>")
+    slices = place(F.map_keys("numbers"), F.map_values("numbers").cast("array<double>"))
+    sliced = panels.select("lot_id", "is_low", *map(quoted, recipes), slices.alias("slices"))
+    with session_settings(panels.sparkSession, _SMALL_BATCHES):
+        return materialize(sliced.repartition("lot_id").sortWithinPartitions("lot_id"))
+
+
+def _keeps_to(rule: Rule, cuts: Cuts) -> str:
+    """The rule as SQL over the rows of :func:`_in_slices`."""
+    if rule.relation == "!=":
+        return rule.holds()
+    first = list(cuts).index(rule.input) * _SLICES_PER_INPUT
+    above = first + cuts[rule.input].index(rule.value) + 1
+    excluded = range(first, above) if rule.relation == ">" else range(above, first + _SLICES_PER_INPUT)
+    return f"NOT arrays_overlap(slices, array({', '.join(map(str, excluded))}))"
+
+
+def _sum_lots(n_slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice, the sums of :data:`_LOT_TERMS` over the lots of a task, whose panels come lot by lot."""
+
+    def terms(counts: np.ndarray) -> np.ndarray:
+        n, low = counts.sum(axis=1), counts[:, 1]
+        return np.array([term.sum(axis=0) for term in (n, low, low * low, low * n, n * n)])
+
+    step = max(_COUNTS_AT_ONCE // n_slices, 1)
+    # The counts of the last lot, by low or not and by slice, are held back, as it may go on in the next piece.
+    sums, last_lot, held = 0, None, np.zeros((1, 2, n_slices), np.int64)
+    for piece in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        lots = np.array([last_lot, *piece["lot_id"].to_pylist()], object)
+        lot_no = np.cumsum(lots[1:] != lots[:-1])
+        row = 2 * lot_no + piece["is_low"].fill_null(False).to_numpy(zero_copy_only=False)
+        slices = piece["slices"]
+        cells = np.repeat(row * n_slices, slices.value_lengths().to_numpy()) + slices.flatten().to_numpy()
+        counts = np.bincount(cells, minlength=(lot_no[-1] + 1) * 2 * n_slices).reshape(-1, 2, n_slices)
+        counts[:1] += held
+        sums, last_lot, held = sums + terms(counts[:-1]), lots[-1], counts[-1:]
+    yield pa.record_batch({"slice_no": np.arange(n_slices), **dict(zip(_LOT_TERMS, sums + terms(held)))})
+
+
+def _count_numbers(panels: DataFrame, cuts: Cuts) -> list[Slice]:
+    """The slices between neighbouring cuts that hold any of the panels of :func:`_in_slices`."""
+    names, schema = list(cuts), ", ".join(f"{name} bigint" for name in ("slice_no", *_LOT_TERMS))
+    sum_lots = partial(_sum_lots, max(len(names), 1) * _SLICES_PER_INPUT)
+    per_task = panels.select("lot_id", "is_low", "slices").mapInArrow(sum_lots, schema).where("n > 0")
+    totals = per_task.groupBy("slice_no").agg(*map(F.sum, _LOT_TERMS)).collect()
+    return [
+        Slice(names[number // _SLICES_PER_INPUT], number % _SLICES_PER_INPUT, None, n, n_low, lot_sums)
+        for number, n, n_low, *lot_sums in sorted(totals)
+    ]
+
+
+def _count_recipes(panels: DataFrame, recipes: Sequence[str], least: float) -> list[Slice]:
+    """The slice of all panels, whose input is null, and that of each recipe with at ``least`` so many."""
+    pairs = ", ".join(["string(NULL), string(NULL)", *[f"{sql_string(name)}, {quoted(name)}" for name in recipes]])
     lot_sums = "array(sum(pow(n_low, 2)), sum(double(n_low) * n), sum(pow(n, 2))) AS lot_sums"
-    return (
-        lookup(long, limits, ["input"], salt=False)
-        .withColumn("cuts_below", F.expr("if(value IS NULL, NULL, array_size(filter(limits, cut -> value > cut)))"))
-        .groupBy("input", "cuts_below", "recipe", "lot_id")
+    totals = (
+        panels.selectExpr("lot_id", "is_low", f"stack({len(recipes) + 1}, {pairs}) AS (input, recipe)")
+        .groupBy("input", "recipe", "lot_id")
         .agg(F.count("*").alias("n"), F.count_if("is_low").alias("n_low"))
-        .groupBy("input", "cuts_below", "recipe")
+        .groupBy("input", "recipe")
         .agg(F.sum("n").alias("n"), F.sum("n_low").alias("n_low"), F.expr(lot_sums))
-        .where(f"input IS NULL OR cuts_below IS NOT NULL OR (recipe IS NOT NULL AND n >= {least})")
-        .collect()
+        .where(f"input IS NULL OR (recipe IS NOT NULL AND n >= {least})")
     )
+    return [Slice(name, None, *figures) for name, *figures in totals.collect()]
 
 
-def _candidates(name: str, slices: Sequence[Row], limits: Sequence[float]) -> Iterator[tuple[Rule, list[Row]]]:
+def _candidates(name: str, slices: Sequence[Slice], limits: Sequence[float]) -> Iterator[tuple[Rule, list[Slice]]]:
     """Every rule on one input, with the slices of that input which it would exclude."""
     yield from ((Rule(name, "!=", row.recipe), [row]) for row in slices if row.recipe is not None)
     for place, limit in enumerate(limits):
@@ -102,7 +189,7 @@ def _candidates(name: str, slices: Sequence[Row], limits: Sequence[float]) -> It
         yield Rule(name, "<=", limit), [row for row in slices if row.cuts_below > place]
 
 
-def _score_rules(slices: Sequence[Row], cuts: Cuts) -> Iterator[tuple[float, Rule, int, int]]:
+def _score_rules(slices: Sequence[Slice], cuts: Cuts) -> Iterator[tuple[float, Rule, int, int]]:
     """Each rule's excess of low panels in standard errors, the rule, and how many panels it excludes and keeps."""
     [inside] = [row for row in slices if row.input is None]
     for name in sorted({row.input for row in slices} - {None}):
@@ -132,9 +219,10 @@ def learn_rules(train: DataFrame, recipes: Sequence[str], min_coverage: float =
     n_train = train.count()
     least_excluded = max(_MIN_EXCLUDED_SHARE * n_train, 1)
 
-    rules = []
+    rules, inside = [], materialize(_in_slices(train, cuts, recipes))
     while n_train:
-        slices = _count_slices(train.where(_inside(rules)), cuts, recipes, least_excluded)
+        counts = partial(_count_numbers, inside, cuts), partial(_count_recipes, inside, recipes, least_excluded)
+        slices = list(chain(*together(train.sparkSession, *counts)))
         worthwhile = [
             (z, rule)
             for z, rule, excluded, kept in _score_rules(slices, cuts)
@@ -143,6 +231,7 @@ def learn_rules(train: DataFrame, recipes: Sequence[str], min_coverage: float =
         if not worthwhile:
             break
         rules.append(max(worthwhile)[1])
+        inside = inside.where(_keeps_to(rules[-1], cuts))
     return rules
 
 

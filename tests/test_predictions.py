@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from lotlens.models import process_window
 from lotlens.models.features import PanelInputs
 from lotlens.models.predictions import (
     predict_low_capability,
@@ -122,6 +123,21 @@ def test_planted_limits_are_found_and_hold_on_later_panels(spark):
     assert shares == sorted(shares) and shares[0] < 0.6 and shares[-1] > 0.95
 
 
+def test_slices_are_summed_by_lot_wherever_the_batches_end(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    panels = window_panels(spark, lambda temp, _, luck: temp > 100 + 100 * luck)
+    cuts = {"temp": [120.0, 150.0, 180.0], "wait": [3000.0]}
+    sliced = process_window._in_slices(panels, cuts, [])
+    for rule in (process_window.Rule("temp", ">", 120.0), process_window.Rule("temp", "<=", 150.0)):
+        inside, expected = panels.where(rule.holds()).drop("numbers").toPandas(), []
+        for name, limits in cuts.items():
+            known = inside.dropna(subset=name)
+            for place, rows in known.groupby(np.searchsorted(limits, known[name])):
+                n, low = rows.groupby("lot_id").is_low.agg(["size", "sum"]).to_numpy().T
+                expected.append((name, place, None, n.sum(), low.sum(), [low @ low, low @ n, n @ n]))
+        assert process_window._count_numbers(sliced.where(process_window._keeps_to(rule, cuts)), cuts) == expected
+
+
 def test_lots_that_fail_by_chance_give_no_rule(spark):
     panels = window_panels(spark, lambda _, __, luck: luck < 0.2)
     assert learn_rules(panels, ["film"]) == []

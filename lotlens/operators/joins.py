@@ -137,14 +137,25 @@ def left_join_suffixed(left: DataFrame, right: DataFrame, on: Sequence[str], suf
     return unmatched.unionByName(lookup(right, left, on, "inner"), allowMissingColumns=True)
 
 
+def _join_all(rows: DataFrame, tables: Sequence[DataFrame], key: str, salt: bool | Sequence[int]) -> DataFrame:
+    on = [key]
+    if salt and not rows.isStreaming and not all(map(_will_be_broadcast, tables)):
+        if hot := hot_hashes(rows, on) if salt is True else salt:
+            key_hash = F.xxhash64(F.col(quoted(key)).cast(rows.schema[key].dataType))
+            hashed = rows.withColumn("_key_hash", key_hash)
+            sides = [salted(hashed, each.withColumn("_key_hash", key_hash), hot, split_copies=True) for each in tables]
+            rows, tables, on = sides[0][0], [table.drop("_key_hash") for _, table in sides], [key, "_salt"]
+    return reduce(lambda left, right: left.join(right, on, "left"), tables, rows)
+
+
 def join_side_by_side(
     rows: DataFrame, tables: Mapping[str, DataFrame], key: str, salt: bool | Sequence[int] = True
 ) -> DataFrame:
     """Left-join wide tables with one row per ``key`` to ``rows``. ``tables`` is by suffix for its columns.
 
     The result has the key, the tables' columns and then those of ``rows``. Each table travels as one
-    struct, which a join copies in one piece, and the tables meet each other under one partitioning
-    before a single lookup hands them to ``rows``.
+    struct, which a join copies in one piece, and all tables meet ``rows`` under one partitioning, so
+    that each is shuffled once. Hot keys are salted as in :func:`lookup`.
     """
     cells, packed = [], []
     for number, (suffix, table) in enumerate(tables.items()):
@@ -154,9 +165,9 @@ def join_side_by_side(
     cells = [(quoted(key), key), *cells, *[(quoted(name), name) for name in rows.columns if name != key]]
     require_unique(name for _, name in cells)
     if len(packed) > 1:
-        packed.insert(0, rows.select(quoted(key)).distinct())
-    if packed:
-        rows = lookup(rows, reduce(lambda left, right: left.join(right, key, "left"), packed), [key], salt=salt)
+        rows = _join_all(rows, packed, key, salt)
+    elif packed:
+        rows = lookup(rows, packed[0], [key], salt=salt)
     return rows.selectExpr(*[f"{source} AS {quoted(name)}" for source, name in cells])
 
 

@@ -249,3 +249,15 @@ def test_a_system_that_is_not_solved_is_an_error(spark, matrix, max_iterations):
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     passed = {key for key, in spark.range(20_000).where(key_filter(spark.range(500))(F.col("id"))).collect()}
     assert passed >= set(range(500)) and len(passed) < 1_500
+
+
+def test_wide_tables_meet_hot_and_other_rows_after_one_shuffle_each(spark, configure, capsys):
+    configure(NO_BROADCAST)
+    rows = spark.range(1_503).selectExpr("nullif(least(id, 3), 0) AS key")
+    table = literal_table(spark, [(None, "none"), (2, "cold"), (3, "hot")], "key int, x string")
+    joined = join_side_by_side(rows, {"_a": table, "_b": table.where("key = 3")}, "key")
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 3 and "_salt" in plan
+    expected = {(None, None, None): 1, (1, None, None): 1, (2, "cold", None): 1, (3, "hot", "hot"): 1_500}
+    assert Counter(rows_of(joined)) == expected

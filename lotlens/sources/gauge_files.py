@@ -8,7 +8,10 @@ the files. Everything after that is built-in expressions, and nothing here shuff
 import csv
 import io
 import sys
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -31,6 +34,8 @@ DELIMITERS = {"tab": "\t", "space": " "}
 _BYTE_ORDER_MARKS = (b"\xff\xfe", b"\xfe\xff")
 _SPLIT_FILE = "struct<problem: string, delimiter: string, rows: array<array<string>>>"
 _HOLDS_PAIRS = "array_size(fields) IN (2, 4)"
+# Splitting takes many times the memory of the files, so a batch is worked off in pieces of about this size.
+_PIECE_BYTES = 1 << 18
 
 
 def _read_rows(text: str, delimiter: str):
@@ -70,6 +75,14 @@ def _split_batch(contents: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([problems, delimiters, rows], ["problem", "delimiter", "rows"])
 
 
+def _split_in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for contents in batches:
+        bytes_so_far = np.cumsum(pc.binary_length(contents).fill_null(0).to_numpy(), dtype=np.int64)
+        _, starts = np.unique(bytes_so_far // _PIECE_BYTES, return_index=True)
+        for start, end in pairwise([*starts.tolist(), len(contents)]):
+            yield _split_batch(contents[start:end])
+
+
 def split_files(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``status``, ``delimiter``, ``rows``, ``lot_id`` and ``material_id``.
 
@@ -77,7 +90,7 @@ def split_files(files: DataFrame) -> DataFrame:
     ``no_bom``, ``bad_utf16``, ``no_delimiter`` or ``no_pairs``. ``rows`` holds each row's fields;
     an empty line keeps its place and has none.
     """
-    split = F.arrow_udf(_split_batch, _SPLIT_FILE)(F.when(is_gauge_file("file_path"), F.col("file_bytes")))
+    split = F.arrow_udf(_split_in_pieces, _SPLIT_FILE)(F.when(is_gauge_file("file_path"), F.col("file_bytes")))
     status = F.expr(f"coalesce(problem, if(exists(rows, fields -> {_HOLDS_PAIRS}), 'ok', 'no_pairs'))")
     # Behind a generator the function runs once, however many later filters mention its result.
     return (

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from lotlens.plans.capability import BadDistanceError, file_capability, panel_capability, score_files, summarise_files
+from lotlens.sources import gauge_files
 from lotlens.sources.folders import list_gauge_files, read_folder
 from lotlens.sources.gauge_files import file_pairs, file_rows, split_files
 from tests.builders import frame, gauge_file, gauge_text
@@ -130,3 +132,11 @@ def test_folder_scan_finds_gauge_files_at_any_depth(spark, tmp_path):
     ]
     one_lot = read_folder(spark, str(root / "L2"), lot="PNL")
     assert rows_of(file_capability(summarise_files(one_lot)), "material_id", "mean") == [("PNL0002", 5.0)]
+
+
+def test_a_large_batch_is_split_in_small_pieces_with_the_same_rows():
+    usual, long = (gauge_file("", gauge_text([5] * points))["file_bytes"] for points in (40, 20_000))
+    batch = pa.array([long, *[usual, None, b"", usual[:-1]] * 2_500], pa.binary())
+    pieces = list(gauge_files._split_in_pieces(iter([batch, batch[:0], batch[2:3]])))
+    assert pa.concat_arrays(pieces).equals(gauge_files._split_batch(pa.concat_arrays([batch, batch[2:3]])))
+    assert max(map(len, pieces)) < len(batch) / 10

@@ -11,9 +11,10 @@ from lotlens.functions.text import folded, quoted
 from lotlens.operators.columns import stack_tables
 from lotlens.operators.joins import lookup
 from lotlens.plans.context import wait_columns, waits_by_lot
-from lotlens.plans.runs import first_runs, readings, sensors_of
+from lotlens.plans.runs import PANEL_KEY, first_runs, first_runs_by_panel, readings, sensors_of, with_panel_key
 from lotlens.plans.waits import operation_waits
 from lotlens.plant import HISTORY_CUTOFF, RECIPE_FACTORS, RECIPE_PROCESSES
+from lotlens.workspace import concurrently
 
 CATEGORY_ATTRIBUTES = ("product_size", "sheet_size", *RECIPE_FACTORS)
 
@@ -50,12 +51,13 @@ def with_readings(panels: DataFrame, logs: Mapping[str, DataFrame]) -> DataFrame
     def per_panel(process: str) -> DataFrame:
         means = [f"avg({quoted(sensor)}) AS {quoted(f'{process}_{sensor}')}" for sensor in sensors_of(logs[process])]
         machine = f"min(eqp_id) AS {quoted(f'{process}_machine')}"
-        return first_runs(logs[process]).groupBy("material_id").agg(*map(F.expr, [*means, machine]))
+        return first_runs_by_panel(logs[process]).groupBy(*PANEL_KEY).agg(*map(F.expr, [*means, machine]))
 
-    for summary in map(per_panel, logs):
-        # Every side is already partitioned by panel, so merging them needs no further shuffle.
-        panels = panels.join(summary.hint("merge"), "material_id", "left")
-    return panels
+    panels = with_panel_key(panels)
+    for summary in concurrently(panels.sparkSession, per_panel, logs).values():
+        # Every side is already partitioned and sorted by panel, so merging them needs no further shuffle.
+        panels = panels.join(summary.hint("merge"), PANEL_KEY, "left")
+    return panels.drop("_panel_hash")
 
 
 def folded_attributes(products: DataFrame) -> DataFrame:

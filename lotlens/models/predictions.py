@@ -70,9 +70,12 @@ def fit_ridge(
         StringIndexer(inputCols=list(texts), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=indicators),
         VectorAssembler(inputCols=[*scaled, *indicators], outputCol="features"),
-        LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="l-bfgs"),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", F.expr(label)))
+    preparation = Pipeline(stages=stages).fit(train)
+    # The regression goes over its rows three times: for their scales, for the fit and for its summary.
+    examples = materialize(preparation.transform(train).selectExpr(f"{label} AS label", "features"))
+    regression = LinearRegression(regParam=max(prior_rows / n_rows, _MIN_PENALTY), solver="l-bfgs")
+    return PipelineModel([*preparation.stages, regression.fit(examples)])
 
 
 def _save_and_score(model: PipelineModel | None, rows: DataFrame, folder: str) -> DataFrame:

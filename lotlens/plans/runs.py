@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.text import quoted, sql_string, stripped
 from lotlens.operators.columns import conform, stack_tables
-from lotlens.operators.joins import left_join_suffixed
+from lotlens.operators.joins import hot_hashes, left_join_suffixed
 from lotlens.operators.reshape import first_rows
 from lotlens.plant import BOOKKEEPING_COLUMNS, SENSORS
 from lotlens.sources.tables import LOG_COLUMNS, PlantTables
@@ -15,6 +15,8 @@ from lotlens.sources.tables import LOG_COLUMNS, PlantTables
 SENSOR_COLUMNS = dict.fromkeys(SENSORS, "double")
 RUN_HEADER = {name: LOG_COLUMNS[name] for name in ("measured_dt", "st_time", "end_time", "eqp_id")}
 RUN_ORDER = ("st_time", "end_time", "measured_dt", "eqp_id")
+# Ids share their first characters, so a leading hash settles far more of a sort's comparisons.
+PANEL_KEY = ["_panel_hash", "material_id"]
 
 _IDENTITY = ("material_id", "unit", "unit_name", "log_num")
 
@@ -74,6 +76,26 @@ def first_runs(log: DataFrame, *aggregates: Column) -> DataFrame:
     return first.selectExpr(*map(quoted, run + [name for name in first.columns if name not in run]))
 
 
+def with_panel_key(frame: DataFrame) -> DataFrame:
+    """Add the hash of ``material_id`` that leads the ``PANEL_KEY``."""
+    return frame.withColumn("_panel_hash", F.xxhash64("material_id"))
+
+
+def first_runs_by_panel(log: DataFrame) -> DataFrame:
+    """The :func:`first_runs`, laid out so that grouping and joining by ``PANEL_KEY`` take no further shuffle or sort.
+
+    A pass over the ids finds the hot ones, whose runs are cut to the first before they meet in one task.
+    """
+    order = list(map(quoted, [*RUN_ORDER, *values_of(log)]))
+    run, hot = ["material_id", "unit", *order], hot_hashes(log, ["material_id"])
+    is_hot = F.xxhash64("material_id").isin(hot)
+    runs = panel_runs(finite_readings(log.where(~is_hot))).selectExpr(*run)
+    if hot:
+        runs = runs.union(first_runs(log.where(is_hot)).selectExpr(*run))
+    place = F.row_number().over(Window.partitionBy(*PANEL_KEY, "unit").orderBy(*map(F.asc_nulls_last, order)))
+    return with_panel_key(runs).repartition(*PANEL_KEY).withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def readings(runs: DataFrame, sensors: Sequence[str], *keep: str) -> DataFrame:
     """One row per non-null value of ``sensors``, as ``sensor`` and ``reading`` beside the ``keep`` columns."""
     pairs = ", ".join(f"{sql_string(name)}, double({quoted(name)})" for name in sensors) or "string(NULL), double(NULL)"

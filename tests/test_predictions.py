@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lotlens.models import process_window
-from lotlens.models.features import PanelInputs
+from lotlens.models.features import PanelInputs, with_readings
 from lotlens.models.predictions import (
     predict_low_capability,
     predict_panel_shift,
@@ -16,7 +16,7 @@ from lotlens.models.predictions import (
 )
 from lotlens.models.process_window import evaluate_rules, learn_rules, process_window_rules
 from lotlens.operators.columns import literal_table
-from tests.builders import at, gauge_file, gauge_text, run, write_plant
+from tests.builders import at, frame, gauge_file, gauge_text, run, write_plant
 from tests.compare import defined_rows, rows_of
 
 
@@ -161,3 +161,16 @@ def test_the_plants_window_raises_the_capable_share_of_later_panels(spark, large
     rules = sorted(process_window_rules(spark, large_dir).collect())
     assert rules[-1].test_capable_share > rules[0].test_capable_share + 0.05
     assert rules[-1].n_train >= 0.3 * rules[0].n_train
+
+
+def test_a_hot_panels_first_runs_are_chosen_among_all_its_spellings(spark):
+    runs = [run("P1", unit, "09:00", temp_c=10.0, eqp_id="M2") for unit in "AB"] * 1_000 + [
+        run("P1  ", "A", "08:00", temp_c=30.0, eqp_id="M3"),
+        run(" P1", "B", "10:00", temp_c=99.0, eqp_id="M1"),
+        run("P2", "A", "08:00", temp_c=5.0, eqp_id="M4"),
+        run(None, "A", "08:00", temp_c=7.0, eqp_id="M5"),
+    ]
+    panels = literal_table(spark, [("P1",), ("P2",), (None,)], "material_id string")
+    rows = with_readings(panels, {"strip": frame(spark, "log_strip", runs)})
+    found = rows.select("material_id", "strip_temp_c", "strip_machine").orderBy("material_id").collect()
+    assert found == [(None, None, None), ("P1", 20.0, "M2"), ("P2", 5.0, "M4")]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lotlens.catalog import JOBS
+from lotlens.models.features import with_readings
 from lotlens.operators.joins import join_side_by_side, lookup
 from lotlens.plans import refresh, widen
 from lotlens.plans.capability import summarise_files
@@ -130,3 +131,10 @@ def test_readings_are_taken_apart_only_after_the_runs_one_shuffle(spark, small_d
     plan = plan_of(JOBS["sensor_excursions"](spark, small_dir))
     *after_shuffle, before_shuffle = plan.partition("FileScan")[0].split("Exchange")
     assert [part.count("Generate") for part in after_shuffle] == [2] and "posexplode" not in before_shuffle
+
+
+def test_a_log_is_shuffled_and_sorted_once_for_a_panels_readings(spark, small_dir, plan_of):
+    plant = PlantTables(spark, small_dir)
+    plan = plan_of(with_readings(plant.requests(), {"strip": plant.log("strip")}))
+    # The other shuffle and sort are those of the panels.
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 2)
